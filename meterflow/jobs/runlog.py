@@ -1,0 +1,28 @@
+"""Row counts and times per stage, written to the ``meterflow`` logger."""
+
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+LOG = logging.getLogger("meterflow")
+
+
+@dataclass
+class StageResult:
+    """What a stage has to report."""
+
+    n_rows: int = 0
+
+
+@contextmanager
+def logged_stage(name: str) -> Iterator[StageResult]:
+    """Log a stage's row count and time, or its failure, which is then raised."""
+    result, started = StageResult(), time.monotonic()
+    try:
+        yield result
+    except Exception:
+        LOG.error("%s failed after %.2f s", name, time.monotonic() - started)
+        raise
+    LOG.info("%s: %d rows in %.2f s", name, result.n_rows, time.monotonic() - started)
