@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from meterflow.functions.blends import average_name
 from meterflow.rules import BLEND_WEIGHTS, WINDOW_DAYS
-from meterflow.sources.scratch import literal_rows
+from meterflow.sources.literals import literal_rows
 from meterflow.sources.tables import Table
 
 _SCHEMA = "window_days int, weight double, rmse double, default_rmse double, n_examples long"

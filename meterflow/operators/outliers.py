@@ -12,7 +12,7 @@ from meterflow.operators.ranking import quantile_term, ranked
 from meterflow.rules import FENCE_FACTOR
 from meterflow.series import Series, scans
 from meterflow.series.walks import walk
-from meterflow.sources.scratch import literal_rows
+from meterflow.sources.literals import literal_rows
 
 # A rate this close to a fence is inside, so that rounding error decides nothing.
 FENCE_TOLERANCE = 1e-9

@@ -12,6 +12,9 @@ from meterflow.plans.feeds_sql import (
     CONFORM_TELEMATICS_FEED,
     STAGE_FEED_READINGS,
 )
+from meterflow.plans.usage_sql import CAPPED_USAGE_REPORT
+
+STREAM_USAGE_REFRESH = CAPPED_USAGE_REPORT
 
 STREAM_STAGE_FEEDS = f"SELECT * EXCLUDE (row_seq) FROM ({STAGE_FEED_READINGS})"
 

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.sources.literals import literal_table
+
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.meterflow.minSliceRows"
@@ -61,7 +63,7 @@ class Cuts:
             key=key,
             order=tuple(order),
             keys=tuple(keys.to_pylist()),
-            table=spark.createDataFrame(table),
+            table=literal_table(spark, table),
             most_cuts=int(np.diff(offsets).max()),
             is_crowded=n_distinct < starts.num_rows,
         )

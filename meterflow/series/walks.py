@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 import meterflow
 from meterflow.series.series import Series
-from meterflow.sources.scratch import literal_rows
+from meterflow.sources.literals import literal_rows
 
 # Kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(meterflow)
@@ -90,12 +90,11 @@ def with_entry_states(
         backward: Whether the walk starts in the last slice.
     """
     spark = series.rows.sparkSession
-    schema = guesses.schema.toNullable()
+    schema = guesses.withColumn("_trial", F.lit(0)).schema
 
     def entering(entries: Sequence[tuple]) -> DataFrame:
         states = [(key, piece, *state, trial) for trial, (key, piece, state) in enumerate(entries)]
-        table = literal_rows(spark, states, StructType(list(schema)).add("_trial", "integer"))
-        return series.rows.join(F.broadcast(table), series.group)
+        return series.rows.join(F.broadcast(literal_rows(spark, states, schema)), series.group)
 
     lanes = defaultdict(_Lane)
     for key, piece, *state in sorted(guesses.collect(), key=lambda row: row[1], reverse=backward):

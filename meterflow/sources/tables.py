@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.sources.filesystem import Folder
-from meterflow.sources.scratch import literal_rows
+from meterflow.sources.literals import literal_rows
 
 # Reads pay for every merge not yet folded into the rows, so that many trigger a rewrite.
 MAX_PENDING_MERGES = 16
@@ -155,7 +155,7 @@ class Table:
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return literal_rows(self._spark, [], schema.toNullable())
+            return literal_rows(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*map(self._data_path, folders))
 
     def _write(self, rows: DataFrame, partition: Column | None) -> list[str]:

@@ -14,7 +14,7 @@ from meterflow.operators import capped
 from meterflow.operators.meter_events import meter_faults
 from meterflow.operators.readings import is_placed, is_usable
 from meterflow.series import Series
-from meterflow.sources.scratch import literal_rows
+from meterflow.sources.literals import literal_rows
 from meterflow.sources.tables import Notes, Table
 from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, maintain
 
