@@ -22,6 +22,7 @@ _OPTIONS = {
     "since": {"type": datetime.fromisoformat, "help": "starting point if nothing is published yet"},
     "windows": {"type": int, "nargs": "+", "metavar": "DAYS", "help": "window lengths"},
     "daily_limit": {"type": float, "metavar": "HOURS", "help": "highest daily average"},
+    "service_hours": {"type": float, "metavar": "HOURS", "help": "hours between services"},
     "months": {"type": int, "help": "number of month starts to use"},
     "strict": {"action": "store_true", "help": "fail on unreadable input instead of quarantining"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -59,11 +60,15 @@ def _database(role: str) -> Database:
     if f"{prefix}URL" not in os.environ:
         raise SystemExit(f"set {prefix}URL to a JDBC URL")
     login = {name: os.environ.get(prefix + name.upper()) for name in ("user", "password")}
-    return Database(os.environ[f"{prefix}URL"], {name: text for name, text in login.items() if text})
+    return Database(
+        os.environ[f"{prefix}URL"], {name: text for name, text in login.items() if text}
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterflow", description="Usage metrics from hour meters.")
+    parser = argparse.ArgumentParser(
+        prog="meterflow", description="Usage metrics from hour meters."
+    )
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, query in QUERIES.items():

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.numbers import clamp
-from meterflow.functions.times import days_between, hours_between, whole_days_between
+from meterflow.functions.numbers import clamp, or_zero
+from meterflow.functions.times import (
+    days_between,
+    hours_between,
+    micros_between,
+    whole_days_between,
+)
 from meterflow.rules import HOURS_PER_DAY, METER_RANGE, SOURCE_PRIORITY
 
 
@@ -15,6 +20,11 @@ def point() -> Column:
     return F.struct("read_ts", "meter")
 
 
+def is_rollback(current: Column, before: Column) -> Column:
+    """Whether a point's meter is below that of the point before. False if either is unknown."""
+    return F.coalesce(current.meter < before.meter, F.lit(False))
+
+
 def in_meter_range(meter: Column, bounds: tuple[float, float] = METER_RANGE) -> Column:
     """Whether a meter lies within ``bounds``, ends included."""
     return meter.between(*bounds)
@@ -43,6 +53,13 @@ def largest_plausible_gain(start: Column, end: Column) -> Column:
     return HOURS_PER_DAY * F.ceil(days_between(start, end))
 
 
+def meter_between(before: Column, after: Column, time: Column) -> Column:
+    """The meter at ``time`` on the straight line between two points, which may coincide."""
+    elapsed = micros_between(before.read_ts, time)
+    progress = F.try_divide(elapsed, micros_between(before.read_ts, after.read_ts))
+    return before.meter + (after.meter - before.meter) * or_zero(progress)
+
+
 def span_rate(
     meter_range: Column, first: Column, last: Column, limit: float = HOURS_PER_DAY
 ) -> Column:

@@ -16,6 +16,7 @@ from meterflow.series import Series, scans
 from meterflow.sources.scratch import materialize
 
 _PROFILE = tuple(map(average_name, WINDOW_DAYS))
+_ORIGIN = (0.0,) * len(_PROFILE)
 _ANNUAL = WINDOW_DAYS.index(ANNUAL_DAYS)
 
 Centre = tuple[float, ...]
@@ -28,7 +29,7 @@ def usage_classes(report: DataFrame, n_classes: int = 4, tolerance: float = 0.01
     There are fewer than ``n_classes`` classes only if there are fewer distinct profiles.
     """
     profiles = materialize(report.select("asset_id", *_PROFILE, F.lit("all").alias("fleet")))
-    means = _means(_in_equal_groups(profiles, n_classes))[0] or {0: (0.0,) * len(_PROFILE)}
+    means = _means(_in_equal_groups(profiles, n_classes))[0] or {0: _ORIGIN}
     error = float("inf")
     while True:
         centres = _filled_up(profiles, sorted(set(means.values())), n_classes)
@@ -38,10 +39,12 @@ def usage_classes(report: DataFrame, n_classes: int = 4, tolerance: float = 0.01
         if not error or (len(means) == len(centres) and error >= earlier_error * (1 - tolerance)):
             break
     by_usage = sorted(means, key=lambda group: means[group][_ANNUAL])
-    described = _description(0, centres[0])
-    for number, group in enumerate(by_usage, start=1):
-        described = F.when(F.col("group") == group, _description(number, means[group])).otherwise(described)
-    return assigned.select("asset_id", described.alias("class")).select("asset_id", "class.*")
+    descriptions = (
+        F.when(F.col("group") == group, _description(number, means[group]))
+        for number, group in enumerate(by_usage, start=1)
+    )
+    described = assigned.withColumn("class", F.coalesce(*descriptions, _description(0, _ORIGIN)))
+    return described.select("asset_id", "class.*")
 
 
 def _in_equal_groups(profiles: DataFrame, n_groups: int) -> DataFrame:
@@ -87,4 +90,5 @@ def _description(number: int, centre: Centre) -> Column:
 
 
 def _squared_distance(centre: Centre) -> Column:
-    return sum((F.col(name) - value) ** 2 for name, value in zip(_PROFILE, centre, strict=True))
+    terms = (f"pow({name} - {value!r}D, 2)" for name, value in zip(_PROFILE, centre, strict=True))
+    return F.expr(" + ".join(terms))

@@ -93,4 +93,5 @@ def _idle_features() -> Column:
     averages = [F.col(average_name(length)) for length in WINDOW_DAYS]
     silence = days_between(F.col("read_ts"), F.col("as_of").cast("timestamp_ntz"))
     quiet = [(average == 0).cast("double") for average in averages[:-1]]
-    return array_to_vector(F.array(*quiet, *map(F.log1p, averages), F.log1p(silence))).alias("features")
+    features = F.array(*quiet, *map(F.log1p, averages), F.log1p(silence))
+    return array_to_vector(features).alias("features")

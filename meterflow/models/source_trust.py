@@ -9,6 +9,7 @@ of its claims on the days that another source also reported.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.numbers import clamp, or_zero
 from meterflow.operators.conflicts import daily_claims
 from meterflow.rules import HOURS_PER_DAY
 from meterflow.sources.scratch import materialize
@@ -53,14 +54,16 @@ def source_reliability(claims: DataFrame, tolerance: float, max_passes: int) ->
     n_sources = F.count("*").over(Window.partitionBy(*_DAY))
     checkable = claims.withColumn("is_checkable", n_sources > 1).where("is_checkable")
     checkable = materialize(checkable.select(*claims.columns))
-    smoothed = (F.sum("probability") + PRIOR_RELIABILITY * PRIOR_CHECKS) / (F.count("*") + PRIOR_CHECKS)
+    smoothed = (F.sum("probability") + PRIOR_RELIABILITY * PRIOR_CHECKS) / (
+        F.count("*") + PRIOR_CHECKS
+    )
     estimate = None
     for _ in range(max_passes):
         estimate = materialize(
             _weighed(checkable, estimate)
             .groupBy("source_code")
             .agg(
-                F.round(smoothed, 6).alias("reliability"),
+                clamp(F.round(smoothed, 6), 1e-6, 1 - 1e-6).alias("reliability"),
                 F.abs(smoothed - F.max("reliability")).alias("movement"),
             )
         )
@@ -74,19 +77,23 @@ def _weighed(claims: DataFrame, reliabilities: DataFrame | None) -> DataFrame:
     if reliabilities is None:
         claims = claims.withColumn("reliability", F.lit(PRIOR_RELIABILITY))
     else:
-        known = reliabilities.select("source_code", "reliability")
-        claims = claims.join(known, "source_code", "left").fillna({"reliability": PRIOR_RELIABILITY})
+        known = claims.join(
+            reliabilities.select("source_code", "reliability"), "source_code", "left"
+        )
+        claims = known.fillna({"reliability": PRIOR_RELIABILITY})
     by_meter = Window.partitionBy(*_DAY).orderBy("meter")
     agreeing = by_meter.rangeBetween(-HOURS_PER_DAY, HOURS_PER_DAY)
-    day = by_meter.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    vote = F.log(WRONG_VALUES * F.col("reliability") / (1 - F.col("reliability") + 1e-9))
-    odds, unclaimed_odds = F.exp(F.col("support") - F.col("top")), WRONG_VALUES * F.exp(-F.col("top"))
+    whole_day = by_meter.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    vote = F.log(WRONG_VALUES * F.col("reliability") / (1 - F.col("reliability")))
+    # Odds are taken relative to the day's best-supported value, so that they cannot overflow.
+    odds = F.exp(F.col("support") - F.col("top_support"))
+    unclaimed_odds = WRONG_VALUES * F.exp(-F.col("top_support"))
+    odds_share = odds / F.col("n_agreeing")
+    rival_odds = F.sum(odds_share).over(whole_day) - F.sum(odds_share).over(agreeing)
     return (
         claims.withColumns(
             {"support": F.sum(vote).over(agreeing), "n_agreeing": F.count("*").over(agreeing)}
         )
-        .withColumn("top", F.max("support").over(day))
-        .withColumn(
-            "probability", odds / (F.sum(odds / F.col("n_agreeing")).over(day) + unclaimed_odds)
-        )
+        .withColumn("top_support", F.max("support").over(whole_day))
+        .withColumn("probability", or_zero(F.try_divide(odds, odds + rival_odds + unclaimed_odds)))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.aggregates import last_non_null
 from meterflow.functions.blends import average_name, renormalized_blend, weights_for
-from meterflow.functions.meters import capped_hours, in_meter_range, point
+from meterflow.functions.meters import capped_hours, in_meter_range, is_rollback, point
 from meterflow.functions.numbers import or_zero
 from meterflow.functions.times import days, days_between, in_trailing_window, moment
 from meterflow.operators.readings import first_copies, merge_instants, timeline
@@ -23,14 +23,13 @@ from meterflow.series import Series, scans
 def flag_rollbacks(history: Series) -> Series:
     """One row per instant, with ``meter_delta``, ``elapsed_days`` and ``is_rollback``."""
     before = F.col("before")
-    meter_delta = F.col("meter") - before.meter
     return (
         merge_instants(first_copies(history))
         .scan(before=scans.previous(point()))
         .with_columns(
-            meter_delta=meter_delta,
+            meter_delta=F.col("meter") - before.meter,
             elapsed_days=days_between(before.read_ts, F.col("read_ts")),
-            is_rollback=F.coalesce(meter_delta < 0, F.lit(False)),
+            is_rollback=is_rollback(point(), before),
         )
     )
 
@@ -41,16 +40,16 @@ def usage_ledger(history: Series, daily_cap: float = HOURS_PER_DAY) -> Series:
     All three are null on rollbacks and first instants. Those rows are masked, not dropped,
     because a report still takes its latest reading from them.
     """
-    is_kept = ~F.col("is_rollback")
-    start = F.when(is_kept, F.col("last_kept"))
-    gain = F.col("meter") - start.meter
-    worked = capped_hours(gain, start.read_ts, F.col("read_ts"), daily_cap)
+    falls = is_rollback(point(), F.col("behind.previous"))
+    start = F.when(~falls, F.col("behind.last_kept"))
+    worked = capped_hours(F.col("step_gain"), F.col("start_ts"), F.col("read_ts"), daily_cap)
     return (
-        flag_rollbacks(history)
-        .scan(last_kept=scans.last_known(F.when(is_kept, point()), include_current=False))
+        merge_instants(first_copies(history))
+        .scan(behind=scans.previous_and_last_kept(point(), is_rollback))
         .with_columns(
-            start_ts=start.read_ts, step_gain=gain, hours=F.when(start.isNotNull(), worked)
+            is_rollback=falls, start_ts=start.read_ts, step_gain=F.col("meter") - start.meter
         )
+        .with_columns(hours=F.when(ends_step(), worked))
     )
 
 

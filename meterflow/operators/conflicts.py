@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.meters import point
-from meterflow.functions.numbers import or_zero
-from meterflow.functions.times import micros_between
+from meterflow.functions.meters import meter_between, point
 from meterflow.operators.readings import is_usable
 from meterflow.rules import HOURS_PER_DAY, TELEMATICS_SOURCE
 from meterflow.series import Series, scans
@@ -66,9 +64,6 @@ def check_manual_readings(readings: DataFrame, tolerance: float = HOURS_PER_DAY)
     automatic = F.when(~is_manual, point())
     time, meter, before = F.col("read_ts"), F.col("meter"), F.col("before")
     after = F.when(before.read_ts == time, before).otherwise(F.col("later"))
-    progress = F.try_divide(
-        micros_between(before.read_ts, time), micros_between(before.read_ts, after.read_ts)
-    )
     is_conflict = (before.meter - meter > tolerance) | (meter - after.meter > tolerance)
     order = ["read_ts", "ingest_seq"]
     return (
@@ -84,7 +79,7 @@ def check_manual_readings(readings: DataFrame, tolerance: float = HOURS_PER_DAY)
             "source_code",
             before.meter.alias("before_meter"),
             after.meter.alias("after_meter"),
-            (before.meter + (after.meter - before.meter) * or_zero(progress)).alias("expected_meter"),
+            meter_between(before, after, time).alias("expected_meter"),
             F.coalesce(is_conflict, F.lit(False)).alias("is_conflict"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import is_filled
 from meterflow.operators.capped import usage_report
+from meterflow.operators.components import connected_components
 from meterflow.series import Series, scans
 from meterflow.sources.scratch import materialize
 
@@ -82,17 +83,13 @@ def mistyped_serials(readings: DataFrame, min_length: int = MIN_MATCHED_LENGTH)
 def identity_groups(readings: DataFrame) -> DataFrame:
     """Every serial with the smallest serial and the size of the group that readings link it to."""
     left, right = (F.when(is_filled(name), F.col(name)) for name in ("asset_id", "alt_id"))
-    # A serial without a partner is linked to itself, as least and greatest skip nulls.
-    links = materialize(_undirected(readings, left, right).dropna())
-    serials = links.select(F.explode(F.array("low", "high")).alias("serial")).distinct()
-    named = _renamed(serials.withColumn("label", F.col("serial")), "label", _components(links))
     return (
-        Series.of(materialize(named), "label", ["serial"])
+        Series.of(connected_components(readings, left, right), "leader", ["node"])
         .scan(
-            group_id=scans.overall(F.min, F.col("serial")),
+            group_id=scans.overall(F.min, F.col("node")),
             group_size=scans.overall(F.sum, F.lit(1)),
         )
-        .rows.select("serial", "group_id", "group_size")
+        .rows.select(F.col("node").alias("serial"), "group_id", "group_size")
     )
 
 
@@ -144,47 +141,3 @@ def _wildcard_patterns(serials: DataFrame) -> DataFrame:
             compact.alias("pattern"),
         )
     )
-
-
-def _components(links: DataFrame) -> DataFrame | None:
-    """A common ``leader`` for the nodes of each connected component, or None without links.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the
-    neighbour with the lowest hash, and the links are renamed. The graph shrinks by a constant
-    share per pass on average, however long its chains are. Both sides of each join are stored
-    tables, which lets adaptive execution split the partition of a hub.
-    """
-    is_link = F.col("low") != F.col("high")
-    links = links.where(is_link)
-    renamings = []
-    while not links.isEmpty():
-        lots = (
-            F.struct(F.xxhash64(end, F.lit(len(renamings))).alias("lot"), F.col(end).alias("node"))
-            for end in ("low", "high")
-        )
-        renaming = materialize(
-            links.select(F.explode(F.array("low", "high")).alias("node"), F.least(*lots).alias("bid"))
-            .groupBy("node")
-            .agg(F.min("bid").node.alias("leader"))
-        )
-        renamed = _renamed(_renamed(links, "low", renaming), "high", renaming).where(is_link)
-        links = materialize(_undirected(renamed, F.col("low"), F.col("high")))
-        renamings.append(renaming)
-    components = None
-    for renaming in reversed(renamings):
-        components = materialize(_renamed(renaming, "leader", components)) if components else renaming
-    return components
-
-
-def _undirected(rows: DataFrame, left: Column, right: Column) -> DataFrame:
-    ends = F.least(left, right).alias("low"), F.greatest(left, right).alias("high")
-    return rows.select(*ends).distinct()
-
-
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame | None) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    if renaming is None:
-        return rows
-    leaders = renaming.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = rows.join(leaders, column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.meters import largest_plausible_gain, point
+from meterflow.functions.meters import capped_hours, largest_plausible_gain, point
 from meterflow.functions.numbers import or_zero
 from meterflow.functions.times import days, days_between, moment
 from meterflow.operators.readings import points
@@ -68,6 +68,23 @@ def estimate_meters(trusted: DataFrame, report: DataFrame, as_of: datetime) -> D
     )
 
 
+def next_services(estimates: DataFrame, interval_hours: float) -> DataFrame:
+    """When each asset reaches the next multiple of ``interval_hours`` after its trusted meter.
+
+    ``estimates`` comes from :func:`estimate_meters`. An idle asset has no ``due_in_days``.
+    """
+    milestone = (F.floor(F.col("trusted_meter") / interval_hours) + 1) * float(interval_hours)
+    hours_left = milestone - F.col("estimated_meter")
+    return estimates.select(
+        "asset_id",
+        "estimated_meter",
+        milestone.alias("service_meter"),
+        hours_left.alias("hours_left"),
+        F.try_divide(hours_left, "weighted_avg_usage").alias("due_in_days"),
+        (hours_left <= 0).alias("is_due"),
+    )
+
+
 def out_of_sequence(readings: DataFrame) -> DataFrame:
     """Points below an earlier meter of their asset, with the first point at that peak."""
     highest_then_earliest = F.struct((-F.col("meter")).alias("depth"), "read_ts")
@@ -116,7 +133,7 @@ def replacements(readings: DataFrame) -> DataFrame:
 
 
 def gaps(readings: DataFrame, as_of: datetime, min_days: int = min(WINDOW_DAYS)) -> DataFrame:
-    """Stretches of more than ``min_days`` without a point, up to ``as_of``. Open ones have no end."""
+    """Stretches of over ``min_days`` without a point, up to ``as_of``. Open ones have no end."""
     start, after = F.col("read_ts"), F.col("after")
     end = F.coalesce(after.read_ts, moment(as_of))
     return (
@@ -136,28 +153,60 @@ def gaps(readings: DataFrame, as_of: datetime, min_days: int = min(WINDOW_DAYS))
 
 def idle_stretches(readings: DataFrame, min_days: int = 10) -> DataFrame:
     """Runs of consecutive points with the same meter that last at least ``min_days``."""
-    meter, end, start = F.col("meter"), F.col("read_ts"), F.col("start")
+    start, end = F.col("start_ts"), F.col("end_ts")
+    return (
+        _flat_runs(readings)
+        .where(end >= start + days(min_days))
+        .withColumns({"idle_days": days_between(start, end), "is_ongoing": F.isnull("after")})
+        .drop("after")
+    )
+
+
+def frozen_spells(readings: DataFrame) -> DataFrame:
+    """Runs of one meter value during which the machine must in fact have been working.
+
+    The gain that follows is impossible since the run's last point but possible since its first.
+    ``uncounted_hours`` is the part of that gain which the capped method cuts off.
+    """
+    start, end, after = F.col("start_ts"), F.col("end_ts"), F.col("after")
+    gain = after.meter - F.col("meter")
+    return (
+        _flat_runs(readings)
+        .where(gain > largest_plausible_gain(end, after.read_ts))
+        .where(gain <= largest_plausible_gain(start, after.read_ts))
+        .select(
+            "*",
+            after.read_ts.alias("catch_up_ts"),
+            gain.alias("catch_up_gain"),
+            (gain - capped_hours(gain, end, after.read_ts)).alias("uncounted_hours"),
+        )
+        .drop("after")
+    )
+
+
+def _flat_runs(readings: DataFrame) -> DataFrame:
+    """Runs of two or more consecutive points with one meter, and the point ``after`` each."""
+    meter, start = F.col("meter"), F.col("start")
     opens_run = ~meter.eqNullSafe(F.col("meter_before"))
-    closes_run = ~meter.eqNullSafe(F.col("meter_after"))
+    closes_run = ~meter.eqNullSafe(F.col("after.meter"))
     return (
         points(readings)
         .scan(
             meter_before=scans.previous(meter),
-            meter_after=scans.following(meter),
+            after=scans.following(point()),
             row_no=scans.position(),
         )
-        # Only the two ends of longer runs remain, so each closing point follows its opening one.
+        # Only the two ends of each run remain, so a closing point follows its opening one.
         .where(opens_run != closes_run)
         .scan(start=scans.previous(F.struct("read_ts", "row_no")))
-        .where(closes_run & (end >= start.read_ts + days(min_days)))
+        .where(closes_run)
         .rows.select(
             "asset_id",
             start.read_ts.alias("start_ts"),
-            end.alias("end_ts"),
+            F.col("read_ts").alias("end_ts"),
             "meter",
             (F.col("row_no") - start.row_no + 1).alias("n_points"),
-            days_between(start.read_ts, end).alias("idle_days"),
-            F.col("meter_after").isNull().alias("is_ongoing"),
+            "after",
         )
     )
 

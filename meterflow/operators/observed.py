@@ -58,7 +58,7 @@ def ratio_report(
 
 
 def annualize(cleaned: DataFrame) -> DataFrame:
-    """Yearly usage per serial pair, from its first cleaned reading instead of its first sighting."""
+    """Yearly usage per serial pair, from its first cleaned reading, not its first sighting."""
     return (
         cleaned.dropna(subset=SERIAL_PAIR)
         .groupBy(*SERIAL_PAIR)

@@ -37,14 +37,16 @@ def rank_history(readings: DataFrame) -> DataFrame:
             F.lit("all").alias("fleet"),
         )
     )
-    in_machine = (
-        Series.of(sortable, "machine", [*by_time, "ingest_seq"])
+    in_fleet = Series.of(sortable, "fleet", [*by_time, *by_meter, "ingest_seq"])
+    numbered = in_fleet.scan(fleet_rank=scans.position()).rows.select(
+        *sortable.columns, "fleet_rank"
+    )
+    return (
+        Series.of(materialize(numbered), "machine", [*by_time, "ingest_seq"])
         .scan(time_rank=scans.position())
-        .reordered([*by_meter, *by_time, "ingest_seq"])
+        .reordered([*by_meter, "time_rank"])
         .scan(meter_rank=scans.position())
-    )
-    in_fleet = Series.of(sortable, "fleet", [*by_time, *by_meter, "ingest_seq"])
-    fleet_ranks = in_fleet.scan(fleet_rank=scans.position()).rows.select("ingest_seq", "fleet_rank")
-    return in_machine.rows.join(fleet_ranks, "ingest_seq").select(
-        "ingest_seq", "alt_id", "read_ts", "meter", "time_rank", "meter_rank", "fleet_rank"
+        .rows.select(
+            "ingest_seq", "alt_id", "read_ts", "meter", "time_rank", "meter_rank", "fleet_rank"
+        )
     )

@@ -90,7 +90,9 @@ def best_per_instant(
     ``priority`` trusts all sources alike. ``totals`` adds aggregates over the rivals.
     """
     meter = F.col("meter")
-    rank = F.struct(meter.isNull(), -meter, source_rank(F.col("source_code"), priority), "ingest_seq")
+    rank = F.struct(
+        meter.isNull(), -meter, source_rank(F.col("source_code"), priority), "ingest_seq"
+    )
     own_values = F.struct("ingest_seq", "asset_id", "meter", "unit", "source_code")
     return (
         readings.where(is_placed("alt_id"))

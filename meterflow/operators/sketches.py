@@ -57,7 +57,10 @@ def rate_quantiles(cleaned: DataFrame, percents: Sequence[int] = (5, 25, 50, 75,
         )
         .select("source_code", "n_rates", F.posexplode("rates").alias("index", "daily_rate"))
         .select(
-            "source_code", F.get(F.lit(list(percents)), "index").alias("pct"), "n_rates", "daily_rate"
+            "source_code",
+            F.get(F.lit(list(percents)), "index").alias("pct"),
+            "n_rates",
+            "daily_rate",
         )
     )
 

@@ -12,13 +12,14 @@ from meterflow.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     days,
+    days_between,
     in_trailing_window,
     micros_between,
     moment,
 )
 from meterflow.operators import capped
 from meterflow.operators.readings import points, timeline
-from meterflow.rules import ANNUAL_DAYS, HOURS_PER_DAY
+from meterflow.rules import ANNUAL_DAYS, HOURS_PER_DAY, WINDOW_DAYS
 from meterflow.series import scans
 
 FORECAST_DAYS = 30
@@ -39,9 +40,8 @@ def history_with_outcomes(
     """:func:`usage_history` with ``outcome``, the daily usage in the days that followed."""
     is_known = F.col("read_ts") <= _as_of()
     is_outcome = F.col("start_ts") >= _as_of()
-    hidden = {
-        name: F.when(is_known, F.col(name)) for name in ("alt_id", "meter", "read_ts", "source_code")
-    }
+    report_inputs = ("alt_id", "meter", "read_ts", "source_code")
+    hidden = {name: F.when(is_known, F.col(name)) for name in report_inputs}
     ledger = _ledger_per_date(readings, dates, horizon_days).withColumns(hidden)
     outcome = F.sum(F.when(is_outcome, F.col("hours")).otherwise(0.0)) / horizon_days
     return capped.summarize(
@@ -73,6 +73,35 @@ def daily_calendar(steps: DataFrame, end: date, n_days: int = ANNUAL_DAYS) -> Da
     )
 
 
+def prorated_usage(
+    steps: DataFrame, as_of: datetime, windows: Sequence[int] = WINDOW_DAYS
+) -> DataFrame:
+    """Usage per asset and window that is fair to machines which are seldom read.
+
+    A step that crosses the edge of a window counts by its share inside, and the average divides
+    by the days that steps cover. A window that no step touches has no row.
+    """
+    start, stop = F.col("start"), F.col("stop")
+
+    def totals(length: int) -> Column:
+        overlap = clamp(stop, -length, 0) - clamp(start, -length, 0)
+        return F.struct(
+            F.lit(length).alias("window_days"),
+            F.sum(F.col("hours") * F.try_divide(overlap, stop - start)).alias("hours"),
+            F.sum(overlap).alias("covered_days"),
+        )
+
+    return (
+        steps.withColumn("start", days_between(moment(as_of), F.col("start_ts")))
+        .withColumn("stop", days_between(moment(as_of), F.col("end_ts")))
+        .groupBy("asset_id")
+        .agg(F.array(*map(totals, windows)).alias("windows"))
+        .select("asset_id", F.inline("windows"))
+        .where(F.col("covered_days") > 0)
+        .withColumn("avg_daily", F.col("hours") / F.col("covered_days"))
+    )
+
+
 def rolling_averages(readings: DataFrame, windows: Sequence[int] = (10, 30)) -> DataFrame:
     """The capped window averages as they stood at the end of every step.
 

@@ -11,7 +11,9 @@ from meterflow.sources.inputs import read_input
 from meterflow.sources.tables import Table
 
 
-def conform_maintenance_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def conform_maintenance_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Workshop entries as readings, without junk serials, unread meters and excluded sources."""
     return _conformed(spark, data_dir, feeds.MAINTENANCE, as_of)
 
@@ -29,12 +31,16 @@ def conform_sample_feed(
     return feeds.conform(samples, feeds.SAMPLES, as_of)
 
 
-def conform_inspection_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def conform_inspection_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Field inspections that read an hour meter, as readings."""
     return _conformed(spark, data_dir, feeds.INSPECTIONS, as_of)
 
 
-def conform_telematics_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def conform_telematics_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The machines' own hour-meter reports as distinct readings."""
     return _conformed(spark, data_dir, feeds.TELEMATICS, as_of)
 
@@ -76,7 +82,9 @@ def feed_reject_reasons(
 
 def feed_coverage_gain(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the other feeds add to the maintenance feed's record of each asset."""
-    return fleet.coverage_gain(feeds.combine_with_repeats(staging.read_feeds(spark, data_dir), as_of))
+    return fleet.coverage_gain(
+        feeds.combine_with_repeats(staging.read_feeds(spark, data_dir), as_of)
+    )
 
 
 def _conformed(spark: SparkSession, data_dir: str, feed: feeds.Feed, as_of: datetime) -> DataFrame:

@@ -20,7 +20,8 @@ QUALIFY alts_of_asset > 1 OR assets_of_alt > 1
 
 MATCH_MISTYPED_SERIALS = f"""
 WITH serials AS (
-    SELECT asset_id, count(*) AS n, translate(asset_id, '{ascii_lowercase}', '{ascii_uppercase}') AS text
+    SELECT asset_id, count(*) AS n,
+        translate(asset_id, '{ascii_lowercase}', '{ascii_uppercase}') AS text
     FROM ({READINGS})
     WHERE length(asset_id) >= 6
     GROUP BY asset_id
@@ -28,7 +29,8 @@ WITH serials AS (
     SELECT *, left(text, place - 1) || substr(text, place + 1) AS rest
     FROM (SELECT *, unnest(generate_series(1, length(text))) AS place FROM serials)
 ), neighbours AS (
-    SELECT a.asset_id AS one, b.asset_id AS other FROM deletions a JOIN deletions b USING (place, rest)
+    SELECT a.asset_id AS one, b.asset_id AS other
+    FROM deletions a JOIN deletions b USING (place, rest)
     UNION SELECT a.asset_id, b.asset_id FROM deletions a JOIN serials b ON a.rest = b.text
     UNION SELECT b.asset_id, a.asset_id FROM deletions a JOIN serials b ON a.rest = b.text
 )

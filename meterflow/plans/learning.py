@@ -11,9 +11,12 @@ from meterflow.jobs.runlog import LOG
 from meterflow.models import anomalies, blend_weights, clusters, forecasts, source_trust
 from meterflow.operators import capped, trends
 from meterflow.plans.common import AS_OF, load_readings, month_starts, output_folder
+from meterflow.rules import BLEND_WEIGHTS
 from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Table
 
+WEIGHTS_TABLE = "blend_weights"
+
 _HORIZON = timedelta(days=trends.FORECAST_DAYS)
 
 
@@ -32,11 +35,25 @@ def fit_blend_weights(
     months: int = 11,
 ) -> DataFrame:
     """Learn and publish the window weights that best forecast the next 30 days."""
-    weights = Table(spark, f"{output_folder(spark, output_dir)}/blend_weights")
+    weights = Table(spark, f"{output_folder(spark, output_dir)}/{WEIGHTS_TABLE}")
     weights.replace(blend_weights.fit_weights(_examples(spark, data_dir, as_of, months)))
     return weights.read()
 
 
+def fitted_blend_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The capped report blended with the published weights, which are learned first if need be."""
+    output_dir = output_folder(spark, output_dir)
+    published = Table(spark, f"{output_dir}/{WEIGHTS_TABLE}")
+    if not published.exists():
+        fit_blend_weights(spark, data_dir, as_of, output_dir)
+    weights = blend_weights.saved_weights(published) or BLEND_WEIGHTS
+    report = Table(spark, f"{output_dir}/fitted_usage")
+    report.replace(capped.usage_report(load_readings(spark, data_dir), as_of, weights=weights))
+    return report.read()
+
+
 def forecast_usage(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +90,9 @@ def predict_idle_assets(
     )
 
 
-def cluster_usage_patterns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def cluster_usage_patterns(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The working assets in four usage classes, by their five window averages."""
     return clusters.usage_classes(capped.usage_report(load_readings(spark, data_dir), as_of))
 
@@ -100,12 +119,15 @@ def _training_and_held_out(
     """Hold out the last date. Training sees only outcomes that were complete by then."""
     examples = materialize(_examples(spark, data_dir, as_of, months))
     (last_date,) = month_starts(as_of - _HORIZON, 1)
-    report_date = F.col("as_of")
-    return examples.where(report_date <= last_date - _HORIZON), examples.where(report_date == last_date)
+    training = examples.where(F.col("as_of") <= last_date - _HORIZON)
+    return training, examples.where(F.col("as_of") == last_date)
 
 
 def _train(
-    trainer: Callable[[DataFrame, str], bool], training: DataFrame, output_dir: str | None, kind: str
+    trainer: Callable[[DataFrame, str], bool],
+    training: DataFrame,
+    output_dir: str | None,
+    kind: str,
 ) -> str | None:
     """Save a new model beside the earlier ones and return its path, or None without examples."""
     folder = output_folder(training.sparkSession, output_dir)

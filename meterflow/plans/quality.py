@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import audit, capped, conflicts, meter_events
 from meterflow.plans.common import AS_OF, load_readings
-from meterflow.repair import chain, longest, monotone
+from meterflow.repair import chain, longest, monotone, slips
 
 
 def last_trusted_reading(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -14,7 +14,9 @@ def last_trusted_reading(spark: SparkSession, data_dir: str, as_of: datetime = A
     return meter_events.last_trusted(load_readings(spark, data_dir), as_of)
 
 
-def estimate_current_meter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def estimate_current_meter(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each asset's meter today, from its last trusted reading and its blended usage."""
     readings = load_readings(spark, data_dir)
     return meter_events.estimate_meters(
@@ -22,6 +24,13 @@ def estimate_current_meter(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
+def service_due_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, service_hours: float = 500
+) -> DataFrame:
+    """The hours and days until each asset reaches its next service interval."""
+    return meter_events.next_services(estimate_current_meter(spark, data_dir, as_of), service_hours)
+
+
 def out_of_sequence_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings lower than an earlier one of the same asset, with the reading they contradict."""
     return meter_events.out_of_sequence(load_readings(spark, data_dir))
@@ -42,6 +51,16 @@ def idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_events.idle_stretches(load_readings(spark, data_dir))
 
 
+def frozen_meter_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a meter stood still and then caught up, with the hours that the cap loses."""
+    return meter_events.frozen_spells(load_readings(spark, data_dir))
+
+
+def suggest_meter_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intended meter for stray readings that one slip of the keyboard would explain."""
+    return slips.suggest_corrections(load_readings(spark, data_dir))
+
+
 def source_meter_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which sources disagree about a meter by more than a day's running."""
     return conflicts.meter_conflicts(load_readings(spark, data_dir))

@@ -29,10 +29,19 @@ FROM (
     FROM ({LAST_TRUSTED_READING}) LEFT JOIN ({CAPPED_USAGE_REPORT}) USING (asset_id))
 """
 
+SERVICE_DUE_FORECAST = f"""
+SELECT asset_id, estimated_meter, floor(trusted_meter / 500) * 500 + 500 AS service_meter,
+    service_meter - estimated_meter AS hours_left,
+    hours_left / nullif(weighted_avg_usage, 0) AS due_in_days, hours_left <= 0 AS is_due
+FROM ({ESTIMATE_CURRENT_METER})
+"""
+
 OUT_OF_SEQUENCE_READINGS = f"""
 SELECT asset_id, read_ts, meter, min(read_ts) OVER (PARTITION BY asset_id, peak_meter) AS peak_ts,
     peak_meter, peak_meter - meter AS shortfall
-FROM (SELECT *, max(meter) OVER (PARTITION BY asset_id ORDER BY read_ts) AS peak_meter FROM ({POINTS}))
+FROM (
+    SELECT *, max(meter) OVER (PARTITION BY asset_id ORDER BY read_ts) AS peak_meter
+    FROM ({POINTS}))
 QUALIFY meter < peak_meter
 """
 
@@ -58,7 +67,7 @@ WINDOW w AS (PARTITION BY asset_id ORDER BY read_ts)
 QUALIFY gap_days > 10
 """
 
-IDLE_PERIODS = f"""
+_FLAT_RUNS = f"""
 SELECT asset_id, min(read_ts) AS start_ts, max(read_ts) AS end_ts, meter, count(*) AS n_points,
     {days_between("min(read_ts)", "max(read_ts)")} AS idle_days, bool_or(is_latest) AS is_ongoing
 FROM (
@@ -67,7 +76,16 @@ FROM (
             - row_number() OVER (PARTITION BY asset_id, meter ORDER BY read_ts) AS run
     FROM ({POINTS}))
 GROUP BY asset_id, meter, run
-HAVING idle_days >= 10
+"""
+
+IDLE_PERIODS = f"SELECT * FROM ({_FLAT_RUNS}) WHERE idle_days >= 10"
+
+FROZEN_METER_SPELLS = f"""
+SELECT r.* EXCLUDE (idle_days, is_ongoing), read_ts AS catch_up_ts,
+    p.meter - r.meter AS catch_up_gain,
+    catch_up_gain - 24 * {days_between("end_ts", "read_ts")} AS uncounted_hours
+FROM ({_FLAT_RUNS}) r JOIN ({JUDGED_POINTS}) p ON r.asset_id = p.asset_id AND end_ts = prev_ts
+WHERE kind = 'spike' AND catch_up_gain <= 24 * ceil({days_between("start_ts", "read_ts")})
 """
 
 SOURCE_METER_CONFLICTS = f"""

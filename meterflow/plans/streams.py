@@ -91,12 +91,20 @@ def stream_reporting_sessions(
 
 
 def stream_silence_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Raise an alert when a device has been silent for ten days, and clear it when it reports."""
+    """Raise an alert when a device has been silent for ten days, and clear it when it reports.
+
+    A single run gives the alerts up to ``as_of``. One that keeps running follows the clock.
+    """
     telematics = stream_input(spark, data_dir, "telematics_daily")
     sink = _sink(spark, output_dir, "live_silence_alerts", interval)
-    return devices.silence_alerts(telematics, sink).result()
+    now = datetime.now if interval else lambda: as_of
+    return devices.silence_alerts(telematics, sink, now=now).result()
 
 
 def stream_inspection_match(

@@ -1,6 +1,7 @@
 """DuckDB SQL for what the streaming jobs hold once all input has arrived."""
 
 from meterflow.plans.common_sql import (
+    AS_OF,
     JUDGED_POINTS,
     READINGS,
     USABLE_READINGS,
@@ -52,28 +53,46 @@ STREAM_SLIDING_USAGE = f"""
 SELECT * REPLACE (CASE WHEN avg_daily <= 24 THEN avg_daily END AS avg_daily)
 FROM (
     SELECT asset_id,
-        time_bucket(INTERVAL 10 DAY, read_ts, TIMESTAMP '1970-01-01') - to_days(back) AS window_start,
+        time_bucket(INTERVAL 10 DAY, read_ts, TIMESTAMP '1970-01-01') - to_days(back)
+            AS window_start,
         min(read_ts) AS first_ts, max(read_ts) AS last_ts, min(meter) AS min_meter,
         max(meter) AS max_meter,
-        (max_meter - min_meter) / nullif(floor({days_between("first_ts", "last_ts")}), 0) AS avg_daily
+        (max_meter - min_meter) / nullif(floor({days_between("first_ts", "last_ts")}), 0)
+            AS avg_daily
     FROM (SELECT *, unnest([0, 10, 20]) AS back FROM ({USABLE_READINGS}))
     GROUP BY 1, 2)
 """
 
 STREAM_METER_ALERTS = f"""
-SELECT asset_id, read_ts, kind, meter, prev_ts, prev_meter FROM ({JUDGED_POINTS}) WHERE kind IS NOT NULL
+SELECT asset_id, read_ts, kind, meter, prev_ts, prev_meter
+FROM ({JUDGED_POINTS})
+WHERE kind IS NOT NULL
+"""
+
+_DEVICE_REPORTS = f"""
+SELECT {stripped("serial_number")} AS asset_id, smu_reported_time AS read_ts, count(*) AS n
+FROM telematics_daily
+WHERE serial_number IS NOT NULL AND smu_reported_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_SILENCE_ALERTS = f"""
+SELECT asset_id, read_ts AS last_report_ts, read_ts + INTERVAL 10 DAY AS raised_ts,
+    CASE WHEN next_ts <= {AS_OF} THEN next_ts END AS cleared_ts, cleared_ts IS NULL AS is_open
+FROM (
+    SELECT *, lead(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) AS next_ts
+    FROM ({_DEVICE_REPORTS})
+    WHERE asset_id <> '')
+WHERE read_ts <= {AS_OF}
+QUALIFY raised_ts < least(next_ts, {AS_OF}, max(if(next_ts <= raised_ts, next_ts, read_ts)) OVER ())
 """
 
 STREAM_REPORTING_SESSIONS = f"""
-WITH reports AS (
-    SELECT {stripped("serial_number")} AS asset_id, smu_reported_time AS read_ts, count(*) AS n
-    FROM telematics_daily
-    WHERE serial_number IS NOT NULL AND smu_reported_time IS NOT NULL
-    GROUP BY 1, 2
-), flagged AS (
+WITH flagged AS (
     SELECT *,
-        read_ts > lag(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) + INTERVAL 72 HOUR AS opens
-    FROM reports
+        read_ts > lag(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) + INTERVAL 72 HOUR
+            AS opens
+    FROM ({_DEVICE_REPORTS})
 )
 SELECT asset_id, min(read_ts) AS first_ts, max(read_ts) AS last_ts, sum(n)::BIGINT AS n_reports
 FROM (

@@ -70,7 +70,9 @@ def backfill_usage_history(
 ) -> DataFrame:
     """Rebuild the capped report for past month starts in a history table."""
     history = Table(spark, f"{output_folder(spark, output_dir)}/usage_history")
-    incremental.backfill_history(history, load_readings(spark, data_dir), month_starts(as_of, months))
+    incremental.backfill_history(
+        history, load_readings(spark, data_dir), month_starts(as_of, months)
+    )
     return history.read()
 
 
@@ -79,6 +81,13 @@ def daily_usage_calendar(spark: SparkSession, data_dir: str, as_of: datetime = A
     return trends.daily_calendar(capped_usage_steps(spark, data_dir), as_of.date())
 
 
+def prorated_usage_by_window(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Usage per asset and window with edge steps prorated, so sparse readings do not read low."""
+    return trends.prorated_usage(capped_usage_steps(spark, data_dir), as_of)
+
+
 def rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-day and 30-day averages as they stood at every reading."""
     return trends.rolling_averages(load_readings(spark, data_dir))
@@ -96,7 +105,9 @@ def monthly_usage_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_assets_by_make(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten hardest-worked assets of each make over the last 365 days."""
-    return fleet.hardest_worked(capped_usage_report(spark, data_dir, as_of), _makes(spark, data_dir))
+    return fleet.hardest_worked(
+        capped_usage_report(spark, data_dir, as_of), _makes(spark, data_dir)
+    )
 
 
 def _makes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ def _reports(readings: str, dates: str, is_known: str = "TRUE") -> str:
 
     return f"""
     WITH dates(as_of) AS ({dates}), latest AS (
-        SELECT as_of, asset_id, arg_max(alt_id, read_ts) AS alt_id, arg_max(meter, read_ts) AS meter,
-            max(read_ts) AS read_ts, arg_max(source_code, read_ts) AS source_code
+        SELECT as_of, asset_id, arg_max(alt_id, read_ts) AS alt_id,
+            arg_max(meter, read_ts) AS meter, max(read_ts) AS read_ts,
+            arg_max(source_code, read_ts) AS source_code
         FROM ({_deltas(readings)}) JOIN dates ON {is_known}
         GROUP BY ALL
     ), averages AS (
@@ -144,6 +145,18 @@ FROM (
 GROUP BY 1, 2
 """
 
+PRORATED_USAGE_BY_WINDOW = f"""
+SELECT asset_id, window_days, sum(share) AS hours, sum(overlap) AS covered_days,
+    sum(share) / sum(overlap) AS avg_daily
+FROM (
+    SELECT *, greatest(start_ts, {AS_OF} - to_days(window_days)) AS opening,
+        {days_between("opening", f"least(end_ts, {AS_OF})")} AS overlap,
+        hours * overlap / {days_between("start_ts", "end_ts")} AS share
+    FROM (SELECT *, unnest([10, 30, 90, 180, 365]) AS window_days FROM ({CAPPED_USAGE_STEPS})))
+WHERE overlap > 0
+GROUP BY asset_id, window_days
+"""
+
 ROLLING_USAGE = f"""
 WITH totals AS (
     SELECT *, sum(hours) OVER (PARTITION BY asset_id ORDER BY end_ts) AS total

@@ -1,5 +1,5 @@
-"""Three ways to turn a contradictory meter history into one that never falls.
+"""Ways to mend a meter history that contradicts itself.
 
-Each rule looks at an asset's whole history. Assets that fit a task are walked in one piece;
-oversized ones are solved slice by slice, with the same result.
+``chain``, ``longest`` and ``monotone`` each look at an asset's whole history. Assets that fit a
+task are walked in one piece; oversized ones are solved slice by slice, with the same result.
 """

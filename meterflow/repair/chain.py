@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.numbers import or_zero
 from meterflow.functions.times import MICROS_PER_DAY, epoch_micros
 from meterflow.operators.readings import points
 from meterflow.rules import HOURS_PER_DAY
@@ -16,6 +17,9 @@ from meterflow.series.walks import walk, with_entry_states
 
 _COLUMNS = ("asset_id", "read_ts", "meter", "is_accepted", "base_ts", "base_meter")
 
+# A longer walk is more likely to end in the right state, whatever state it began in.
+_SLICES_PER_WALK = 6
+
 
 def accept_plausible(readings: DataFrame) -> DataFrame:
     """Every point with ``is_accepted`` and the accepted point that it was judged against.
@@ -29,6 +33,7 @@ def accept_plausible(readings: DataFrame) -> DataFrame:
     )
     judged = _judged(fresh.rows, fresh.group).select(*_COLUMNS)
     if oversized:
+        oversized = oversized.with_columns(**{SLICE: F.floor(F.col(SLICE) / _SLICES_PER_WALK)})
         resumed = with_entry_states(oversized, _last_points_before(oversized), _last_accepted)
         judged = judged.unionByName(_judged(resumed, oversized.group).select(*_COLUMNS))
     return judged
@@ -73,8 +78,9 @@ def _last_points_before(oversized: Series) -> DataFrame:
 
 def _last_accepted(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     accepted_ts = F.when(F.col("is_accepted"), F.col("read_ts"))
+    has_a_chance = F.col("meter") >= or_zero(F.col("entry_meter"))
     return (
-        _judged(rows, group)
+        _judged(rows.where(has_a_chance), group)
         .groupBy(*group)
         .agg(
             F.coalesce(epoch_micros(F.max(accepted_ts)), F.max("entry_micros")),

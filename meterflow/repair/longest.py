@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.readings import points
 from meterflow.series import Series
-from meterflow.series.cuts import SLICE, Cuts, find_cuts, with_slice_number
+from meterflow.series.cuts import SLICE, Cuts, find_cuts, small_group_rows, with_slice_number
 from meterflow.series.walks import walk, with_entry_states
 from meterflow.sources.scratch import materialize, scratch_folder
 
 _POINT = ("asset_id", "read_ts", "meter")
 
-# Every diagonal of the grid is a job of its own, so its slices are larger than usual.
-_GRID_COARSENESS = 10
+# Every diagonal of the grid is a job of its own, so its slices hold this many small groups.
+_GRID_COARSENESS = 5
 
 
 def keep_longest_run(readings: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def keep_longest_run(readings: DataFrame) -> DataFrame:
         is_tangled = F.col("asset_id").isin(tangled_ids)
         kept = kept.unionByName(in_pieces.where(~is_tangled).select(*kept.columns))
         if tangled_ids:
-            kept = kept.unionByName(_solve_on_grid(oversized.rows.where(is_tangled).select(*_POINT)))
+            kept = kept.unionByName(
+                _solve_on_grid(oversized.rows.where(is_tangled).select(*_POINT))
+            )
     return kept
 
 
@@ -50,7 +52,12 @@ def _solve_in_pieces(oversized: Series) -> tuple[DataFrame, list[str]]:
     they are the answer. To make that likely, the cuts are first moved into calm stretches.
     """
     calm = walk(
-        oversized.rows, oversized.group, oversized.order, _calmest_point, ["meter"], "is_cut boolean"
+        oversized.rows,
+        oversized.group,
+        oversized.order,
+        _calmest_point,
+        ["meter"],
+        "is_cut boolean",
     )
     starts = calm.where("is_cut").select("asset_id", "read_ts").toArrow()
     cuts = Cuts.at(calm.sparkSession, starts) or oversized.cuts
@@ -64,7 +71,7 @@ def _solve_in_pieces(oversized: Series) -> tuple[DataFrame, list[str]]:
 
 def _solve_on_grid(tangled: DataFrame) -> DataFrame:
     """Solve any history exactly, such as one with a reset or of several machines mixed."""
-    cuts = find_cuts(tangled, "asset_id", ["read_ts"], _GRID_COARSENESS)
+    cuts = _grid_cuts(tangled, ["read_ts"])
     whole, oversized = Series(tangled, "asset_id", ("read_ts",), cuts).with_rows(tangled).split()
     kept = _solved(whole).select(*_POINT, "is_kept")
     if not oversized:
@@ -84,7 +91,7 @@ def _levels_on_grid(oversized: Series) -> DataFrame:
     No task holds more than a slice and a band.
     """
     spark = oversized.rows.sparkSession
-    bands = find_cuts(oversized.rows, "asset_id", ["meter", "read_ts"], _GRID_COARSENESS)
+    bands = _grid_cuts(oversized.rows, ["meter", "read_ts"])
     last_slice, last_band = oversized.cuts.most_cuts, bands.most_cuts if bands else 0
     piece, band = F.col(SLICE), F.col("band")
     unlevelled = F.lit(0).cast("long")
@@ -114,6 +121,12 @@ def _levels_on_grid(oversized: Series) -> DataFrame:
     return every_step.where(is_own_point).select(*_POINT, SLICE, "level")
 
 
+def _grid_cuts(rows: DataFrame, order: Sequence[str]) -> Cuts | None:
+    return find_cuts(
+        rows, "asset_id", order, _GRID_COARSENESS * small_group_rows(rows.sparkSession)
+    )
+
+
 def _picked(levelled: DataFrame, group: Sequence[str]) -> DataFrame:
     def pick(levels: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray]:
         return (_pick_backward(levels.tolist(), int(wanted[0])),)

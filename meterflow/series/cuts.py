@@ -1,7 +1,9 @@
 """Finding oversized keys and the places at which to cut them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,21 @@ from meterflow.sources.literals import literal_table
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.meterflow.minSliceRows"
-SLICES_PER_PARTITION_SETTING = "spark.meterflow.slicesPerPartition"
+SMALL_GROUP_ROWS_SETTING = "spark.meterflow.smallGroupRows"
+PARALLELISM_SETTING = "spark.meterflow.parallelism"
 
-# Smaller slices would cost more to stitch together than they save.
-DEFAULT_MIN_SLICE_ROWS = 25_000
-
-# Several slices per shuffle partition even out the collisions of hash partitioning.
-DEFAULT_SLICES_PER_PARTITION = 4
+# Up to this size a group costs less in one task than in slices that have to be stitched.
+DEFAULT_SMALL_GROUP_ROWS = 50_000
 
 # Slices grow with the data so that there are never more than about this many. That bounds the
 # probe and every table with one row per slice, which may therefore be collected or broadcast.
-MAX_SLICES = 50_000
+MAX_SLICES = 100_000
+
+# Many slices per task even out the collisions of hash partitioning.
+SLICES_PER_TASK = 12
 
-_PROBES_PER_SLICE = 32
+_FEWEST_SLICE_ROWS = 8
+_PROBES_PER_SLICE = 16
 _PROBE_SEED = 17
 
 
@@ -90,28 +93,33 @@ class Cuts:
 
 
 def find_cuts(
-    rows: DataFrame, key: str, order: Sequence[str], coarseness: int = 1
+    rows: DataFrame, key: str, order: Sequence[str], min_slice_rows: int = _FEWEST_SLICE_ROWS
 ) -> Cuts | None:
-    """Choose cuts for the keys that would fill more than two slices, if there are any.
+    """Choose cuts for the keys that fill several slices, unless one task could take them all.
 
     As in range partitioning, a bounded random probe picks the boundaries. It only balances the
-    work: every row is processed whatever the probe holds. ``coarseness`` multiplies the
-    smallest slice size, for work that pays a high price per slice.
+    work: every row is processed whatever the probe holds.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    slice_rows = _slice_rows(spark, n_rows, coarseness)
-    if n_rows <= 2 * slice_rows:
+    task_rows = max(n_rows / _parallelism(spark), small_group_rows(spark))
+    if n_rows <= task_rows:
         return None
+    slice_rows = math.ceil(max(task_rows / SLICES_PER_TASK, n_rows / MAX_SLICES, min_slice_rows))
     stride = min(_PROBES_PER_SLICE, slice_rows)
-    probe = rows.select(key, *order).sample(stride / slice_rows, _PROBE_SEED)
+    fraction = stride / slice_rows
+    probe = rows.select(key, *order).sample(fraction, _PROBE_SEED)
     probe = _sorted(probe.where(F.col(key).isNotNull()).toArrow())
     _, offsets = _runs(probe[key])
-    oversized = np.flatnonzero(np.diff(offsets) > 2 * stride)
-    picks = [
-        index for run in oversized for index in range(offsets[run] + stride, offsets[run + 1], stride)
-    ]
-    return Cuts.at(spark, probe.take(pa.array(picks, pa.int64())))
+    large = [range(*run) for run in pairwise(offsets.tolist()) if run[1] - run[0] > 2 * stride]
+    if sum(map(len, large)) <= task_rows * fraction:
+        return None
+    return Cuts.at(spark, probe.take([index for run in large for index in run[stride::stride]]))
+
+
+def small_group_rows(spark: SparkSession) -> int:
+    """A number of rows so small that splitting them is not worth while."""
+    return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
 def with_slice_number(rows: DataFrame, cuts: Cuts | None, name: str) -> DataFrame:
@@ -119,12 +127,8 @@ def with_slice_number(rows: DataFrame, cuts: Cuts | None, name: str) -> DataFram
     return cuts.label(rows, name) if cuts else rows.withColumn(name, F.lit(0))
 
 
-def _slice_rows(spark: SparkSession, n_rows: int, coarseness: int) -> int:
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    density = int(spark.conf.get(SLICES_PER_PARTITION_SETTING, str(DEFAULT_SLICES_PER_PARTITION)))
-    n_slices = min(partitions * density, MAX_SLICES)
-    return max(smallest * coarseness, -(-n_rows // n_slices))
+def _parallelism(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARALLELISM_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _sorted(table: pa.Table) -> pa.Table:

@@ -58,11 +58,52 @@ def following_few(value: Column, count: int) -> Scan:
     return _few(value, count, F.lead, F.min_by)
 
 
-def last_known(value: Column, include_current: bool = True) -> Scan:
-    """The nearest non-null ``value`` looking back."""
-    frame = _up_to_here if include_current else _before_here
+def previous_and_last_kept(value: Column, is_dropped: Callable[[Column, Column], Column]) -> Scan:
+    """A struct of ``value`` in the ``previous`` row and in the ``last_kept`` row before this one.
+
+    A row is kept unless ``is_dropped`` holds for its value and the previous one. Values must be
+    unique and not null. Two scans in a row would do the same with one more pass over the data.
+    """
+
+    def if_kept(item: Column, before: Column) -> Column:
+        return F.when(~is_dropped(item, before).eqNullSafe(True), item)
+
+    def within(rows: Ordering) -> Column:
+        before = F.lag(value).over(rows.forward)
+        last_kept = F.last(if_kept(value, before), True).over(_before_here(rows.forward))
+        return F.struct(before.alias("previous"), last_kept.alias("last_kept"))
+
+    def digest(inner: Column, place: Column) -> Column:
+        kept = if_kept(value, inner.previous)
+        return F.struct(
+            F.min_by(value, place).alias("first"),
+            F.max_by(value, place).alias("last"),
+            F.max_by(kept, F.when(kept.isNotNull(), place)).alias("last_kept"),
+        )
+
+    # Seen from inside, a slice's first row is always kept; the slice before may overrule that.
+    def unless(overruled: Column, item: Column) -> Column:
+        return F.when(~item.eqNullSafe(overruled), item)
+
+    def across(own: Column, slices: Ordering) -> Column:
+        before = F.lag(own["last"]).over(slices.forward)
+        overruled = F.when(is_dropped(own["first"], before), own["first"])
+        kept = F.last(unless(overruled, own.last_kept), True).over(_before_here(slices.forward))
+        return F.struct(before.alias("previous"), kept.alias("kept"), overruled.alias("overruled"))
+
+    def combine(inner: Column, outer: Column) -> Column:
+        return F.struct(
+            F.coalesce(inner.previous, outer.previous).alias("previous"),
+            F.coalesce(unless(outer.overruled, inner.last_kept), outer.kept).alias("last_kept"),
+        )
+
+    return Scan(within, digest, across, combine)
+
+
+def last_known(value: Column) -> Scan:
+    """The nearest non-null ``value`` looking back, the current row included."""
     return Scan(
-        within=lambda rows: F.last(value, ignorenulls=True).over(frame(rows.forward)),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_up_to_here(rows.forward)),
         digest=lambda _, place: F.max_by(value, F.when(value.isNotNull(), place)),
         across=lambda digest, slices: F.last(digest, True).over(_before_here(slices.forward)),
     )

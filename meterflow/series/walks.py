@@ -86,7 +86,8 @@ def with_entry_states(
         guesses: The key, the slice and the state columns, for every slice that has rows. The
             guess for the slice in which the walk starts must be right.
         exit_states: Given rows with state columns and the columns that group them, returns
-            those columns followed by the state after each group.
+            those columns followed by the state after each group. It may leave out a group that
+            does not change the state.
         backward: Whether the walk starts in the last slice.
     """
     spark = series.rows.sparkSession
@@ -101,8 +102,9 @@ def with_entry_states(
         lanes[key].guesses[piece] = tuple(state)
     while trials := [(key, *trial) for key, lane in lanes.items() for trial in lane.next_trials()]:
         outcomes = exit_states(entering(trials), [*series.group, "_trial"])
-        for key, piece, trial, *state in outcomes.collect():
-            lanes[key].exits[piece, trials[trial][2]] = tuple(state)
+        exits = {trial: tuple(state) for _, _, trial, *state in outcomes.collect()}
+        for trial, (key, piece, entry) in enumerate(trials):
+            lanes[key].exits[piece, entry] = exits.get(trial, entry)
     settled = [(key, *entry) for key, lane in lanes.items() for entry in lane.guesses.items()]
     return entering(settled).drop("_trial")
 

@@ -141,7 +141,9 @@ class Table:
         """Folders of older versions and failed runs, for a retention job to remove."""
         current = self._current()
         in_use = {name.partition("/")[0] for name in current.row_folders + current.merge_folders}
-        return [self._data_path(name) for name in self._folder.names("data/*") if name not in in_use]
+        return [
+            self._data_path(name) for name in self._folder.names("data/*") if name not in in_use
+        ]
 
     def _with_merges(self, rows: DataFrame, current: _Version) -> DataFrame:
         schema = StructType.fromJson(current.schema).add("_deleted", "boolean")
@@ -179,7 +181,9 @@ class Table:
         version = replace(
             base, number=base.number + 1, notes={**base.notes, **(notes or {})}, **changed
         )
-        self._folder.publish_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.publish_text(
+            f"versions/{version.number:010d}.json", json.dumps(asdict(version))
+        )
 
 
 def _partition_of(folder: str) -> str:

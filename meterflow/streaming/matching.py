@@ -36,15 +36,19 @@ def match_inspections(
     reports = reports.where(is_filled("asset_id") & in_meter_range(F.col("meter")))
     # Device readings get no row number, which sorts them before an inspection at the same time.
     both = conformed(inspections, feeds.INSPECTIONS).unionByName(reports, allowMissingColumns=True)
-    keyed = both.withColumns({"machine": or_empty("asset_id"), "day": F.col("read_ts").cast("date")})
+    keyed = both.withColumns(
+        {"machine": or_empty("asset_id"), "day": F.col("read_ts").cast("date")}
+    )
     return maintain(keyed, sink, StructType.fromDDL(_SCHEMA), _rematch)
 
 
 def _rematch(matches: Table, batch: DataFrame, stamp: Notes) -> None:
     history = matches.child("history")
     if is_due(history, stamp):
-        history.append(batch, notes=stamp)
-    stored = history.read()
+        history.append(batch.distinct(), notes=stamp)
+    # Literal bounds let the scan skip the files that hold only other days.
+    day_range = batch.agg(F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)).first()
+    stored = history.read().where(F.col("day").between(*day_range))
     nearby = stored.join(_days_around(batch), ["machine", "day"])
     is_inspection = F.col("row_seq").isNotNull()
     device = F.when(F.col("report.read_ts") >= F.col("read_ts") - days(1), F.col("report"))

@@ -13,13 +13,17 @@ from meterflow.streaming.live import LiveTable, Sink, upsert_all
 def latest_readings(readings: DataFrame, sink: Sink) -> LiveTable:
     """Keep each asset's latest valid reading, highest meter and first sighting current."""
     preference = F.struct(
-        newest_first(F.col("read_ts")), -F.col("meter"), source_rank(F.col("source_code")), "ingest_seq"
+        newest_first(F.col("read_ts")),
+        -F.col("meter"),
+        source_rank(F.col("source_code")),
+        "ingest_seq",
     )
+    own_values = F.struct("alt_id", "read_ts", "meter", "source_code")
     latest = (
         readings.where(is_usable())
         .groupBy("asset_id")
         .agg(
-            F.min_by(F.struct("alt_id", "read_ts", "meter", "source_code"), preference).alias("row"),
+            F.min_by(own_values, preference).alias("row"),
             F.max("meter").alias("max_meter"),
             F.min("read_ts").alias("first_seen_ts"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import moment
 from meterflow.operators import capped
 from meterflow.operators.meter_events import meter_faults
-from meterflow.operators.readings import is_placed, is_usable
+from meterflow.operators.readings import drop_exact_repeats, is_placed, is_usable
 from meterflow.series import Series
 from meterflow.sources.literals import literal_rows
 from meterflow.sources.tables import Notes, Table
@@ -21,13 +21,13 @@ from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, mai
 
 def usage_report(readings: DataFrame, sink: Sink, as_of: datetime) -> LiveTable:
     """Keep the capped report for ``as_of`` current. An asset that loses all usage leaves it."""
-    placed = readings.where(is_placed()).drop("unit", "loaded_at")
+    placed = readings.where(is_placed())
 
     def report(history: Series) -> DataFrame:
         return capped.summarize(capped.usage_ledger(history).rows, ["asset_id"], moment(as_of))
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
-        revised = report(_touched_history(table, batch, stamp))
+        revised = report(_touched_history(table, drop_exact_repeats(batch), stamp))
         table.merge(revised, ["asset_id"], delete=~capped.is_active(), notes=stamp)
 
     return maintain(placed, sink, report(_no_history(placed)).schema, write)
@@ -42,7 +42,7 @@ def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
         standing = table.read().join(_assets(batch), "asset_id", "left_semi")
-        revised = alerts(_touched_history(table, batch, stamp))
+        revised = alerts(_touched_history(table, batch.distinct(), stamp))
         exchange_rows(table, standing, revised, ["asset_id", "read_ts"], stamp)
 
     return maintain(usable, sink, alerts(_no_history(usable)).schema, write)
@@ -63,4 +63,6 @@ def _assets(batch: DataFrame) -> DataFrame:
 
 def _no_history(stream: DataFrame) -> Series:
     """An empty history, from which a result's schema is known before the first batch."""
-    return Series(literal_rows(stream.sparkSession, [], stream.schema), "asset_id", ("read_ts",), None)
+    return Series(
+        literal_rows(stream.sparkSession, [], stream.schema), "asset_id", ("read_ts",), None
+    )

@@ -4,11 +4,14 @@ import os
 
 import pytest
 
-from meterflow.series.cuts import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION_SETTING
+from meterflow.series.cuts import PARALLELISM_SETTING, SMALL_GROUP_ROWS_SETTING
 from meterflow.session import build_session
 from tests import odd_fleet
 from tests.support import write_inputs
 
+# Thousands of tiny plans run faster without the optimizing compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,8 +22,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "6g",
-            # Thousands of tiny plans run faster without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
@@ -32,8 +34,8 @@ def spark():
 def sliced(spark):
     """A session that cuts any key with more than a few dozen rows, and has ANSI mode off."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "12")
-    session.conf.set(SLICES_PER_PARTITION_SETTING, "1000")
+    session.conf.set(SMALL_GROUP_ROWS_SETTING, "24")
+    session.conf.set(PARALLELISM_SETTING, "1000")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     session.conf.set("spark.sql.ansi.enabled", "false")
     return session

@@ -7,21 +7,22 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.support import numbered
+from tests.support import daily_meters, numbered
 
 _AS_OF = datetime(2025, 2, 20)
 _TICK = timedelta(microseconds=1)
+_WINDOW_EDGES = [_AS_OF - timedelta(days) for days in (0, 10, 30, 365, 366)]
 _BUSY = "BSY00001"
 _SERIALS = [
     *(f"MCH0{number}{number}{number}{number}" for number in range(8)),
     *("MCH00001", "mch01111", "MCH0222", "MCH0333😀", "MCH0333￥", "ÄÖÜ12345", "äöü12345"),
     *("UNKNOWN", "", "LOS12345", ".X", "/X", "00X", "n" * 62, "n" * 63, "n" * 64, "n" * 65, None),
 ]
-_PADDING = ["{} ", " {}", "\t{}\r\n", "{} ", "　{}", "{}      "]
+_PADDING = ["{} ", " {}", "\t{}\r\n", "{}\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}{}", "{}      "]
 _SOURCES = ["Bd"] * 8 + ["So", "Ci", "Pm", "W", "W ", "w", "R", "", None]
 _ODD_METERS = [None, math.nan, math.inf, -math.inf, 0.0, 0.5, 1.0, -40.0, 200_000.0, 200_000.25]
 _ODD_TIMES = [
-    *(_AS_OF - timedelta(days) + _TICK * side for days in (0, 10, 30, 365, 366) for side in (-1, 0, 1)),
+    *(edge + _TICK * side for edge in _WINDOW_EDGES for side in (-1, 0, 1)),
     # A time that the clocks skip, and one that they repeat, in the tests' time zone.
     *(datetime(2024, 3, 31, 2, 30), datetime(2024, 10, 27, 2, 30)),
     *(datetime(2025, 1, 1), datetime(2025, 1, 20), datetime(1969, 12, 31, 23), None),
@@ -31,17 +32,19 @@ _METER_TEXTS = [
     *("NaN", "-Infinity", "inf", "12\n", "1.2.3", "0x10", "9" * 16, "1" + "0" * 16, "0" * 30 + "5"),
 ]
 _TIME_TEXTS = [
-    *(None, "", "2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31 23:59:59.999999"),
+    *(None, "", "2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01"),
+    *("9999-12-31 23:59:59.999999", "\t2024-05-05\N{NO-BREAK SPACE}"),
     *("2024-03-31T02:30:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T10:00:00Z"),
-    *("2024-01", "2024-1-5", "2024-01-01 10:00", "2024-01-01 10:00:00.1234567", "\t2024-05-05 "),
+    *("2024-01", "2024-1-5", "2024-01-01 10:00", "2024-01-01 10:00:00.1234567"),
 ]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for every input table."""
     draw = _Draw(seed)
+    frozen_meter = daily_meters("FRZ00001", [100.0, 110.0, 110.0, 110.0, 170.0, 170.0, 900.0])
     return {
-        "meter_readings": numbered(draw.with_repeats(draw.reading, 1500)),
+        "meter_readings": numbered(draw.with_repeats(draw.reading, 1500) + frozen_meter),
         "text_readings": numbered(draw.with_repeats(draw.text_line, 200), "line_no"),
         "maintenance_log": numbered(draw.with_repeats(draw.workshop_entry, 250), "row_seq"),
         "inspections": numbered(draw.with_repeats(draw.inspection, 250), "row_seq"),
@@ -58,7 +61,8 @@ class _Draw(Random):
         return text if text is None else self.sometimes("{}", _PADDING).format(text)
 
     def observation(self):
-        serial = _BUSY if self.random() < 0.35 else self.sometimes(self.choice(_SERIALS[:8]), _SERIALS, 0.3)
+        serial = self.sometimes(self.choice(_SERIALS[:8]), _SERIALS, 0.3)
+        serial = self.sometimes(serial, [_BUSY], 0.35)
         hour = self.randrange(0, 450 * 24, self.choice([6, 24]))
         time = datetime(2023, 12, 1) + timedelta(hours=hour, milliseconds=self.sometimes(0, [500]))
         style = _SERIALS.index(serial) % 4 if serial != _BUSY else 4
@@ -82,7 +86,9 @@ class _Draw(Random):
             "meter": meter,
             "unit": self.sometimes("H", ["H ", None]),
             "source_code": self.choice(_SOURCES),
-            "loaded_at": (time or _AS_OF) + timedelta(hours=self.choice([-6, 0, 6, 24, 240, 246, 2400])),
+            "loaded_at": (time or _AS_OF) + timedelta(
+                hours=self.choice([-6, 0, 6, 24, 240, 246, 2400])
+            ),
         }
 
     def text_line(self):

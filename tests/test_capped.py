@@ -26,7 +26,7 @@ CASES = {
     "within a day": ([(30, 100), (30.25, 110)], 6, 6, 0.364977, (30.25, 110)),
     "rollback": ([(22, 100), (24, 50), (26, 60), (28, 80)], 20, 20, 1.216591, (28, 80)),
     "ends on a rollback": ([(22, 100), (24, 120), (26, 10)], 20, 20, 1.216591, (26, 10)),
-    "nulls": ([(22, 100), (23, None), (24, 120), (25, 130), (26, None)], 10, 10, 0.608295, (26, 130)),
+    "nulls": ([(22, 10), (23, None), (24, 30), (25, 40), (26, None)], 10, 10, 0.608295, (26, 40)),
     "future": ([(29, 100), (30, 110), (33, 150)], 10, 10, 0.608295, (33, 150)),
 }
 IDLE = {"idle": [(22, 100), (30, 100)], "single": [(30, 100)]}
@@ -90,8 +90,11 @@ def test_the_calendar_shares_a_step_among_its_days(spark):
 
 def test_outcomes_do_not_leak_into_the_report_they_follow(spark):
     rows = history("A", [(-9, 100), (1, 130, "Pm"), (16, 190, "So"), (31, 220), (32, 230)])
-    (example,) = records(trends.history_with_outcomes(readings_of(spark, rows), [december(1).date()]))
-    assert (example["meter"], example["read_ts"], example["source_code"]) == (130, december(1), "Pm")
+    (example,) = records(
+        trends.history_with_outcomes(readings_of(spark, rows), [december(1).date()])
+    )
+    assert example["read_ts"] == december(1)
+    assert (example["meter"], example["source_code"]) == (130, "Pm")
     assert (example["annual_usage"], example["outcome"]) == (30, 3)
 
 

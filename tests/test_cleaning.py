@@ -14,7 +14,9 @@ from tests.support import daily_meters, day, reading, readings_of, records
 
 @pytest.fixture(scope="module")
 def cleaned(spark):
-    pairs = [(1, 100), (3, 100), (5, 120), (5, 115), (5.5, 125), (8.5, 155), (9.5, 255), (19.5, 295)]
+    pairs = [
+        (1, 100), (3, 100), (5, 120), (5, 115), (5.5, 125), (8.5, 155), (9.5, 255), (19.5, 295)
+    ]
     pairs += [(20, 0), (21, 250_000)]
     return cleaning.clean(readings_of(spark, [reading("A", day(at), meter) for at, meter in pairs]))
 
@@ -25,7 +27,9 @@ def with_rates(asset, rates):
 
 def test_cleaning_keeps_the_rows_with_possible_rates(cleaned):
     rows = records(cleaned, "read_ts")
-    assert [(row["meter"], row["meter_delta"], row["whole_days"], row["daily_rate"]) for row in rows] == [
+    assert [
+        (row["meter"], row["meter_delta"], row["whole_days"], row["daily_rate"]) for row in rows
+    ] == [
         (120, 20, 2, 10),
         (125, 5, 0, 5),
         (155, 30, 3, 10),
@@ -54,7 +58,8 @@ def test_a_report_blends_only_the_windows_that_it_has(cleaned):
 
 
 def test_serials_that_share_an_alternate_serial_leave_the_higher_meter(spark):
-    rows = [reading(asset, day(n), 60.0 + 10 * n, alt_id="0X") for n, asset in enumerate(["X", "0X", "X"], 1)]
+    sightings = [("X", day(1), 70), ("0X", day(2), 80), ("X", day(3), 90)]
+    rows = [reading(*sighting, alt_id="0X") for sighting in sightings]
     report = observed.ratio_report(cleaning.clean(readings_of(spark, rows)))
     assert [row["asset_id"] for row in records(observed.one_row_per_alt_id(report))] == ["X"]
 
@@ -109,5 +114,7 @@ def test_trimming_matches_repeated_fences(either):
             if len(inside) == len(kept):
                 break
             kept, n_passes = inside, n_passes + 1
-        expected = [len(rates[row["alt_id"]]), len(kept), n_passes, kept.min(), kept.max(), kept.mean()]
+        expected = [
+            len(rates[row["alt_id"]]), len(kept), n_passes, kept.min(), kept.max(), kept.mean()
+        ]
         assert list(row.values())[1:] == pytest.approx(expected)

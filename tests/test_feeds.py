@@ -56,7 +56,9 @@ def conformed(spark, feed, valid, changes, *columns):
 
 
 def assert_rejected(spark, feed, valid, changes_by_outcome):
-    cases = [(outcome, change) for outcome, changes in changes_by_outcome.items() for change in changes]
+    cases = [
+        (outcome, change) for outcome, changes in changes_by_outcome.items() for change in changes
+    ]
     raw = variations(spark, feed, valid, [change for _, change in cases])
     rejected = records(feeds.rejected_rows(raw, feed, AS_OF), "row_seq")
     assert [row["outcome"] for row in rejected] == [outcome for outcome, _ in cases]
@@ -115,7 +117,9 @@ def test_inspections_keep_repeats_but_not_unread_meters(spark):
 
 
 def test_device_reports_keep_missing_serials_and_meters(spark):
-    changes = [{"serial_number": None}, {"smu_value": None}, {"smu_value": None}, {"smu_value": 1.0}]
+    changes = [
+        {"serial_number": None}, {"smu_value": None}, {"smu_value": None}, {"smu_value": 1.0}
+    ]
     assert conformed(spark, feeds.TELEMATICS, REPORT, changes, "asset_id", "alt_id", "meter") == [
         (None, "0", 9.0),
         ("ABC12345", "0ABC12345", None),

@@ -18,14 +18,18 @@ def edit_distance(left, right):
 
 def test_suggestions_match_a_comparison_of_all_pairs(either):
     random = Random(8)
-    serials = ["ab1:" + "".join(random.choices("aA1:äÄ😀", k=random.randint(1, 4))) for _ in range(500)]
+    serials = [
+        "ab1:" + "".join(random.choices("aA1:äÄ😀", k=random.randint(1, 4))) for _ in range(500)
+    ]
     serials += [*("n" * length for length in range(58, 68) for _ in range(length - 57))]
     counts = Counter(serial for serial in serials if len(serial) >= 6)
     upper = {serial: serial.encode().upper().decode() for serial in counts}
     expected = []
     for serial in sorted(counts):
         better = (other for other in counts if counts[other] > counts[serial])
-        offers = [(edit_distance(upper[serial], upper[other]), -counts[other], other) for other in better]
+        offers = [
+            (edit_distance(upper[serial], upper[other]), -counts[other], other) for other in better
+        ]
         edits, _, best = min(offers, default=(2, 0, None))
         if edits <= 1:
             expected.append((serial, best, edits, counts[serial], counts[best]))
@@ -37,7 +41,9 @@ def test_suggestions_match_a_comparison_of_all_pairs(either):
 def test_groups_follow_long_chains_and_hubs(either):
     chain = [f"C{number:03}" for number in range(120)]
     links = [*zip(chain, chain[1:]), *((f"S{number}", "0") for number in range(90))]
-    links += [("self", "self"), ("lone", None), ("", "other"), (None, None), ("B", "A "), ("A", "B")]
+    links += [
+        ("self", "self"), ("lone", None), ("", "other"), (None, None), ("B", "A "), ("A", "B")
+    ]
     readings = readings_of(either, [reading(a, day(1), 5.0, alt_id=b) for a, b in links])
     expected = dict.fromkeys(chain, ("C000", 120))
     expected |= dict.fromkeys(["0", *(f"S{number}" for number in range(90))], ("0", 91))

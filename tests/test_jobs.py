@@ -42,7 +42,9 @@ def test_a_refresh_logs_its_stages_and_a_failed_one_leaves_the_report(
         patch.setattr(capped, "usage_report", interrupt)
         refresh.refresh_capped(spark, empty_dir, str(tmp_path), AS_OF)
     assert "report failed" in caplog.text
-    assert_same_table(Table(spark, f"{tmp_path}/{refresh.CAPPED_REPORT}").read().toArrow(), expected)
+    assert_same_table(
+        Table(spark, f"{tmp_path}/{refresh.CAPPED_REPORT}").read().toArrow(), expected
+    )
     assert refresh.refresh_capped(spark, empty_dir, str(tmp_path), AS_OF).isEmpty()
 
 
@@ -82,7 +84,9 @@ def test_loads_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path, monkey
     readings, table = load_readings(spark, odd_dir), Table(spark, str(tmp_path))
 
     def deliver(part):
-        return incremental.merge_load(table, f"load {part}", readings.where(f"ingest_seq % 3 = {part}"))
+        return incremental.merge_load(
+            table, f"load {part}", readings.where(f"ingest_seq % 3 = {part}")
+        )
 
     assert [deliver(2), deliver(0), deliver(2)] == [True, True, False]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
@@ -92,7 +96,8 @@ def test_loads_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path, monkey
     merged = table.read()
     expected = run_sql(readings_sql.PICK_BY_SOURCE_PRIORITY, odd_dir)
     assert_same_table(merged.drop("n_reports").toArrow(), expected)
-    assert merged.agg(F.sum("n_reports")).first()[0] == readings.dropna(subset=["alt_id", "read_ts"]).count()
+    n_delivered = readings.dropna(subset=["alt_id", "read_ts"]).count()
+    assert merged.agg(F.sum("n_reports")).first()[0] == n_delivered
     assert table.notes() == {"loads": ["load 2", "load 0", "load 1"]}
 
 
@@ -102,7 +107,9 @@ def test_syncing_a_report_applies_each_kind_of_change_once(spark, tmp_path):
         return spark.sql(f"VALUES {rows} AS t(asset_id, alt_id, row_hash)")
 
     def sync(rows):
-        return [row["change_type"] for row in records(incremental.sync_report(table, rows), "asset_id")]
+        return [
+            row["change_type"] for row in records(incremental.sync_report(table, rows), "asset_id")
+        ]
 
     table, new = Table(spark, str(tmp_path)), report(b="2", c="changed", d="4")
     assert sync(report(a="1", b="2", c="3")) == ["insert"] * 3
@@ -114,7 +121,9 @@ def test_syncing_a_report_applies_each_kind_of_change_once(spark, tmp_path):
 def test_backfilling_a_date_again_replaces_only_that_date(spark, tmp_path):
     history = Table(spark, str(tmp_path))
     dates = [date(2024, 1, number) for number in (2, 3, 4)]
-    incremental.backfill_history(history, readings_of(spark, daily_meters("A", [1, 2, 3, 4])), dates)
+    incremental.backfill_history(
+        history, readings_of(spark, daily_meters("A", [1, 2, 3, 4])), dates
+    )
     corrected = readings_of(spark, daily_meters("A", [1, 1, 9, 19]))
     incremental.backfill_history(history, corrected, dates[:2])
     rows = records(history.read(), "as_of")
@@ -136,7 +145,9 @@ def test_text_lines_are_quarantined_unchanged_or_fail_a_strict_load(spark, tmp_p
 
 def test_history_files_are_sorted_by_machine_and_time(spark, odd_dir, tmp_path):
     history = deliveries.export_history(load_readings(spark, odd_dir), str(tmp_path))
-    rows = [row for name in sorted(history.inputFiles()) for row in spark.read.parquet(name).collect()]
+    rows = [
+        row for name in sorted(history.inputFiles()) for row in spark.read.parquet(name).collect()
+    ]
     keys = [(row.alt_id is None, row.alt_id or "", row.read_ts or datetime.max) for row in rows]
     assert keys
     assert keys == sorted(keys)

@@ -14,7 +14,16 @@ from meterflow.plans import learning, learning_sql, usage_sql
 from meterflow.rules import WINDOW_DAYS
 from meterflow.sources.literals import literal_table
 from meterflow.sources.tables import Table
-from tests.support import daily_meters, day, reading, readings_of, records, run_sql
+from tests.support import (
+    daily_meters,
+    day,
+    numbered,
+    reading,
+    readings_of,
+    records,
+    run_sql,
+    write_inputs,
+)
 
 AVERAGES = [average_name(length) for length in WINDOW_DAYS]
 
@@ -51,7 +60,9 @@ def test_fitted_weights_beat_every_weighting_on_a_grid(spark, data_dir, tmp_path
     examples = examples_of(data_dir)
     errors = examples[AVERAGES].to_numpy() - examples[["outcome"]].to_numpy()
     grid = np.array([steps for steps in product(range(11), repeat=5) if sum(steps) == 10]) / 10
-    rows = records(learning.fit_blend_weights(spark, data_dir, output_dir=str(tmp_path)), "window_days")
+    rows = records(
+        learning.fit_blend_weights(spark, data_dir, output_dir=str(tmp_path)), "window_days"
+    )
     weights = np.array([row["weight"] for row in rows])
     assert weights.min() >= 0
     assert weights.sum() == pytest.approx(1)
@@ -63,6 +74,17 @@ def test_fitted_weights_beat_every_weighting_on_a_grid(spark, data_dir, tmp_path
     assert saved == dict(zip(WINDOW_DAYS, weights, strict=True))
 
 
+def test_a_report_takes_up_the_published_weights(spark, tmp_path):
+    rows = numbered(
+        daily_meters("A", [100.0, None, 110.0, 128.0]) + daily_meters("idle", [5.0, 5.0])
+    )
+    weights = literal_table(spark, pa.table({"window_days": [10, 90], "weight": [0.25, 0.75]}))
+    Table(spark, f"{tmp_path}/{learning.WEIGHTS_TABLE}").replace(weights)
+    data_dir = write_inputs(tmp_path / "in", meter_readings=rows)
+    (row,) = records(learning.fitted_blend_report(spark, data_dir, day(5), str(tmp_path)))
+    assert row["weighted_avg_usage"] == pytest.approx(0.25 * 18 / 10 + 0.75 * 18 / 90)
+
+
 def test_weights_are_found_when_windows_coincide(spark):
     profiles = [[2, 6, 6, 6, 6], [8, 4, 4, 4, 4]]
     fitted = records(blend_weights.fit_weights(profiles_of(spark, profiles, outcome=[5.0, 5.0])))
@@ -89,7 +111,9 @@ def test_idle_model_beats_the_base_rate_on_held_out_data(spark, sample_dir):
     assert result.was_idle.equals(held_out.outcome == 0)
     assert np.allclose(result.base_rate, (held_out.avg_daily_30d == 0).map(base_rates))
     assert result.idle_probability.between(0, 1).all()
-    assert rmse(result.idle_probability - result.was_idle) < rmse(result.base_rate - result.was_idle)
+    assert rmse(result.idle_probability - result.was_idle) < rmse(
+        result.base_rate - result.was_idle
+    )
 
 
 @pytest.mark.parametrize("outcome", [0.0, 3.0])
@@ -116,29 +140,48 @@ def test_clusters_are_consistent_and_beat_equal_groups(spark, data_dir):
     assert sum(result.distance**2) <= sum(len(part) * part.var(axis=0).sum() for part in quarters)
 
 
-@pytest.mark.parametrize("levels", [[0.1], [0.1] * 7, [0.1] * 30 + [0.7] * 3, [0.1] * 40 + [3, 4, 20]])
+@pytest.mark.parametrize(
+    "levels", [[0.1], [0.1] * 7, [0.1] * 30 + [0.7] * 3, [0.1] * 40 + [3, 4, 20]]
+)
 def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
-    result = records(clusters.usage_classes(profiles_of(spark, [[x] * 5 for x in levels])), "asset_id")
-    assert [row["cluster_no"] for row in result] == [sorted(set(levels)).index(x) + 1 for x in levels]
+    result = records(
+        clusters.usage_classes(profiles_of(spark, [[x] * 5 for x in levels])), "asset_id"
+    )
+    assert [row["cluster_no"] for row in result] == [
+        sorted(set(levels)).index(x) + 1 for x in levels
+    ]
 
 
 def test_source_trust_recovers_planted_reliabilities(spark):
     random = Random(6)
     planted = {"Pm": 0.98, "Ci": 0.85, "Bd": 0.55}
-    rows = [reading("A0", day(1), 77.0, None), reading(None, day(1), 5.0), reading("B", day(1), 9.0, "R")]
+    rows = [reading("A0", day(1), 77.0, None), reading(None, day(1), 5.0)]
+    rows.append(reading("B", day(1), 9.0, "R"))
     for asset, number, source in product(range(10), range(1, 61), planted):
         error = 0 if random.random() < planted[source] else random.randrange(200, 100_000)
         if random.random() < 0.9:
-            rows.append(reading(f"A{asset}", day(number), 10.0 * number + random.random() + error, source))
+            rows.append(
+                reading(f"A{asset}", day(number), 10.0 * number + random.random() + error, source)
+            )
     *agreed, unchecked = records(source_trust.reconcile(readings_of(spark, rows)), "asset_id")
     learned = {row["source_code"]: row["source_reliability"] for row in agreed}
-    is_right = [abs(row["agreed_meter"] - 10 * row["read_date"].timetuple().tm_yday) < 2 for row in agreed]
+    is_right = [
+        abs(row["agreed_meter"] - 10 * row["read_date"].timetuple().tm_yday) < 2 for row in agreed
+    ]
     assert learned == pytest.approx(planted, abs=0.06)
     assert np.mean(is_right) > 0.96
     assert (unchecked["agreed_meter"], unchecked["n_sources"]) == (9.0, 1)
     assert unchecked["confidence"] == pytest.approx(source_trust.PRIOR_RELIABILITY)
 
 
+def test_the_claim_that_agrees_with_both_sides_wins_with_a_proper_probability(spark):
+    claims = [(100, "Bd"), (101, "W"), (120, "So"), (140, "Ci"), (141, "Pm")]
+    readings = readings_of(spark, [reading("A", day(1), *claim) for claim in claims])
+    (row,) = records(source_trust.reconcile(readings))
+    assert (row["agreed_meter"], row["n_agreeing"]) == (120, 5)
+    assert 0.99 < row["confidence"] <= 1
+
+
 def test_anomalies_are_judged_by_each_assets_own_pattern(either):
     random = Random(7)
     light = [2 + random.random() for _ in range(80)]

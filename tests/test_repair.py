@@ -9,6 +9,7 @@ import pytest
 from meterflow.repair.chain import accept_plausible
 from meterflow.repair.longest import keep_longest_run
 from meterflow.repair.monotone import fit_monotone
+from meterflow.repair.slips import suggest_corrections
 from tests.support import daily_meters, day, grouped, reading, readings_of, records
 
 
@@ -16,7 +17,8 @@ def histories():
     random = Random(3)
 
     def dirty(meter):
-        return random.choice([meter * 10, meter / 10, meter + 30]) if random.random() < 0.04 else meter
+        slips = [meter * 10, meter / 10, meter + 30]
+        return random.choice(slips) if random.random() < 0.04 else meter
 
     shapes = {
         "steady": [dirty(100 + 2.5 * n) for n in range(400)],
@@ -87,3 +89,21 @@ def test_of_equally_long_runs_the_later_points_are_kept(spark):
 def test_neighbours_out_of_order_meet_halfway(spark):
     result = fit_monotone(readings_of(spark, daily_meters("A", [100, 130, 120, 140])))
     assert [row["fitted_meter"] for row in records(result, "read_ts")] == [100, 125, 125, 140]
+
+
+def test_planted_typing_slips_are_undone(either):
+    true_meters = [4100.5 + 7 * number for number in range(90)]
+    slips = {
+        10: (41_705.0, "shifted_point"),
+        20: (424.05, "shifted_point"),
+        30: (3410.5, "swapped_digits"),
+        40: (4830.5, "swapped_digits"),
+        50: (9450.5, "wrong_digit"),
+    }
+    typed = [slips.get(index, [meter])[0] for index, meter in enumerate(true_meters)]
+    typed[60], typed[70], typed[89] = 77_777.0, None, 47_235.0
+    rows = daily_meters("A", typed) + daily_meters("reset", [900, 90, 95]) + daily_meters("", [5])
+    result = records(suggest_corrections(readings_of(either, rows + rows[::4])), "read_ts")
+    assert [(row["read_ts"], row["suggested_meter"], row["slip"]) for row in result] == [
+        (day(index + 1), true_meters[index], kind) for index, (_, kind) in slips.items()
+    ]

@@ -1,6 +1,6 @@
 """Sliced series give what a plain pass over each key gives, in pieces of bounded size."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import numpy as np
@@ -17,7 +17,12 @@ from tests.support import grouped, records
 def rows_of(spark, sizes):
     random = Random(5)
     rows = [
-        {"key": key, "at": at, "value": random.randrange(100), "rare": at if at % 47 == 20 else None}
+        {
+            "key": key,
+            "at": at,
+            "value": random.randrange(100),
+            "rare": at if at % 47 == 20 else None,
+        }
         for key, size in sizes.items()
         for at in range(size)
     ]
@@ -41,7 +46,9 @@ def test_scans_match_a_plain_pass(sliced, keep_one_in):
         previous_few=scans.previous_few(value, 3),
         following_few=scans.following_few(value, 2),
         last_known=scans.last_known(rare),
-        known_before=scans.last_known(rare, include_current=False),
+        behind=scans.previous_and_last_kept(
+            F.struct("at", value), lambda a, b: a.value < b.value + 20
+        ),
         next_known=scans.next_known(rare),
         running_sum=scans.running_sum(value),
         running_max=scans.running_max(value),
@@ -52,13 +59,20 @@ def test_scans_match_a_plain_pass(sliced, keep_one_in):
     for rows in grouped(records(scanned.rows, "at"), "key").values():
         values, rares = [row["value"] for row in rows], [row["rare"] for row in rows]
         places = range(len(rows))
+        items = [{"at": row["at"], "value": row["value"]} for row in rows]
+        kept = [
+            items[0], *(b if b["value"] >= a["value"] + 20 else None for a, b in pairwise(items))
+        ]
         expected = {
             "previous": [None, *values[:-1]],
             "following": [*values[1:], None],
             "previous_few": [values[:place][::-1][:3] for place in places],
             "following_few": [values[place + 1 :][:2] for place in places],
             "last_known": forward_fill(rares),
-            "known_before": forward_fill([None, *rares[:-1]]),
+            "behind": [
+                {"previous": before, "last_kept": last_kept}
+                for before, last_kept in zip([None, *items[:-1]], forward_fill([None, *kept]))
+            ],
             "next_known": forward_fill(rares[::-1])[::-1],
             "running_sum": list(accumulate(values)),
             "running_max": list(accumulate(values, max)),
@@ -112,7 +126,9 @@ def test_join_gives_every_row_its_fact_once(sliced):
 
 
 def test_walk_sees_whole_groups_across_arrow_batches(sliced):
-    rows = rows_of(sliced, {"long": 175, "exact": 50, "single": 1} | {f"k{n}": 7 for n in range(30)})
+    rows = rows_of(
+        sliced, {"long": 175, "exact": 50, "single": 1} | {f"k{n}": 7 for n in range(30)}
+    )
     walked = walk(rows, ["key"], ["at"], lambda values: [np.cumsum(values)], ["value"], "sum long")
     for group in grouped(records(walked, "at"), "key").values():
         assert [row["sum"] for row in group] == list(accumulate(row["value"] for row in group))

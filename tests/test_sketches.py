@@ -30,7 +30,9 @@ def test_active_assets(spark, data_dir):
 
 def test_rate_quantiles(spark, data_dir):
     cleaned = run_sql(readings_sql.CLEAN_READINGS, data_dir).to_pylist()
-    by_source = grouped(records(estimates.approx_rate_quantiles(spark, data_dir), "pct"), "source_code")
+    by_source = grouped(
+        records(estimates.approx_rate_quantiles(spark, data_dir), "pct"), "source_code"
+    )
     assert by_source.keys() == {row["source_code"] or "" for row in cleaned}
     for source, rows in by_source.items():
         rates = [row["daily_rate"] for row in cleaned if (row["source_code"] or "") == source]
@@ -45,7 +47,9 @@ def test_rate_quantiles(spark, data_dir):
 
 def test_heavy_serials(spark, data_dir):
     counts = Counter(run_sql(common_sql.READINGS, data_dir)["alt_id"].drop_null().to_pylist())
-    expected = {(serial, n, counts.total()) for serial, n in counts.items() if n * 200 >= counts.total()}
+    expected = {
+        (serial, n, counts.total()) for serial, n in counts.items() if n * 200 >= counts.total()
+    }
     assert set(map(tuple, estimates.approx_heavy_serials(spark, data_dir).collect())) == expected
 
 

@@ -47,13 +47,17 @@ def embedded():
 def test_missing_and_wrongly_typed_columns_are_named(spark, tmp_path, read):
     stored = input_table("inspections", [{"row_seq": 1}]).drop_columns(["smu", "smutype"])
     pq.write_table(stored.append_column("smu", [["7"]]), tmp_path / "inspections.parquet")
-    with pytest.raises(SchemaMismatch, match="smu should be double but is string; smutype .* missing"):
+    with pytest.raises(
+        SchemaMismatch, match="smu should be double but is string; smutype .* missing"
+    ):
         read(spark, str(tmp_path), "inspections")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(pairs(spark, a=1))
-    assert all(scratch.shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())
+    assert all(
+        scratch.shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles()
+    )
     assert content(stored) == [("a", 1)]
 
 
@@ -150,7 +154,9 @@ def test_a_failed_swap_brings_the_old_table_back(spark, embedded, monkeypatch):
 
 def test_rows_doubled_by_a_retried_task_are_refused(spark, embedded, monkeypatch):
     create = Database.create
-    monkeypatch.setattr(Database, "create", lambda self, name, rows: create(self, name, rows.union(rows)))
+    monkeypatch.setattr(
+        Database, "create", lambda self, name, rows: create(self, name, rows.union(rows))
+    )
     with pytest.raises(RuntimeError, match="2 rows arrived instead of 1"):
         embedded.replace("report", pairs(spark, a=1))
     assert not embedded.has_table(spark, "report")

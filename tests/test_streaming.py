@@ -14,6 +14,7 @@ from tests.statements import STATEMENTS
 from tests.support import (
     assert_same_table,
     day,
+    numbered,
     reading,
     records,
     run_sql,
@@ -38,7 +39,9 @@ def results(request, sliced, tmp_path_factory):
         data_dir, output_dir = root / name / "in", root / name / "out"
         for part in (2, 0, 1):
             forget_last_commits(output_dir)
-            write_inputs(data_dir, **{table: rows[part::3] for table, rows in odd_fleet.tables().items()})
+            write_inputs(
+                data_dir, **{table: rows[part::3] for table, rows in odd_fleet.tables().items()}
+            )
             result = QUERIES[name](sliced, str(data_dir), output_dir=str(output_dir))
         return result.toArrow()
 
@@ -51,7 +54,9 @@ def test_batches_and_restarts_do_not_change_the_result(request, results, odd_dir
     actual, expected = results[request.node.nodeid].result(), run_sql(STATEMENTS[name], odd_dir)
     if name == "stream_dedup_readings":
         # Which copy of a reading is passed on depends on which arrives first.
-        actual, expected = (rows.select(["asset_id", "read_ts", "meter"]) for rows in (actual, expected))
+        actual, expected = (
+            rows.select(["asset_id", "read_ts", "meter"]) for rows in (actual, expected)
+        )
     assert_same_table(actual, expected)
 
 
@@ -64,7 +69,7 @@ def test_an_asset_leaves_the_report_even_if_the_job_dies_halfway(spark, tmp_path
     def interrupt(*_, **__):
         raise RuntimeError("made-up interruption")
 
-    assert deliver(reading("A", day(1), 10, ingest_seq=1), reading("A", day(2), 15, ingest_seq=2)) == [5]
+    assert deliver(*numbered([reading("A", day(1), 10), reading("A", day(2), 15)])) == [5]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="interruption"):
         patch.setattr(Table, "merge", interrupt)
         deliver(reading("A", day(1), 15, ingest_seq=3))
