@@ -4,16 +4,21 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.jobs.refresh import CAPPED_REPORT, refresh_database
+from meterflow.jobs import databases
+from meterflow.jobs.refresh import CAPPED_REPORT
 from meterflow.jobs.runlog import LOG
+from meterflow.operators.feeds import FEEDS
 from meterflow.plans.catalog import QUERIES
 from meterflow.session import build_session
 from meterflow.sources.database import Database
+from meterflow.sources.schemas import LAYOUTS
 from meterflow.sources.tables import Table
 
 # How each parameter that a query may take appears as an option.
@@ -34,61 +39,85 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)
-    spark = build_session(arguments.pop("master"))
-    command = arguments.pop("command")
-    if command in QUERIES:
-        _run_query(spark, QUERIES[command], arguments)
-    else:
-        refresh_database(spark, _database("SOURCE"), _database("TARGET"), **arguments)
+    run = arguments.pop("run")
+    run(build_session(arguments.pop("master")), **arguments)
 
 
-def _run_query(spark: SparkSession, query: Callable[..., DataFrame], arguments: dict) -> None:
-    """Run a query, publish its result unless it publishes its own tables, and show a few rows."""
-    publishes_itself = "output_dir" in inspect.signature(query).parameters
-    output_dir = None if publishes_itself else arguments.pop("output_dir")
-    result = query(spark, **arguments)
-    if output_dir:
+def _run_query(
+    query: Callable[..., DataFrame],
+    spark: SparkSession,
+    output_dir: str | None,
+    target_table: str | None,
+    **arguments: Any,
+) -> None:
+    """Run a query, deliver its result where asked, and show a few rows."""
+    if "output_dir" in inspect.signature(query).parameters:
+        result = query(spark, output_dir=output_dir, **arguments)
+    elif output_dir:
         table = Table(spark, f"{output_dir}/{query.__name__}")
-        table.replace(result)
+        table.replace(query(spark, **arguments))
         result = table.read()
+    else:
+        result = query(spark, **arguments)
+    if target_table:
+        result = databases.push_result(result, _database("TARGET"), target_table)
     result.show()
 
 
+def _pull(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> None:
+    databases.pull_inputs(spark, _database("SOURCE"), data_dir, tables)
+
+
+def _refresh_database(spark: SparkSession, **arguments: Any) -> None:
+    databases.refresh_database(spark, _database("SOURCE"), _database("TARGET"), **arguments)
+
+
 def _database(role: str) -> Database:
     """A connection from the environment, which keeps passwords out of process listings."""
     prefix = f"METERFLOW_{role}_"
     if f"{prefix}URL" not in os.environ:
         raise SystemExit(f"set {prefix}URL to a JDBC URL")
-    login = {name: os.environ.get(prefix + name.upper()) for name in ("user", "password")}
-    return Database(
-        os.environ[f"{prefix}URL"], {name: text for name, text in login.items() if text}
-    )
+    given = [name for name in ("USER", "PASSWORD") if prefix + name in os.environ]
+    login = {name.lower(): os.environ[prefix + name] for name in given}
+    return Database(os.environ[f"{prefix}URL"], login)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="meterflow", description="Usage metrics from hour meters."
+        prog="meterflow",
+        description="Usage metrics from equipment hour meters.",
+        epilog="Database connections come from METERFLOW_{SOURCE,TARGET}_{URL,USER,PASSWORD}.",
     )
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
     for name, query in QUERIES.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(run=partial(_run_query, query))
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--output-dir", help="folder in which to publish tables")
+        command.add_argument("--target-table", help="database table to replace with the result")
         _add_options(command, inspect.signature(query).parameters)
-    command = commands.add_parser(
-        "database_refresh",
-        help="Refresh the capped report between databases.",
-        description="Connections come from METERFLOW_{SOURCE,TARGET}_{URL,USER,PASSWORD}.",
+
+    pull = commands.add_parser("pull", help="Copy input tables from a database to a new folder.")
+    pull.set_defaults(run=_pull)
+    pull.add_argument("data_dir", help="folder to fill")
+    pull.add_argument(
+        "--tables", nargs="+", choices=LAYOUTS, default=[feed.table for feed in FEEDS]
+    )
+
+    refresh = commands.add_parser(
+        "database_refresh", help="Refresh the capped report in a database."
     )
-    command.add_argument("--readings-table", default="meter_readings")
-    command.add_argument("--report-table", default=CAPPED_REPORT)
-    _add_options(command, ["as_of"])
+    refresh.set_defaults(run=_refresh_database)
+    refresh.add_argument("--readings-table", default="meter_readings")
+    refresh.add_argument("--report-table", default=CAPPED_REPORT)
+    _add_options(refresh, ["as_of"])
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
+def _add_options(command: argparse.ArgumentParser, parameters: Collection[str]) -> None:
     for name, settings in _OPTIONS.items():
         if name in parameters:
             default = datetime.now() if name == "as_of" else argparse.SUPPRESS

@@ -62,7 +62,9 @@ def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
     if as_of > staged_to:
         first_month = as_of.date().replace(year=as_of.year - 1, day=1).isoformat()
         survivors = table.read([first_month]).where(is_current)
-        arrivals = feeds.combine(read_feeds(spark, data_dir), as_of).where(is_new)
+        raw = read_feeds(spark, data_dir)
+        quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of)
+        arrivals = feeds.combine(raw, as_of).where(is_new)
         table.append(
             survivors.unionByName(arrivals),
             partition=_read_month(),

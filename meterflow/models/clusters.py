@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.blends import average_name
+from meterflow.functions.numbers import clamp
+from meterflow.operators.ranking import ranked_overall
 from meterflow.rules import ANNUAL_DAYS, WINDOW_DAYS
-from meterflow.series import Series, scans
-from meterflow.sources.scratch import materialize
 
 _PROFILE = tuple(map(average_name, WINDOW_DAYS))
 _ORIGIN = (0.0,) * len(_PROFILE)
@@ -28,7 +28,8 @@ def usage_classes(report: DataFrame, n_classes: int = 4, tolerance: float = 0.01
     The search ends when a step lowers the squared error by less than the share ``tolerance``.
     There are fewer than ``n_classes`` classes only if there are fewer distinct profiles.
     """
-    profiles = materialize(report.select("asset_id", *_PROFILE, F.lit("all").alias("fleet")))
+    by_recent_usage = [average_name(90), "asset_id"]
+    profiles = ranked_overall(report.select("asset_id", *_PROFILE), by_recent_usage, "rank")
     means = _means(_in_equal_groups(profiles, n_classes))[0] or {0: _ORIGIN}
     error = float("inf")
     while True:
@@ -48,17 +49,18 @@ def usage_classes(report: DataFrame, n_classes: int = 4, tolerance: float = 0.01
 
 
 def _in_equal_groups(profiles: DataFrame, n_groups: int) -> DataFrame:
-    """Cut the assets by 90-day usage into groups as equal as possible, larger ones first."""
+    """Cut the ranked assets into groups as equal as possible, larger ones first."""
     size, n_larger = divmod(profiles.count(), n_groups)
     ends = [group * size + min(group, n_larger) for group in range(1, n_groups)]
     group = sum(((F.col("rank") > end).cast("int") for end in ends), F.lit(0))
-    by_usage = Series.of(profiles, "fleet", [average_name(90), "asset_id"])
-    return by_usage.scan(rank=scans.position()).with_columns(group=group, error=F.lit(0.0)).rows
+    return profiles.withColumns({"group": group, "error": F.lit(0.0)})
 
 
 def _means(assigned: DataFrame) -> tuple[dict[int, Centre], float]:
     """The mean profile of each group that has members, and the total error of the assignment."""
-    groups = assigned.groupBy("group").agg(F.sum("error"), *map(F.avg, _PROFILE)).collect()
+    # Without the clamp, rounding would put the mean of equal profiles beside them.
+    means = (clamp(F.avg(name), F.min(name), F.max(name)) for name in _PROFILE)
+    groups = assigned.groupBy("group").agg(F.sum("error"), *means).collect()
     return {row[0]: tuple(row[2:]) for row in groups}, sum(row[1] for row in groups)
 
 

@@ -1,6 +1,6 @@
 """Forecasts of the days after a report, and their errors.
 
-Examples are rows of :func:`meterflow.operators.trends.history_with_outcomes`.
+Examples are rows of :func:`meterflow.operators.history.history_with_outcomes`.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.blends import average_name
 from meterflow.functions.numbers import clamp
 from meterflow.functions.times import days_between
-from meterflow.operators.trends import FORECAST_DAYS
+from meterflow.operators.history import FORECAST_DAYS
 from meterflow.rules import HOURS_PER_DAY, WINDOW_DAYS
 
 # Just enough regularization to keep the fits defined when features coincide or separate.

@@ -5,7 +5,7 @@ so a machine that is seldom read comes out low rather than being guessed at.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,22 +74,35 @@ def latest_reading() -> list[Column]:
     ]
 
 
+def window_bounds(as_of: date, windows: Sequence[int] = WINDOW_DAYS) -> Column:
+    """A constant struct with the ``end`` of a report's windows and the start of each."""
+    end = moment(as_of)
+    lengths = sorted({*windows, ANNUAL_DAYS})
+    starts = ((end - days(length)).alias(f"start_{length}") for length in lengths)
+    return F.struct(end.alias("end"), *starts)
+
+
 def summarize(
     ledger: DataFrame,
     by: Sequence[str],
-    as_of: Column,
+    bounds: Column,
     windows: Sequence[int] = WINDOW_DAYS,
     weights: Mapping[int, float] = BLEND_WEIGHTS,
     daily_limit: float = HOURS_PER_DAY,
     extras: Sequence[Column] = (),
 ) -> DataFrame:
-    """One report row per group of ledger rows, idle ones included, in a single aggregation."""
+    """One report row per group of ledger rows, idle ones included, in a single aggregation.
+
+    ``bounds`` holds the :func:`window_bounds` of each row's report. ``extras`` adds aggregates.
+    """
+
+    def hours(length: int) -> Column:
+        return hours_within(bounds[f"start_{length}"], bounds["end"])
 
     def average(length: int) -> Column:
-        per_day = hours_within(as_of - days(length), as_of) / length
-        return F.least(per_day, F.lit(daily_limit)).alias(average_name(length))
+        return F.least(hours(length) / length, F.lit(daily_limit)).alias(average_name(length))
 
-    annual = hours_within(as_of - days(ANNUAL_DAYS), as_of).alias("annual_usage")
+    annual = hours(ANNUAL_DAYS).alias("annual_usage")
     return (
         ledger.groupBy(*by)
         .agg(*latest_reading(), *map(average, windows), annual, *extras)
@@ -116,7 +129,8 @@ def usage_report(
     ``daily_limit`` bounds the averages only; steps are always capped at 24 hours a day.
     """
     ledger = usage_ledger(timeline(readings)).rows
-    report = summarize(ledger, ["asset_id"], moment(as_of), windows, weights, daily_limit)
+    bounds = window_bounds(as_of, windows)
+    report = summarize(ledger, ["asset_id"], bounds, windows, weights, daily_limit)
     return report if keep_idle else report.where(is_active())
 
 

@@ -3,12 +3,13 @@
 from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import is_filled
 from meterflow.operators.capped import usage_report
 from meterflow.operators.components import connected_components
+from meterflow.operators.ranking import ranked_overall
 from meterflow.series import Series, scans
 from meterflow.sources.scratch import materialize
 
@@ -30,8 +31,9 @@ def ambiguous_pairs(readings: DataFrame) -> DataFrame:
         )
     )
     per_asset = pairs.groupBy("asset_id").agg(F.count("*").alias("alts_of_asset"))
+    best_attested = F.min(F.struct(-F.col("n_readings"), "asset_id")).asset_id
     per_alt = pairs.groupBy("alt_id").agg(
-        F.count("*").alias("assets_of_alt"), F.min(_attestation()).asset_id.alias("main_id")
+        F.count("*").alias("assets_of_alt"), best_attested.alias("main_id")
     )
     counted = Series.of(pairs, "asset_id", ["alt_id"]).join(per_asset).rows
     return (
@@ -53,30 +55,36 @@ def mistyped_serials(readings: DataFrame, min_length: int = MIN_MATCHED_LENGTH)
     Serials one edit apart share a pattern with a single wildcard. Only the best-attested serial
     of a pattern can be a suggestion, so no pairs are formed and no candidate is missed.
     """
-    serials = materialize(
+    counts = (
         readings.where(F.length("asset_id") >= min_length)
         .groupBy("asset_id")
-        .agg(F.count("*").alias("n_readings"))
+        .agg(F.count("*").alias("n_readings"), (-F.count("*")).alias("scarcity"))
     )
+    serials = ranked_overall(counts, ["scarcity", "asset_id"], "rank")
     patterns = _wildcard_patterns(serials)
     leaders = (
         patterns.groupBy("pattern")
-        .agg(F.min(_attestation()).alias("leader"), F.min("n_readings").alias("fewest"))
-        .where(F.col("leader.n_readings") > F.col("fewest"))
+        .agg(
+            F.min("rank").alias("leader_rank"),
+            F.max("n_readings").alias("most_readings"),
+            F.min("n_readings").alias("fewest_readings"),
+        )
+        .where(F.col("most_readings") > F.col("fewest_readings"))
+    )
+    suggestions = serials.select(
+        F.col("rank").alias("leader_rank"),
+        F.col("asset_id").alias("suggested_id"),
+        F.col("n_readings").alias("suggested_readings"),
     )
     return (
-        Series.of(patterns, "pattern", ["asset_id"])
-        .join(leaders)
-        .where(F.col("leader.n_readings") > F.col("n_readings"))
-        .rows.groupBy("asset_id", "n_readings")
-        .agg(F.min(F.struct("edits", "leader")).alias("best"))
-        .select(
-            "asset_id",
-            F.col("best.leader.asset_id").alias("suggested_id"),
-            "best.edits",
-            "n_readings",
-            F.col("best.leader.n_readings").alias("suggested_readings"),
-        )
+        patterns.join(leaders, "pattern")
+        .where(F.col("most_readings") > F.col("n_readings"))
+        .groupBy("rank")
+        .agg(F.min(F.struct("edits", "leader_rank")).alias("best"))
+        .select("rank", "best.*")
+        .join(serials, "rank")
+        .join(suggestions, "leader_rank")
+        .select("asset_id", "suggested_id", "edits", "n_readings", "suggested_readings")
     )
 
 
@@ -113,11 +121,6 @@ def usage_per_identity(readings: DataFrame, as_of: datetime) -> DataFrame:
     return groups.join(report, "asset_id").drop("asset_id")
 
 
-def _attestation() -> Column:
-    """A value that is smallest for the serial with the most readings, then by its text."""
-    return F.struct((-F.col("n_readings")).alias("scarcity"), "asset_id", "n_readings")
-
-
 def _wildcard_patterns(serials: DataFrame) -> DataFrame:
     """Each serial in upper case as it is, and with a wildcard in or over each position.
 
@@ -135,7 +138,7 @@ def _wildcard_patterns(serials: DataFrame) -> DataFrame:
         serials.withColumn("text", F.translate("asset_id", ascii_lowercase, ascii_uppercase))
         .withColumn("variant", F.explode(F.sequence(F.lit(0), 2 * F.length(text) + 1)))
         .select(
-            "asset_id",
+            "rank",
             "n_readings",
             F.least(variant, F.lit(1)).alias("edits"),
             compact.alias("pattern"),

@@ -1,5 +1,7 @@
 """Exact ranks and quantiles, without gathering a group or the table in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def ranked(series: Series) -> Series:
     return series.scan(rank=scans.position(), n_ranked=scans.overall(F.sum, F.lit(1)))
 
 
+def ranked_overall(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Store ``rows`` with a column ``name`` that numbers them from 1 by the unique ``order``."""
+    whole = Series.of(materialize(rows.withColumn("_all", F.lit("all"))), "_all", order)
+    return materialize(whole.scan(**{name: scans.position()}).rows.select(*rows.columns, name))
+
+
 def quantile_term(value: Column, rank: Column, n_ranked: Column, share: float) -> Column:
     """A row's part in the linearly interpolated quantile, which is the sum of these terms."""
     nearness = 1 - F.abs(rank - 1 - share * (n_ranked - 1))
@@ -25,24 +33,18 @@ def rank_history(readings: DataFrame) -> DataFrame:
     Nulls sort last, ties go by delivery, and readings without a serial form one group.
     """
     by_time, by_meter = ["no_time", "read_ts"], ["no_meter", "meter"]
-    sortable = materialize(
-        readings.select(
-            "ingest_seq",
-            "alt_id",
-            "read_ts",
-            "meter",
-            F.col("read_ts").isNull().alias("no_time"),
-            F.col("meter").isNull().alias("no_meter"),
-            or_empty(F.concat(F.lit("="), "alt_id")).alias("machine"),
-            F.lit("all").alias("fleet"),
-        )
-    )
-    in_fleet = Series.of(sortable, "fleet", [*by_time, *by_meter, "ingest_seq"])
-    numbered = in_fleet.scan(fleet_rank=scans.position()).rows.select(
-        *sortable.columns, "fleet_rank"
+    sortable = readings.select(
+        "ingest_seq",
+        "alt_id",
+        "read_ts",
+        "meter",
+        F.col("read_ts").isNull().alias("no_time"),
+        F.col("meter").isNull().alias("no_meter"),
+        or_empty(F.concat(F.lit("="), "alt_id")).alias("machine"),
     )
+    in_fleet = ranked_overall(sortable, [*by_time, *by_meter, "ingest_seq"], "fleet_rank")
     return (
-        Series.of(materialize(numbered), "machine", [*by_time, "ingest_seq"])
+        Series.of(in_fleet, "machine", [*by_time, "ingest_seq"])
         .scan(time_rank=scans.position())
         .reordered([*by_meter, "time_rank"])
         .scan(meter_rank=scans.position())

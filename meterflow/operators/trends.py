@@ -1,4 +1,4 @@
-"""Usage over time: past reports, a daily calendar, rolling averages and trend lines."""
+"""Usage over time: a daily calendar, prorated windows, rolling averages and trend lines."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -22,32 +22,6 @@ from meterflow.operators.readings import points, timeline
 from meterflow.rules import ANNUAL_DAYS, HOURS_PER_DAY, WINDOW_DAYS
 from meterflow.series import scans
 
-FORECAST_DAYS = 30
-
-
-def usage_history(readings: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The capped report as it stood at the start of each of ``dates``.
-
-    A step depends only on earlier readings, so one ledger serves every date.
-    """
-    ledger = _ledger_per_date(readings, dates, lookahead_days=0)
-    return capped.summarize(ledger, ["as_of", "asset_id"], _as_of()).where(capped.is_active())
-
-
-def history_with_outcomes(
-    readings: DataFrame, dates: Sequence[date], horizon_days: int = FORECAST_DAYS
-) -> DataFrame:
-    """:func:`usage_history` with ``outcome``, the daily usage in the days that followed."""
-    is_known = F.col("read_ts") <= _as_of()
-    is_outcome = F.col("start_ts") >= _as_of()
-    report_inputs = ("alt_id", "meter", "read_ts", "source_code")
-    hidden = {name: F.when(is_known, F.col(name)) for name in report_inputs}
-    ledger = _ledger_per_date(readings, dates, horizon_days).withColumns(hidden)
-    outcome = F.sum(F.when(is_outcome, F.col("hours")).otherwise(0.0)) / horizon_days
-    return capped.summarize(
-        ledger, ["as_of", "asset_id"], _as_of(), extras=[outcome.alias("outcome")]
-    ).where(capped.is_active())
-
 
 def daily_calendar(steps: DataFrame, end: date, n_days: int = ANNUAL_DAYS) -> DataFrame:
     """Spread each step's hours evenly over the ``n_days`` calendar days before ``end``."""
@@ -146,22 +120,3 @@ def meter_trend(readings: DataFrame, as_of: datetime, n_days: int = ANNUAL_DAYS)
         )
         .where(F.col("n_points") >= 2)
     )
-
-
-def _as_of() -> Column:
-    return F.col("as_of_ts")
-
-
-def _ledger_per_date(readings: DataFrame, dates: Sequence[date], lookahead_days: int) -> DataFrame:
-    """The ledger rows up to ``lookahead_days`` after each date, once per date."""
-    cutoffs = F.array(
-        *(
-            F.struct(F.lit(day).alias("as_of"), moment(day).alias("as_of_ts"))
-            for day in sorted(set(dates))
-        )
-    )
-    return (
-        capped.usage_ledger(timeline(readings))
-        .rows.select("*", F.inline(cutoffs))
-        .where(F.col("read_ts") <= _as_of() + days(lookahead_days))
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs.runlog import LOG
 from meterflow.models import anomalies, blend_weights, clusters, forecasts, source_trust
-from meterflow.operators import capped, trends
+from meterflow.operators import capped, history
 from meterflow.plans.common import AS_OF, load_readings, month_starts, output_folder
 from meterflow.rules import BLEND_WEIGHTS
 from meterflow.sources.scratch import materialize
@@ -17,7 +17,7 @@ from meterflow.sources.tables import Table
 
 WEIGHTS_TABLE = "blend_weights"
 
-_HORIZON = timedelta(days=trends.FORECAST_DAYS)
+_HORIZON = timedelta(days=history.FORECAST_DAYS)
 
 
 def backtest_blend(
@@ -110,7 +110,7 @@ def score_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _examples(spark: SparkSession, data_dir: str, as_of: datetime, months: int) -> DataFrame:
     """Reports of the last month starts whose outcome is complete at ``as_of``."""
     dates = month_starts(as_of - _HORIZON, months)
-    return trends.history_with_outcomes(load_readings(spark, data_dir), dates)
+    return history.history_with_outcomes(load_readings(spark, data_dir), dates)
 
 
 def _training_and_held_out(

@@ -128,7 +128,12 @@ def with_slice_number(rows: DataFrame, cuts: Cuts | None, name: str) -> DataFram
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get(PARALLELISM_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks that share a shuffle."""
+    return int(
+        spark.conf.get(PARALLELISM_SETTING, None)
+        or spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions")
+    )
 
 
 def _sorted(table: pa.Table) -> pa.Table:

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.sources.schemas import declared_schema, require_layout
 
+FILES_PER_BATCH_SETTING = "spark.meterflow.filesPerBatch"
+
+
+def input_path(data_dir: str, table: str) -> str:
+    """Where ``table`` lies in a data folder."""
+    return f"{data_dir}/{table}.parquet"
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``table`` with its declared schema."""
     return spark.read.schema(declared_schema(table)).parquet(_checked_path(spark, data_dir, table))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the files of ``table`` as they arrive, with its declared schema."""
     path = _checked_path(spark, data_dir, table)
     reader = spark.readStream.schema(declared_schema(table))
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(path.removesuffix(".parquet") + ".{parquet}")
@@ -24,6 +29,6 @@ def stream_input(
 
 def _checked_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Check the stored layout first, since Spark would read a missing column as nulls."""
-    path = f"{data_dir}/{table}.parquet"
+    path = input_path(data_dir, table)
     require_layout(spark.read.parquet(path), table)
     return path

@@ -129,7 +129,7 @@ class Table:
             self.replace(changes.where(~is_deleted).select(*columns), notes=notes)
             return
         if len(current.merge_folders) >= MAX_PENDING_MERGES:
-            self.replace(self.read())
+            self.compact()
             current = self._current()
         stamped = changes.select(
             *columns, is_deleted.alias("_deleted"), F.lit(current.number).alias("_version")
@@ -137,6 +137,10 @@ class Table:
         folders = current.merge_folders + self._write(stamped, None)
         self._commit(current, notes, merge_folders=folders, merge_key=list(key))
 
+    def compact(self) -> None:
+        """Rewrite an unpartitioned table as one folder, after many appends or merges."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed runs, for a retention job to remove."""
         current = self._current()

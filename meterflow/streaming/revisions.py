@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import moment
 from meterflow.operators import capped
 from meterflow.operators.meter_events import meter_faults
 from meterflow.operators.readings import drop_exact_repeats, is_placed, is_usable
@@ -24,7 +23,8 @@ def usage_report(readings: DataFrame, sink: Sink, as_of: datetime) -> LiveTable:
     placed = readings.where(is_placed())
 
     def report(history: Series) -> DataFrame:
-        return capped.summarize(capped.usage_ledger(history).rows, ["asset_id"], moment(as_of))
+        ledger = capped.usage_ledger(history).rows
+        return capped.summarize(ledger, ["asset_id"], capped.window_bounds(as_of))
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
         revised = report(_touched_history(table, drop_exact_repeats(batch), stamp))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from meterflow.functions.blends import average_name
 from meterflow.operators import capped, trends
+from meterflow.operators.history import history_with_outcomes
 from meterflow.rules import BLEND_WEIGHTS, WINDOW_DAYS
 from tests.support import reading, readings_of, records
 
@@ -91,7 +92,7 @@ def test_the_calendar_shares_a_step_among_its_days(spark):
 def test_outcomes_do_not_leak_into_the_report_they_follow(spark):
     rows = history("A", [(-9, 100), (1, 130, "Pm"), (16, 190, "So"), (31, 220), (32, 230)])
     (example,) = records(
-        trends.history_with_outcomes(readings_of(spark, rows), [december(1).date()])
+        history_with_outcomes(readings_of(spark, rows), [december(1).date()])
     )
     assert example["read_ts"] == december(1)
     assert (example["meter"], example["source_code"]) == (130, "Pm")

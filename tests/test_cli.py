@@ -43,3 +43,13 @@ def test_database_connections_come_from_the_environment(spark, monkeypatch):
     monkeypatch.setenv("METERFLOW_TARGET_URL", database.url)
     main(["database_refresh", "--as-of", "2024-01-05", "--report-table", "fleet_usage"])
     assert database.read(spark, "fleet_usage").first().annual_usage == 40
+
+
+def test_any_query_can_run_from_a_database_into_a_database(spark, monkeypatch, tmp_path):
+    database = Database(f"jdbc:derby:memory:cli{uuid4().hex};create=true")
+    database.create("meter_readings", readings_of(spark, ROWS))
+    for role in ("SOURCE", "TARGET"):
+        monkeypatch.setenv(f"METERFLOW_{role}_URL", database.url)
+    main(["pull", str(tmp_path), "--tables", "meter_readings"])
+    main(["span_usage_report", str(tmp_path), "--target-table", "span_usage"])
+    assert database.read(spark, "span_usage").first().avg_daily_10d == 20

@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.jobs import deliveries, incremental, refresh, staging
+from meterflow.jobs import databases, deliveries, incremental, refresh, staging
 from meterflow.operators import capped
 from meterflow.operators.readings import drop_non_finite
 from meterflow.plans import feeds_sql, readings_sql, usage_sql
@@ -76,7 +76,7 @@ def test_refresh_between_two_databases(spark, odd_dir):
     source, target = (Database(f"jdbc:derby:memory:t{uuid4().hex};create=true") for _ in range(2))
     source.create("meter_readings", drop_non_finite(read_input(spark, odd_dir, "meter_readings")))
     target.create(refresh.CAPPED_REPORT, spark.range(3))
-    report = refresh.refresh_database(spark, source, target, AS_OF)
+    report = databases.refresh_database(spark, source, target, AS_OF)
     assert_same_table(report.toArrow(), run_sql(usage_sql.CAPPED_USAGE_REPORT, odd_dir))
 
 

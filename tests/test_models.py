@@ -141,7 +141,8 @@ def test_clusters_are_consistent_and_beat_equal_groups(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "levels", [[0.1], [0.1] * 7, [0.1] * 30 + [0.7] * 3, [0.1] * 40 + [3, 4, 20]]
+    "levels",
+    [[0.1], [0.1] * 7, [0.1] * 30 + [0.7] * 3, [0.1, 0.7, 1.1] * 30, [0.1] * 40 + [3, 4, 20]],
 )
 def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
     result = records(

@@ -6,7 +6,7 @@ import pytest
 
 from meterflow.plans import streams
 from meterflow.plans.catalog import QUERIES
-from meterflow.sources.inputs import stream_input
+from meterflow.sources.inputs import FILES_PER_BATCH_SETTING, stream_input
 from meterflow.sources.tables import Table
 from meterflow.streaming import devices, ingest, live
 from tests import odd_fleet
@@ -105,7 +105,7 @@ def test_streamed_samples_are_quarantined(spark, odd_dir, tmp_path):
 def test_a_job_with_an_interval_keeps_taking_files(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in")
     sink = live.Sink(f"{tmp_path}/out", interval="100 milliseconds")
-    job = live.append_all(stream_input(spark, data_dir, "inspections", files_per_batch=1), sink)
+    job = live.append_all(stream_input(spark, data_dir, "inspections"), sink)
     try:
         for number in (1, 2):
             write_inputs(tmp_path / "in", inspections=[{"row_seq": number}])
@@ -115,6 +115,16 @@ def test_a_job_with_an_interval_keeps_taking_files(spark, tmp_path):
     assert [row["row_seq"] for row in records(job.table.read(), "row_seq")] == [1, 2]
 
 
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    for number in range(3):
+        copy = reading("A", day(1), 5.0, ingest_seq=number)
+        data_dir = write_inputs(tmp_path / "in", meter_readings=[copy])
+    assert streams.stream_dedup_readings(session, data_dir, str(tmp_path)).count() == 1
+    assert Table(spark, f"{tmp_path}/live_distinct_readings").notes() == {"batch": 2}
+
+
 def test_a_table_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1), notes={"batch": 5})
