@@ -2,17 +2,20 @@
 
 from bisect import bisect_left, bisect_right
 from functools import partial
+from math import ceil, floor
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.numbers import clamp
 from meterflow.operators.cleaning import clean_series, cleaned_rows
 from meterflow.operators.ranking import quantile_term, ranked
 from meterflow.rules import FENCE_FACTOR
 from meterflow.series import Series, scans
 from meterflow.series.walks import walk
 from meterflow.sources.literals import literal_rows
+from meterflow.sources.scratch import materialize
 
 # A rate this close to a fence is inside, so that rounding error decides nothing.
 FENCE_TOLERANCE = 1e-9
@@ -35,30 +38,31 @@ def clean_within_fences(readings: DataFrame, factor: float = FENCE_FACTOR) -> Da
 def trim_until_stable(readings: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     """Each machine's typical rates: what is left when the fences remove nothing more.
 
-    The remaining rates are always a contiguous range of the sorted ones, so they are sorted
-    once and the passes only move the two ends.
+    Equal rates stay or go together, so they are counted first. What remains is always a
+    contiguous range of the sorted rates, so the passes only move its two ends.
     """
     cleaned = clean_series(readings)
-    by_rate = cleaned.reordered(_BY_RATE, cleaned.rows.select("alt_id", *_BY_RATE))
-    whole, oversized = by_rate.scan(rank=scans.position()).split()
+    histogram = cleaned.rows.groupBy("alt_id", "daily_rate").agg(F.count("*").alias("n_rates"))
+    whole, oversized = cleaned.reordered(["daily_rate"], histogram).split()
     marked = walk(
-        whole.rows.select("alt_id", "daily_rate"),
+        whole.rows.select(*histogram.columns),
         group=["alt_id"],
         order=["daily_rate"],
-        kernel=partial(_trim_sorted, factor=factor),
-        reads=["daily_rate"],
+        kernel=partial(_trim_histogram, factor=factor),
+        reads=["daily_rate", "n_rates"],
         adds="is_kept boolean, n_rounds int",
     )
     if oversized:
         marked = marked.unionByName(_trim_by_passes(oversized, factor).select(*marked.columns))
     kept_rate = F.when(F.col("is_kept"), F.col("daily_rate"))
+    n_kept = F.sum(F.when(F.col("is_kept"), F.col("n_rates")))
     return marked.groupBy("alt_id").agg(
-        F.count("*").alias("n_start"),
-        F.count(kept_rate).alias("n_kept"),
+        F.sum("n_rates").alias("n_start"),
+        n_kept.alias("n_kept"),
         F.max("n_rounds").alias("n_rounds"),
         F.min(kept_rate).alias("min_rate"),
         F.max(kept_rate).alias("max_rate"),
-        F.avg(kept_rate).alias("mean_rate"),
+        (F.sum(kept_rate * F.col("n_rates")) / n_kept).alias("mean_rate"),
     )
 
 
@@ -67,14 +71,16 @@ def _fences(q1: Column | float, q3: Column | float, factor: float) -> tuple:
     return q1 - reach, q3 + reach
 
 
-def _trim_sorted(sorted_rates: np.ndarray, factor: float) -> tuple[np.ndarray, np.ndarray]:
-    rates = sorted_rates.tolist()
+def _trim_histogram(
+    sorted_rates: np.ndarray, counts: np.ndarray, factor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    rates, n_before = sorted_rates.tolist(), [0, *counts.cumsum().tolist()]
     start, stop, n_passes = 0, len(rates), 0
 
     def quantile(share: float) -> float:
-        below, fraction = divmod(start + share * (stop - start - 1), 1)
-        low, high = rates[int(below)], rates[int(below) + (fraction > 0)]
-        return low + (high - low) * fraction
+        place = n_before[start] + share * (n_before[stop] - n_before[start] - 1)
+        low, high = (rates[bisect_right(n_before, at) - 1] for at in (floor(place), ceil(place)))
+        return low + (high - low) * (place % 1)
 
     while True:
         low, high = _fences(*map(quantile, _QUARTILES.values()), factor)
@@ -87,30 +93,36 @@ def _trim_sorted(sorted_rates: np.ndarray, factor: float) -> tuple[np.ndarray, n
     return is_kept, np.full(len(rates), n_passes, np.int32)
 
 
-def _trim_by_passes(oversized: Series, factor: float) -> DataFrame:
-    """Trim machines too large for a task with two aggregations per pass.
+def _trim_by_passes(histogram: Series, factor: float) -> DataFrame:
+    """Trim machines with too many different rates for a task, by two aggregations per pass.
 
     The state is one range of ranks per oversized machine, and those are few by construction.
     """
-    rates, rate, rank = oversized.rows, F.col("daily_rate"), F.col("rank")
+    rate, top_rank = F.col("daily_rate"), F.col("top_rank")
+    bottom_rank = top_rank - F.col("n_rates") + 1
     first, last = F.col("first_rank"), F.col("last_rank")
-    ends = [F.min(rank).alias("first_rank"), F.max(rank).alias("last_rank")]
-    quartiles = [
-        F.sum(quantile_term(rate, rank - first + 1, last - first + 1, share)).alias(name)
-        for name, share in _QUARTILES.items()
-    ]
-    has_shrunk = F.count("*") < F.max(last - first + 1)
+
+    def quartile(name: str) -> Column:
+        nearest_rank = clamp(first + _QUARTILES[name] * (last - first), bottom_rank, top_rank)
+        term = quantile_term(rate, nearest_rank - first + 1, last - first + 1, _QUARTILES[name])
+        return F.sum(term).alias(name)
+
+    rates = materialize(histogram.scan(top_rank=scans.running_sum(F.col("n_rates"))).rows)
+    quartiles = list(map(quartile, _QUARTILES))
+    is_inside = rate.between(*_fences(F.col("q1"), F.col("q3"), factor))
+    ends = [F.min(bottom_rank).alias("first_rank"), F.max(top_rank).alias("last_rank")]
+    n_passes = F.max("n_rounds") + (F.sum("n_rates") < F.max(last - first + 1)).cast("int")
     ranges = rates.groupBy("alt_id").agg(*ends, F.lit(0).alias("n_rounds"))
     earlier_state = None
     while (state := sorted(ranges.collect())) != earlier_state:
         earlier_state = state
         known = literal_rows(rates.sparkSession, state, ranges.schema)
         marked = rates.join(F.broadcast(known), "alt_id")
-        remaining = marked.where(rank.between(first, last))
+        remaining = marked.where(top_rank.between(first, last))
         ranges = (
             remaining.join(F.broadcast(remaining.groupBy("alt_id").agg(*quartiles)), "alt_id")
-            .where(rate.between(*_fences(F.col("q1"), F.col("q3"), factor)))
+            .where(is_inside)
             .groupBy("alt_id")
-            .agg(*ends, (F.max("n_rounds") + has_shrunk.cast("int")).alias("n_rounds"))
+            .agg(*ends, n_passes.alias("n_rounds"))
         )
-    return marked.withColumn("is_kept", rank.between(first, last))
+    return marked.withColumn("is_kept", top_rank.between(first, last))

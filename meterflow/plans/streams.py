@@ -4,7 +4,7 @@ Each takes in the files that have arrived, or keeps watching if it is given an `
 returns its table. Run again with the same ``output_dir``, it resumes where it stopped.
 """
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +68,13 @@ def stream_usage_refresh(
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the capped report current as readings arrive, late ones included."""
+    """Keep the capped report current as readings arrive, late ones included.
+
+    A single run reports at ``as_of``. One that keeps running reports at the last midnight.
+    """
     sink = _sink(spark, output_dir, "live_capped_usage", interval)
-    return revisions.usage_report(_readings(spark, data_dir), sink, as_of).result()
+    report_time = _last_midnight if interval else lambda: as_of
+    return revisions.usage_report(_readings(spark, data_dir), sink, report_time).result()
 
 
 def stream_meter_alerts(
@@ -121,6 +125,10 @@ def stream_inspection_match(
     return matching.match_inspections(inspections, telematics, sink, as_of).result()
 
 
+def _last_midnight() -> datetime:
+    return datetime.combine(date.today(), time.min)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(stream_input(spark, data_dir, "meter_readings"))
 

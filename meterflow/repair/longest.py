@@ -22,8 +22,9 @@ from meterflow.sources.scratch import materialize, scratch_folder
 
 _POINT = ("asset_id", "read_ts", "meter")
 
-# Every diagonal of the grid is a job of its own, so its slices hold this many small groups.
-_GRID_COARSENESS = 5
+# The grid bounds memory but saves no time, and each diagonal is a job of its own. So its slices
+# are as large as a task can comfortably hold: this many small groups.
+GRID_COARSENESS = 40
 
 
 def keep_longest_run(readings: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _levels_on_grid(oversized: Series) -> DataFrame:
 
 def _grid_cuts(rows: DataFrame, order: Sequence[str]) -> Cuts | None:
     return find_cuts(
-        rows, "asset_id", order, _GRID_COARSENESS * small_group_rows(rows.sparkSession)
+        rows, "asset_id", order, GRID_COARSENESS * small_group_rows(rows.sparkSession)
     )
 
 

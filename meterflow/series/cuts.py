@@ -41,7 +41,7 @@ class Cuts:
         keys: The oversized key values.
         table: One row per oversized key with ``_cuts``, the rising starts of its later slices.
         most_cuts: The largest number of cuts that one key has.
-        is_crowded: Whether copies of a single position fill a slice, which no cut can split.
+        is_crowded: Whether the rows at one position, which no cut can split, fill several slices.
     """
 
     key: str
@@ -61,14 +61,14 @@ class Cuts:
         keys, offsets = _runs(starts[key])
         positions = starts.select(order).to_struct_array().combine_chunks()
         table = pa.table({key: keys, "_cuts": pa.ListArray.from_arrays(offsets, positions)})
-        n_distinct = starts.group_by(starts.column_names).aggregate([]).num_rows
+        repeats = starts.group_by(starts.column_names).aggregate([([], "count_all")])["count_all"]
         return cls(
             key=key,
             order=tuple(order),
             keys=tuple(keys.to_pylist()),
             table=literal_table(spark, table),
             most_cuts=int(np.diff(offsets).max()),
-            is_crowded=n_distinct < starts.num_rows,
+            is_crowded=pc.max(repeats).as_py() >= SLICES_PER_TASK // 3,
         )
 
     def is_oversized(self) -> Column:
@@ -82,7 +82,9 @@ class Cuts:
             further = F.col(name) + (1 << bit)
             is_reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
             found = found.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-        return found.select(*rows.drop(name).columns, name)
+        # The optimizer does not look behind a generator. Otherwise it would trace a join on the
+        # slice back through the steps, substituting each into the next, at exponential cost.
+        return found.select(*rows.drop(name).columns, F.explode(F.array(name)).alias(name))
 
     def copy_to_slices(self, facts: DataFrame) -> DataFrame:
         """Repeat each row of ``facts`` for every slice of its key."""

@@ -4,6 +4,7 @@ An asset's history can be too large for a row of Spark state. It is kept in a ta
 result instead, and each batch recomputes the assets that it touches with the batch operators.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,27 @@ from meterflow.sources.tables import Notes, Table
 from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, maintain
 
 
-def usage_report(readings: DataFrame, sink: Sink, as_of: datetime) -> LiveTable:
-    """Keep the capped report for ``as_of`` current. An asset that loses all usage leaves it."""
+def usage_report(readings: DataFrame, sink: Sink, as_of: Callable[[], datetime]) -> LiveTable:
+    """Keep the capped report current. An asset that loses all usage leaves it.
+
+    ``as_of`` is asked in every batch. When it has moved, so have all windows, and that batch
+    recomputes the whole fleet.
+    """
     placed = readings.where(is_placed())
 
-    def report(history: Series) -> DataFrame:
+    def report(history: Series, end: datetime) -> DataFrame:
         ledger = capped.usage_ledger(history).rows
-        return capped.summarize(ledger, ["asset_id"], capped.window_bounds(as_of))
+        return capped.summarize(ledger, ["asset_id"], capped.window_bounds(end))
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
-        revised = report(_touched_history(table, drop_exact_repeats(batch), stamp))
-        table.merge(revised, ["asset_id"], delete=~capped.is_active(), notes=stamp)
+        end = as_of()
+        history = _extended_history(table, drop_exact_repeats(batch), stamp)
+        if table.notes().get("as_of") == end.isoformat():
+            history = history.join(_assets(batch), "left_semi")
+        notes = {**stamp, "as_of": end.isoformat()}
+        table.merge(report(history, end), ["asset_id"], delete=~capped.is_active(), notes=notes)
 
-    return maintain(placed, sink, report(_no_history(placed)).schema, write)
+    return maintain(placed, sink, report(_no_history(placed), as_of()).schema, write)
 
 
 def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
@@ -41,20 +50,20 @@ def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
         return meter_faults(history.collapse(meter=F.max("meter")))
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
-        standing = table.read().join(_assets(batch), "asset_id", "left_semi")
-        revised = alerts(_touched_history(table, batch.distinct(), stamp))
+        history = _extended_history(table, batch.distinct(), stamp)
+        revised = alerts(history.join(_assets(batch), "left_semi"))
+        standing = history.with_rows(table.read()).join(_assets(batch), "left_semi").rows
         exchange_rows(table, standing, revised, ["asset_id", "read_ts"], stamp)
 
     return maintain(usable, sink, alerts(_no_history(usable)).schema, write)
 
 
-def _touched_history(result: Table, batch: DataFrame, stamp: Notes) -> Series:
-    """Add a batch to the stored history and return all readings of the assets in it."""
+def _extended_history(result: Table, batch: DataFrame, stamp: Notes) -> Series:
+    """Add a batch to the history that is stored beside ``result``, and return all of it."""
     history = result.child("history")
     if is_due(history, stamp):
         history.append(batch, notes=stamp)
-    everything = Series.of(history.read(), "asset_id")
-    return everything if stamp["batch"] == 0 else everything.join(_assets(batch), "left_semi")
+    return Series.of(history.read(), "asset_id")
 
 
 def _assets(batch: DataFrame) -> DataFrame:
@@ -63,6 +72,5 @@ def _assets(batch: DataFrame) -> DataFrame:
 
 def _no_history(stream: DataFrame) -> Series:
     """An empty history, from which a result's schema is known before the first batch."""
-    return Series(
-        literal_rows(stream.sparkSession, [], stream.schema), "asset_id", ("read_ts",), None
-    )
+    no_rows = literal_rows(stream.sparkSession, [], stream.schema)
+    return Series(no_rows, "asset_id", ("read_ts",), cuts=None)

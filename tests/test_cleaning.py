@@ -96,6 +96,7 @@ def test_trimming_matches_repeated_fences(either):
     random = Random(4)
     rates = {
         "skewed": [min(1 + int(random.expovariate(0.01)), 1536) / 64 for _ in range(200)],
+        "lumpy": [random.choice([5, 6, 7, random.randrange(1, 96) / 4]) for _ in range(300)],
         "flat": [8.0] * 80,
         "mostly flat": [8.0] * 60 + [1.0, 20.0],
         "few": [4, 5, 6, 7, 9.5],

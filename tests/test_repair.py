@@ -61,7 +61,8 @@ def test_chain_matches_a_plain_walk(either):
         assert [(row["is_accepted"], row["base_ts"], row["base_meter"]) for row in rows] == expected
 
 
-def test_longest_run_matches_a_search_of_all_predecessors(either):
+def test_longest_run_matches_a_search_of_all_predecessors(either, monkeypatch):
+    monkeypatch.setattr("meterflow.repair.longest.GRID_COARSENESS", 3)
     for rows, history in repaired(either, keep_longest_run):
         runs = []
         for index, (_, meter) in enumerate(history):

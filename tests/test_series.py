@@ -118,6 +118,15 @@ def test_rows_at_a_cut_open_the_next_slice(spark, n_cuts):
         assert row[SLICE] == (min(row["at"] // 3, n_cuts) if row["key"] == "big" else 0)
 
 
+def test_tens_of_thousands_of_cuts_are_planned_and_stitched(spark):
+    rows = spark.range(200_000).select((F.col("id") % 2).cast("string").alias("key"), "id")
+    cuts = Cuts.at(spark, pa.table({"key": ["0"] * 50_000, "id": range(1, 200_000, 4)}))
+    series = Series(rows, "key", ("id",), cuts).with_rows(rows)
+    numbered = series.scan(place=scans.position()).scan(before=scans.previous(F.col("place")))
+    is_right = F.coalesce("before", F.lit(0)) == F.floor(F.col("id") / 2)
+    assert numbered.rows.where(is_right).count() == 200_000
+
+
 def test_join_gives_every_row_its_fact_once(sliced):
     facts = sliced.createDataFrame(pa.table({"key": ["big", "small", "unused"], "fact": [1, 2, 3]}))
     series = Series.of(rows_of(sliced, {"big": 100, "small": 3, "bare": 2}), "key", ["at"])

@@ -13,6 +13,7 @@ from tests import odd_fleet
 from tests.statements import STATEMENTS
 from tests.support import (
     assert_same_table,
+    daily_meters,
     day,
     numbered,
     reading,
@@ -76,6 +77,17 @@ def test_an_asset_leaves_the_report_even_if_the_job_dies_halfway(spark, tmp_path
     assert deliver() == []
 
 
+def test_a_new_report_time_moves_the_windows_of_untouched_assets_too(spark, tmp_path):
+    def deliver(asset, as_of):
+        rows = numbered(daily_meters(asset, [10, 30]))
+        data_dir = write_inputs(tmp_path / "in", meter_readings=rows)
+        report = streams.stream_usage_refresh(spark, data_dir, as_of, str(tmp_path / "out"))
+        return [row["avg_daily_10d"] for row in records(report, "asset_id")]
+
+    assert deliver("A", as_of=day(5)) == [2]
+    assert deliver("B", as_of=day(25)) == [0, 0]
+
+
 def test_silence_alerts_are_raised_cleared_and_withdrawn(spark, tmp_path):
     def deliver(**times):
         rows = [
