@@ -1,69 +1,100 @@
-"""Scoring readings that pass the fixed bounds but do not fit their asset's habits."""
+"""Scoring readings that pass the fixed bounds but do not fit their asset's habits.
 
-from pyspark.sql import DataFrame
+An asset's pattern has two parts: the hours that it runs on each day of the week, and how far it
+usually departs from them. The two directions are learned apart, since many machines stand still
+for weeks but hardly ever run far more than usual.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.meters import largest_plausible_gain, point
-from meterflow.functions.times import days_between
+from meterflow.functions.numbers import clamp
+from meterflow.functions.times import days_between, moment
 from meterflow.operators.ranking import quantile_term, ranked
 from meterflow.operators.readings import points
-from meterflow.rules import HOURS_PER_DAY
-from meterflow.series import scans
+from meterflow.series import Series, scans
 
 # The usual limit for a robust z-score (Iglewicz and Hoaglin, 1993).
 ANOMALY_SCORE = 3.5
 
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_RANGE = 1.349
+# The usual departures lie between these quantiles, which in a normal distribution are this many
+# standard deviations from the median.
+_QUANTILES = {"low": 0.05, "middle": 0.5, "high": 0.95}
+_TAIL_DEVIATIONS = 1.645
 
-# An asset with few steps is assumed to vary by this many hours a day; the assumption is worth
-# this many steps.
+# Before its steps say otherwise, an asset is taken to vary by this many hours a day. That
+# assumption is worth this many steps.
 _PRIOR_SPREAD = 4.0
 _PRIOR_STEPS = 3
 
 # Meters are often read to the whole hour.
 _READING_ERROR_HOURS = 1.0
 
+_A_MONDAY = date(2024, 1, 1)
+_WEEKDAYS = range(7)
+
 
 def score_readings(readings: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Score each point whose gain is possible by how unusual it is for the asset.
+    """Score each point whose gain since the one before is possible.
 
-    An asset's pattern is the median and the spread of its hours per day. ``anomaly_score`` is
-    the distance of a gain from the expected one, in robust standard deviations.
+    ``anomaly_score`` is the distance of the gain from the expected one, per day and in the
+    asset's own robust standard deviations.
     """
-    before, gain, elapsed = F.col("before"), F.col("meter_gain"), F.col("elapsed_days")
-    rate, n_steps = F.col("daily_rate"), F.col("n_ranked")
-    steps = (
-        points(readings)
-        .scan(before=scans.previous(point()))
-        .with_columns(
-            meter_gain=F.col("meter") - before.meter,
-            elapsed_days=days_between(before.read_ts, F.col("read_ts")),
-        )
-        .where(gain.between(0, largest_plausible_gain(before.read_ts, F.col("read_ts"))))
-        .with_columns(daily_rate=F.least(gain / elapsed, F.lit(HOURS_PER_DAY)))
-    )
-    quartiles = {
-        name: scans.overall(F.sum, quantile_term(rate, F.col("rank"), n_steps, share))
-        for name, share in {"q1": 0.25, "typical_rate": 0.5, "q3": 0.75}.items()
+    steps = _with_expected_gain(_possible_steps(readings))
+    columns = ["asset_id", "read_ts", "meter", "meter_gain", "expected_gain"]
+    per_day = (F.col("meter_gain") - F.col("expected_gain")) / F.greatest("days", F.lit(1))
+    departures = steps.rows.select(*columns, per_day.alias("departure"))
+
+    departure, middle, n_steps = F.col("departure"), F.col("middle"), F.col("n_ranked")
+    quantiles = {
+        name: scans.overall(F.sum, quantile_term(departure, F.col("rank"), n_steps, share))
+        for name, share in _QUANTILES.items()
     }
-    own_spread = (F.col("q3") - F.col("q1")) / _QUARTILE_RANGE
-    spread = F.sqrt(
-        (n_steps * own_spread**2 + _PRIOR_STEPS * _PRIOR_SPREAD**2) / (n_steps + _PRIOR_STEPS)
+    tail = F.when(departure > middle, F.col("high")).otherwise(F.col("low"))
+    own_variance = ((tail - middle) / _TAIL_DEVIATIONS) ** 2
+    variance = (n_steps * own_variance + _PRIOR_STEPS * _PRIOR_SPREAD**2) / (n_steps + _PRIOR_STEPS)
+    score = F.abs(departure - middle) / F.sqrt(variance + _READING_ERROR_HOURS**2)
+    return (
+        ranked(steps.reordered(["departure", "read_ts"], departures))
+        .scan(**quantiles)
+        .rows.select(*columns, score.alias("anomaly_score"))
+        .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
     )
-    expected = F.col("typical_rate") * elapsed
-    score = F.abs(gain - expected) / F.hypot(spread * elapsed, F.lit(_READING_ERROR_HOURS))
+
+
+def _possible_steps(readings: DataFrame) -> Series:
+    before = F.col("before")
+    gain = F.col("meter") - before.meter
     return (
-        ranked(steps.reordered(["daily_rate", "read_ts"], steps.rows.drop("before")))
-        .scan(**quartiles)
-        .rows.select(
-            "asset_id",
-            "read_ts",
-            "meter",
-            "meter_gain",
-            expected.alias("expected_gain"),
-            "typical_rate",
-            score.alias("anomaly_score"),
-            (score > threshold).alias("is_anomaly"),
+        points(readings)
+        .scan(before=scans.previous(point()))
+        .where(gain.between(0, largest_plausible_gain(before.read_ts, F.col("read_ts"))))
+        .with_columns(
+            meter_gain=gain,
+            start=days_between(moment(_A_MONDAY), before.read_ts),
+            days=days_between(before.read_ts, F.col("read_ts")),
         )
     )
+
+
+def _with_expected_gain(steps: Series) -> Series:
+    """Learn each asset's hours per weekday, with a step's gain spread evenly over its time."""
+    start, days = F.col("start"), F.col("days")
+    rate = F.col("meter_gain") / days
+    exposures, totals, expected = {}, {}, F.lit(0.0)
+    for weekday in _WEEKDAYS:
+        own, observed, worked = (f"{name}_{weekday}" for name in ("own", "observed", "worked"))
+        exposures[own] = _days_spent_on(weekday, start + days) - _days_spent_on(weekday, start)
+        totals[observed] = scans.overall(F.sum, F.col(own))
+        totals[worked] = scans.overall(F.sum, F.col(own) * rate)
+        expected += F.when(F.col(own) > 0, F.col(own) * F.try_divide(worked, observed)).otherwise(0)
+    return steps.with_columns(**exposures).scan(**totals).with_columns(expected_gain=expected)
+
+
+def _days_spent_on(weekday: int, since_a_monday: Column) -> Column:
+    """How much of the time since a Monday's midnight fell on ``weekday``, in days."""
+    weeks = F.floor(since_a_monday / 7)
+    return weeks + clamp(since_a_monday - 7 * weeks - weekday, 0, 1)

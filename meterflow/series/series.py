@@ -88,8 +88,8 @@ class Series:
             name: scan.combine(F.col(name), F.col("_inherited")[name])
             for name, scan in scans.items()
         }
-        # One row per slice of an oversized key, which MAX_SLICES bounds.
-        joined = inner.rows.join(F.broadcast(inner._inheritance(scans)), self.group, "left")
+        # The rows are already partitioned and sorted by slice, so this join does not move them.
+        joined = inner.rows.join(inner._inheritance(scans), self.group, "left")
         return replace(self, rows=joined.withColumns(results).drop("_inherited"))
 
     def reordered(self, order: Sequence[str], rows: DataFrame | None = None) -> "Series":

@@ -188,10 +188,13 @@ def test_anomalies_are_judged_by_each_assets_own_pattern(either):
     light = [2 + random.random() for _ in range(80)]
     heavy = [21 + random.random() for _ in range(80)]
     light[40], heavy[20], heavy[60] = 21.5, 2.5, 900
-    rows = daily_meters("light", list(accumulate(light, initial=100)))
+    weekdays_only = [(14 + random.random()) * (number % 7 < 5) for number in range(140)]
+    weekdays_only[50:71], weekdays_only[90] = [0] * 21, 14
+    rows = daily_meters("office", list(accumulate(weekdays_only, initial=100)))
+    rows += daily_meters("light", list(accumulate(light, initial=100)))
     rows += daily_meters("heavy", list(accumulate(heavy, initial=100)))
     rows += daily_meters("idle", [5.0] * 9) + daily_meters("short", [5.0, None, 45.0]) + rows[::5]
     scored = records(anomalies.score_readings(readings_of(either, rows)), "asset_id")
     flagged = [(row["asset_id"], row["read_ts"]) for row in scored if row["is_anomaly"]]
-    assert flagged == [("heavy", day(22)), ("light", day(42))]
-    assert len(scored) == 80 + 79 + 8 + 1
+    assert flagged == [("heavy", day(22)), ("light", day(42)), ("office", day(92))]
+    assert len(scored) == 140 + 80 + 79 + 8 + 1
