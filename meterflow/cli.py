@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs import databases
 from meterflow.jobs.refresh import CAPPED_REPORT
-from meterflow.jobs.runlog import LOG
 from meterflow.operators.feeds import FEEDS
 from meterflow.plans.catalog import QUERIES
+from meterflow.runlog import LOG
 from meterflow.session import build_session
 from meterflow.sources.database import Database
 from meterflow.sources.schemas import LAYOUTS

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.jobs.runlog import LOG
 from meterflow.operators.changes import changed_rows, diff, is_delete
 from meterflow.operators.history import usage_history
 from meterflow.operators.observed import SERIAL_PAIR
 from meterflow.operators.readings import best_per_instant
+from meterflow.runlog import LOG
 from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Table
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import in_lookback_year, moment, start_of_month
-from meterflow.jobs.runlog import logged_stage
 from meterflow.operators import feeds
+from meterflow.runlog import logged_stage
 from meterflow.sources.inputs import read_input
 from meterflow.sources.tables import Table
 

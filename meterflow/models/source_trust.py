@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.numbers import clamp, or_zero
 from meterflow.operators.conflicts import daily_claims
 from meterflow.rules import HOURS_PER_DAY
+from meterflow.runlog import LOG
 from meterflow.sources.scratch import materialize
 
 # What is assumed of a source before it is checked, and how many checks that assumption is worth.
@@ -54,9 +55,8 @@ def source_reliability(claims: DataFrame, tolerance: float, max_passes: int) ->
     n_sources = F.count("*").over(Window.partitionBy(*_DAY))
     checkable = claims.withColumn("is_checkable", n_sources > 1).where("is_checkable")
     checkable = materialize(checkable.select(*claims.columns))
-    smoothed = (F.sum("probability") + PRIOR_RELIABILITY * PRIOR_CHECKS) / (
-        F.count("*") + PRIOR_CHECKS
-    )
+    n_right = F.sum("probability") + PRIOR_RELIABILITY * PRIOR_CHECKS
+    smoothed = n_right / (F.count("*") + PRIOR_CHECKS)
     estimate = None
     for _ in range(max_passes):
         estimate = materialize(
@@ -69,6 +69,8 @@ def source_reliability(claims: DataFrame, tolerance: float, max_passes: int) ->
         )
         if estimate.where(F.col("movement") > tolerance).isEmpty():
             break
+    else:
+        LOG.warning("source reliabilities were still moving after %d passes", max_passes)
     return estimate.drop("movement")
 
 
@@ -77,9 +79,7 @@ def _weighed(claims: DataFrame, reliabilities: DataFrame | None) -> DataFrame:
     if reliabilities is None:
         claims = claims.withColumn("reliability", F.lit(PRIOR_RELIABILITY))
     else:
-        known = claims.join(
-            reliabilities.select("source_code", "reliability"), "source_code", "left"
-        )
+        known = claims.join(reliabilities.drop("movement"), "source_code", "left")
         claims = known.fillna({"reliability": PRIOR_RELIABILITY})
     by_meter = Window.partitionBy(*_DAY).orderBy("meter")
     agreeing = by_meter.rangeBetween(-HOURS_PER_DAY, HOURS_PER_DAY)

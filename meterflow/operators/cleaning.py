@@ -1,13 +1,15 @@
 """Cleaning per alternate serial: one reading per meter and instant, each with a possible rate."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.hashing import with_row_hash
-from meterflow.functions.meters import daily_rate, point
+from meterflow.functions.meters import daily_rate, in_meter_range, point
 from meterflow.functions.times import newest_first, whole_days_between
-from meterflow.operators.readings import READING_COLUMNS, is_usable, timeline
-from meterflow.rules import HOURS_PER_DAY
+from meterflow.operators.readings import READING_COLUMNS, is_placed, timeline
+from meterflow.rules import HOURS_PER_DAY, METER_RANGE
 from meterflow.series import Series, scans
 
 CLEAN_COLUMNS = (*READING_COLUMNS, "meter_delta", "whole_days", "daily_rate", "first_seen_ts")
@@ -16,37 +18,46 @@ CLEAN_COLUMNS = (*READING_COLUMNS, "meter_delta", "whole_days", "daily_rate", "f
 INTERPOLATION_LIMIT = 10
 
 
-def clean(readings: DataFrame) -> DataFrame:
+class Bounds(NamedTuple):
+    """The ranges, ends included, in which a meter and a daily rate are believed."""
+
+    meter: tuple[float, float] = METER_RANGE
+    daily_rate: tuple[float, float] = (0, HOURS_PER_DAY)
+
+
+USUAL_BOUNDS = Bounds()
+
+
+def clean(readings: DataFrame, bounds: Bounds = USUAL_BOUNDS) -> DataFrame:
     """Bound the meters, collapse repeated values and instants, and drop impossible rates.
 
     A meter that is reported several times keeps its latest date. Rates are taken once, so a
     dropped row still serves as the base of the next, and every machine's first row goes.
     """
-    return cleaned_rows(clean_series(readings))
+    return cleaned_rows(clean_series(readings, bounds))
 
 
-def clean_series(readings: DataFrame) -> Series:
+def clean_series(readings: DataFrame, bounds: Bounds = USUAL_BOUNDS) -> Series:
     """The rows of :func:`clean`, still partitioned for further work per machine."""
     instants = (
-        Series.of(readings.where(is_usable("alt_id")), "alt_id", sized_like=readings)
+        _bounded(readings, "read_ts", bounds)
         .regroup("meter", **_latest_row())
         .collapse(**_highest_row())
     )
-    return _with_possible_rates(instants)
+    return _with_possible_rates(instants, bounds)
 
 
-def clean_by_meter(readings: DataFrame) -> DataFrame:
+def clean_by_meter(readings: DataFrame, bounds: Bounds = USUAL_BOUNDS) -> DataFrame:
     """Like :func:`clean`, but in meter order, so a reading dated too early gets negative days.
 
     An instant takes its place by its lowest meter, although it keeps its highest.
     """
-    placed = readings.withColumn("place", F.col("meter"))
     instants = (
-        Series.of(placed.where(is_usable("alt_id")), "alt_id", ["place"], sized_like=placed)
+        _bounded(readings.withColumn("place", F.col("meter")), "place", bounds)
         .collapse(meter=F.max("meter"), **_latest_row())
         .regroup("read_ts", place=F.min("place"), **_highest_row())
     )
-    return cleaned_rows(_with_possible_rates(instants))
+    return cleaned_rows(_with_possible_rates(instants, bounds))
 
 
 def cleaned_rows(cleaned: Series) -> DataFrame:
@@ -97,6 +108,11 @@ def interpolate_rates(readings: DataFrame, limit: int = INTERPOLATION_LIMIT) ->
     )
 
 
+def _bounded(readings: DataFrame, order: str, bounds: Bounds) -> Series:
+    usable = readings.where(is_placed("alt_id") & in_meter_range(F.col("meter"), bounds.meter))
+    return Series.of(usable, "alt_id", [order], sized_like=readings)
+
+
 def _latest_row() -> dict[str, Column]:
     """Aggregates: the first delivered of the latest rows, and the earliest time."""
     own_values = F.struct("ingest_seq", "asset_id", "unit", "source_code")
@@ -116,6 +132,6 @@ def _highest_row() -> dict[str, Column]:
     }
 
 
-def _with_possible_rates(instants: Series) -> Series:
+def _with_possible_rates(instants: Series, bounds: Bounds) -> Series:
     rated = with_rates(instants, first_seen_ts=scans.overall(F.min, F.col("earliest_ts")))
-    return rated.where(F.col("daily_rate").between(0, HOURS_PER_DAY))
+    return rated.where(F.col("daily_rate").between(*bounds.daily_rate))

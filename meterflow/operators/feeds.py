@@ -1,7 +1,6 @@
 """The four feeds, and how each becomes readings in a common layout.
 
-The source systems pad their codes, so tests ignore trailing spaces. They are case-sensitive,
-and a null fails them. Values pass through with their padding.
+Values pass through with their padding; it is stripped when the readings are analysed.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,9 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.feed_checks import (
+    has_code,
+    has_prefix,
+    is_blank,
+    is_main_engine_sample,
+    was_read,
+)
 from meterflow.functions.parsing import parse_sample_meter
 from meterflow.functions.serials import alternate_serial, manufacturer_serial
-from meterflow.functions.text import unpadded
 from meterflow.functions.times import in_lookback_year, moment, start_of_day
 from meterflow.operators.readings import READING_COLUMNS, drop_exact_repeats, normalize
 from meterflow.rules import TELEMATICS_SOURCE
@@ -26,10 +31,8 @@ MAIN_MAKE_CODE = "AA"
 MAIN_MAKE_NAME = "CATERPILLAR"
 MAIN_MAKE_SHORT_NAME = "CAT"
 JUNK_WORKSHOP_PREFIXES = (".", "/", "00")
-JUNK_SAMPLE_PREFIX = "LOS"
+JUNK_SAMPLE_PREFIXES = ("LOS",)
 EXCLUDED_WORKSHOP_SOURCES = ("D", "V")
-ENGINE_TEST_PREFIX = "ENG"
-REAR_ENGINE_SUFFIX = "REAR"
 
 STAGED = "staged"
 REPEAT = "repeat"
@@ -69,37 +72,33 @@ class Feed:
 
 
 def _maintenance_rules(as_of: Column) -> Rules:
-    serial, source = F.col("eqmfsn"), F.col("insccd")
-    is_real_serial = unpadded(serial) != ""
-    for prefix in JUNK_WORKSHOP_PREFIXES:
-        is_real_serial &= ~serial.startswith(prefix)
+    serial = F.col("eqmfsn")
     return Rules(
         tests={
-            "unit": unpadded("usgcde") == HOURS_CODE,
-            "serial": is_real_serial,
-            "source": ~unpadded(source).isin(*EXCLUDED_WORKSHOP_SOURCES),
-            "no_meter": _was_read("ltdsmu"),
+            "unit": has_code("usgcde", HOURS_CODE),
+            "serial": ~is_blank("eqmfsn") & ~has_prefix("eqmfsn", JUNK_WORKSHOP_PREFIXES),
+            "source": ~has_code("insccd", *EXCLUDED_WORKSHOP_SOURCES),
+            "no_meter": was_read("ltdsmu"),
             "date": in_lookback_year(F.col("usgda8"), as_of),
         },
         values={
-            "asset_id": manufacturer_serial(serial, unpadded("eqmfcd") == MAIN_MAKE_CODE),
+            "asset_id": manufacturer_serial(serial, has_code("eqmfcd", MAIN_MAKE_CODE)),
             "alt_id": serial,
             "read_ts": F.col("usgda8"),
             "meter": F.col("cursmu"),
-            "source_code": F.when(unpadded(source) == "", "Pm").otherwise(source),
+            "source_code": F.when(is_blank("insccd"), "Pm").otherwise(F.col("insccd")),
         },
     )
 
 
 def _sample_rules(as_of: Column) -> Rules:
     meter = parse_sample_meter(F.col("meterreading"))
-    is_engine_test = F.col("testlist").startswith(ENGINE_TEST_PREFIX)
     return Rules(
         tests={
-            "unit": unpadded("sample_meter_units") == HOURS_CODE,
-            "serial": ~F.col("serialnumber").startswith(JUNK_SAMPLE_PREFIX),
-            "not_engine": is_engine_test & ~unpadded("description").endswith(REAR_ENGINE_SUFFIX),
-            "no_meter": unpadded("meterreading") != "",
+            "unit": has_code("sample_meter_units", HOURS_CODE),
+            "serial": ~has_prefix("serialnumber", JUNK_SAMPLE_PREFIXES),
+            "not_engine": is_main_engine_sample("testlist", "description"),
+            "no_meter": ~is_blank("meterreading"),
             "date": in_lookback_year(F.col("sampleddate"), as_of),
             BAD_METER: meter.isNotNull(),
         },
@@ -117,13 +116,13 @@ def _inspection_rules(as_of: Column) -> Rules:
     serial = F.col("serialnumber")
     return Rules(
         tests={
-            "unit": unpadded("smutype") == HOURS_LABEL,
-            "no_meter": _was_read("smu"),
+            "unit": has_code("smutype", HOURS_LABEL),
+            "no_meter": was_read("smu"),
             "date": in_lookback_year(F.col("dateopened"), as_of),
         },
         values={
             "asset_id": serial,
-            "alt_id": alternate_serial(serial, unpadded("manufacturer") == MAIN_MAKE_NAME),
+            "alt_id": alternate_serial(serial, has_code("manufacturer", MAIN_MAKE_NAME)),
             "read_ts": F.col("dateopened"),
             "meter": F.col("smu"),
             "source_code": F.lit("Ci"),
@@ -135,12 +134,12 @@ def _telematics_rules(as_of: Column) -> Rules:
     serial = F.col("serial_number")
     return Rules(
         tests={
-            "unit": unpadded("smu_unit") == HOURS_LABEL,
+            "unit": has_code("smu_unit", HOURS_LABEL),
             "date": in_lookback_year(F.col("smu_reported_time"), as_of),
         },
         values={
             "asset_id": serial,
-            "alt_id": alternate_serial(serial, unpadded("make") == MAIN_MAKE_SHORT_NAME),
+            "alt_id": alternate_serial(serial, has_code("make", MAIN_MAKE_SHORT_NAME)),
             "read_ts": F.col("smu_reported_time"),
             "meter": F.col("smu_value"),
             "source_code": F.lit(TELEMATICS_SOURCE),
@@ -148,11 +147,6 @@ def _telematics_rules(as_of: Column) -> Rules:
     )
 
 
-def _was_read(meter: str) -> Column:
-    """Clerks enter 1 for a meter that they did not read."""
-    return F.col(meter) != 1
-
-
 def _any_source_maintenance_rules(as_of: Column) -> Rules:
     rules = _maintenance_rules(as_of)
     tests = {name: test for name, test in rules.tests.items() if name != "source"}

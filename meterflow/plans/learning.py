@@ -7,11 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.jobs.runlog import LOG
 from meterflow.models import anomalies, blend_weights, clusters, forecasts, source_trust
 from meterflow.operators import capped, history
 from meterflow.plans.common import AS_OF, load_readings, month_starts, output_folder
 from meterflow.rules import BLEND_WEIGHTS
+from meterflow.runlog import LOG
 from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Table
 
@@ -90,6 +90,30 @@ def predict_idle_assets(
     )
 
 
+def usage_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    output_dir: str | None = None,
+    months: int = 11,
+) -> DataFrame:
+    """Each working asset's expected usage and chance of idling in the 30 days from now.
+
+    Both models are trained on every month start whose outcome is known. They are applied to the
+    report as it stood at the last midnight.
+    """
+    today = as_of.date()
+    dates = [*month_starts(as_of - _HORIZON, months), today]
+    reports = materialize(history.history_with_outcomes(load_readings(spark, data_dir), dates))
+    training = reports.where(F.col("as_of") < today)
+    usage_model = _train(forecasts.train_usage_model, training, output_dir, "usage_models")
+    idle_model = _train(forecasts.train_idle_model, training, output_dir, "idle_models")
+    outlook = forecasts.predict_usage(reports.where(F.col("as_of") == today), usage_model)
+    return forecasts.predict_idle(outlook, idle_model).select(
+        "asset_id", "weighted_avg_usage", "predicted_daily", "idle_probability"
+    )
+
+
 def cluster_usage_patterns(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -38,6 +38,12 @@ def test_cleaning_keeps_the_rows_with_possible_rates(cleaned):
     assert {row["first_seen_ts"] for row in rows} == {day(1)}
 
 
+def test_the_bounds_can_be_chosen(spark):
+    readings = readings_of(spark, daily_meters("A", [0.5, 3, 15, 20, 22]))
+    cleaned = cleaning.clean(readings, cleaning.Bounds(meter=(0, 20), daily_rate=(0, 10)))
+    assert [row["meter"] for row in records(cleaned, "read_ts")] == [3, 20]
+
+
 def test_span_report(cleaned):
     (row,) = records(observed.span_report(cleaned))
     text = "nan12.512.512.512.5295.02024-01-19 12:00:00Bd1927.76.2"

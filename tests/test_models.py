@@ -1,6 +1,6 @@
 """Models against yardsticks, held-out data and planted truths."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import accumulate, product
 from random import Random
 
@@ -116,6 +116,17 @@ def test_idle_model_beats_the_base_rate_on_held_out_data(spark, sample_dir):
     )
 
 
+def test_an_outlook_made_in_the_past_beats_the_fixed_blend(spark, sample_dir):
+    _, later = split(examples_of(sample_dir))
+    outlook = by_asset(learning.usage_outlook(spark, sample_dir, as_of=datetime(2025, 1, 1, 9)))
+    was_idle = later.outcome == 0
+    assert list(outlook.index) == list(later.index)
+    assert rmse(outlook.predicted_daily - later.outcome) < rmse(
+        later.weighted_avg_usage - later.outcome
+    )
+    assert rmse(outlook.idle_probability - was_idle) < was_idle.std()
+
+
 @pytest.mark.parametrize("outcome", [0.0, 3.0])
 def test_models_cope_with_a_single_outcome(spark, tmp_path, outcome):
     constants = {"outcome": [outcome] * 2, "read_ts": [day(1)] * 2, "as_of": [day(9).date()] * 2}
