@@ -13,9 +13,16 @@ WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
 
-def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """Column ``name`` without Unicode white space at either end.
+
+    Trimming a set of characters is slow, so text that starts and ends with a visible ASCII
+    character, as nearly all does, passes through.
+    """
+    has_visible_ends = F.expr(
+        f"`{name}` BETWEEN '!' AND '~' AND substr(binary(`{name}`), -1) BETWEEN X'21' AND X'7E'"
+    )
+    return F.when(has_visible_ends, F.col(name)).otherwise(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
 def unpadded(text: Column | str) -> Column:

@@ -35,7 +35,7 @@ def accept_plausible(readings: DataFrame) -> DataFrame:
     if oversized:
         oversized = oversized.with_columns(**{SLICE: F.floor(F.col(SLICE) / _SLICES_PER_WALK)})
         resumed = with_entry_states(oversized, _last_points_before(oversized), _last_accepted)
-        judged = judged.unionByName(_judged(resumed, oversized.group).select(*_COLUMNS))
+        judged = judged.unionByName(_judged(resumed.rows, resumed.group).select(*_COLUMNS))
     return judged
 
 

@@ -81,7 +81,7 @@ def _solve_on_grid(tangled: DataFrame) -> DataFrame:
     top_so_far = F.max(F.max("level")).over(Window.partitionBy("asset_id").orderBy(SLICE))
     guesses = levelled.rows.groupBy(*levelled.group).agg(top_so_far.alias("wanted"))
     entered = with_entry_states(levelled, guesses, _level_wanted_next, backward=True)
-    return kept.unionByName(_picked(entered, levelled.group).select(*kept.columns))
+    return kept.unionByName(_picked(entered.rows, entered.group).select(*kept.columns))
 
 
 def _levels_on_grid(oversized: Series) -> DataFrame:

@@ -53,8 +53,8 @@ def _fit_in_bands(oversized: Series) -> DataFrame:
         *oversized.group, "read_ts", F.col("fitted_meter").alias("unit_fit")
     )
     marked = oversized.rows.join(materialize(unit_fits), [*oversized.group, "read_ts"], "left")
-    spread_forward = scans.last_known(F.col("unit_fit"))
-    return replace(oversized, rows=marked).scan(fitted_meter=spread_forward).rows
+    own_unit = scans.last_known(F.col("unit_fit"))
+    return replace(oversized, rows=marked).spread().scan(fitted_meter=own_unit).rows
 
 
 def _pooled(rows: DataFrame, *group: str | Column) -> DataFrame:

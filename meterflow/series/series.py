@@ -107,6 +107,15 @@ class Series:
         stored = materialize(self.rows.where(is_oversized))
         return self.where(~is_oversized), replace(self, rows=stored)
 
+    def spread(self) -> "Series":
+        """Partition by slice in a way that adaptive execution will not merge.
+
+        One key's rows compress so well that, beside other keys in a union, they can otherwise
+        all land in one task again.
+        """
+        n_tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, rows=self.rows.repartition(n_tasks, *self.group))
+
     def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of an oversized key inherits from the key's other slices."""
         place = F.struct(*self.order)

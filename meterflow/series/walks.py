@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -73,7 +74,7 @@ def with_entry_states(
     guesses: DataFrame,
     exit_states: Callable[[DataFrame, list[str]], DataFrame],
     backward: bool = False,
-) -> DataFrame:
+) -> Series:
     """Give each row the state in which a walk along its whole key would enter its slice.
 
     All slices are tried at once from guessed states. Those whose guess proves wrong are tried
@@ -106,7 +107,7 @@ def with_entry_states(
         for trial, (key, piece, entry) in enumerate(trials):
             lanes[key].exits[piece, entry] = exits.get(trial, entry)
     settled = [(key, *entry) for key, lane in lanes.items() for entry in lane.guesses.items()]
-    return entering(settled).drop("_trial")
+    return replace(series, rows=entering(settled).drop("_trial")).spread()
 
 
 class _Lane:

@@ -1,6 +1,7 @@
 """Declared layouts of the input tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, IntegralType, NumericType
 
 LAYOUTS = {
     "maintenance_log": {
@@ -60,6 +61,8 @@ LAYOUTS = {
     },
 }
 
+_NARROWER_TYPES = {"bigint": IntegralType, "double": NumericType, "timestamp_ntz": DateType}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -70,6 +73,18 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in LAYOUTS[table].items())
 
 
+def widen_to_layout(rows: DataFrame, table: str) -> DataFrame:
+    """Cast narrower numbers and dates, which databases often hold, to the declared types."""
+    declared = {column: LAYOUTS[table].get(column.name.lower()) for column in rows.schema}
+    return rows.withColumns(
+        {
+            column.name: rows[column.name].cast(kind)
+            for column, kind in declared.items()
+            if isinstance(column.dataType, _NARROWER_TYPES.get(kind, ()))
+        }
+    )
+
+
 def require_layout(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table``, failing on missing or wrongly typed ones."""
     found = {name.lower(): kind for name, kind in rows.dtypes}

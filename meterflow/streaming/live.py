@@ -40,8 +40,9 @@ class LiveTable:
     def result(self) -> DataFrame:
         """Wait until the queries end and return the table. A failure stops them all."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.table.read()

@@ -80,6 +80,20 @@ def test_refresh_between_two_databases(spark, odd_dir):
     assert_same_table(report.toArrow(), run_sql(usage_sql.CAPPED_USAGE_REPORT, odd_dir))
 
 
+def test_a_feed_is_pulled_from_a_table_with_the_databases_own_types(spark, tmp_path):
+    source = Database(f"jdbc:derby:memory:t{uuid4().hex};create=true")
+    columns = """row_seq INT, serialnumber CHAR(10), manufacturer VARCHAR(20), dateopened DATE,
+        smu DECIMAL(18, 2), smutype VARCHAR(9), remark VARCHAR(9)"""
+    values = "1, 'ABC12345', NULL, '2024-05-06', 12.35, 'Hours', 'unused'"
+    source.execute(
+        spark,
+        [f"CREATE TABLE inspections ({columns})", f"INSERT INTO inspections VALUES ({values})"],
+    )
+    databases.pull_inputs(spark, source, str(tmp_path), ["inspections"])
+    pulled = read_input(spark, str(tmp_path), "inspections").first()
+    assert tuple(pulled) == (1, "ABC12345  ", None, datetime(2024, 5, 6), 12.35, "Hours")
+
+
 def test_loads_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path, monkeypatch):
     readings, table = load_readings(spark, odd_dir), Table(spark, str(tmp_path))
 
