@@ -31,16 +31,18 @@ def sync_report(published: Table, report: DataFrame) -> DataFrame:
 def merge_load(best_readings: Table, load_id: str, readings: DataFrame) -> bool:
     """Upsert a load into the table of the best reading per machine and instant.
 
-    The load's id is committed with its rows, and a load seen before is skipped, so a restart or
-    a second delivery counts nothing twice. Returns whether the load was applied.
+    The load's id is committed with its rows. A load seen before is skipped, and so are rows that
+    came with an earlier load, so nothing counts twice. Returns whether the load was applied.
     """
     applied = best_readings.notes().get("loads", [])
     if load_id in applied:
         LOG.info("load %s was applied before", load_id)
         return False
-    winners = best_per_instant(readings, n_reports=F.count("*"))
+    unseen = _unseen_rows(best_readings.child("receipts"), readings, load_no=len(applied))
+    winners = best_per_instant(unseen, n_reports=F.count("*"))
     best_readings.create(winners.schema)
     if not best_readings.is_blank():
+        winners = materialize(winners)
         holders = best_readings.read().join(winners, _INSTANT, "left_semi")
         winners = best_per_instant(winners.unionByName(holders), n_reports=F.sum("n_reports"))
     best_readings.merge(winners, _INSTANT, notes={"loads": [*applied, load_id]})
@@ -55,3 +57,13 @@ def backfill_history(history: Table, readings: DataFrame, dates: Sequence[date])
         partition=F.col("as_of"),
         dropping={day.isoformat() for day in dates},
     )
+
+
+def _unseen_rows(receipts: Table, readings: DataFrame, load_no: int) -> DataFrame:
+    """Record a load's row numbers and return the rows that no earlier load had.
+
+    If the load then fails, the next one gets the same number and replaces its receipts.
+    """
+    receipts.append(readings.select("ingest_seq"), F.lit(load_no), dropping={str(load_no)})
+    earlier = receipts.read({str(number) for number in range(load_no)})
+    return readings.join(earlier, "ingest_seq", "left_anti")

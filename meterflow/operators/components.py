@@ -20,7 +20,7 @@ def connected_components(rows: DataFrame, left: Column, right: Column) -> DataFr
     """
     links = materialize(_links(rows, left, right).dropna())
     renamings = []
-    while links.count() > small_group_rows(rows.sparkSession):
+    while not renamings or links.count() > small_group_rows(rows.sparkSession):
         renaming = materialize(_elect_leaders(links, seed=len(renamings)))
         renamed = _renamed(_renamed(links, "low", renaming), "high", renaming)
         low, high = F.col("low"), F.col("high")

@@ -36,9 +36,8 @@ def keep_longest_run(readings: DataFrame) -> DataFrame:
         is_tangled = F.col("asset_id").isin(tangled_ids)
         kept = kept.unionByName(in_pieces.where(~is_tangled).select(*kept.columns))
         if tangled_ids:
-            kept = kept.unionByName(
-                _solve_on_grid(oversized.rows.where(is_tangled).select(*_POINT))
-            )
+            tangled = oversized.rows.where(is_tangled).select(*_POINT)
+            kept = kept.unionByName(_solve_on_grid(tangled))
     return kept
 
 

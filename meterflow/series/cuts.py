@@ -104,7 +104,7 @@ def find_cuts(
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    task_rows = max(n_rows / _parallelism(spark), small_group_rows(spark))
+    task_rows = _task_rows(spark, n_rows)
     if n_rows <= task_rows:
         return None
     slice_rows = math.ceil(max(task_rows / SLICES_PER_TASK, n_rows / MAX_SLICES, min_slice_rows))
@@ -129,6 +129,16 @@ def with_slice_number(rows: DataFrame, cuts: Cuts | None, name: str) -> DataFram
     return cuts.label(rows, name) if cuts else rows.withColumn(name, F.lit(0))
 
 
+def _task_rows(spark: SparkSession, n_rows: int) -> float:
+    """How many of a table's rows one task may take.
+
+    That is its even share, or a small group if that is more. Only in a tiny table may a small
+    group be more than a fifth of the rows.
+    """
+    small = small_group_rows(spark)
+    return max(n_rows / _parallelism(spark), min(small, n_rows / 5), small / 10)
+
+
 def _parallelism(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
     return int(

@@ -97,22 +97,21 @@ def test_a_feed_is_pulled_from_a_table_with_the_databases_own_types(spark, tmp_p
 def test_loads_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path, monkeypatch):
     readings, table = load_readings(spark, odd_dir), Table(spark, str(tmp_path))
 
-    def deliver(part):
-        return incremental.merge_load(
-            table, f"load {part}", readings.where(f"ingest_seq % 3 = {part}")
-        )
+    def deliver(load_id, parts):
+        load = readings.where((F.col("ingest_seq") % 3).isin(parts))
+        return incremental.merge_load(table, load_id, load)
 
-    assert [deliver(2), deliver(0), deliver(2)] == [True, True, False]
+    assert [deliver("c", [2]), deliver("a", [0]), deliver("c", [2])] == [True, True, False]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
-        patch.setattr("meterflow.sources.filesystem.Folder.publish_text", interrupt)
-        deliver(1)
-    assert deliver(1)
+        patch.setattr(Table, "merge", interrupt)
+        deliver("b", [1])
+    assert deliver("b with a again", [1, 0])
     merged = table.read()
     expected = run_sql(readings_sql.PICK_BY_SOURCE_PRIORITY, odd_dir)
     assert_same_table(merged.drop("n_reports").toArrow(), expected)
     n_delivered = readings.dropna(subset=["alt_id", "read_ts"]).count()
     assert merged.agg(F.sum("n_reports")).first()[0] == n_delivered
-    assert table.notes() == {"loads": ["load 2", "load 0", "load 1"]}
+    assert table.notes() == {"loads": ["c", "a", "b with a again"]}
 
 
 def test_syncing_a_report_applies_each_kind_of_change_once(spark, tmp_path):
@@ -145,6 +144,7 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, tmp_path):
 
 
 def test_text_lines_are_quarantined_unchanged_or_fail_a_strict_load(spark, tmp_path):
+    # Made-up lines, all but the first deliberately faulty.
     texts = [("2024-01-01", "5"), (None, "5"), (" 2024-01-02 ", "5 hrs "), ("soon", "x")]
     rows = numbered([{"read_text": time, "meter_text": meter} for time, meter in texts], "line_no")
     lines = literal_table(spark, input_table("text_readings", rows))

@@ -94,6 +94,7 @@ def test_neighbours_out_of_order_meet_halfway(spark):
 
 def test_planted_typing_slips_are_undone(either):
     true_meters = [4100.5 + 7 * number for number in range(90)]
+    # Made-up slips, by the position of the reading that they replace.
     slips = {
         10: (41_705.0, "shifted_point"),
         20: (424.05, "shifted_point"),

@@ -97,6 +97,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_come_in_a_burst(s
     assert sizes[1] == 900_000
 
 
+def test_a_dominant_key_is_cut_in_a_small_table_too(spark):
+    key = F.when(F.col("id") % 3 == 0, "busy").otherwise(F.col("id").cast("string"))
+    assert find_cuts(spark.range(30_000).withColumn("key", key), "key", ["id"]).keys == ("busy",)
+
+
 def test_ordinary_keys_are_not_cut(spark):
     rows = spark.range(300_000).select((F.col("id") % 100).cast("string").alias("key"), "id")
     assert find_cuts(rows, "key", ["id"]) is None
