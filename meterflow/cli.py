@@ -24,6 +24,7 @@ from meterflow.sources.tables import Table
 # How each parameter that a query may take appears as an option.
 _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "report time (default: now)"},
+    "output_dir": {"help": "folder for the job's own tables (default: discarded at the end)"},
     "since": {"type": datetime.fromisoformat, "help": "starting point if nothing is published yet"},
     "windows": {"type": int, "nargs": "+", "metavar": "DAYS", "help": "window lengths"},
     "daily_limit": {"type": float, "metavar": "HOURS", "help": "highest daily average"},
@@ -46,19 +47,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_query(
     query: Callable[..., DataFrame],
     spark: SparkSession,
-    output_dir: str | None,
+    save_as: str | None,
     target_table: str | None,
     **arguments: Any,
 ) -> None:
     """Run a query, deliver its result where asked, and show a few rows."""
-    if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, output_dir=output_dir, **arguments)
-    elif output_dir:
-        table = Table(spark, f"{output_dir}/{query.__name__}")
-        table.replace(query(spark, **arguments))
+    result = query(spark, **arguments)
+    if save_as:
+        table = Table(spark, save_as)
+        table.replace(result)
         result = table.read()
-    else:
-        result = query(spark, **arguments)
     if target_table:
         result = databases.push_result(result, _database("TARGET"), target_table)
     result.show()
@@ -96,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(run=partial(_run_query, query))
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--output-dir", help="folder in which to publish tables")
+        command.add_argument("--save-as", metavar="PATH", help="table to replace with the result")
         command.add_argument("--target-table", help="database table to replace with the result")
         _add_options(command, inspect.signature(query).parameters)
 

@@ -34,6 +34,9 @@ class _Version:
     merge_key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """A published table at ``path``.
@@ -73,7 +76,7 @@ class Table:
             for name in current.row_folders
             if partitions is None or _partition_of(name) in partitions
         ]
-        rows = self._read_folders(folders, StructType.fromJson(current.schema))
+        rows = self._read_folders(folders, current.columns())
         return self._with_merges(rows, current) if current.merge_folders else rows
 
     def partitions(self) -> set[str]:
@@ -108,6 +111,8 @@ class Table:
         if current.merge_folders:
             raise ValueError(f"{self.path} has pending merges; replace it or merge into it")
         kept = [name for name in current.row_folders if _partition_of(name) not in dropping]
+        if kept and current.columns().simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{self.path} has other columns than the rows to append")
         folders = kept + self._write(rows, partition)
         self._commit(current, notes, schema=rows.schema.jsonValue(), row_folders=folders)
 
@@ -123,7 +128,7 @@ class Table:
         Only the changes are written. The table must exist and decides which columns are kept.
         """
         current = self._current()
-        columns = StructType.fromJson(current.schema).names
+        columns = current.columns().names
         is_deleted = F.lit(False) if delete is None else delete
         if not current.row_folders:
             self.replace(changes.where(~is_deleted).select(*columns), notes=notes)
@@ -139,6 +144,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite an unpartitioned table as one folder, after many appends or merges."""
+        if self.partitions():
+            raise ValueError(f"{self.path} is partitioned, and compacting would lose that")
         self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -150,7 +157,7 @@ class Table:
         ]
 
     def _with_merges(self, rows: DataFrame, current: _Version) -> DataFrame:
-        schema = StructType.fromJson(current.schema).add("_deleted", "boolean")
+        schema = current.columns().add("_deleted", "boolean")
         latest = (
             self._read_folders(current.merge_folders, schema.add("_version", "integer"))
             .groupBy(*current.merge_key)

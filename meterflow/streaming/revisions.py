@@ -5,6 +5,7 @@ result instead, and each batch recomputes the assets that it touches with the ba
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,10 @@ from meterflow.sources.literals import literal_rows
 from meterflow.sources.tables import Notes, Table
 from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, maintain
 
+# A batch's serials are broadcast up to this size, counting their text and an overhead per row.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 64
+
 
 def usage_report(readings: DataFrame, sink: Sink, as_of: Callable[[], datetime]) -> LiveTable:
     """Keep the capped report current. An asset that loses all usage leaves it.
@@ -35,7 +40,7 @@ def usage_report(readings: DataFrame, sink: Sink, as_of: Callable[[], datetime])
         end = as_of()
         history = _extended_history(table, drop_exact_repeats(batch), stamp)
         if table.notes().get("as_of") == end.isoformat():
-            history = history.join(_assets(batch), "left_semi")
+            history = _touched_by(batch)(history)
         notes = {**stamp, "as_of": end.isoformat()}
         table.merge(report(history, end), ["asset_id"], delete=~capped.is_active(), notes=notes)
 
@@ -51,9 +56,9 @@ def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
         history = _extended_history(table, batch.distinct(), stamp)
-        revised = alerts(history.join(_assets(batch), "left_semi"))
-        standing = history.with_rows(table.read()).join(_assets(batch), "left_semi").rows
-        exchange_rows(table, standing, revised, ["asset_id", "read_ts"], stamp)
+        touched = _touched_by(batch)
+        standing = touched(history.with_rows(table.read())).rows
+        exchange_rows(table, standing, alerts(touched(history)), ["asset_id", "read_ts"], stamp)
 
     return maintain(usable, sink, alerts(_no_history(usable)).schema, write)
 
@@ -66,8 +71,14 @@ def _extended_history(result: Table, batch: DataFrame, stamp: Notes) -> Series:
     return Series.of(history.read(), "asset_id")
 
 
-def _assets(batch: DataFrame) -> DataFrame:
-    return batch.select("asset_id").distinct()
+def _touched_by(batch: DataFrame) -> Callable[[Series], Series]:
+    """A filter for the assets in a batch. If they are few, the other rows are never shuffled."""
+    assets = batch.select("asset_id").distinct()
+    (n_bytes,) = assets.agg(F.sum(F.octet_length("asset_id") + _BYTES_PER_ROW)).first()
+    if (n_bytes or 0) > MAX_BROADCAST_BYTES:
+        return lambda series: series.join(assets, "left_semi")
+    few = F.broadcast(assets)
+    return lambda series: replace(series, rows=series.rows.join(few, "asset_id", "left_semi"))
 
 
 def _no_history(stream: DataFrame) -> Series:

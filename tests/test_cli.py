@@ -21,9 +21,9 @@ def test_help_lists_every_query(capsys):
 
 def test_a_query_takes_its_options_and_is_published(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", meter_readings=numbered(ROWS))
-    options = ["--as-of", "2024-01-05", "--daily-limit", "3", "--output-dir", str(tmp_path)]
+    options = ["--as-of", "2024-01-05", "--daily-limit", "3", "--save-as", f"{tmp_path}/report"]
     main(["capped_usage_report", data_dir, *options])
-    row = Table(spark, f"{tmp_path}/capped_usage_report").read().first()
+    row = Table(spark, f"{tmp_path}/report").read().first()
     assert (row.avg_daily_10d, row.annual_usage) == (3, 40)
 
 

@@ -105,6 +105,15 @@ def test_partitions_are_dropped_and_read_alone(spark, table):
     assert content(table.read(["b"])) == [("b", 20)]
 
 
+def test_writes_that_would_corrupt_a_table_are_refused(spark, table):
+    table.replace(pairs(spark, a=1), partition=F.col("key"))
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(pairs(spark, b="text"), partition=F.col("key"))
+    with pytest.raises(ValueError, match="partitioned"):
+        table.compact()
+    assert content(table.read()) == [("a", 1)]
+
+
 def test_merges_apply_in_order_and_survive_being_folded_in(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
     table.create(pairs(spark, a=1).schema)

@@ -8,7 +8,7 @@ from meterflow.plans import streams
 from meterflow.plans.catalog import QUERIES
 from meterflow.sources.inputs import FILES_PER_BATCH_SETTING, stream_input
 from meterflow.sources.tables import Table
-from meterflow.streaming import devices, ingest, live
+from meterflow.streaming import devices, ingest, live, revisions
 from tests import odd_fleet
 from tests.statements import STATEMENTS
 from tests.support import (
@@ -88,6 +88,18 @@ def test_a_new_report_time_moves_the_windows_of_untouched_assets_too(spark, tmp_
     assert deliver("B", as_of=day(25)) == [0, 0]
 
 
+def test_a_batch_too_large_to_broadcast_revises_only_its_own_assets(spark, tmp_path, monkeypatch):
+    def deliver(rows):
+        data_dir = write_inputs(tmp_path / "in", meter_readings=numbered(rows))
+        alerts = streams.stream_meter_alerts(spark, data_dir, str(tmp_path / "out"))
+        return [(row["asset_id"], row["kind"]) for row in records(alerts, "asset_id")]
+
+    monkeypatch.setattr(revisions, "MAX_BROADCAST_BYTES", 0)
+    first = daily_meters("A", [10, 50]) + daily_meters("B", [10, 5])
+    assert deliver(first) == [("A", "spike"), ("B", "rollback")]
+    assert deliver([reading("A", day(1.5), 30)]) == [("B", "rollback")]
+
+
 def test_silence_alerts_are_raised_cleared_and_withdrawn(spark, tmp_path):
     def deliver(**times):
         rows = [
