@@ -3,7 +3,7 @@
 from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import is_filled
@@ -61,23 +61,20 @@ def mistyped_serials(readings: DataFrame, min_length: int = MIN_MATCHED_LENGTH)
         .agg(F.count("*").alias("n_readings"), (-F.count("*")).alias("scarcity"))
     )
     serials = ranked_overall(counts, ["scarcity", "asset_id"], "rank")
-    patterns = _wildcard_patterns(serials)
-    leaders = (
-        patterns.groupBy("pattern")
-        .agg(
-            F.min("rank").alias("leader_rank"),
-            F.max("n_readings").alias("most_readings"),
-            F.min("n_readings").alias("fewest_readings"),
-        )
-        .where(F.col("most_readings") > F.col("fewest_readings"))
-    )
+    # The serials of one pattern differ only in case and in one character, so they are few.
+    same_pattern = Window.partitionBy("pattern")
+    leader = {
+        "leader_rank": F.min("rank").over(same_pattern),
+        "most_readings": F.max("n_readings").over(same_pattern),
+    }
     suggestions = serials.select(
         F.col("rank").alias("leader_rank"),
         F.col("asset_id").alias("suggested_id"),
         F.col("n_readings").alias("suggested_readings"),
     )
     return (
-        patterns.join(leaders, "pattern")
+        _wildcard_patterns(serials)
+        .withColumns(leader)
         .where(F.col("most_readings") > F.col("n_readings"))
         .groupBy("rank")
         .agg(F.min(F.struct("edits", "leader_rank")).alias("best"))
@@ -125,18 +122,18 @@ def _wildcard_patterns(serials: DataFrame) -> DataFrame:
     """Each serial in upper case as it is, and with a wildcard in or over each position.
 
     Variant 0 is the plain text. Odd variants insert the wildcard and even ones replace a
-    character, so a pattern is the wildcard's position and the remaining text.
+    character, so a pattern is the remaining text and the wildcard's position.
     """
     text, variant = F.col("text"), F.col("variant")
     n_before, resume_at = F.floor((variant - 1) / 2), F.floor(variant / 2) + 1
-    pattern = F.concat(
-        n_before.cast("string"), F.lit(":"), F.left(text, n_before), F.substr(text, resume_at)
-    )
+    remaining = F.concat(F.left(text, n_before), F.substr(text, resume_at))
+    pattern = F.col("pattern")
     # Notes typed into the serial field would otherwise shuffle their length squared.
     compact = F.when(F.length(pattern) > _DIGEST_LENGTH, F.sha2(pattern, 256)).otherwise(pattern)
     return (
         serials.withColumn("text", F.translate("asset_id", ascii_lowercase, ascii_uppercase))
         .withColumn("variant", F.explode(F.sequence(F.lit(0), 2 * F.length(text) + 1)))
+        .withColumn("pattern", F.concat_ws(":", remaining, n_before))
         .select(
             "rank",
             "n_readings",
