@@ -1,29 +1,27 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once.
-Frequent words, which would be hot keys, get their ids from a broadcast of bounded size. The rare
-ones are joined by a shuffle and returned to their documents by position. A document's words never
-part company, so only whole texts and rare words cross the network.
+The ids are joined back by position in two ways. Rare words go through a shuffle join, which takes
+a table of any size. Frequent words would be hot keys there, so a bounded table of them is broadcast
+and joined in place. Decoding joins ids to the vocabulary's pieces in place too. A document's words
+thus never part company, and only whole texts and rare words cross the network.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from meterflow.llm.arrays import concatenated, lists_of
-from meterflow.llm.frames import document_key, heaviest, spare_name, stored, text_or_empty
+from meterflow.llm.arrays import concatenated, list_lengths, lists_of, portions
+from meterflow.llm.frames import document_key, heaviest, pinned, spare_name, stored, text_or_empty
 from meterflow.llm.vocabulary import Vocabulary
-from meterflow.sources.literals import literal_table
 
 FREQUENT_WORDS = 200_000
 
 _MAX_FREQUENT_WORD_BYTES = 48
-_ITEMS_AT_ONCE = 200_000
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -43,7 +41,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """Replace ``text`` by ``ids``, the ids that the tokenizer gives for the whole text.
+    """Add ``ids``, the ids that the tokenizer gives for the whole ``text``.
 
     No special tokens are added, but those written in a text are recognised. A null or empty text
     has no ids, and no text is truncated. Every row is returned, also if it is repeated or its id
@@ -62,98 +60,55 @@ def encode(
     key, rare_ids = spare_name(), spare_name()
     keyed = docs.withColumn(key, document_key(text_or_empty()))
     rare = stored(
-        keyed.select(key, F.posexplode(words).alias("position", "word"))
+        pinned(keyed.select(key, "text"))
+        .select(key, F.posexplode(words).alias("position", "word"))
         .join(F.broadcast(frequent.select("word")), "word", "anti")
+        .distinct()
         .join(table, "word")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("found"))
-        .select(key, F.array_distinct("found").ids.alias(rare_ids))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias(rare_ids))
     )
 
-    def assemble(rows: pa.Table, word_ids: pa.Array, n_words: np.ndarray) -> pa.Array:
-        fills = rows[rare_ids].combine_chunks().flatten()
-        packed = concatenated(pc.replace_with_mask(word_ids, word_ids.is_null(), fills), n_words)
-        ids = np.frombuffer(b"".join(packed.to_pylist()), id_type).astype(np.int32)
-        return lists_of(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize)
-
+    known = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
     id_type = vocabulary.id_type
-    return _join_items(
-        keyed.join(rare, key, "left").drop(key),
-        "text",
-        words,
-        frequent,
-        assemble,
-        StructField("ids", ArrayType(IntegerType())),
-    ).drop(rare_ids)
+
+    @F.arrow_udf("array<int>")
+    def joined_ids(word_lists: pa.Array, rare_lists: pa.Array) -> pa.Array:
+        results = []
+        for portion in portions(pa.record_batch([word_lists, rare_lists], ["words", "rare"])):
+            word_ids = _joined(portion["words"], known.value)
+            word_ids = pc.replace_with_mask(word_ids, word_ids.is_null(), portion["rare"].flatten())
+            packed = concatenated(word_ids, list_lengths(portion["words"]))
+            ids = np.frombuffer(b"".join(packed.to_pylist()), id_type).astype(np.int32)
+            results.append(lists_of(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize))
+        return pa.concat_arrays(results)
+
+    with_rare = keyed.join(rare, key, "left")
+    return with_rare.withColumn("ids", joined_ids(words, rare_ids)).drop(key, rare_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the array ``ids`` by the ``text`` that it stands for, special tokens included.
+    """Add the ``text`` that the array ``ids`` stands for, special tokens included.
 
     A null or empty array gives an empty text. Null and unknown ids are skipped, and bytes that
     are not UTF-8 become U+FFFD. Every row is returned, however long or often repeated. Other
     columns are kept, except one named ``text``.
     """
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
-    def assemble(_: pa.Table, pieces: pa.Array, n_ids: np.ndarray) -> pa.Array:
-        texts = concatenated(pieces.fill_null(b""), n_ids).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    @F.arrow_udf("string")
+    def joined_pieces(id_lists: pa.Array) -> pa.Array:
+        results = []
+        for portion in portions(id_lists):
+            texts = concatenated(_joined(portion, pieces.value).fill_null(b""), list_lengths(portion))
+            valid = [text.decode(errors="replace") for text in texts.to_pylist()]
+            results.append(pa.array(valid, pa.string()))
+        return pa.concat_arrays(results)
 
-    pieces = literal_table(encoded.sparkSession, vocabulary.pieces())
-    text = StructField("text", StringType())
-    return _join_items(encoded, "ids", F.col("ids"), pieces, assemble, text)
+    return encoded.withColumn("text", joined_pieces("ids"))
 
 
-def _join_items(
-    rows: DataFrame,
-    source: str,
-    items: Column,
-    table: DataFrame,
-    assemble: Callable[[pa.Table, pa.Array, np.ndarray], pa.Array],
-    result: StructField,
-) -> DataFrame:
-    """Join each of a row's ``items`` to a bounded table of item and value, without a shuffle.
-
-    A broadcast join leaves the exploded items in order, so the same task can gather them again.
-    ``assemble`` gets some rows, the values of their items (null where the table has none) and the
-    number of items in each row. It returns the ``result``, which replaces the ``source`` column.
-    """
-    all_items, position, item, value = (spare_name() for _ in range(4))
-    listed = rows.withColumn(all_items, items).drop(source, result.name)
-    kept = listed.drop(all_items).schema.toNullable()
-    # Generated code would compute the other columns anew for each item if they were not pinned.
-    pinned = listed.select(F.inline(F.array(F.struct("*"))))
-    exploded = (
-        pinned.select("*", F.posexplode_outer(all_items).alias(position, item))
-        .join(F.broadcast(table.toDF(item, value)), item, "left")
-        .drop(all_items, item)
-    )
-    is_first = F.coalesce(position, F.lit(0)) == 0
-    carried = [F.when(is_first, exploded[at]).alias(name) for at, name in enumerate(kept.names)]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in _whole_rows(batches, position):
-            positions = whole[position].fill_null(-1).to_numpy()
-            firsts = np.flatnonzero(positions <= 0)
-            n_items = positions[np.append(firsts[1:], len(whole)) - 1] + 1
-            values = whole[value].filter(positions >= 0).combine_chunks()
-            own = whole.drop_columns([position, value]).take(firsts)
-            columns = [*own.columns, assemble(own, values, n_items)]
-            yield from pa.table(columns, [*kept.names, result.name]).combine_chunks().to_batches()
-
-    return exploded.select(*carried, position, value).mapInArrow(gather, StructType([*kept, result]))
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch], position: str) -> Iterator[pa.Table]:
-    """Regroup batches of exploded items so that none ends in the middle of a row."""
-    pending, n_pending = [], 0
-    for batch in batches:
-        if n_pending >= _ITEMS_AT_ONCE:
-            start = pc.index(batch[position].fill_null(0), 0).as_py()
-            if start >= 0:
-                yield pa.Table.from_batches([*pending, batch[:start]])
-                pending, n_pending, batch = [], 0, batch[start:]
-        pending.append(batch)
-        n_pending += len(batch)
-    if n_pending:
-        yield pa.Table.from_batches(pending)
+def _joined(lists: pa.Array, table: pa.Table) -> pa.Array:
+    """A left hash join of the lists' items to a table of item and value, which keeps positions."""
+    items, values = table.columns
+    return values.take(pc.index_in(lists.flatten(), items)).combine_chunks()

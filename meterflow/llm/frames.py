@@ -67,6 +67,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return holding.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute all columns here. Otherwise an explode that follows computes them for each item."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,6 +17,7 @@ from meterflow.llm.frames import (
     broadcast_if_few,
     document_key,
     let,
+    pinned,
     spare_name,
     stored,
     text_or_empty,
@@ -199,9 +200,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     matches = F.concat(*(_matches(text, one) for one in (*RECOGNIZERS, _CANDIDATE)))
     in_kind = Window.partitionBy("key", "kind").orderBy("number")
+    hopeful = docs.where(text.rlike("[0-9@]")).select(document_key(text).alias("key"), "text")
     placed = (
-        docs.where(text.rlike("[0-9@]"))
-        .select(document_key(text).alias("key"), F.inline(matches))
+        pinned(hopeful)
+        .select("key", F.inline(matches))
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_kind).cast("int"))
         .withColumn("start", F.col("end") - F.length("value"))

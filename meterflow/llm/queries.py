@@ -36,15 +36,13 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = Vocabulary.load(tokenizer)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, vocabulary).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded.select("doc_id", "ids"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        "ids",
+        _sha256(F.col("text")).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", _sha256(F.col("text"))).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import json
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _SPACE = r"\x20\t-\r\x85\xA0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The code points below the surrogates, and those above them in the planes that hold letters.
 _SCRIPT_RANGES = range(0x100, 0xD800), range(0xE000, 0x40000)
+_RANGES_PER_CLASS = 6
 # Bytes that stand for themselves in the pieces. The others are spelled from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 _SPELLINGS = {
@@ -129,7 +132,16 @@ def _recent_characters(tokenizer: Tokenizer) -> tuple[str, str]:
         for _, (start, end) in split(characters):
             for example, found in ranges.items():
                 if len(split(example + characters[start])) == 1:
-                    ends = characters[start], characters[end - 1]
-                    found.append("-".join(map(literal_pattern, ends)))
-    letters, digits = (rf"[\p{{Cn}}&&[{''.join(found)}]]" for found in ranges.values())
+                    found.append((characters[start], characters[end - 1]))
+    letters, digits = (rf"[\p{{Cn}}&&[{_ranges(found)}]]" for found in ranges.values())
     return letters, digits
+
+
+def _ranges(ends: Sequence[tuple[str, str]]) -> str:
+    """Sorted ranges of characters. Java tries a flat list one by one, so many are nested."""
+    if len(ends) <= _RANGES_PER_CLASS:
+        return "".join("-".join(map(literal_pattern, pair)) for pair in ends)
+    return "".join(
+        f"[{_ranges([(some[0][0], some[-1][1])])}&&[{_ranges(some)}]]"
+        for some in batched(ends, -(-len(ends) // _RANGES_PER_CLASS))
+    )

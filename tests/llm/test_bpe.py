@@ -28,9 +28,9 @@ def awkward_texts():
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, tokenizer, frequent_words):
     texts = awkward_texts()
     encoded = encode(documents(spark, texts), vocabulary, frequent_words)
-    found = by_id(decode(encoded.withColumn("kept_ids", F.col("ids")), vocabulary))
+    found = by_id(decode(encoded.drop("text"), vocabulary))
     for at, text in enumerate(texts):
-        assert found[at]["kept_ids"] == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert found[at]["ids"] == tokenizer.encode(text or "", add_special_tokens=False).ids
         assert found[at]["text"] == (text or "")
 
 
@@ -49,7 +49,7 @@ def test_each_distinct_word_is_listed_once(spark, vocabulary):
 def test_repeated_rows_null_ids_and_other_columns(spark, vocabulary):
     rows = [(1, "rare words"), (1, "rare words"), (1, "others"), (None, "no id"), (None, None)]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "word", "position", "ids")
-    found = rows_of(decode(encode(docs, vocabulary, frequent_words=0), vocabulary))
+    found = rows_of(decode(encode(docs, vocabulary, frequent_words=0).drop("text"), vocabulary))
     assert Counter((row["doc_id"], row["text"] or None) for row in found) == Counter(rows)
     assert {(row["word"], row["position"], row["odd.name"]) for row in found} == {("mine",) * 3}
 
