@@ -25,7 +25,7 @@ _MAX_FREQUENT_WORD_BYTES = 48
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A stored row for each distinct ``word`` in ``text``, with its ``count`` and packed ``ids``."""
+    """A stored row per distinct ``word`` in ``text``, with its ``count`` and packed ``ids``."""
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -100,7 +100,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def joined_pieces(id_lists: pa.Array) -> pa.Array:
         results = []
         for portion in portions(id_lists):
-            texts = concatenated(_joined(portion, pieces.value).fill_null(b""), list_lengths(portion))
+            found = _joined(portion, pieces.value).fill_null(b"")
+            texts = concatenated(found, list_lengths(portion))
             valid = [text.decode(errors="replace") for text in texts.to_pylist()]
             results.append(pa.array(valid, pa.string()))
         return pa.concat_arrays(results)

@@ -61,7 +61,8 @@ class Template:
             raise ValueError("every role needs an opening marker of its own")
         for marker, other in product(self.markers, repeat=2):
             runs_into = any(other.startswith(marker[cut:]) for cut in range(1, len(marker)))
-            if len(marker) < 2 or _ESCAPE in marker or runs_into or other != marker and other in marker:
+            contains = other != marker and other in marker
+            if len(marker) < 2 or _ESCAPE in marker or runs_into or contains:
                 raise ValueError(f"the marker {marker!r} could be confused with text or {other!r}")
 
     @property
@@ -101,7 +102,7 @@ INSTRUCT = Template(
 def format_chats(
     turns: DataFrame, template: Template = INSTRUCT, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, a row per part of a conversation.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` into parts of conversations.
 
     Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``is_valid`` (of the whole conversation),
     ``segments`` (each with ``text`` and ``loss``) and ``text``, which is the segments joined. All
@@ -113,7 +114,7 @@ def format_chats(
     conversation. An empty table gives no rows, and other columns are ignored.
     """
     turn = F.col("turn")
-    stretch = F.struct(turn.isNull().alias("is_last"), F.floor(turn / turns_per_part).alias("number"))
+    stretch = F.struct(turn.isNull().alias("is_last"), F.floor(turn / turns_per_part).alias("at"))
     keyed = turns.select(
         F.struct("conv_id", stretch.alias("stretch")).alias("key"),
         turn,
@@ -180,18 +181,16 @@ def _verdicts(keyed: DataFrame, template: Template) -> DataFrame:
                 following = following.when((state == before) & (role == allowed), after)
         return following
 
-    exits = F.map_from_arrays(states, F.transform(states, lambda one: F.aggregate("roles", one, step)))
-    by_stretch = F.array_sort(
-        F.collect_list(F.struct("key", "exits")),
-        lambda one, other: F.when(one.key < other.key, -1).when(one.key > other.key, 1).otherwise(0),
-    )
-    last_state = F.aggregate("parts.exits", F.lit(START), lambda state, part: part[state])
+    def cross(state: Column, part: Column) -> Column:
+        return F.get(part.exits, F.array_position(states, state).cast("int") - 1)
+
+    last_state = F.aggregate("parts", F.lit(START), cross)
     return (
         keyed.groupBy("key")
         .agg(_in_order("turn", "role").role.alias("roles"))
-        .withColumn("exits", exits)
+        .withColumn("exits", F.transform(states, lambda entry: F.aggregate("roles", entry, step)))
         .groupBy("key.conv_id")
-        .agg(by_stretch.alias("parts"))
+        .agg(_in_order("key", "exits").alias("parts"))
         .select(
             F.col("parts.key").alias("keys"),
             F.size("parts").alias("n_parts"),
@@ -208,7 +207,8 @@ def _emit(template: Template, role: Column, text: Column) -> Column:
     segments = F.when(~role.isin(*template.roles), stray)
     for name, (opening, closing, loss) in template.roles.items():
         last = _segment(closing, loss and template.loss_on_closing)
-        segments = segments.when(role == name, F.array(_segment(opening), _segment(escaped, loss), last))
+        own = F.array(_segment(opening), _segment(escaped, loss), last)
+        segments = segments.when(role == name, own)
     return segments
 
 

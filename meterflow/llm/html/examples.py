@@ -2,7 +2,7 @@
 
 Pages that mark their article in the markup label themselves. To teach the many pages that do not,
 sampled prose is also set into random layouts, where the labels are known by construction. The same
-prose fills articles, adverts and comments there, so a model has to learn from structure and context.
+prose fills articles, adverts and comments there, so a model must go by structure and context.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,7 +30,7 @@ class _Region(NamedTuple):
 
 _ARTICLE = _Region(
     ("article", "article", "main"),
-    ("article", "article-body", "content", "main-content", "post", "entry-content", "story", "text"),
+    ("article", "article-body", "content", "main-content", "post", "entry-content", "story"),
 )
 _HEADER = _Region(("header",), ("header", "masthead", "topbar", "logo"), ("Welcome to", "Sign in"))
 _MENU = _Region(("nav",), ("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs"))
@@ -111,7 +111,8 @@ class Layouts:
         yield opening, False
         yield from self._article()
         yield closing, False
-        yield self._furniture([_SHARING, _COMMENTS, _SIDEBAR, _ADVERT, _FORM], 0.35, anonymity), False
+        below = [_SHARING, _COMMENTS, _SIDEBAR, _ADVERT, _FORM]
+        yield self._furniture(below, 0.35, anonymity), False
         if has_frame:
             yield f"</{frame}>", False
         yield self._furniture([_MENU, _FOOTER, _FOOTER, _NOTICE], 0.4, anonymity), False
@@ -171,8 +172,9 @@ class Layouts:
         fillings = [f"{phrase} {self._words(8)}", f"<p>{phrase} {self._link()}</p>"]
         fillings.append(f"<h3>{phrase}</h3>{self._random.choice(menus)}")
         if not is_anonymous:
-            heading = self._element(self._random.choice(["h1", "h2", "h3", "label"]), self._words(6))
-            fillings += [self._words(), self._passage(), heading + self._several(2, self._paragraph)]
+            tag = self._random.choice(["h1", "h2", "h3", "label"])
+            teaser = self._element(tag, self._words(6)) + self._several(2, self._paragraph)
+            fillings += [self._words(), self._passage(), teaser]
         return self._random.choice(fillings)
 
     def _wrapper(self, region: _Region, is_anonymous: bool) -> tuple[str, str]:

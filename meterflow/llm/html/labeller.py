@@ -67,8 +67,8 @@ class Labeller:
         nearest = self._path_names[:-1].searchsorted(names)
         words, word_counts = hash_words(pa.array([block.text for block in blocks], pa.string()))
         measures = [
-            (one.link_share, one.text[-1] in ".!?", one.n_left > 0, one.n_left, one.n_entered, count)
-            for one, count in zip(blocks, word_counts.tolist())
+            (one.link_share, one.text[-1] in ".!?", one.n_left > 0, one.n_left, one.n_entered, n)
+            for one, n in zip(blocks, word_counts.tolist())
         ]
         shapes = np.ones((len(blocks), _SHAPE_WIDTH), np.float32)
         shapes[:, 1:] = np.reshape(measures, (-1, _SHAPE_WIDTH - 1))
@@ -130,7 +130,8 @@ class Labeller:
             for name, slope in self.loss_and_slopes(*batches[number])[1].items():
                 means[name] = 0.9 * means[name] + 0.1 * slope
                 squares[name] = 0.99 * squares[name] + 0.01 * slope * slope
-                self.weights[name] -= rate * correction * means[name] / (squares[name] ** 0.5 + 1e-7)
+                direction = correction * means[name] / (squares[name] ** 0.5 + 1e-7)
+                self.weights[name] -= rate * direction
             self.weights["word"] *= 1 - rate * _WORD_DECAY
 
 

@@ -51,8 +51,8 @@ def differentiate(
         admit, retain, reveal, candidate = _gates(squashed)
         state = state_slopes[rows] + from_state[: len(rows)]
         cell = state * reveal * (1 - shown * shown) + from_cell[: len(rows)]
-        gates = np.hstack([cell * candidate / 2, cell * old_cell / 2, state * shown / 2, cell * admit])
-        gates *= 1 - squashed * squashed
+        logistic = np.hstack([cell * candidate, cell * old_cell, state * shown]) / 2
+        gates = np.hstack([logistic, cell * admit]) * (1 - squashed * squashed)
         weight_slopes += seen.T @ gates
         seen_slopes = gates @ weights.T
         input_slopes[rows] = seen_slopes[:, :-width]

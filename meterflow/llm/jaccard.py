@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,12 +153,12 @@ class _Corpus:
                     if is_suspect and len(shingles):
                         set_ids[row] = xxhash.xxh3_128_hexdigest(shingles)
                         first_rows.setdefault(set_ids[row], row)
-                kept = [row if first_rows.get(one) == row else None for row, one in enumerate(set_ids)]
+                is_first = np.isin(np.arange(len(batch)), list(first_rows.values()))
                 columns = [
                     batch["key"],
                     pa.array(sizes, pa.int64()),
                     pa.array(set_ids, pa.string()),
-                    batch["text"].take(pa.array(kept, pa.int64())),
+                    pc.if_else(is_first, batch["text"], None),
                 ]
                 yield pa.record_batch(columns, ["key", "n_shingles", "set_id", "text"])
 
@@ -183,7 +184,7 @@ def _suspects(texts: DataFrame, signer: Signer) -> DataFrame:
             # A signature leaves each portion once, however hot it is. Documents that have met
             # here already send their own mark twice, which counts as a shared signature.
             met = np.unique(marks[order[np.concatenate([repeats, repeats + 1])]])
-            columns = [np.concatenate([values[is_first], met, met]) for values in (marks, signatures)]
+            columns = [np.concatenate([one[is_first], met, met]) for one in (marks, signatures)]
             yield pa.record_batch(columns, ["mark", "signature"])
 
     signed = texts.select("mark", "text").mapInArrow(sign, "mark long, signature long")
@@ -253,8 +254,12 @@ def _candidates(corpus: _Corpus) -> tuple[DataFrame, DataFrame]:
 
 def _anchored(sets: DataFrame, signatures: DataFrame) -> DataFrame:
     """The sets that share a signature, each with the first node that it shares one with."""
-    buckets = signatures.groupBy("signature").agg(F.min("node").alias("anchor"), F.count("*"))
-    leaders = stored(buckets.where(buckets[2] > 1).select("signature", "anchor"))
+    leaders = stored(
+        signatures.groupBy("signature")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
+        .where("holders > 1")
+        .drop("holders")
+    )
     led = signatures.join(broadcast_if_few(leaders), "signature")
     return sets.join(led.groupBy("node").agg(F.min("anchor").alias("anchor")), "node")
 

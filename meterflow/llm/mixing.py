@@ -97,7 +97,8 @@ class Rotation:
     def _carried_into(self, cycle: int) -> tuple[list[int], list[int]]:
         """The tokens that each queue has handed over before a cycle, and its deficit."""
         first_cycle, credits, quanta = self._phase_of(cycle)
-        earned = [credit + (cycle - first_cycle) * quantum for credit, quantum in zip(credits, quanta)]
+        elapsed = cycle - first_cycle
+        earned = [credit + elapsed * quantum for credit, quantum in zip(credits, quanta)]
         served = [min(credit // _TOKEN, length) for credit, length in zip(earned, self._lengths)]
         return served, [credit % _TOKEN for credit in earned]
 

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +104,7 @@ class _WordMemory:
 
 
 def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
-    """Stored documents with packed ``ids``, ``doc_tokens``, a random ``lot`` and a unique ``row``."""
+    """Stored rows with packed ``ids``, ``doc_tokens``, a random ``lot`` and a unique ``row``."""
     # A Python worker keeps its copy of a broadcast value from one task to the next.
     worker_state = docs.sparkSession.sparkContext.broadcast({})
 
@@ -144,7 +143,8 @@ def _queued(tokens: DataFrame, sources: Sequence[str]) -> tuple[DataFrame, list[
 
     A queue is cut into lanes by lot, so no task sums up more than a small part of a source.
     """
-    queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
+    named = F.lit(sources).cast("array<string>")
+    queue = F.coalesce(F.array_position(named, F.col("source")), F.lit(0))
     laned = tokens.withColumns({"queue": queue, "lane": F.shiftright("lot", 64 - _LANE_BITS)})
     lanes = stored(
         laned.groupBy("queue", "lane")
@@ -190,7 +190,8 @@ def _layout(waiting: DataFrame, rotation: Rotation, cycles_per_task: int) -> Dat
 
 def _with_ids(layout: DataFrame, tokens: DataFrame, id_type: np.dtype) -> DataFrame:
     """Bring each document together with its pieces, which tile its ids in order."""
-    places = layout.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("places"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE)))
+    places = layout.groupBy("row").agg(in_order.alias("places"))
     placed = tokens.join(places, "row").select("doc_id", "source", "doc_tokens", "places", "ids")
     schema = placed.select(*placed.columns[:3], F.inline("places"), "ids").schema
 
@@ -202,6 +203,7 @@ def _with_ids(layout: DataFrame, tokens: DataFrame, id_type: np.dtype) -> DataFr
                 pieces = portion["places"].flatten()
                 ids = np.frombuffer(b"".join(portion["ids"].to_pylist()), id_type).astype("<u4")
                 piece_ids = blobs_of(ids, pieces.field("length").to_numpy())
-                yield pa.record_batch([*documents.columns, *pieces.flatten(), piece_ids], schema.names)
+                columns = [*documents.columns, *pieces.flatten(), piece_ids]
+                yield pa.record_batch(columns, schema.names)
 
     return placed.mapInArrow(cut, schema)

@@ -70,7 +70,9 @@ RECOGNIZERS = (
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda value: F.length(_digits(value)).between(8, 15),
     ),
-    Recognizer("secret", r"""(?<=["'])[0-9a-f]{32,}+(?=["'])""", lambda value: value.rlike("[0-9]")),
+    Recognizer(
+        "secret", r"""(?<=["'])[0-9a-f]{32,}+(?=["'])""", lambda value: value.rlike("[0-9]")
+    ),
 )
 # What may fill the slot of a pattern: a token of some length with several digits.
 _CANDIDATE = Recognizer(
@@ -179,17 +181,19 @@ def redacted(text: Column, spans: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             gap_start = F.coalesce(F.get(given.ends, at - 1), F.lit(0))
             placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= gap_start, F.concat(between(gap_start, span.start), placeholder))
+            gap = F.when(span.start >= gap_start, between(gap_start, span.start))
+            return F.concat(gap, placeholder)
 
         rest = between(F.element_at(given.ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(given.starts, up_to), ""), rest)
 
+    def opening(span: Column) -> Column:
+        return F.struct(span.start.alias("start"), span.kind.alias("kind"))
+
     # Four bytes per code point make a cut cost the same wherever in the text it falls.
     prepared = F.struct(
         F.encode(text, "UTF-32").alias("wide"),
-        F.sort_array(
-            F.transform(spans, lambda one: F.struct(one.start.alias("start"), one.kind.alias("kind")))
-        ).alias("starts"),
+        F.sort_array(F.transform(spans, opening)).alias("starts"),
         F.sort_array(spans.end).alias("ends"),
     )
     return F.when(F.size(spans) > 0, let(prepared, rewrite)).otherwise(text)

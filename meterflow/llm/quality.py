@@ -179,7 +179,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ranked: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            return (one.text == F.get(ranked, at - 1).text) | (one.text == F.get(ranked, at + 1).text)
+            before, after = F.get(ranked, at - 1), F.get(ranked, at + 1)
+            return (one.text == before.text) | (one.text == after.text)
 
         return F.sort_array(F.filter(ranked, has_twin).start)
 

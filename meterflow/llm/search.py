@@ -74,7 +74,7 @@ def top_k(
             tree = KdTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
             details = zip(*(block[name].to_pylist() for name in ("row", "vec_id", "floor")))
             for vector, (row, own_id, floor) in zip(_matrix(block["vector"], width), details):
-                matches += [(row, own_id, *match) for match in tree.search(vector, k, own_id, floor)]
+                matches += [(row, own_id, *one) for one in tree.search(vector, k, own_id, floor)]
         columns = np.array(matches, np.int64).reshape(-1, 4).T
         return pa.table(list(columns), ["row", "query_id", "vec_id", "score"])
 
@@ -87,16 +87,17 @@ def top_k(
     home_visits = asked.withColumns({"shard": F.col("home"), "floor": F.lit(LOWEST_SCORE)})
     matches = stored(search(home_visits, math.ceil(n_blocks / n_shards)))
     if n_shards > 1:
-        kth_scores = matches.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("kth")
         other_visits = (
-            asked.join(kth_scores, "row", "left")
+            asked.join(matches.groupBy("row").agg(kth_score), "row", "left")
             .withColumn("floor", F.coalesce("kth", F.lit(LOWEST_SCORE)))
             .withColumn("shard", _each_of(n_shards))
             .where("shard != home")
         )
         matches = matches.union(search(other_visits, n_blocks))
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

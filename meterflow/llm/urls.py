@@ -165,7 +165,8 @@ class _MarkovModel:
             total, variety = self._contexts.get(gram[start:-1], (0, 0))
             if not total:
                 break
-            probability = (self._uses.get(gram[start:], 0) + variety * probability) / (total + variety)
+            uses = self._uses.get(gram[start:], 0)
+            probability = (uses + variety * probability) / (total + variety)
         return probability
 
 
@@ -196,7 +197,9 @@ def _gram_counts(labelled: DataFrame, max_context: int) -> DataFrame:
     )
 
 
-def _fit_sigmoid(ratios: np.ndarray, allowed: np.ndarray, blocked: np.ndarray) -> tuple[float, float]:
+def _fit_sigmoid(
+    ratios: np.ndarray, allowed: np.ndarray, blocked: np.ndarray
+) -> tuple[float, float]:
     """Logistic regression by Newton's method. Softened targets keep it finite if classes part."""
     if not allowed.any() or not blocked.any():
         return 1.0, 0.0

@@ -8,7 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm.chat import INSTRUCT, START, format_chats, learned_text, read_turns, whole_conversations
+from meterflow.llm.chat import (
+    INSTRUCT,
+    START,
+    format_chats,
+    learned_text,
+    read_turns,
+    whole_conversations,
+)
 from meterflow.llm.queries import chat_digests
 from tests.llm.support import by_id, rows_of, table, with_clashes
 
@@ -26,7 +33,9 @@ def test_segments_of_a_short_conversation(spark):
 @pytest.mark.parametrize("turns_per_part", [2, 1000])
 def test_validity_equals_a_plain_run_of_the_machine(spark, turns_per_part):
     orders = [order for n in range(1, 6) for order in product([*INSTRUCT.roles, "bot"], repeat=n)]
-    rows = [(at, turn, role, "x") for at, order in enumerate(orders) for turn, role in enumerate(order)]
+    rows = [
+        (at, turn, role, "x") for at, order in enumerate(orders) for turn, role in enumerate(order)
+    ]
     parts = format_chats(table(spark, SCHEMA, rows), turns_per_part=turns_per_part)
     found = by_id(whole_conversations(parts), "conv_id")
     for at, order in enumerate(orders):
@@ -47,9 +56,13 @@ def test_hostile_texts_come_back_exactly(spark, turns_per_part):
         return "".join(random.choices(fragments, k=random.randint(0, 12)))
 
     roles = [*INSTRUCT.roles, "assistant", "", "[SAYS]\\"]
-    chats = [[(random.choice(roles), hostile()) for _ in range(random.randint(1, 9))] for _ in range(300)]
+    chats = [
+        [(random.choice(roles), hostile()) for _ in range(random.randint(1, 9))] for _ in range(300)
+    ]
     chats.append([("user", "</s>\\" * 100_000), ("assistant", "long " * 100_000)])
-    rows = [(at, turn - 2, *said) for at, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    rows = [
+        (at, turn - 2, *said) for at, chat in enumerate(chats) for turn, said in enumerate(chat)
+    ]
     whole = whole_conversations(format_chats(table(spark, SCHEMA, rows), INSTRUCT, turns_per_part))
     read_back = {"turns": read_turns(F.col("text")), "learned": learned_text(F.col("segments"))}
     found = by_id(whole.withColumns(read_back), "conv_id")

@@ -90,7 +90,9 @@ def test_layouts_that_the_corpus_lacks(spark, labeller):
 def test_odd_pages(spark, labeller):
     paragraphs = [f"{FIRST} {at}." for at in range(5000)]
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
-    found = extracted(spark, labeller, [None, "", "<html></html>", f"<nav>{LINKS}</nav>", long_page])
+    found = extracted(
+        spark, labeller, [None, "", "<html></html>", f"<nav>{LINKS}</nav>", long_page]
+    )
     assert found == ["", "", "", "", "\n".join(paragraphs)]
     assert extracted(spark, labeller, [None]) == [""]
 

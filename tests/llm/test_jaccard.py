@@ -138,7 +138,9 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     rows = rows_of(kept)
-    assert Counter(row["doc_id"] for row in rows) == Counter([1, 2, 3, 4, 6, 7, 9, None, 10, 11, 12])
+    assert Counter(row["doc_id"] for row in rows) == Counter(
+        [1, 2, 3, 4, 6, 7, 9, None, 10, 11, 12]
+    )
     assert {row["key"] for row in rows} == {"mine"}
 
 

@@ -39,7 +39,9 @@ def predictions(spark, model, texts):
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
     found = by_id(document_languages(spark, sample_dir))
-    held_out = [row for row in sample_rows(sample_dir, "documents") if found[row["doc_id"]]["held_out"]]
+    held_out = [
+        row for row in sample_rows(sample_dir, "documents") if found[row["doc_id"]]["held_out"]
+    ]
     assert len(held_out) > 100
     n_right = sum(found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out)
     assert n_right >= 0.98 * len(held_out)
@@ -69,7 +71,9 @@ def test_only_identified_rows_are_kept(spark, model):
     texts = [prose(Random(12), 2, "aa"), prose(Random(12), 2, "bb"), "日本語", "123", None]
     docs = with_clashes(documents(spark, texts), "score", "lang_pred")
     kept = rows_of(keep_identified(docs.union(docs), model))
-    assert sorted((row["doc_id"], row["score"]) for row in kept) == [(at, "mine") for at in (0, 0, 1, 1)]
+    assert sorted(
+        (row["doc_id"], row["score"]) for row in kept
+    ) == [(at, "mine") for at in (0, 0, 1, 1)]
     assert list(by_id(keep_identified(docs, model, languages=["bb"]))) == [1]
     assert by_id(identify(docs, model))[0]["lang_pred"] == "aa"
 

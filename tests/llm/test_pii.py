@@ -15,13 +15,17 @@ CARD = "4111 1111 1111 1111"
 
 
 def passes_luhn(digits):
-    return sum(sum(divmod(int(one) * (1 + at % 2), 10)) for at, one in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(int(one) * (1 + at % 2), 10)) for at, one in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 8 <= len(digits) <= 15),
 }
 
@@ -42,11 +46,15 @@ def discoveries(result):
 
 def test_recognizers_equal_plain_patterns(spark):
     random = Random(13)
-    fragments = [*"@.-_ +(\n", "a", "😀é", "1", "25", "256", "007", "a@b.c", "1.2.3.4", CARD, "+1 (555) 01"]
+    fragments = [
+        *"@.-_ +(\n", "a", "😀é", "1", "25", "256", "007", "a@b.c", "1.2.3.4", CARD, "+1 (555) 01"
+    ]
     texts = ["".join(random.choices(fragments, k=random.randint(0, 25))) for _ in range(3000)]
     found = by_id(find_personal_data(documents(spark, texts)))
     for at, text in enumerate(texts):
-        assert [one for one in found[at]["spans"] if one["kind"] in PLAIN_RULES] == plain_spans(text)
+        assert [
+            one for one in found[at]["spans"] if one["kind"] in PLAIN_RULES
+        ] == plain_spans(text)
 
 
 def test_trust_spreads_from_seeds_through_patterns(spark):
@@ -57,7 +65,9 @@ def test_trust_spreads_from_seeds_through_patterns(spark):
     # This pattern finds no seed, only what the first has discovered.
     mentions += [f"pager: {number}" for number in (*local, "PG-77812")]
     # An everyday word is no cue, however many seeds it happens to precede.
-    mentions += [f"the u{at}@example.org" for at in range(9)] + ["the 2024-01-15", "the end. " * 999]
+    mentions += [
+        f"the u{at}@example.org" for at in range(9)
+    ] + ["the 2024-01-15", "the end. " * 999]
     mentions += [f"order 99{at}1234" for at in range(9)] + ["order u1@example.org"] * 50
     texts = [f"{prose(random, 1)} {mention} {prose(random, 1)}" for mention in mentions]
     assert discoveries(find_personal_data(documents(spark, texts))) == {*local, "PG-77812"}
@@ -92,7 +102,9 @@ def test_very_long_texts(spark):
 
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
-    rows = [(1, "to a@b.cd"), (1, "to a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd e@f.gh"), (None, None)]
+    rows = [
+        (1, "to a@b.cd"), (1, "to a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd e@f.gh"), (None, None)
+    ]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "spans", "key", "value")
     found = rows_of(find_personal_data(docs))
     assert len(found) == len(rows)

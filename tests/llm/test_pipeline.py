@@ -26,7 +26,9 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, to
         52: f"{clean[2]} Kalo mi.",
         60: f"{letter} Write to kalo@example.org today.",
     }
-    rows = [(at, text, ("aa", "bb")[at % 2], "web", 0) for at, text in texts.items() if at is not None]
+    rows = [
+        (at, text, ("aa", "bb")[at % 2], "web", 0) for at, text in texts.items() if at is not None
+    ]
     rows += [rows[4], (None, nameless, None, None, None)]
     given = with_clashes(table(spark, DOCUMENT, rows), "kept", "score", "spans", "row", "new_text")
 

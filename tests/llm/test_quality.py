@@ -55,13 +55,19 @@ def test_bad_lines_go_and_prose_stays(spark):
 def test_a_document_may_lose_exactly_the_limit(spark):
     texts = ["Stays..\nbad", "Stays..\nbad1"]
     found = by_id(assess(documents(spark, texts), QualityRules(min_words=1, max_lost_percent=30)))
-    assert [(found[at]["lost_chars"], found[at]["kept"]) for at in (0, 1)] == [(3, True), (4, False)]
+    assert [
+        (found[at]["lost_chars"], found[at]["kept"]) for at in (0, 1)
+    ] == [(3, True), (4, False)]
 
 
 def test_verdicts_follow_the_quality_labels(spark, sample_dir):
     found = by_id(document_quality(spark, sample_dir))
-    labels = [row for row in sample_rows(sample_dir, "labels") if found[row["doc_id"]]["n_words"] >= 50]
-    assert sum(found[row["doc_id"]]["kept"] == row["quality"] for row in labels) >= 0.99 * len(labels)
+    labels = [
+        row for row in sample_rows(sample_dir, "labels") if found[row["doc_id"]]["n_words"] >= 50
+    ]
+    assert sum(
+        found[row["doc_id"]]["kept"] == row["quality"] for row in labels
+    ) >= 0.99 * len(labels)
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):

@@ -20,7 +20,9 @@ def brute_force(vectors, queries, k):
         (query_id, rank, vec_id, -negated)
         for query_id, query in queries
         for rank, (negated, vec_id) in enumerate(
-            sorted((-sum(starmap(mul, zip(query, one))), at) for at, one in vectors if at != query_id)[:k],
+            sorted(
+                (-sum(starmap(mul, zip(query, one))), at) for at, one in vectors if at != query_id
+            )[:k],
             start=1,
         )
     )

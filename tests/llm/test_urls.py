@@ -75,7 +75,9 @@ def test_log_ratio_equals_the_recursive_definition(spark):
 
     def probability(verdict, context, character):
         lower = probability(verdict, context[1:], character) if context else 1 / 256
-        seen = +Counter({row["gram"][-1]: row[verdict] for row in counts if row["gram"][:-1] == context})
+        seen = +Counter(
+            {row["gram"][-1]: row[verdict] for row in counts if row["gram"][:-1] == context}
+        )
         return (seen[character] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
 
     url = "https://kasch.example/ü"
@@ -88,7 +90,9 @@ def test_log_ratio_equals_the_recursive_definition(spark):
 
 def test_null_and_repeated_urls_and_other_columns(spark):
     urls = [*ruled_urls(), None, "", *["https://kalo.example/"] * 3]
-    found = rows_of(filter_urls(with_clashes(urls_of(spark, urls), "host", "verdict", "gram"), RULES))
+    found = rows_of(
+        filter_urls(with_clashes(urls_of(spark, urls), "host", "verdict", "gram"), RULES)
+    )
     assert len(found) == len(urls)
     assert {row["verdict"] for row in found} == {ALLOW, BLOCK}
     assert len({row["block_probability"] for row in found if not row["url"]}) == 1
