@@ -1,5 +1,7 @@
 """Small file operations on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._files.exists(self._path(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -32,7 +34,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole content, failing if the name is taken."""
+        """Make a new file appear with its whole content, failing if the name is taken.
+
+        Against a concurrent writer this is safe only where renaming is atomic and refuses to
+        overwrite, as on HDFS. On an object store, writers must take turns by other means.
+        """
         draft, target = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:
@@ -49,8 +55,15 @@ class Folder:
         self._files.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the subfolder is removed when the block ends."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+            self._files.cancelDeleteOnExit(self._hadoop_path(path))
+
     def _path(self, name: str):
         return self._hadoop_path(self._root, name)
-
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []

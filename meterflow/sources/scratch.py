@@ -1,6 +1,10 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,8 @@ from meterflow.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a one-machine session may go without one."""
@@ -22,10 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as the :func:`scratch_scope` or the application."""
+    if scope := _SCOPE.get():
+        return f"{scope}/{uuid4().hex}"
     return Folder(spark, shared_folder(spark)).make_temporary("meterflow")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate results when it ends, so that they do not pile up."""
+    with Folder(spark, shared_folder(spark)).temporary("meterflow") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

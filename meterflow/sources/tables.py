@@ -7,8 +7,11 @@ previous version and a running reader keeps its files. A table takes one writer
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -22,6 +25,10 @@ from meterflow.sources.literals import literal_rows
 # Reads pay for every merge not yet folded into the rows, so that many trigger a rewrite.
 MAX_PENDING_MERGES = 16
 
+# This many appends to a partition are folded into one folder, as many of those into a larger one,
+# and so on. The number of folders and the rewrites of a row both grow only logarithmically.
+FOLDERS_PER_FOLD = 4
+
 Notes = Mapping[str, Any]
 
 
@@ -49,6 +56,7 @@ class Table:
         self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._last_seen = _Version()
 
     def child(self, name: str) -> "Table":
         """A companion table in a subfolder."""
@@ -113,7 +121,7 @@ class Table:
         kept = [name for name in current.row_folders if _partition_of(name) not in dropping]
         if kept and current.columns().simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} has other columns than the rows to append")
-        folders = kept + self._write(rows, partition)
+        folders = self._folded(kept + self._write(rows, partition), rows.schema)
         self._commit(current, notes, schema=rows.schema.jsonValue(), row_folders=folders)
 
     def merge(
@@ -139,11 +147,11 @@ class Table:
         stamped = changes.select(
             *columns, is_deleted.alias("_deleted"), F.lit(current.number).alias("_version")
         )
-        folders = current.merge_folders + self._write(stamped, None)
+        folders = current.merge_folders + self._write(stamped)
         self._commit(current, notes, merge_folders=folders, merge_key=list(key))
 
     def compact(self) -> None:
-        """Rewrite an unpartitioned table as one folder, after many appends or merges."""
+        """Rewrite an unpartitioned table as one folder, with all merges applied."""
         if self.partitions():
             raise ValueError(f"{self.path} is partitioned, and compacting would lose that")
         self.replace(self.read())
@@ -171,8 +179,29 @@ class Table:
             return literal_rows(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*map(self._data_path, folders))
 
-    def _write(self, rows: DataFrame, partition: Column | None) -> list[str]:
-        name = uuid4().hex
+    def _folded(self, folders: list[str], schema: StructType) -> list[str]:
+        """Rewrite each full set of folders that share a partition and a number of folds."""
+        for n_folds in count():
+            alike = defaultdict(list)
+            for name in folders:
+                if _folds_of(name) == n_folds:
+                    alike[_partition_of(name)].append(name)
+            due = {part: names for part, names in alike.items() if len(names) >= FOLDERS_PER_FOLD}
+            if not due:
+                return folders
+            parts = (
+                self._read_folders(names, schema).withColumns({"part": F.lit(part)} if part else {})
+                for part, names in due.items()
+            )
+            partition = [] if "" in due else [F.col("part")]
+            rows = reduce(DataFrame.union, parts).hint("rebalance", *partition)
+            folders = [name for name in folders if name not in due.get(_partition_of(name), ())]
+            folders += self._write(rows, *partition, n_folds=n_folds + 1)
+
+    def _write(
+        self, rows: DataFrame, partition: Column | None = None, n_folds: int = 0
+    ) -> list[str]:
+        name = f"{n_folds}-{uuid4().hex}"
         if partition is None:
             rows.write.parquet(self._data_path(name))
             return [name]
@@ -183,18 +212,30 @@ class Table:
         return f"{self.path}/data/{folder}"
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("versions/*.json")
-        if name is None:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{name}")))
+        """The newest version, found by doubling steps rather than by listing them all."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._folder.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._last_seen
 
     def _commit(self, base: _Version, notes: Notes | None, **changed: Any) -> None:
         version = replace(
             base, number=base.number + 1, notes={**base.notes, **(notes or {})}, **changed
         )
-        self._folder.publish_text(
-            f"versions/{version.number:010d}.json", json.dumps(asdict(version))
-        )
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _folds_of(folder: str) -> int:
+    return int(folder.partition("/")[0].rpartition("-")[0] or 0)
 
 
 def _partition_of(folder: str) -> str:

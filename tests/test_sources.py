@@ -61,6 +61,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert content(stored) == [("a", 1)]
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    lasting = scratch.materialize(pairs(spark, a=1))
+    with scratch.scratch_scope(spark):
+        folder, _, name = scratch.materialize(lasting).inputFiles()[0].rpartition("/")
+        assert Folder(spark, folder).has(name)
+    assert not Folder(spark, folder).has(name)
+    assert content(lasting) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
@@ -105,6 +114,15 @@ def test_partitions_are_dropped_and_read_alone(spark, table):
     assert content(table.read(["b"])) == [("b", 20)]
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_many_appends_leave_few_files(spark, table, is_partitioned):
+    for number in range(22):
+        table.append(pairs(spark, a=number).coalesce(1), F.col("key") if is_partitioned else None)
+    rows = Table(spark, table.path).read(["a"] if is_partitioned else None)
+    assert content(rows) == [("a", number) for number in range(22)]
+    assert len(rows.inputFiles()) == 4
+
+
 def test_writes_that_would_corrupt_a_table_are_refused(spark, table):
     table.replace(pairs(spark, a=1), partition=F.col("key"))
     with pytest.raises(ValueError, match="other columns"):
@@ -138,6 +156,11 @@ def test_values_survive_the_trip_through_a_database(spark, embedded, monkeypatch
     assert_same_table(pulled.toArrow(), original)
 
 
+def test_a_lost_database_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Exception, match="not found"):
+        Database("jdbc:derby:memory:never_created").has_table(spark, "report")
+
+
 def test_a_database_table_is_replaced_whole(spark, embedded):
     assert embedded.replace("report", pairs(spark, a=1, b=2).withColumn("extra", F.lit(0))) == 2
     assert embedded.replace("report", pairs(spark, c=3)) == 1
