@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.meters import largest_plausible_gain, point
 from meterflow.functions.numbers import clamp
-from meterflow.functions.times import days_between, moment
+from meterflow.functions.times import days_between, moment, start_of_day
 from meterflow.operators.ranking import quantile_term, ranked
 from meterflow.operators.readings import points
 from meterflow.series import Series, scans
@@ -30,8 +30,8 @@ _TAIL_DEVIATIONS = 1.645
 _PRIOR_SPREAD = 4.0
 _PRIOR_STEPS = 3
 
-# Meters are often read to the whole hour.
-_READING_ERROR_HOURS = 1.0
+# How far off a gain may be, in hours, for meters read to the whole hour and for finer ones.
+_COARSE_ERROR, _FINE_ERROR = 1.0, 0.1
 
 _A_MONDAY = date(2024, 1, 1)
 _WEEKDAYS = range(7)
@@ -40,13 +40,20 @@ _WEEKDAYS = range(7)
 def score_readings(readings: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Score each point whose gain since the one before is possible.
 
-    ``anomaly_score`` is the distance of the gain from the expected one, per day and in the
-    asset's own robust standard deviations.
+    ``anomaly_score`` is the distance of the gain from the expected one, in the asset's own robust
+    standard deviations. These are scaled to the length of the step, and allow for the resolution
+    at which the asset's meter is usually read.
     """
-    steps = _with_expected_gain(_possible_steps(readings))
+    steps = _with_habits(_possible_steps(readings))
     columns = ["asset_id", "read_ts", "meter", "meter_gain", "expected_gain"]
-    per_day = (F.col("meter_gain") - F.col("expected_gain")) / F.greatest("days", F.lit(1))
-    departures = steps.rows.select(*columns, per_day.alias("departure"))
+
+    def scaled_to_a_day(rows: DataFrame) -> DataFrame:
+        scale = F.col("scale")
+        return rows.select(
+            *columns,
+            ((F.col("meter_gain") - F.col("expected_gain")) / scale).alias("departure"),
+            (F.col("squared_errors") / F.col("n_steps") / scale**2).alias("reading_variance"),
+        )
 
     departure, middle, n_steps = F.col("departure"), F.col("middle"), F.col("n_ranked")
     quantiles = {
@@ -56,9 +63,9 @@ def score_readings(readings: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     tail = F.when(departure > middle, F.col("high")).otherwise(F.col("low"))
     own_variance = ((tail - middle) / _TAIL_DEVIATIONS) ** 2
     variance = (n_steps * own_variance + _PRIOR_STEPS * _PRIOR_SPREAD**2) / (n_steps + _PRIOR_STEPS)
-    score = F.abs(departure - middle) / F.sqrt(variance + _READING_ERROR_HOURS**2)
+    score = F.abs(departure - middle) / F.sqrt(variance + F.col("reading_variance"))
     return (
-        ranked(steps.reordered(["departure", "read_ts"], departures))
+        ranked(steps.reordered(["departure", "read_ts"], scaled_to_a_day))
         .scan(**quantiles)
         .rows.select(*columns, score.alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
@@ -76,15 +83,33 @@ def _possible_steps(readings: DataFrame) -> Series:
             meter_gain=gain,
             start=days_between(moment(_A_MONDAY), before.read_ts),
             days=days_between(before.read_ts, F.col("read_ts")),
+            scale=_spread_scale(before.read_ts, F.col("read_ts")),
         )
     )
 
 
-def _with_expected_gain(steps: Series) -> Series:
-    """Learn each asset's hours per weekday, with a step's gain spread evenly over its time."""
+def _spread_scale(start: Column, end: Column) -> Column:
+    """How much a step's gain varies, relative to that of one day.
+
+    Busy and idle spells last for days, so over days the spread grows in proportion. Within a day
+    starts and stops average out, and it goes by the root. A reading at midnight may carry just a
+    date, so its step counts as a day at least.
+    """
+    length = days_between(start, end)
+    is_vague = (start == start_of_day(start)) | (end == start_of_day(end))
+    return F.greatest(length, F.when(is_vague, 1.0).otherwise(F.sqrt(length)))
+
+
+def _with_habits(steps: Series) -> Series:
+    """Learn each asset's resolution and hours per weekday, with gains spread evenly in time."""
     start, days = F.col("start"), F.col("days")
     rate = F.col("meter_gain") / days
-    exposures, totals, expected = {}, {}, F.lit(0.0)
+    error = F.when(F.col("meter") % 1 == 0, _COARSE_ERROR).otherwise(_FINE_ERROR)
+    totals = {
+        "squared_errors": scans.overall(F.sum, error**2),
+        "n_steps": scans.overall(F.sum, F.lit(1)),
+    }
+    exposures, expected = {}, F.lit(0.0)
     for weekday in _WEEKDAYS:
         own, observed, worked = (f"{name}_{weekday}" for name in ("own", "observed", "worked"))
         exposures[own] = _days_spent_on(weekday, start + days) - _days_spent_on(weekday, start)

@@ -4,7 +4,7 @@ A window's average divides by its full length and counts only steps that lie who
 so a machine that is seldom read comes out low rather than being guessed at.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,9 +74,9 @@ def latest_reading() -> list[Column]:
     ]
 
 
-def window_bounds(as_of: date, windows: Sequence[int] = WINDOW_DAYS) -> Column:
-    """A constant struct with the ``end`` of a report's windows and the start of each."""
-    end = moment(as_of)
+def window_bounds(as_of: date | Column, windows: Sequence[int] = WINDOW_DAYS) -> Column:
+    """A struct with the ``end`` of a report's windows and the start of each."""
+    end = as_of if isinstance(as_of, Column) else moment(as_of)
     lengths = sorted({*windows, ANNUAL_DAYS})
     starts = ((end - days(length)).alias(f"start_{length}") for length in lengths)
     return F.struct(end.alias("end"), *starts)
@@ -99,12 +99,26 @@ def summarize(
     def hours(length: int) -> Column:
         return hours_within(bounds[f"start_{length}"], bounds["end"])
 
+    return report_rows(ledger, by, hours, windows, weights, daily_limit, extras)
+
+
+def report_rows(
+    rows: DataFrame,
+    by: Sequence[str],
+    hours: Callable[[int], Column],
+    windows: Sequence[int] = WINDOW_DAYS,
+    weights: Mapping[int, float] = BLEND_WEIGHTS,
+    daily_limit: float = HOURS_PER_DAY,
+    extras: Sequence[Column] = (),
+) -> DataFrame:
+    """:func:`summarize` for any readings, given the aggregate ``hours`` of each window length."""
+
     def average(length: int) -> Column:
         return F.least(hours(length) / length, F.lit(daily_limit)).alias(average_name(length))
 
     annual = hours(ANNUAL_DAYS).alias("annual_usage")
     return (
-        ledger.groupBy(*by)
+        rows.groupBy(*by)
         .agg(*latest_reading(), *map(average, windows), annual, *extras)
         .withColumn("weighted_avg_usage", renormalized_blend(weights_for(windows, weights)))
     )
@@ -122,15 +136,17 @@ def usage_report(
     weights: Mapping[int, float] = BLEND_WEIGHTS,
     daily_limit: float = HOURS_PER_DAY,
     keep_idle: bool = False,
+    extras: Sequence[Column] = (),
 ) -> DataFrame:
     """Each asset's latest reading, daily average per window, annual hours and blended average.
 
     The latest reading is taken as it is, even if it is a rollback or dated after ``as_of``.
     ``daily_limit`` bounds the averages only; steps are always capped at 24 hours a day.
+    ``extras`` adds aggregates over each asset's ledger.
     """
     ledger = usage_ledger(timeline(readings)).rows
     bounds = window_bounds(as_of, windows)
-    report = summarize(ledger, ["asset_id"], bounds, windows, weights, daily_limit)
+    report = summarize(ledger, ["asset_id"], bounds, windows, weights, daily_limit, extras)
     return report if keep_idle else report.where(is_active())
 
 

@@ -41,11 +41,13 @@ def trim_until_stable(readings: DataFrame, factor: float = FENCE_FACTOR) -> Data
     Equal rates stay or go together, so they are counted first. What remains is always a
     contiguous range of the sorted rates, so the passes only move its two ends.
     """
-    cleaned = clean_series(readings)
-    histogram = cleaned.rows.groupBy("alt_id", "daily_rate").agg(F.count("*").alias("n_rates"))
-    whole, oversized = cleaned.reordered(["daily_rate"], histogram).split()
+
+    def histogram(rates: DataFrame) -> DataFrame:
+        return rates.groupBy("alt_id", "daily_rate").agg(F.count("*").alias("n_rates"))
+
+    whole, oversized = clean_series(readings).reordered(["daily_rate"], histogram).split()
     marked = walk(
-        whole.rows.select(*histogram.columns),
+        whole.rows,
         group=["alt_id"],
         order=["daily_rate"],
         kernel=partial(_trim_histogram, factor=factor),

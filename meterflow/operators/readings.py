@@ -73,8 +73,9 @@ def first_copies(history: Series) -> Series:
 
 
 def merge_instants(history: Series) -> Series:
-    """One row per instant: the highest meter, and the last known serial and source."""
+    """One row per instant: the highest meter, the last known serial and source, and a count."""
     return history.collapse(
+        n_merged=F.count("*"),
         meter=F.max("meter"),
         alt_id=last_non_null("alt_id", "ingest_seq"),
         source_code=last_non_null("source_code", "ingest_seq"),

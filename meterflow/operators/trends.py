@@ -95,9 +95,9 @@ def rolling_averages(readings: DataFrame, windows: Sequence[int] = (10, 30)) ->
 
     step = event(F.col("start_ts"), 0, F.col("hours"))
     markers = (event(end - days(length), length, F.lit(0.0)) for length in windows)
-    events = ledger.rows.select("asset_id", "read_ts", F.inline(F.array(step, *markers)))
+    events = "asset_id", "read_ts", F.inline(F.array(step, *markers))
     return (
-        ledger.reordered(["at", "days_back"], events)
+        ledger.reordered(["at", "days_back"], lambda rows: rows.select(*events))
         .scan(total=scans.running_sum(F.col("hours")))
         .rows.groupBy("asset_id", "read_ts")
         .agg(*map(average, windows))

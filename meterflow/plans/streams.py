@@ -103,7 +103,8 @@ def stream_silence_alerts(
 ) -> DataFrame:
     """Raise an alert when a device has been silent for ten days, and clear it when it reports.
 
-    A single run gives the alerts up to ``as_of``. One that keeps running follows the clock.
+    A single run raises the alerts that are due at ``as_of``, and one that keeps running follows
+    the clock, also while no report arrives. Any later report with a possible date clears an alert.
     """
     telematics = stream_input(spark, data_dir, "telematics_daily")
     sink = _sink(spark, output_dir, "live_silence_alerts", interval)

@@ -78,13 +78,11 @@ GROUP BY 1, 2
 
 STREAM_SILENCE_ALERTS = f"""
 SELECT asset_id, read_ts AS last_report_ts, read_ts + INTERVAL 10 DAY AS raised_ts,
-    CASE WHEN next_ts <= {AS_OF} THEN next_ts END AS cleared_ts, cleared_ts IS NULL AS is_open
-FROM (
-    SELECT *, lead(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) AS next_ts
-    FROM ({_DEVICE_REPORTS})
-    WHERE asset_id <> '')
-WHERE read_ts <= {AS_OF}
-QUALIFY raised_ts < least(next_ts, {AS_OF}, max(if(next_ts <= raised_ts, next_ts, read_ts)) OVER ())
+    lead(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) AS cleared_ts,
+    cleared_ts IS NULL AS is_open
+FROM ({_DEVICE_REPORTS})
+WHERE asset_id <> '' AND read_ts <= greatest(localtimestamp, {AS_OF}) + INTERVAL 7 DAY
+QUALIFY coalesce(raised_ts < cleared_ts, raised_ts <= {AS_OF})
 """
 
 STREAM_REPORTING_SESSIONS = f"""

@@ -18,7 +18,7 @@ from meterflow.series.walks import walk, with_entry_states
 _COLUMNS = ("asset_id", "read_ts", "meter", "is_accepted", "base_ts", "base_meter")
 
 # A longer walk is more likely to end in the right state, whatever state it began in.
-_SLICES_PER_WALK = 6
+_SLICES_PER_WALK = 5
 
 
 def accept_plausible(readings: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from meterflow.sources.scratch import materialize, scratch_folder
 _POINT = ("asset_id", "read_ts", "meter")
 
 # The grid bounds memory but saves no time, and each diagonal is a job of its own. So its slices
-# are as large as a task can comfortably hold: this many small groups.
-GRID_COARSENESS = 40
+# hold this many small groups, unless the ceiling on a task's rows makes them smaller.
+GRID_COARSENESS = 5
 
 
 def keep_longest_run(readings: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _solve_on_grid(tangled: DataFrame) -> DataFrame:
     kept = _solved(whole).select(*_POINT, "is_kept")
     if not oversized:
         return kept
-    levelled = replace(oversized, rows=_levels_on_grid(oversized))
+    levelled = replace(oversized, sliced=_levels_on_grid(oversized))
     top_so_far = F.max(F.max("level")).over(Window.partitionBy("asset_id").orderBy(SLICE))
     guesses = levelled.rows.groupBy(*levelled.group).agg(top_so_far.alias("wanted"))
     entered = with_entry_states(levelled, guesses, _level_wanted_next, backward=True)

@@ -54,7 +54,7 @@ def _fit_in_bands(oversized: Series) -> DataFrame:
     )
     marked = oversized.rows.join(materialize(unit_fits), [*oversized.group, "read_ts"], "left")
     own_unit = scans.last_known(F.col("unit_fit"))
-    return replace(oversized, rows=marked).spread().scan(fitted_meter=own_unit).rows
+    return replace(oversized, sliced=marked).spread().scan(fitted_meter=own_unit).rows
 
 
 def _pooled(rows: DataFrame, *group: str | Column) -> DataFrame:

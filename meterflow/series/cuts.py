@@ -8,22 +8,32 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.sources.literals import literal_table
+from meterflow.sources.scratch import materialize
 
 SLICE = "_slice"
 
 SMALL_GROUP_ROWS_SETTING = "spark.meterflow.smallGroupRows"
+MAX_GROUP_ROWS_SETTING = "spark.meterflow.maxGroupRows"
 PARALLELISM_SETTING = "spark.meterflow.parallelism"
 
 # Up to this size a group costs less in one task than in slices that have to be stitched.
 DEFAULT_SMALL_GROUP_ROWS = 50_000
 
-# Slices grow with the data so that there are never more than about this many. That bounds the
-# probe and every table with one row per slice, which may therefore be collected or broadcast.
-MAX_SLICES = 100_000
+# A key with more rows is cut, however large the table and however few the tasks.
+DEFAULT_MAX_GROUP_ROWS = 2_000_000
+
+# Slices grow with the data, up to their ceiling, so that there are about this many at most.
+USUAL_MAX_SLICES = 100_000
+
+# This bounds every table with one row per slice, which may therefore be collected or broadcast.
+MAX_CUTS = 2_000_000
+
+# A larger probe stays on the cluster.
+MAX_PROBE_ROWS = 1_600_000
 
 # Many slices per task even out the collisions of hash partitioning.
 SLICES_PER_TASK = 12
@@ -40,6 +50,7 @@ class Cuts:
     Attributes:
         keys: The oversized key values.
         table: One row per oversized key with ``_cuts``, the rising starts of its later slices.
+        n_cuts: The number of all cuts.
         most_cuts: The largest number of cuts that one key has.
         is_crowded: Whether the rows at one position, which no cut can split, fill several slices.
     """
@@ -48,6 +59,7 @@ class Cuts:
     order: tuple[str, ...]
     keys: tuple[str, ...]
     table: DataFrame
+    n_cuts: int
     most_cuts: int
     is_crowded: bool
 
@@ -67,6 +79,7 @@ class Cuts:
             order=tuple(order),
             keys=tuple(keys.to_pylist()),
             table=literal_table(spark, table),
+            n_cuts=starts.num_rows,
             most_cuts=int(np.diff(offsets).max()),
             is_crowded=pc.max(repeats).as_py() >= SLICES_PER_TASK // 3,
         )
@@ -87,10 +100,9 @@ class Cuts:
         return found.select(*rows.drop(name).columns, F.explode(F.array(name)).alias(name))
 
     def copy_to_slices(self, facts: DataFrame) -> DataFrame:
-        """Repeat each row of ``facts`` for every slice of its key."""
-        last_slice = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        return facts.join(F.broadcast(self.table), self.key, "left").select(
-            *facts.columns, F.explode(F.sequence(F.lit(0), last_slice)).alias(SLICE)
+        """Repeat each row of ``facts`` about an oversized key for every slice of that key."""
+        return facts.join(F.broadcast(self.table), self.key).select(
+            *facts.columns, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(SLICE)
         )
 
 
@@ -99,19 +111,23 @@ def find_cuts(
 ) -> Cuts | None:
     """Choose cuts for the keys that fill several slices, unless one task could take them all.
 
-    As in range partitioning, a bounded random probe picks the boundaries. It only balances the
-    work: every row is processed whatever the probe holds.
+    As in range partitioning, a random probe picks the boundaries. It only balances the work:
+    every row is processed whatever the probe holds. A slice has on average at most an eighth of
+    :func:`max_group_rows`, which leaves room for chance and for walking a few slices together.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
-    task_rows = _task_rows(spark, n_rows)
+    n_rows, ceiling = rows.count(), max_group_rows(spark)
+    task_rows = min(_task_rows(spark, n_rows), ceiling / 2)
     if n_rows <= task_rows:
         return None
-    slice_rows = math.ceil(max(task_rows / SLICES_PER_TASK, n_rows / MAX_SLICES, min_slice_rows))
+    wanted_rows = max(task_rows / SLICES_PER_TASK, n_rows / USUAL_MAX_SLICES, min_slice_rows)
+    slice_rows = math.ceil(min(wanted_rows, ceiling / 8))
     stride = min(_PROBES_PER_SLICE, slice_rows)
     fraction = stride / slice_rows
-    probe = rows.select(key, *order).sample(fraction, _PROBE_SEED)
-    probe = _sorted(probe.where(F.col(key).isNotNull()).toArrow())
+    probe = rows.select(key, *order).sample(fraction, _PROBE_SEED).where(F.col(key).isNotNull())
+    if n_rows * fraction > MAX_PROBE_ROWS:
+        return Cuts.at(spark, _thinned(materialize(probe), stride))
+    probe = _sorted(probe.toArrow())
     _, offsets = _runs(probe[key])
     large = [range(*run) for run in pairwise(offsets.tolist()) if run[1] - run[0] > 2 * stride]
     if sum(map(len, large)) <= task_rows * fraction:
@@ -119,6 +135,11 @@ def find_cuts(
     return Cuts.at(spark, probe.take([index for run in large for index in run[stride::stride]]))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should ever have to hold."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def small_group_rows(spark: SparkSession) -> int:
     """A number of rows so small that splitting them is not worth while."""
     return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
@@ -129,6 +150,21 @@ def with_slice_number(rows: DataFrame, cuts: Cuts | None, name: str) -> DataFram
     return cuts.label(rows, name) if cuts else rows.withColumn(name, F.lit(0))
 
 
+def _thinned(probe: DataFrame, stride: int) -> pa.Table:
+    """Every ``stride``-th row of each key in a stored probe, numbered slice by slice."""
+    key, *order = probe.columns
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
+    starts = materialize(
+        with_slice_number(probe, find_cuts(probe, key, order), SLICE)
+        .withColumn("_is_start", F.row_number().over(in_slice) % stride == 0)
+        .where("_is_start")
+        .select(*probe.columns)
+    )
+    if starts.count() > MAX_CUTS:
+        raise RuntimeError(f"{key} needs over {MAX_CUTS} slices; raise {MAX_GROUP_ROWS_SETTING}")
+    return starts.toArrow()
+
+
 def _task_rows(spark: SparkSession, n_rows: int) -> float:
     """How many of a table's rows one task may take.
 

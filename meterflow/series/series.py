@@ -1,28 +1,30 @@
 """Rows in order per key, worked on slice by slice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.series.cuts import SLICE, Cuts, find_cuts
+from meterflow.series.cuts import SLICE, USUAL_MAX_SLICES, Cuts, find_cuts
 from meterflow.series.scans import Ordering, Scan
 from meterflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Series:
-    """``rows`` grouped by the non-null text column ``key`` and sorted by the columns ``order``.
+    """Rows grouped by the non-null text column ``key`` and sorted by the columns ``order``.
 
-    :meth:`collapse`, :meth:`scan` and :meth:`join` all need the same partitioning, so a chain
-    of them shuffles the rows once. If some key is cut, ``rows`` has an extra slice column.
+    Keys that fit a task are in ``whole``. There, :meth:`collapse`, :meth:`scan` and :meth:`join`
+    all need the same partitioning, so a chain of them reads and shuffles the rows once. Oversized
+    keys take a path of their own in ``sliced``, which has an extra slice column.
     """
 
-    rows: DataFrame
+    whole: DataFrame | None
     key: str
     order: tuple[str, ...]
     cuts: Cuts | None
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -40,22 +42,37 @@ class Series:
         cuts = find_cuts(rows if sized_like is None else sized_like, key, order)
         return cls(rows, key, tuple(order), cuts).with_rows(rows)
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows. If some key is cut, they all have the slice column."""
+        if not self.cuts:
+            return self.whole
+        if self.whole is None:
+            return self.sliced
+        return self.whole.withColumn(SLICE, F.lit(0)).unionByName(self.sliced)
+
     @property
     def group(self) -> list[str]:
-        """The columns that name a slice. No such group is too large for a task."""
+        """The columns of :attr:`rows` that name a slice. No such group is too large for a task."""
         return [self.key, SLICE] if self.cuts else [self.key]
 
     def with_rows(self, rows: DataFrame) -> "Series":
         """Other rows, sliced at the same places."""
-        return replace(self, rows=self.cuts.label(rows) if self.cuts else rows)
+        if not self.cuts:
+            return replace(self, whole=rows)
+        if self.whole is None:
+            return replace(self, sliced=self.cuts.label(rows))
+        is_oversized = self.cuts.is_oversized()
+        sliced = self.cuts.label(rows.where(is_oversized))
+        return replace(self, whole=rows.where(~is_oversized), sliced=sliced)
 
     def where(self, condition: Column) -> "Series":
         """Keep the rows that meet ``condition``."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._each(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "Series":
         """Add or replace columns other than the key and the order."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._each(lambda rows: rows.withColumns(columns))
 
     def collapse(self, *also_by: str, **aggregates: Column) -> "Series":
         """Aggregate the rows that share their key, their order and the columns ``also_by``.
@@ -63,71 +80,98 @@ class Series:
         If the probe met a crowd of copies, they are combined before the shuffle. Otherwise the
         rows go straight to their slices, which spares the next step a shuffle of its own.
         """
-        is_crowded = self.cuts and self.cuts.is_crowded
-        rows = self.rows if is_crowded else self.rows.repartition(*self.group)
-        grouped = rows.groupBy(*self.group, *self.order, *also_by)
-        return replace(self, rows=grouped.agg(*_named(aggregates)))
+
+        def collapsed(rows: DataFrame, group: list[str], is_crowded: bool) -> DataFrame:
+            placed = rows if is_crowded else rows.repartition(*group)
+            return placed.groupBy(*group, *self.order, *also_by).agg(*_named(aggregates))
+
+        return self._each(
+            lambda rows: collapsed(rows, [self.key], is_crowded=False),
+            lambda rows: collapsed(rows, self.group, self.cuts.is_crowded),
+        )
 
     def regroup(self, *by: str, **aggregates: Column) -> "Series":
         """Aggregate across slices by the key and ``by``. ``aggregates`` must restore the order."""
-        rows = self.rows if self.cuts else self.rows.repartition(self.key)
-        return self.with_rows(rows.groupBy(self.key, *by).agg(*_named(aggregates)))
+
+        def regrouped(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(self.key, *by).agg(*_named(aggregates))
+
+        return self._each(
+            lambda rows: regrouped(rows.repartition(self.key)),
+            lambda rows: self.cuts.label(regrouped(rows)),
+        )
 
     def join(self, facts: DataFrame, how: str = "inner") -> "Series":
         """Join a table with one row per key, of any size, without gathering oversized keys."""
-        spread = self.cuts.copy_to_slices(facts) if self.cuts else facts
-        return replace(self, rows=self.rows.join(spread, self.group, how))
+        return self._each(
+            lambda rows: rows.join(facts, self.key, how),
+            lambda rows: rows.join(self.cuts.copy_to_slices(facts), self.group, how),
+        )
 
     def scan(self, **scans: Scan) -> "Series":
         """Add one new column per window function. The order must be unique within a key."""
-        in_slice = Ordering.of(self.group, self.order)
-        inner = self.with_columns(**{name: scan.within(in_slice) for name, scan in scans.items()})
-        if not self.cuts:
-            return inner
-        results = {
-            name: scan.combine(F.col(name), F.col("_inherited")[name])
-            for name, scan in scans.items()
-        }
-        # The rows are already partitioned and sorted by slice, so this join does not move them.
-        joined = inner.rows.join(inner._inheritance(scans), self.group, "left")
-        return replace(self, rows=joined.withColumns(results).drop("_inherited"))
 
-    def reordered(self, order: Sequence[str], rows: DataFrame | None = None) -> "Series":
-        """The same keys in another order, optionally with a few derived ``rows`` per row."""
-        rows = self.rows if rows is None else rows
+        def windowed(rows: DataFrame, group: list[str]) -> DataFrame:
+            ordering = Ordering.of(group, self.order)
+            return rows.withColumns({name: scan.within(ordering) for name, scan in scans.items()})
+
+        # Stitching reads the slices twice. Unless they are stored, each scan doubles the plan.
+        return self._each(
+            lambda rows: windowed(rows, [self.key]),
+            lambda rows: self._stitched(materialize(windowed(rows, self.group)), scans),
+        )
+
+    def reordered(
+        self, order: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> "Series":
+        """The same keys in another order, optionally with a few rows derived from each row."""
+        ordinary = Series(derive(self.whole), self.key, tuple(order), None)
         if not self.cuts:
-            return Series(rows, self.key, tuple(order), None)
-        return Series.of(materialize(rows.drop(SLICE)), self.key, order)
+            return ordinary
+        large = Series.of(materialize(derive(self.sliced).drop(SLICE)), self.key, order)
+        return replace(large, whole=ordinary.whole.unionByName(large.whole))
 
     def split(self) -> "tuple[Series, Series | None]":
         """The keys that fit a task, and the oversized ones, stored for repeated passes."""
         if not self.cuts:
             return self, None
-        is_oversized = self.cuts.is_oversized()
-        stored = materialize(self.rows.where(is_oversized))
-        return self.where(~is_oversized), replace(self, rows=stored)
+        oversized = replace(self, whole=None, sliced=materialize(self.sliced))
+        return replace(self, cuts=None, sliced=None), oversized
 
     def spread(self) -> "Series":
-        """Partition by slice in a way that adaptive execution will not merge.
+        """Partition the slices in a way that adaptive execution will not merge.
 
         One key's rows compress so well that, beside other keys in a union, they can otherwise
         all land in one task again.
         """
-        n_tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return replace(self, rows=self.rows.repartition(n_tasks, *self.group))
+        n_tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, sliced=self.sliced.repartition(n_tasks, *self.group))
+
+    def _each(self, on_whole: Callable, on_sliced: Callable | None = None) -> "Series":
+        return replace(
+            self,
+            whole=None if self.whole is None else on_whole(self.whole),
+            sliced=(on_sliced or on_whole)(self.sliced) if self.cuts else None,
+        )
 
-    def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of an oversized key inherits from the key's other slices."""
+    def _stitched(self, inner: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Combine the results inside each slice with what it inherits from its key's others."""
         place = F.struct(*self.order)
         digests = {name: scan.digest(F.col(name), place) for name, scan in scans.items()}
         in_key = Ordering.of([self.key], [SLICE])
         inherited = {name: scan.across(F.col(name), in_key) for name, scan in scans.items()}
-        return (
-            self.rows.where(self.cuts.is_oversized())
-            .groupBy(*self.group)
+        inheritance = (
+            inner.groupBy(*self.group)
             .agg(*_named(digests))
             .select(*self.group, F.struct(*_named(inherited)).alias("_inherited"))
         )
+        if self.cuts.n_cuts <= USUAL_MAX_SLICES:
+            inheritance = F.broadcast(inheritance)
+        results = {
+            name: scan.combine(F.col(name), F.col("_inherited")[name])
+            for name, scan in scans.items()
+        }
+        return inner.join(inheritance, self.group).withColumns(results).drop("_inherited")
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

@@ -107,7 +107,7 @@ def with_entry_states(
         for trial, (key, piece, entry) in enumerate(trials):
             lanes[key].exits[piece, entry] = exits.get(trial, entry)
     settled = [(key, *entry) for key, lane in lanes.items() for entry in lane.guesses.items()]
-    return replace(series, rows=entering(settled).drop("_trial")).spread()
+    return replace(series, sliced=entering(settled).drop("_trial")).spread()
 
 
 class _Lane:

@@ -1,7 +1,7 @@
 """Watching telematics devices: spells of reporting, and silences between them."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,20 @@ from meterflow.functions.text import strip
 from meterflow.functions.times import MICROS_PER_HOUR, days, epoch_micros, hours, moment
 from meterflow.operators.readings import is_placed
 from meterflow.rules import HOURS_PER_DAY
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Notes, Table
-from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, maintain
+from meterflow.streaming.live import (
+    LiveTable,
+    Sink,
+    among,
+    exchange_rows,
+    is_due,
+    maintain,
+    with_heartbeat,
+)
+
+# How far a device's clock may run ahead before its reports are taken to be impossible.
+CLOCK_TOLERANCE = timedelta(days=7)
 
 _SESSION_SCHEMA = "asset_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_reports long"
 _ALERT_SCHEMA = """asset_id string, last_report_ts timestamp_ntz, raised_ts timestamp_ntz,
@@ -40,22 +52,34 @@ def silence_alerts(
 ) -> LiveTable:
     """Keep one alert for every silence of more than ``silent_days`` after a device's report.
 
-    An alert is open until the device reports again, which sets its ``cleared_ts``. A late
-    report from within the silence moves or withdraws it. Time is told by the fleet's newest
-    report, so an outage of the feed itself raises nothing. Reports dated after ``now`` come
-    from a wrong device clock and count only once their time has come.
+    An alert is raised once ``now`` has reached its ``raised_ts``, whether or not any report comes
+    in. It is open until the device reports again, which sets its ``cleared_ts``. A late report
+    from within the silence moves or withdraws it. Every report counts, even one dated after
+    ``now``, unless it lies more than ``CLOCK_TOLERANCE`` in the real future.
+
+    A batch revises only the devices that reported in it or whose time has just run out.
     """
 
     def write(alerts: Table, batch: DataFrame, stamp: Notes) -> None:
+        clock = now()
+        horizon = moment(max(clock, datetime.now()) + CLOCK_TOLERANCE)
+        reports = batch.where((F.col("asset_id") != "") & (F.col("read_ts") <= horizon))
         spells = alerts.child("spells")
         spells.create(StructType.fromDDL(_SESSION_SCHEMA))
         if is_due(spells, stamp):
-            _absorb_reports(spells, batch, silent_days * HOURS_PER_DAY, stamp)
-        silences = _silences(spells.read(), silent_days, now())
-        exchange_rows(alerts, alerts.read(), silences, ["asset_id", "last_report_ts"], stamp)
+            _absorb_reports(spells, reports, silent_days * HOURS_PER_DAY, stamp)
+
+        last_clock = datetime.fromisoformat(alerts.notes().get("clock", clock.isoformat()))
+        passed = (moment(end - timedelta(silent_days)) for end in sorted([last_clock, clock]))
+        run_out = spells.read().where(F.col("last_ts").between(*passed))
+        devices = reports.select("asset_id").union(run_out.select("asset_id"))
+        affected = among(materialize(devices.distinct()), "asset_id")
+        silences = _silences(affected(spells.read()), silent_days, clock)
+        key, notes = ["asset_id", "last_report_ts"], {**stamp, "clock": clock.isoformat()}
+        exchange_rows(alerts, affected(alerts.read()), silences, key, notes)
 
-    named = _reports(telematics).where(F.col("asset_id") != "")
-    return maintain(named, sink, StructType.fromDDL(_ALERT_SCHEMA), write)
+    schema = StructType.fromDDL(_ALERT_SCHEMA)
+    return maintain(with_heartbeat(_reports(telematics)), sink, schema, write)
 
 
 def _reports(telematics: DataFrame) -> DataFrame:
@@ -76,7 +100,7 @@ def _absorb_reports(sessions: Table, reports: DataFrame, gap_hours: int, stamp:
         F.max("read_ts").alias("last_ts"),
         F.count("*").alias("n_reports"),
     )
-    stored = sessions.read().join(reports.select("asset_id").distinct(), "asset_id", "left_semi")
+    stored = among(reports, "asset_id")(sessions.read())
     in_order = Window.partitionBy("asset_id").orderBy("first_ts", "last_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
@@ -94,16 +118,14 @@ def _absorb_reports(sessions: Table, reports: DataFrame, gap_hours: int, stamp:
 
 
 def _silences(spells: DataFrame, silent_days: int, now: datetime) -> DataFrame:
-    begun = spells.where(F.col("first_ts") <= moment(now))
-    clock = begun.agg(F.least(F.max("last_ts"), moment(now))).scalar()
     resumed = F.lead("first_ts").over(Window.partitionBy("asset_id").orderBy("first_ts"))
     return (
-        begun.select(
+        spells.select(
             "asset_id",
             F.col("last_ts").alias("last_report_ts"),
             (F.col("last_ts") + days(silent_days)).alias("raised_ts"),
             resumed.alias("cleared_ts"),
         )
-        .where(F.col("raised_ts") < clock)
+        .where((F.col("raised_ts") <= moment(now)) | F.col("cleared_ts").isNotNull())
         .withColumn("is_open", F.col("cleared_ts").isNull())
     )

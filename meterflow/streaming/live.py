@@ -9,10 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterflow.operators.changes import changed_rows, diff, is_delete
+from meterflow.runlog import LOG
+from meterflow.sources.scratch import scratch_scope
 from meterflow.sources.tables import Notes, Table
 
 BatchWriter = Callable[[Table, DataFrame, Notes], None]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# A batch's keys are broadcast up to this size, counting their text and an overhead per row.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 64
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -61,7 +69,8 @@ def maintain(stream: DataFrame, sink: Sink, schema: StructType, write: BatchWrit
     def write_once(batch: DataFrame, batch_id: int) -> None:
         stamp = {"batch": batch_id}
         if is_due(table, stamp):
-            write(table, batch, stamp)
+            with scratch_scope(batch.sparkSession):
+                write(table, batch, stamp)
         else:
             # A replayed batch must still be consumed for Spark to commit its state.
             batch.write.format("noop").mode("append").save()
@@ -94,6 +103,7 @@ def append_all(stream: DataFrame, sink: Sink) -> LiveTable:
 
 def upsert_all(aggregates: DataFrame, sink: Sink, key: Sequence[str]) -> LiveTable:
     """Upsert the rows of a streaming aggregation that each batch changes."""
+    _check_state_store(aggregates)
     return maintain(
         aggregates,
         sink,
@@ -112,12 +122,29 @@ def exchange_rows(
         table.merge(changed_rows(diff(old, new, key)), key, delete=is_delete(), notes=stamp)
 
 
+def among(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the values of a text ``key`` in ``rows``. For a few it needs no shuffle."""
+    keys = rows.select(key).distinct()
+    (n_bytes,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ROW)).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    return lambda others: others.join(keys, key, "left_semi")
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls to every trigger, so that a batch runs even when nothing has arrived."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch")
+    rows = beats.options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(rows.select(), allowMissingColumns=True)
+
+
 def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key once, in the batch in which it first appears.
 
     ``dropDuplicates`` would shuffle every copy of a key to one task, whereas an aggregation
     combines them first. In a stream, the current time is fixed per batch, also on a replay.
     """
+    _check_state_store(stream)
     return (
         stream.withColumn("_batch_ts", F.current_timestamp())
         .groupBy(*key)
@@ -125,3 +152,8 @@ def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column)
         .where("_is_first")
         .drop("_is_first")
     )
+
+
+def _check_state_store(stream: DataFrame) -> None:
+    if "HDFSBacked" in stream.sparkSession.conf.get(STATE_STORE_SETTING):
+        LOG.warning("state that is never evicted is on the heap; set %s", STATE_STORE_SETTING)

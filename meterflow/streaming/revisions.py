@@ -1,27 +1,32 @@
 """Results that a late reading can revise, because it changes its neighbours' steps.
 
-An asset's history can be too large for a row of Spark state. It is kept in a table beside the
-result instead, and each batch recomputes the assets that it touches with the batch operators.
+An asset's history can be too large for a row of Spark state, so it is kept in a table beside the
+result, partitioned by month. A *cell* is one asset's month. Each cell also has a one-row digest of
+all that other months need to know about it. A batch reads only the months that it adds to, digests
+the cells that it touches again, and stitches the digests of their assets together.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.meters import capped_hours, is_rollback, point
+from meterflow.functions.numbers import or_zero
+from meterflow.functions.times import start_of_month
 from meterflow.operators import capped
 from meterflow.operators.meter_events import meter_faults
 from meterflow.operators.readings import drop_exact_repeats, is_placed, is_usable
-from meterflow.series import Series
+from meterflow.rules import ANNUAL_DAYS, WINDOW_DAYS
+from meterflow.series import Series, scans
 from meterflow.sources.literals import literal_rows
 from meterflow.sources.tables import Notes, Table
-from meterflow.streaming.live import LiveTable, Sink, exchange_rows, is_due, maintain
+from meterflow.streaming.live import LiveTable, Sink, among, exchange_rows, is_due, maintain
 
-# A batch's serials are broadcast up to this size, counting their text and an overhead per row.
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ROW = 64
+HISTORY = "history"
+
+_LENGTHS = sorted({*WINDOW_DAYS, ANNUAL_DAYS})
 
 
 def usage_report(readings: DataFrame, sink: Sink, as_of: Callable[[], datetime]) -> LiveTable:
@@ -32,53 +37,130 @@ def usage_report(readings: DataFrame, sink: Sink, as_of: Callable[[], datetime])
     """
     placed = readings.where(is_placed())
 
-    def report(history: Series, end: datetime) -> DataFrame:
-        ledger = capped.usage_ledger(history).rows
-        return capped.summarize(ledger, ["asset_id"], capped.window_bounds(end))
-
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
         end = as_of()
+        bounds, notes = capped.window_bounds(end), {**stamp, "as_of": end.isoformat()}
         history = _extended_history(table, drop_exact_repeats(batch), stamp)
-        if table.notes().get("as_of") == end.isoformat():
-            history = _touched_by(batch)(history)
-        notes = {**stamp, "as_of": end.isoformat()}
-        table.merge(report(history, end), ["asset_id"], delete=~capped.is_active(), notes=notes)
-
-    return maintain(placed, sink, report(_no_history(placed), as_of()).schema, write)
+        digests = table.child("digests")
+        if digests.notes().get("as_of") == notes["as_of"]:
+            digests.merge(_usage_digests(_touched_cells(history, batch), bounds), ["cell"])
+        else:
+            digests.replace(_usage_digests(Series.of(history.read(), "cell"), bounds), notes=notes)
+        current = digests.read()
+        if table.notes().get("as_of") == notes["as_of"]:
+            current = among(batch, "asset_id")(current)
+        report = _stitched_report(current, bounds)
+        table.merge(report, ["asset_id"], delete=~capped.is_active(), notes=notes)
+
+    ledger = capped.usage_ledger(_no_history(placed)).rows
+    schema = capped.summarize(ledger, ["asset_id"], capped.window_bounds(as_of())).schema
+    return maintain(placed, sink, schema, write)
 
 
 def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
     """Keep the list of rollbacks and spikes current, withdrawing those that turn out wrong."""
     usable = readings.where(is_usable()).select("asset_id", "read_ts", "meter")
-
-    def alerts(history: Series) -> DataFrame:
-        return meter_faults(history.collapse(meter=F.max("meter")))
+    key = ["asset_id", "read_ts"]
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
         history = _extended_history(table, batch.distinct(), stamp)
-        touched = _touched_by(batch)
-        standing = touched(history.with_rows(table.read())).rows
-        exchange_rows(table, standing, alerts(touched(history)), ["asset_id", "read_ts"], stamp)
+        points = _touched_cells(history, batch).collapse("asset_id", meter=F.max("meter"))
+        ends = points.rows.groupBy("cell", "asset_id").agg(*_end_points())
+        digests = table.child("digests")
+        digests.create(ends.schema)
+        digests.merge(ends, ["cell"])
+
+        # A month's first point is judged against the last of the month before, by digests alone.
+        touched_assets = among(batch, "asset_id")
+        months = touched_assets(digests.read())
+        openers = months.select("asset_id", "first.read_ts")
+        outline = months.select("asset_id", F.inline(F.array_distinct(F.array("first", "last"))))
+        at_seams = meter_faults(Series(outline, "asset_id", ("read_ts",), cuts=None))
+        alerts = meter_faults(points).unionByName(at_seams.join(openers, key, "left_semi"))
+
+        standing = _with_cell(touched_assets(table.read()))
+        in_cells = among(_with_cell(batch), "cell")(standing)
+        rejudged = standing.join(openers, key, "left_semi").unionByName(in_cells).distinct()
+        exchange_rows(table, rejudged, alerts, key, stamp)
+
+    return maintain(usable, sink, meter_faults(_no_history(usable)).schema, write)
+
+
+def _extended_history(result: Table, batch: DataFrame, stamp: Notes) -> Table:
+    """Add a batch to the history that is stored beside ``result``."""
+    history = result.child(HISTORY)
+    if is_due(history, stamp):
+        history.append(_with_cell(batch), partition=_month(), notes=stamp)
+    return history
 
-    return maintain(usable, sink, alerts(_no_history(usable)).schema, write)
 
+def _touched_cells(history: Table, batch: DataFrame) -> Series:
+    """All readings of the cells that a batch adds to. Other months are not opened."""
+    months = [month for (month,) in batch.select(_month().cast("string")).distinct().collect()]
+    stored = history.read(months)
+    return Series.of(among(_with_cell(batch), "cell")(stored), "cell", sized_like=stored)
 
-def _extended_history(result: Table, batch: DataFrame, stamp: Notes) -> Series:
-    """Add a batch to the history that is stored beside ``result``, and return all of it."""
-    history = result.child("history")
-    if is_due(history, stamp):
-        history.append(batch, notes=stamp)
-    return Series.of(history.read(), "asset_id")
-
-
-def _touched_by(batch: DataFrame) -> Callable[[Series], Series]:
-    """A filter for the assets in a batch. If they are few, the other rows are never shuffled."""
-    assets = batch.select("asset_id").distinct()
-    (n_bytes,) = assets.agg(F.sum(F.octet_length("asset_id") + _BYTES_PER_ROW)).first()
-    if (n_bytes or 0) > MAX_BROADCAST_BYTES:
-        return lambda series: series.join(assets, "left_semi")
-    few = F.broadcast(assets)
-    return lambda series: replace(series, rows=series.rows.join(few, "asset_id", "left_semi"))
+
+def _usage_digests(cells: Series, bounds: Column) -> DataFrame:
+    """Each cell's ends, its latest values and the hours between its *settled* instants.
+
+    Those are the instants that are no rollbacks, except the first: whether that is one depends on
+    the month before.
+    """
+    ledger = capped.usage_ledger(cells).scan(first_ts=scans.overall(F.min, F.col("read_ts")))
+    settled = F.when((F.col("read_ts") > F.col("first_ts")) & ~F.col("is_rollback"), point())
+    inner_hours = F.when(F.col("start_ts") > F.col("first_ts"), F.col("hours"))
+    totals = (
+        capped.hours_within(bounds[f"start_{length}"], bounds["end"]).alias(f"hours_{length}")
+        for length in _LENGTHS
+    )
+    return (
+        ledger.rows.withColumn("hours", inner_hours)
+        .groupBy("cell")
+        .agg(
+            *_end_points(),
+            F.min(settled).alias("first_settled"),
+            F.max(settled).alias("last_settled"),
+            *capped.latest_reading(),
+            *totals,
+        )
+        .withColumn("asset_id", F.split("cell", "/", 2)[1])
+    )
+
+
+def _stitched_report(digests: DataFrame, bounds: Column) -> DataFrame:
+    """Add the two steps into each cell: to its first instant and its first settled one."""
+    by_month = Window.partitionBy("asset_id").orderBy("read_ts")
+    opener = F.when(~is_rollback(F.col("first"), F.lag("last").over(by_month)), F.col("first"))
+    last_kept = F.last(F.coalesce("last_settled", "opener"), ignorenulls=True)
+    entry = last_kept.over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+
+    def hours(length: int) -> Column:
+        def step(start: Column, end: Column) -> Column:
+            is_inside = (start.read_ts >= bounds[f"start_{length}"]) & (end.read_ts <= bounds.end)
+            worked = capped_hours(end.meter - start.meter, start.read_ts, end.read_ts)
+            return or_zero(F.when(is_inside, worked))
+
+        return F.sum(
+            step(F.col("entry"), F.col("opener"))
+            + step(F.coalesce("opener", "entry"), F.col("first_settled"))
+            + F.col(f"hours_{length}")
+        )
+
+    entered = digests.withColumn("opener", opener).withColumn("entry", entry)
+    return capped.report_rows(entered, ["asset_id"], hours)
+
+
+def _end_points() -> list[Column]:
+    return [F.min(point()).alias("first"), F.max(point()).alias("last")]
+
+
+def _month() -> Column:
+    return start_of_month(F.col("read_ts"))
+
+
+def _with_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.concat_ws("/", _month(), "asset_id"))
 
 
 def _no_history(stream: DataFrame) -> Series:

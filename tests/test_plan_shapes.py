@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterflow.plans.catalog import QUERIES
+from meterflow.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -38,13 +39,33 @@ def test_without_oversized_keys_the_readings_are_shuffled_once(spark, sample_dir
     assert not re.search("Python|Arrow|Pandas|Join", plan)
 
 
-@pytest.mark.parametrize("name", ["capped_usage_report", "clean_readings", "reporting_gaps"])
-def test_oversized_keys_cost_one_more_scan_and_only_digests_meet(sliced, odd_dir, plan_of, name):
-    plan = plan_of(sliced, odd_dir, name)
-    by_key_alone = re.findall(r"hashpartitioning\((?:asset|alt)_id#\d+, \d+\)", plan)
-    assert operators(plan, "Scan parquet") == 2
-    assert len(by_key_alone) <= 2
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "capped_usage_report",
+        "clean_readings",
+        "reporting_gaps",
+        "interpolate_daily_rates",
+        "meter_replacements",
+        "idle_periods",
+        "frozen_meter_spells",
+    ],
+)
+def test_oversized_keys_cost_one_more_scan_and_only_digests_meet(
+    sliced, odd_dir, plan_of, monkeypatch, name
+):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr("meterflow.series.series.materialize", explained)
+    plans = plan_of(sliced, odd_dir, name)
+    by_key_alone = re.findall(r"hashpartitioning\((?:asset|alt)_id#\d+, \d+\), (\w+)", plans)
+    assert len(re.findall("^Location: .*meter_readings", plans, re.MULTILINE)) == 2
+    # Ordinary keys are repartitioned once. What else meets by key is digests or partial sums.
+    assert by_key_alone.count("REPARTITION_BY_COL") == 1
+    assert by_key_alone.count("ENSURE_REQUIREMENTS") <= 2
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plans)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.series import Series, scans
-from meterflow.series.cuts import SLICE, Cuts, find_cuts
+from meterflow.series.cuts import MAX_GROUP_ROWS_SETTING, SLICE, Cuts, find_cuts
 from meterflow.series.walks import walk
 from tests.support import grouped, records
 
@@ -102,6 +102,27 @@ def test_a_dominant_key_is_cut_in_a_small_table_too(spark):
     assert find_cuts(spark.range(30_000).withColumn("key", key), "key", ["id"]).keys == ("busy",)
 
 
+def test_a_key_with_a_tenth_of_a_large_table_is_cut_however_few_the_tasks(spark):
+    key = F.when(F.col("id") % 10 == 0, "busy").otherwise((F.col("id") % 50_000).cast("string"))
+    cuts = find_cuts(spark.range(30_000_000).withColumn("key", key), "key", ["id"])
+    assert cuts.keys == ("busy",)
+    assert cuts.n_cuts > 12
+
+
+def test_a_probe_too_large_to_collect_is_thinned_on_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr("meterflow.series.cuts.MAX_PROBE_ROWS", 1000)
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "4000")
+    key = F.when(F.col("id") % 3 == 0, "busy").otherwise((F.col("id") % 9000).cast("string"))
+    series = Series.of(session.range(300_000).withColumn("key", key), "key", ["id"])
+    largest, total = series.rows.groupBy(*series.group).count().agg(
+        F.max("count"), F.sum("count")
+    ).first()
+    assert series.cuts.keys == ("busy",)
+    assert largest <= 4000
+    assert total == 300_000
+
+
 def test_ordinary_keys_are_not_cut(spark):
     rows = spark.range(300_000).select((F.col("id") % 100).cast("string").alias("key"), "id")
     assert find_cuts(rows, "key", ["id"]) is None

@@ -1,14 +1,16 @@
 """Streaming jobs fed out of order, in several runs, with a crash between write and checkpoint."""
 
 from datetime import datetime
+from functools import partial
+from random import Random
 
 import pytest
 
 from meterflow.plans import streams
 from meterflow.plans.catalog import QUERIES
 from meterflow.sources.inputs import FILES_PER_BATCH_SETTING, stream_input
-from meterflow.sources.tables import Table
-from meterflow.streaming import devices, ingest, live, revisions
+from meterflow.sources.tables import FOLDERS_PER_FOLD, Table
+from meterflow.streaming import ingest, live, revisions
 from tests import odd_fleet
 from tests.statements import STATEMENTS
 from tests.support import (
@@ -94,29 +96,81 @@ def test_a_batch_too_large_to_broadcast_revises_only_its_own_assets(spark, tmp_p
         alerts = streams.stream_meter_alerts(spark, data_dir, str(tmp_path / "out"))
         return [(row["asset_id"], row["kind"]) for row in records(alerts, "asset_id")]
 
-    monkeypatch.setattr(revisions, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(live, "MAX_BROADCAST_BYTES", 0)
     first = daily_meters("A", [10, 50]) + daily_meters("B", [10, 5])
     assert deliver(first) == [("A", "spike"), ("B", "rollback")]
     assert deliver([reading("A", day(1.5), 30)]) == [("B", "rollback")]
 
 
+def silence_alerts_after(spark, folder, as_of, **times):
+    rows = [
+        {"row_seq": 1, "serial_number": f"{serial} ", "smu_reported_time": time}
+        for serial in times
+        for time in times[serial]
+    ]
+    data_dir = write_inputs(folder / "in", **({"telematics_daily": rows} if rows else {}))
+    alerts = streams.stream_silence_alerts(spark, data_dir, as_of, str(folder / "out"))
+    return [tuple(row.values()) for row in records(alerts, "asset_id")]
+
+
 def test_silence_alerts_are_raised_cleared_and_withdrawn(spark, tmp_path):
-    def deliver(**times):
-        rows = [
-            {"row_seq": 1, "serial_number": f"{serial} ", "smu_reported_time": time}
-            for serial in times
-            for time in times[serial]
+    deliver = partial(silence_alerts_after, spark, tmp_path)
+    assert deliver(day(10), quiet=[day(1), day(1)], busy=[day(1), day(11), None]) == []
+    assert deliver(day(11)) == [("quiet", day(1), day(11), None, True)]
+    assert deliver(day(15), quiet=[day(15)]) == [("quiet", day(1), day(11), day(15), False)]
+    assert deliver(day(16), quiet=[day(8)]) == []
+
+
+def test_a_silent_fleet_raises_alerts_and_only_a_possible_report_clears_one(spark, tmp_path):
+    deliver = partial(silence_alerts_after, spark, tmp_path, datetime(2025, 2, 20))
+    heard, raised, later = datetime(2025, 1, 5), datetime(2025, 1, 15), datetime(2025, 2, 21)
+    assert deliver(A=[heard], B=[heard]) == [(serial, heard, raised, None, True) for serial in "AB"]
+    assert deliver(A=[later], B=[datetime(2052, 1, 1)]) == [
+        ("A", heard, raised, later, False),
+        ("B", heard, raised, None, True),
+    ]
+
+
+def test_many_batches_read_only_their_own_month_in_a_few_files(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    random = Random(8)
+    for number in range(20):
+        row = reading("A", day(3 * number + 1), random.randrange(100, 200), ingest_seq=number)
+        data_dir = write_inputs(tmp_path / "in", meter_readings=[row])
+    files_read, read = [], Table.read
+
+    def watched(table, partitions=None):
+        rows = read(table, partitions)
+        if table.path.endswith(revisions.HISTORY):
+            files_read.append(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched)
+    report = streams.stream_usage_refresh(session, data_dir, day(60), str(tmp_path / "out"))
+    assert len(files_read) == 20
+    for files in files_read:
+        assert len({name.split("/")[-2] for name in files}) == 1
+        assert len(files) <= 2 * (FOLDERS_PER_FOLD - 1)
+    expected = QUERIES["capped_usage_report"](spark, data_dir, day(60))
+    assert_same_table(report.toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("name", ["stream_usage_refresh", "stream_meter_alerts"])
+def test_sparse_and_falling_histories_are_stitched_across_months(spark, tmp_path, name):
+    random = Random(9)
+    meters = [None, *range(100, 4000, 300)]
+    rows = numbered(
+        [
+            reading(f"A/{random.randrange(40)}", day(random.uniform(1, 430)), random.choice(meters))
+            for _ in range(800)
         ]
-        data_dir = write_inputs(tmp_path / "in", telematics_daily=rows)
-        telematics = stream_input(spark, data_dir, "telematics_daily")
-        job = devices.silence_alerts(telematics, live.Sink(f"{tmp_path}/out"), now=lambda: day(99))
-        return [tuple(row.values()) for row in records(job.result(), "asset_id")]
-
-    wrong_clock = datetime(2052, 1, 1)
-    assert deliver(quiet=[day(1), day(1)], busy=[day(1), day(11), wrong_clock, None]) == []
-    assert deliver(busy=[day(12)]) == [("quiet", day(1), day(11), None, True)]
-    assert deliver(quiet=[day(15)]) == [("quiet", day(1), day(11), day(15), False)]
-    assert deliver(quiet=[day(8)]) == []
+    )
+    for delivery in (rows[:700], rows[700:]):
+        data_dir = write_inputs(tmp_path / "in", meter_readings=delivery)
+        result = QUERIES[name](spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert_same_table(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
 
 
 def test_streamed_samples_are_quarantined(spark, odd_dir, tmp_path):
