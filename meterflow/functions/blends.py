@@ -29,10 +29,15 @@ def renormalized_blend(weights: Mapping[int, float] = BLEND_WEIGHTS) -> Column:
     return F.try_divide(total, total_weight)
 
 
-def summed_blend(weights: Mapping[int, float] = BLEND_WEIGHTS) -> Column:
-    """The weighted sum of the averages, at one decimal. A missing average counts as 0."""
+def weighted_sum(weights: Mapping[int, float]) -> Column:
+    """The weighted sum of the averages. A missing average counts as 0."""
     terms = (or_zero(F.col(average_name(length)) * weight) for length, weight in weights.items())
-    return round_tenth(sum(terms, F.lit(0.0)))
+    return sum(terms, F.lit(0.0))
+
+
+def summed_blend(weights: Mapping[int, float] = BLEND_WEIGHTS) -> Column:
+    """:func:`weighted_sum` at one decimal."""
+    return round_tenth(weighted_sum(weights))
 
 
 def summed_blend_or_null(weights: Mapping[int, float] = BLEND_WEIGHTS) -> Column:

@@ -22,23 +22,21 @@ _ANNUAL = WINDOW_DAYS.index(ANNUAL_DAYS)
 Centre = tuple[float, ...]
 
 
-def usage_classes(report: DataFrame, n_classes: int = 4, tolerance: float = 0.01) -> DataFrame:
+def usage_classes(report: DataFrame, n_classes: int = 4) -> DataFrame:
     """Each asset's class, numbered by rising yearly usage, and its distance from the centre.
 
-    The search ends when a step lowers the squared error by less than the share ``tolerance``.
-    There are fewer than ``n_classes`` classes only if there are fewer distinct profiles.
+    The search ends when no asset changes class, so each is nearest to its own centre. There are
+    fewer than ``n_classes`` classes only if there are fewer distinct profiles.
     """
     by_recent_usage = [average_name(90), "asset_id"]
     profiles = ranked_overall(report.select("asset_id", *_PROFILE), by_recent_usage, "rank")
-    means = _means(_in_equal_groups(profiles, n_classes))[0] or {0: _ORIGIN}
-    error = float("inf")
-    while True:
-        centres = _filled_up(profiles, sorted(set(means.values())), n_classes)
+    means, membership = _means(_in_equal_groups(profiles, n_classes))
+    seen = set()
+    while membership not in seen:
+        seen.add(membership)
+        centres = _filled_up(profiles, sorted(set(means.values())) or [_ORIGIN], n_classes)
         assigned = _assigned(profiles, centres)
-        earlier_error = error
-        means, error = _means(assigned)
-        if not error or (len(means) == len(centres) and error >= earlier_error * (1 - tolerance)):
-            break
+        means, membership = _means(assigned)
     by_usage = sorted(means, key=lambda group: means[group][_ANNUAL])
     descriptions = (
         F.when(F.col("group") == group, _description(number, means[group]))
@@ -53,15 +51,15 @@ def _in_equal_groups(profiles: DataFrame, n_groups: int) -> DataFrame:
     size, n_larger = divmod(profiles.count(), n_groups)
     ends = [group * size + min(group, n_larger) for group in range(1, n_groups)]
     group = sum(((F.col("rank") > end).cast("int") for end in ends), F.lit(0))
-    return profiles.withColumns({"group": group, "error": F.lit(0.0)})
+    return profiles.withColumn("group", group)
 
 
-def _means(assigned: DataFrame) -> tuple[dict[int, Centre], float]:
-    """The mean profile of each group that has members, and the total error of the assignment."""
+def _means(assigned: DataFrame) -> tuple[dict[int, Centre], frozenset[int]]:
+    """The mean profile of each group that has members, and checksums of who the members are."""
     # Without the clamp, rounding would put the mean of equal profiles beside them.
     means = (clamp(F.avg(name), F.min(name), F.max(name)) for name in _PROFILE)
-    groups = assigned.groupBy("group").agg(F.sum("error"), *means).collect()
-    return {row[0]: tuple(row[2:]) for row in groups}, sum(row[1] for row in groups)
+    groups = assigned.groupBy("group").agg(F.bit_xor(F.xxhash64("asset_id")), *means).collect()
+    return {row[0]: tuple(row[2:]) for row in groups}, frozenset(row[1] for row in groups)
 
 
 def _filled_up(profiles: DataFrame, centres: list[Centre], n_classes: int) -> list[Centre]:

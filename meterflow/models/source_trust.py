@@ -9,10 +9,11 @@ of its claims on the days that another source also reported.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.feed_checks import UNREAD_METER
 from meterflow.functions.numbers import clamp, or_zero
+from meterflow.functions.text import or_empty
 from meterflow.operators.conflicts import daily_claims
 from meterflow.rules import HOURS_PER_DAY
-from meterflow.runlog import LOG
 from meterflow.sources.scratch import materialize
 
 # What is assumed of a source before it is checked, and how many checks that assumption is worth.
@@ -25,19 +26,26 @@ WRONG_VALUES = 100
 _DAY = ["asset_id", "read_date"]
 
 
-def reconcile(readings: DataFrame, tolerance: float = 0.005, max_passes: int = 20) -> DataFrame:
+def reconcile(readings: DataFrame, tolerance: float = 0.005, max_passes: int = 200) -> DataFrame:
     """One agreed meter per asset and day, with its source and that source's reliability.
 
-    ``confidence`` is the probability that the agreed meter is right. Estimation ends when no
-    reliability moves by more than ``tolerance``.
+    ``confidence`` is the probability that the agreed meter is right. Readings without a source
+    count as those of one unnamed source. The placeholder for an unread meter has no vote, so a day
+    with nothing else has a null meter and no confidence. Estimation ends when no reliability moves
+    by more than ``tolerance``, and fails if that takes more than ``max_passes``.
     """
-    claims = materialize(daily_claims(readings))
-    reliabilities = source_reliability(claims, tolerance, max_passes)
+    claims = materialize(daily_claims(readings.withColumn("source_code", or_empty("source_code"))))
+    is_unread = F.col("meter") == UNREAD_METER
+    votes = claims.where(~is_unread)
+    unread = claims.where(is_unread).select(
+        *_DAY, F.lit(0.0).alias("probability"), F.lit(0).alias("n_agreeing")
+    )
     merit = F.struct("probability", "reliability", "meter", "source_code", "n_agreeing")
     return (
-        _weighed(claims, reliabilities)
+        _weighed(votes, source_reliability(votes, tolerance, max_passes))
+        .unionByName(unread, allowMissingColumns=True)
         .groupBy(*_DAY)
-        .agg(F.max(merit).alias("best"), F.count("*").alias("n_sources"))
+        .agg(F.max(merit).alias("best"), F.count("meter").alias("n_sources"))
         .select(
             *_DAY,
             F.col("best.meter").alias("agreed_meter"),
@@ -68,10 +76,8 @@ def source_reliability(claims: DataFrame, tolerance: float, max_passes: int) ->
             )
         )
         if estimate.where(F.col("movement") > tolerance).isEmpty():
-            break
-    else:
-        LOG.warning("source reliabilities were still moving after %d passes", max_passes)
-    return estimate.drop("movement")
+            return estimate.drop("movement")
+    raise RuntimeError(f"source reliabilities were still moving after {max_passes} passes")
 
 
 def _weighed(claims: DataFrame, reliabilities: DataFrame | None) -> DataFrame:

@@ -1,12 +1,12 @@
 """The capped report as it stood on past dates, and the usage that followed."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import moment
+from meterflow.functions.times import days, start_of_month
 from meterflow.operators import capped
 from meterflow.operators.readings import timeline
 from meterflow.rules import ANNUAL_DAYS, WINDOW_DAYS
@@ -42,20 +42,22 @@ def history_with_outcomes(
     return examples.where(capped.is_active())
 
 
+def reportable_months(readings: DataFrame, last: date) -> list[date]:
+    """Every month start up to ``last`` that has a reading in the year before it, oldest first."""
+    month = F.col("month")
+    months = readings.select(start_of_month(F.col("read_ts")).alias("month")).where(month <= last)
+    next_year = F.explode(F.array(*(F.add_months(month, step) for step in range(1, 13))))
+    starts = months.distinct().select(next_year.alias("month")).where(month <= last).distinct()
+    return sorted(row.month for row in starts.collect())
+
+
 def _ledger_per_date(readings: DataFrame, dates: Sequence[date], lookahead_days: int) -> DataFrame:
     """The ledger rows up to ``lookahead_days`` after each date, once per date."""
-    reports = (
-        F.struct(
-            F.lit(day).alias("as_of"),
-            capped.window_bounds(day).alias("bounds"),
-            moment(day + timedelta(lookahead_days)).alias("horizon"),
-        )
-        for day in sorted(set(dates))
-    )
     return (
         capped.usage_ledger(timeline(readings))
-        .rows.select("*", F.inline(F.array(*reports)))
-        .where(F.col("read_ts") <= F.col("horizon"))
+        .rows.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
+        .withColumn("bounds", capped.window_bounds(F.col("as_of").cast("timestamp_ntz")))
+        .where(F.col("read_ts") <= F.col("bounds.end") + days(lookahead_days))
     )
 
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.blends import weighted_sum
 from meterflow.models import anomalies, blend_weights, clusters, forecasts, source_trust
 from meterflow.operators import capped, history
 from meterflow.plans.common import AS_OF, load_readings, month_starts, output_folder
@@ -43,14 +44,18 @@ def fit_blend_weights(
 def fitted_blend_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """The capped report blended with the published weights, which are learned first if need be."""
+    """The capped report blended with the published weights, which are learned first if need be.
+
+    The blend is the plain weighted sum for which they were fitted, so idle windows count as 0.
+    """
     output_dir = output_folder(spark, output_dir)
     published = Table(spark, f"{output_dir}/{WEIGHTS_TABLE}")
     if not published.exists():
         fit_blend_weights(spark, data_dir, as_of, output_dir)
     weights = blend_weights.saved_weights(published) or BLEND_WEIGHTS
+    usage = capped.usage_report(load_readings(spark, data_dir), as_of)
     report = Table(spark, f"{output_dir}/fitted_usage")
-    report.replace(capped.usage_report(load_readings(spark, data_dir), as_of, weights=weights))
+    report.replace(usage.withColumn("weighted_avg_usage", weighted_sum(weights)))
     return report.read()
 
 
@@ -91,20 +96,16 @@ def predict_idle_assets(
 
 
 def usage_outlook(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = AS_OF,
-    output_dir: str | None = None,
-    months: int = 11,
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Each working asset's expected usage and chance of idling in the 30 days from now.
 
     Both models are trained on every month start whose outcome is known. They are applied to the
     report as it stood at the last midnight.
     """
-    today = as_of.date()
-    dates = [*month_starts(as_of - _HORIZON, months), today]
-    reports = materialize(history.history_with_outcomes(load_readings(spark, data_dir), dates))
+    today, readings = as_of.date(), load_readings(spark, data_dir)
+    dates = [*history.reportable_months(readings, today - _HORIZON), today]
+    reports = materialize(history.history_with_outcomes(readings, dates))
     training = reports.where(F.col("as_of") < today)
     usage_model = _train(forecasts.train_usage_model, training, output_dir, "usage_models")
     idle_model = _train(forecasts.train_idle_model, training, output_dir, "idle_models")

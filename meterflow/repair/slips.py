@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.feed_checks import UNREAD_METER
 from meterflow.functions.meters import largest_plausible_gain, meter_between, point
-from meterflow.functions.numbers import clamp
 from meterflow.operators.readings import points
 from meterflow.rules import HOURS_PER_DAY
 from meterflow.series import scans
@@ -20,7 +20,9 @@ def suggest_corrections(readings: DataFrame) -> DataFrame:
 
     A point is stray if its two neighbours agree with each other and it lies more than a day's
     running outside them. Of the corrections that fall between the neighbours, the one closest
-    to the line through them is suggested.
+    to the line through them is suggested. ``n_candidates`` says how many different meters fit;
+    where there are several, the suggestion ``is_ambiguous`` and no more than a guess. The
+    placeholder for an unread meter is neither corrected nor taken as a neighbour.
     """
     meter, before, after = F.col("meter"), F.col("before"), F.col("after")
     neighbours_agree = (after.meter - before.meter).between(
@@ -28,19 +30,21 @@ def suggest_corrections(readings: DataFrame) -> DataFrame:
     )
     fits = meter.between(before.meter - HOURS_PER_DAY, after.meter + HOURS_PER_DAY)
     expected = F.col("expected_meter")
-    offers = (
-        F.struct(F.abs(value - expected), value.alias("meter"), F.lit(slip).alias("slip"))
-        for slip, value in _corrections(meter, expected)
-    )
     fitting = F.filter(
-        F.array(*offers), lambda offer: offer.meter.between(before.meter, after.meter)
+        F.concat(*_corrections(meter)), lambda offer: offer.meter.between(before.meter, after.meter)
+    )
+    by_distance = F.transform(
+        "fitting", lambda offer: F.struct(F.abs(offer.meter - expected), offer.alias("offer"))
     )
+    n_candidates = F.size(F.array_distinct("fitting.meter"))
     return (
         points(readings)
+        .where(meter != UNREAD_METER)
         .scan(before=scans.previous(point()), after=scans.following(point()))
         .where(neighbours_agree & ~fits)
         .with_columns(expected_meter=meter_between(before, after, F.col("read_ts")))
-        .with_columns(best=F.array_min(fitting))
+        .with_columns(fitting=fitting)
+        .with_columns(best=F.array_min(by_distance).offer)
         .where(F.col("best").isNotNull())
         .rows.select(
             "asset_id",
@@ -50,18 +54,30 @@ def suggest_corrections(readings: DataFrame) -> DataFrame:
             after.meter.alias("after_meter"),
             F.col("best.meter").alias("suggested_meter"),
             "best.slip",
+            n_candidates.alias("n_candidates"),
+            (n_candidates > 1).alias("is_ambiguous"),
         )
     )
 
 
-def _corrections(meter: Column, expected: Column) -> Iterator[tuple[str, Column]]:
-    def digit(place: int) -> Column:
+def _corrections(meter: Column) -> Iterator[Column]:
+    """Arrays of each ``meter`` that one ``slip`` could have turned into the given one."""
+
+    def digit(place: Column) -> Column:
         return F.floor(meter / place) % 10
 
-    yield "shifted_point", meter * 10
-    yield "shifted_point", meter / 10
-    for place in _PLACES[:-1]:
-        yield "swapped_digits", meter + 9 * place * (digit(place) - digit(place * 10))
-    for place in _PLACES[1:]:
-        best_digit = clamp(digit(place) + F.rint((expected - meter) / place), 0, 9)
-        yield "wrong_digit", meter + place * (best_digit - digit(place))
+    def offer(value: Column, slip: str) -> Column:
+        return F.struct(value.alias("meter"), F.lit(slip).alias("slip"))
+
+    def swapped(place: Column) -> Column:
+        return offer(meter + 9 * place * (digit(place) - digit(place * 10)), "swapped_digits")
+
+    def replaced(place: Column) -> Column:
+        return F.transform(
+            F.lit(list(range(10))),
+            lambda other: offer(meter + place * (other - digit(place)), "wrong_digit"),
+        )
+
+    yield F.array(offer(meter * 10, "shifted_point"), offer(meter / 10, "shifted_point"))
+    yield F.transform(F.lit(list(_PLACES[:-1])), swapped)
+    yield F.flatten(F.transform(F.lit(list(_PLACES[1:])), replaced))

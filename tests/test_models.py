@@ -1,6 +1,6 @@
 """Models against yardsticks, held-out data and planted truths."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import accumulate, product
 from random import Random
 
@@ -85,6 +85,27 @@ def test_a_report_takes_up_the_published_weights(spark, tmp_path):
     assert row["weighted_avg_usage"] == pytest.approx(0.25 * 18 / 10 + 0.75 * 18 / 90)
 
 
+def test_idle_windows_count_as_zero_in_the_fitted_blend(spark, tmp_path):
+    rows = numbered([reading("A", day(1), 100.0), reading("A", day(9), 190.0)])
+    rows += [row | {"asset_id": "B", "read_ts": row["read_ts"] + timedelta(60)} for row in rows]
+    weights = pa.table({"window_days": [10, 90, 365], "weight": [0.25, 0.75, 0.0]})
+    Table(spark, f"{tmp_path}/{learning.WEIGHTS_TABLE}").replace(literal_table(spark, weights))
+    data_dir = write_inputs(tmp_path / "in", meter_readings=numbered(rows))
+    report = by_asset(learning.fitted_blend_report(spark, data_dir, day(120), str(tmp_path)))
+    assert list(report.weighted_avg_usage) == [0, 0.75]
+
+
+def test_the_fitted_blend_has_the_error_that_its_weights_claim(spark, sample_dir, tmp_path):
+    claimed = learning.fit_blend_weights(
+        spark, sample_dir, output_dir=str(tmp_path), months=1
+    ).first()
+    _, examples = split(examples_of(sample_dir))
+    report = learning.fitted_blend_report(spark, sample_dir, datetime(2025, 1, 1), str(tmp_path))
+    assert rmse(
+        by_asset(report).weighted_avg_usage - examples.outcome
+    ) == pytest.approx(claimed.rmse)
+
+
 def test_weights_are_found_when_windows_coincide(spark):
     profiles = [[2, 6, 6, 6, 6], [8, 4, 4, 4, 4]]
     fitted = records(blend_weights.fit_weights(profiles_of(spark, profiles, outcome=[5.0, 5.0])))
@@ -127,6 +148,17 @@ def test_an_outlook_made_in_the_past_beats_the_fixed_blend(spark, sample_dir):
     assert rmse(outlook.idle_probability - was_idle) < was_idle.std()
 
 
+def test_an_outlook_learns_from_every_month_with_a_known_outcome(spark, tmp_path, monkeypatch):
+    def note_months(examples, _):
+        months.extend(row.as_of for row in examples.collect())
+
+    months = []
+    rows = numbered([reading("A", day(number), 900.0 + number) for number in range(-390, 420, 5)])
+    monkeypatch.setattr(forecasts, "train_usage_model", note_months)
+    learning.usage_outlook(spark, write_inputs(tmp_path, meter_readings=rows))
+    assert (min(months), max(months), len(months)) == (date(2023, 1, 1), date(2025, 1, 1), 25)
+
+
 @pytest.mark.parametrize("outcome", [0.0, 3.0])
 def test_models_cope_with_a_single_outcome(spark, tmp_path, outcome):
     constants = {"outcome": [outcome] * 2, "read_ts": [day(1)] * 2, "as_of": [day(9).date()] * 2}
@@ -148,6 +180,8 @@ def test_clusters_are_consistent_and_beat_equal_groups(spark, data_dir):
     assert result.sort_values("cluster_no").centre_365d.is_monotonic_increasing
     assert np.allclose(result.centre_365d, centres.avg_daily_365d)
     assert np.allclose(result.distance, np.linalg.norm(profiles - centres, axis=1))
+    to_centres = profiles.to_numpy()[:, None] - centres.drop_duplicates().to_numpy()
+    assert np.allclose(result.distance, np.linalg.norm(to_centres, axis=2).min(axis=1))
     assert sum(result.distance**2) <= sum(len(part) * part.var(axis=0).sum() for part in quarters)
 
 
@@ -194,6 +228,32 @@ def test_the_claim_that_agrees_with_both_sides_wins_with_a_proper_probability(sp
     assert 0.99 < row["confidence"] <= 1
 
 
+def test_unnamed_sources_count_and_placeholders_have_no_vote(spark):
+    claims = [(1, 50, None), (2, 1, "Pm"), (2, 1, "Ci"), (2, 60, "Bd"), (3, 1, "Pm")]
+    readings = readings_of(spark, [reading("A", day(number), *claim) for number, *claim in claims])
+    rows = records(source_trust.reconcile(readings), "read_date")
+    assert [
+        (row["agreed_meter"], row["n_sources"]) for row in rows
+    ] == [(50, 1), (60, 1), (None, 0)]
+    assert rows[2]["confidence"] == 0
+
+
+def test_source_trust_fails_rather_than_stop_early(spark):
+    readings = readings_of(spark, [reading("A", day(1), 50, "Bd"), reading("A", day(1), 900, "W")])
+    with pytest.raises(RuntimeError, match="still moving"):
+        source_trust.reconcile(readings, max_passes=1)
+
+
+def test_a_short_step_is_judged_on_its_own_scale(spark):
+    gains = [3.0 if number == 150 else 0.05 for number in range(300)]
+    meters = enumerate(accumulate(gains, initial=100.01))
+    rows = [
+        reading("A", day(1) + timedelta(minutes=15 * number), meter) for number, meter in meters
+    ]
+    scored = records(anomalies.score_readings(readings_of(spark, rows)))
+    assert [row["meter_gain"] for row in scored if row["is_anomaly"]] == [pytest.approx(3)]
+
+
 def test_anomalies_are_judged_by_each_assets_own_pattern(either):
     random = Random(7)
     light = [2 + random.random() for _ in range(80)]

@@ -4,13 +4,25 @@ import math
 from itertools import accumulate
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from meterflow.repair import chain, longest, monotone
 from meterflow.repair.chain import accept_plausible
 from meterflow.repair.longest import keep_longest_run
 from meterflow.repair.monotone import fit_monotone
 from meterflow.repair.slips import suggest_corrections
-from tests.support import daily_meters, day, grouped, reading, readings_of, records
+from meterflow.series.cuts import MAX_GROUP_ROWS_SETTING
+from meterflow.series.walks import walk
+from tests.support import (
+    assert_same_table,
+    daily_meters,
+    day,
+    grouped,
+    reading,
+    readings_of,
+    records,
+)
 
 
 def histories():
@@ -82,6 +94,23 @@ def test_monotone_fit_matches_the_lower_convex_hull(either):
         assert [row["fitted_meter"] for row in rows] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("module", [chain, longest, monotone])
+def test_no_walk_takes_more_than_the_ceiling_even_after_a_reset(spark, monkeypatch, module):
+    def watched(rows, group, *args, **kwargs):
+        sizes.extend(row[-1] for row in rows.groupBy(*group).count().collect())
+        return walk(rows, group, *args, **kwargs)
+
+    repair = {chain: accept_plausible, longest: keep_longest_run, monotone: fit_monotone}[module]
+    rows = daily_meters("A", [5000 + at if at < 300 else at for at in range(820)])
+    expected, sizes = records(repair(readings_of(spark, rows)), "read_ts"), []
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "800")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(module, "walk", watched)
+    assert_same_table(repair(readings_of(session, rows)).toArrow(), pa.Table.from_pylist(expected))
+    assert max(sizes) <= 800
+
+
 def test_of_equally_long_runs_the_later_points_are_kept(spark):
     result = keep_longest_run(readings_of(spark, daily_meters("A", [100, 900, 120, 110, 130])))
     assert [row["meter"] for row in records(result, "read_ts") if row["is_kept"]] == [100, 110, 130]
@@ -109,3 +138,12 @@ def test_planted_typing_slips_are_undone(either):
     assert [(row["read_ts"], row["suggested_meter"], row["slip"]) for row in result] == [
         (day(index + 1), true_meters[index], kind) for index, (_, kind) in slips.items()
     ]
+    assert not any(row["is_ambiguous"] for row in result)
+
+
+def test_placeholders_are_no_slips_and_a_wide_gap_makes_a_suggestion_ambiguous(spark):
+    rows = [reading("A", day(at), meter) for at, meter in [(1, 44), (20, 1), (25, 905), (60, 442)]]
+    (row,) = records(suggest_corrections(readings_of(spark, rows)))
+    # 90.5, 95, 105, 205, 305 and 405 all lie between the neighbours.
+    assert (row["meter"], row["before_meter"], row["suggested_meter"]) == (905, 44, 205)
+    assert (row["n_candidates"], row["is_ambiguous"]) == (6, True)
