@@ -31,21 +31,22 @@ def sync_report(published: Table, report: DataFrame) -> DataFrame:
 def merge_load(best_readings: Table, load_id: str, readings: DataFrame) -> bool:
     """Upsert a load into the table of the best reading per machine and instant.
 
-    The load's id is committed with its rows. A load seen before is skipped, and so are rows that
-    came with an earlier load, so nothing counts twice. Returns whether the load was applied.
+    Each row leaves a receipt with its load's id. A load seen before is skipped, and so are rows
+    that came with an earlier load, so nothing counts twice. Returns whether it was applied.
     """
-    applied = best_readings.notes().get("loads", [])
-    if load_id in applied:
+    receipts, n_applied = best_readings.child("receipts"), best_readings.notes().get("n_loads", 0)
+    is_same_load = (F.col("load_id") == load_id) & (F.col("load_no") < n_applied)
+    if n_applied and not receipts.read().where(is_same_load).isEmpty():
         LOG.info("load %s was applied before", load_id)
         return False
-    unseen = _unseen_rows(best_readings.child("receipts"), readings, load_no=len(applied))
+    unseen = _unseen_rows(receipts, readings, load_id, load_no=n_applied)
     winners = best_per_instant(unseen, n_reports=F.count("*"))
     best_readings.create(winners.schema)
     if not best_readings.is_blank():
         winners = materialize(winners)
         holders = best_readings.read().join(winners, _INSTANT, "left_semi")
         winners = best_per_instant(winners.unionByName(holders), n_reports=F.sum("n_reports"))
-    best_readings.merge(winners, _INSTANT, notes={"loads": [*applied, load_id]})
+    best_readings.merge(winners, _INSTANT, notes={"n_loads": n_applied + 1})
     LOG.info("load %s applied", load_id)
     return True
 
@@ -59,11 +60,19 @@ def backfill_history(history: Table, readings: DataFrame, dates: Sequence[date])
     )
 
 
-def _unseen_rows(receipts: Table, readings: DataFrame, load_no: int) -> DataFrame:
+def _unseen_rows(receipts: Table, readings: DataFrame, load_id: str, load_no: int) -> DataFrame:
     """Record a load's row numbers and return the rows that no earlier load had.
 
-    If the load then fails, the next one gets the same number and replaces its receipts.
+    They stay pending until the next load. If this one has failed by then, the next gets the same
+    number and drops them.
     """
-    receipts.append(readings.select("ingest_seq"), F.lit(load_no), dropping={str(load_no)})
-    earlier = receipts.read({str(number) for number in range(load_no)})
-    return readings.join(earlier, "ingest_seq", "left_anti")
+    is_settled = F.col("load_no") < load_no
+    load = {"load_id": F.lit(load_id), "load_no": F.lit(load_no)}
+    new = readings.select("ingest_seq").withColumns(load)
+    receipts.create(new.schema)
+    receipts.append(
+        receipts.read(["pending"]).where(is_settled).unionByName(new),
+        partition=F.when(is_settled, "settled").otherwise("pending"),
+        dropping=["pending"],
+    )
+    return readings.join(receipts.read(["settled"]), "ingest_seq", "left_anti")

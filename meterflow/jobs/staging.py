@@ -10,10 +10,12 @@ from meterflow.functions.times import in_lookback_year, moment, start_of_month
 from meterflow.operators import feeds
 from meterflow.runlog import logged_stage
 from meterflow.sources.inputs import read_input
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Table
 
 STAGING_TABLE = "staged_readings"
 QUARANTINE_TABLE = "quarantined_samples"
+HELD_TABLE = "held_readings"
 REJECTS_TABLE = "rejected_feed_rows"
 
 
@@ -50,41 +52,61 @@ def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
     """Move the staging table's year on to ``as_of`` and return what moved, by feed and month.
 
     Expired months are dropped unread, and only the month in which the new year starts is
-    rewritten. Rows that reach a feed late, dated before the last move, need a full restaging.
+    rewritten. Rows that have reached a feed late, dated before the last move, are added too.
     """
     table = Table(spark, f"{output_dir}/{STAGING_TABLE}")
-    before = table.read()
-    staged_to = datetime.fromisoformat(table.notes()["as_of"])
-    if as_of < staged_to:
-        raise ValueError(f"the staging table is already at {staged_to}; restage it to go back")
-    is_current = in_lookback_year(F.col("read_ts"), moment(as_of))
-    is_new = F.col("read_ts") > moment(staged_to)
-    if as_of > staged_to:
-        first_month = as_of.date().replace(year=as_of.year - 1, day=1).isoformat()
-        survivors = table.read([first_month]).where(is_current)
-        raw = read_feeds(spark, data_dir)
-        quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of)
-        arrivals = feeds.combine(raw, as_of).where(is_new)
-        table.append(
-            survivors.unionByName(arrivals),
-            partition=_read_month(),
-            dropping={month for month in table.partitions() if month <= first_month},
-            notes={"as_of": as_of.isoformat()},
-        )
+    before, raw = table.read(), read_feeds(spark, data_dir)
+    _advance(table, feeds.combine(raw, as_of), as_of)
+    quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of)
     was_stored = F.col("was_stored")
+    n_before, n_after = F.count_if(was_stored), F.count_if(~was_stored)
+    n_expired = F.count_if(was_stored & ~_is_current(as_of))
     return (
         before.withColumn("was_stored", F.lit(True))
         .unionByName(table.read().withColumn("was_stored", F.lit(False)))
         .groupBy("feed_no", _read_month().alias("read_month"))
         .agg(
-            F.count_if(was_stored).alias("n_before"),
-            F.count_if(was_stored & ~is_current).alias("n_expired"),
-            F.count_if(~was_stored & is_new).alias("n_added"),
-            F.count_if(~was_stored).alias("n_after"),
+            n_before.alias("n_before"),
+            n_expired.alias("n_expired"),
+            (n_after - n_before + n_expired).alias("n_added"),
+            n_after.alias("n_after"),
         )
     )
 
 
+def stage_delivery(delivery: feeds.RawFeeds, output_dir: str, as_of: datetime) -> DataFrame:
+    """Bring the staging table up to ``as_of`` from the feeds' new rows alone, and return it.
+
+    Late rows enter, expired rows leave, and rows dated ahead are held until they are due. No step
+    stores a row that it already has, so after a failure the same delivery is simply given again.
+    The result has the extra column ``is_late``, for this delivery's rows that are dated no later
+    than the previous ``as_of``.
+    """
+    samples = delivery[feeds.SAMPLES.table]
+    staged, held, quarantine = (
+        Table(samples.sparkSession, f"{output_dir}/{name}")
+        for name in (STAGING_TABLE, HELD_TABLE, QUARANTINE_TABLE)
+    )
+    with logged_stage("staging") as stage:
+        unreadable = feeds.unreadable_samples(samples, as_of, feeds.open_ended(feeds.SAMPLES))
+        quarantine.create(unreadable.schema)
+        quarantine.append(unreadable.join(quarantine.read(), "row_seq", "left_anti"))
+
+        open_feeds = [feeds.open_ended(feed) for feed in feeds.FEEDS]
+        arrivals = materialize(feeds.combine(delivery, as_of, open_feeds))
+        staged.create(arrivals.schema)
+        held.create(arrivals.schema)
+        waiting = held.read().unionByName(feeds.not_among(arrivals, held.read()))
+        _advance(staged, waiting.where(_is_current(as_of)), as_of)
+        held.replace(waiting.where(F.col("read_ts") > moment(as_of)))
+        stage.n_rows = staged.read().count()
+
+    previous = F.lit(staged.notes().get("previous_as_of")).cast("timestamp_ntz")
+    key = ["feed_no", "row_seq"]
+    late = arrivals.where(F.col("read_ts") <= previous).select(*key, F.lit(True).alias("is_late"))
+    return staged.read().join(late, key, "left").fillna({"is_late": False})
+
+
 def account_for_feeds(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
 ) -> DataFrame:
@@ -102,5 +124,26 @@ def account_for_feeds(
     return staged.unionByName(dropped)
 
 
+def _advance(table: Table, arrivals: DataFrame, as_of: datetime) -> None:
+    """In one commit, drop the expired rows and add the arrivals that are not yet staged."""
+    notes = {"as_of": as_of.isoformat()}
+    if (staged_to := table.notes().get("as_of")) not in (None, notes["as_of"]):
+        if as_of < datetime.fromisoformat(staged_to):
+            raise ValueError(f"the staging table is already at {staged_to}; restage it to go back")
+        notes["previous_as_of"] = staged_to
+    first_month = as_of.date().replace(year=as_of.year - 1, day=1).isoformat()
+    survivors = table.read([first_month]).where(_is_current(as_of))
+    table.append(
+        survivors.unionByName(feeds.not_among(arrivals, table.read())),
+        partition=_read_month(),
+        dropping={month for month in table.partitions() if month <= first_month},
+        notes=notes,
+    )
+
+
+def _is_current(as_of: datetime) -> Column:
+    return in_lookback_year(F.col("read_ts"), moment(as_of))
+
+
 def _read_month() -> Column:
     return start_of_month(F.col("read_ts"))

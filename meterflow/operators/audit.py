@@ -43,6 +43,28 @@ def stage_counts(delivered: DataFrame, full_report: DataFrame) -> DataFrame:
     )
 
 
+def extraction_counts(delivered: DataFrame) -> dict[str, int]:
+    """How many rows there are: as delivered, without exact repeats, and as different readings.
+
+    The last count is that of the assets which they name.
+    """
+    n_staged, n_extracted = (F.sum(name).alias(name) for name in ("n_staged", "n_extracted"))
+    totals = (
+        drop_non_finite(delivered)
+        .groupBy(*READING_COLUMNS)
+        .agg(F.count("*").alias("n_staged"))
+        .groupBy(strip("asset_id").alias("asset_id"), "read_ts", "meter")
+        .agg(n_staged, F.count("*").alias("n_extracted"))
+        .agg(
+            n_staged,
+            n_extracted,
+            F.count("*").alias("n_deduplicated"),
+            F.count_distinct("asset_id").alias("n_assets_analyzed"),
+        )
+    )
+    return totals.fillna(0).first().asDict()
+
+
 def arrival_profile(readings: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Per source and month of arrival: how late readings come, and how many out of order."""
     group = ["source_code", "load_month"]

@@ -3,7 +3,7 @@
 Values pass through with their padding; it is stripped when the readings are analysed.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
@@ -183,6 +183,15 @@ def accepted_rows(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     return raw.where(rules.passes()).select("row_seq", *columns)
 
 
+def open_ended(feed: Feed) -> Feed:
+    """A feed whose rules also accept rows dated after the end of the look-back year."""
+
+    def rules(as_of: Column) -> Rules:
+        return feed.rules(F.greatest(as_of, feed.rules(as_of).values["read_ts"]))
+
+    return replace(feed, rules=rules)
+
+
 def conform(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """A feed's readings in the calendar year up to ``as_of``."""
     accepted = accepted_rows(raw, feed, as_of)
@@ -194,7 +203,7 @@ def with_feed_no(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(F.lit(feed.number).alias("feed_no"), "*")
 
 
-def combine(raw: RawFeeds, as_of: datetime, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def combine(raw: RawFeeds, as_of: datetime, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The readings of all feeds in one table. ``raw`` holds the feeds by table name."""
     parts = (with_feed_no(conform(raw[feed.table], feed, as_of), feed) for feed in feeds)
     return reduce(DataFrame.unionByName, parts)
@@ -205,6 +214,18 @@ def combine_with_repeats(raw: RawFeeds, as_of: datetime) -> DataFrame:
     return combine(raw, as_of, tuple(replace(feed, drops_repeats=False) for feed in FEEDS))
 
 
+def not_among(combined: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of combined feeds that ``known`` lacks.
+
+    In a feed that drops repeats a row is known by its values, and in the others also by its number.
+    """
+    keeps_repeats = F.col("feed_no").isin([feed.number for feed in FEEDS if not feed.drops_repeats])
+    number = F.when(keeps_repeats, F.col("row_seq")).alias("row_seq")
+    identity = F.struct("feed_no", number, *READING_COLUMNS).alias("identity")
+    unknown = combined.select("*", identity).join(known.select(identity), "identity", "left_anti")
+    return unknown.drop("identity")
+
+
 def as_readings(combined: DataFrame) -> DataFrame:
     """Normalize combined feeds, with feed and row number together as the order of delivery."""
     order = F.struct("feed_no", "row_seq").alias("ingest_seq")
@@ -217,9 +238,9 @@ def readings_by_day(raw: RawFeeds, as_of: datetime) -> DataFrame:
     return readings.withColumn("read_ts", start_of_day(F.col("read_ts")))
 
 
-def unreadable_samples(samples: DataFrame, as_of: datetime) -> DataFrame:
+def unreadable_samples(samples: DataFrame, as_of: datetime, feed: Feed = SAMPLES) -> DataFrame:
     """Raw samples whose only fault is meter text that is no number. Also works on a stream."""
-    return samples.where(SAMPLES.rules(moment(as_of)).first_failure() == BAD_METER)
+    return samples.where(feed.rules(moment(as_of)).first_failure() == BAD_METER)
 
 
 def rejected_rows(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:

@@ -104,22 +104,26 @@ def out_of_sequence(readings: DataFrame) -> DataFrame:
     )
 
 
-def replacements(readings: DataFrame) -> DataFrame:
-    """Lasting meter resets, with the hours to add to the new meter to get the machine's total."""
+def flag_replacements(asset_points: Series) -> Series:
+    """Add ``is_replacement`` for the first point of a new meter, and the ``earlier`` points."""
     earlier, later = F.col("earlier"), F.col("later")
-    old = F.get(earlier, 0)
     is_replacement = (
         (F.size(earlier) == REPLACEMENT_POINTS)
         & (F.size(later) == REPLACEMENT_POINTS - 1)
         & (F.greatest("meter", F.array_max(later)) < REPLACEMENT_SHARE * F.array_min(earlier.meter))
     )
+    return asset_points.scan(
+        earlier=scans.previous_few(point(), REPLACEMENT_POINTS),
+        later=scans.following_few(F.col("meter"), REPLACEMENT_POINTS - 1),
+    ).with_columns(is_replacement=is_replacement)
+
+
+def replacements(readings: DataFrame) -> DataFrame:
+    """Lasting meter resets, with the hours to add to the new meter to get the machine's total."""
+    old = F.get("earlier", 0)
     return (
-        points(readings)
-        .scan(
-            earlier=scans.previous_few(point(), REPLACEMENT_POINTS),
-            later=scans.following_few(F.col("meter"), REPLACEMENT_POINTS - 1),
-        )
-        .where(is_replacement)
+        flag_replacements(points(readings))
+        .where(F.col("is_replacement"))
         .scan(carried_hours=scans.running_sum(old.meter - F.col("meter")))
         .rows.select(
             "asset_id",

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.jobs import staging
+from meterflow.jobs import record, staging
 from meterflow.operators import feeds, fleet
 from meterflow.plans.common import AS_OF, output_folder
 from meterflow.sources.inputs import read_input
@@ -73,6 +73,13 @@ def roll_staging_forward(
     return staging.roll_forward(spark, data_dir, output_dir, as_of)
 
 
+def meter_record_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one rising meter series per asset from all feeds, continued across replacements."""
+    return record.publish_record(spark, data_dir, output_folder(spark, output_dir), as_of)
+
+
 def feed_reject_reasons(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

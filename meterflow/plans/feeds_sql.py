@@ -70,24 +70,27 @@ def _feed_outcomes(as_of: str) -> str:
     """
 
 
-def _staged(as_of: str) -> str:
+def staged(as_of: str) -> str:
+    """SQL for the staging table at ``as_of``."""
     return f"SELECT * EXCLUDE (outcome) FROM ({_feed_outcomes(as_of)}) WHERE outcome = 'staged'"
 
 
+def staged_in_order(as_of: str = AS_OF) -> str:
+    """:func:`staged` with the order of delivery as ``ingest_seq``."""
+    number = "row_number() OVER (ORDER BY feed_no, row_seq)"
+    return f"SELECT {number} AS ingest_seq, * FROM ({staged(as_of)})"
+
+
 def _one_feed(number: int) -> str:
-    return f"SELECT * EXCLUDE (feed_no) FROM ({_staged(AS_OF)}) WHERE feed_no = {number}"
+    return f"SELECT * EXCLUDE (feed_no) FROM ({staged(AS_OF)}) WHERE feed_no = {number}"
 
 
-STAGE_FEED_READINGS = _staged(AS_OF)
+STAGE_FEED_READINGS = staged(AS_OF)
 CONFORM_MAINTENANCE_FEED = _one_feed(1)
 CONFORM_SAMPLE_FEED = _one_feed(2)
 CONFORM_INSPECTION_FEED = _one_feed(3)
 CONFORM_TELEMATICS_FEED = _one_feed(4)
 
-STAGED_IN_ORDER = f"""
-SELECT row_number() OVER (ORDER BY feed_no, row_seq) AS ingest_seq, * FROM ({STAGE_FEED_READINGS})
-"""
-
 FEED_REJECT_REASONS = f"""
 SELECT feed_no, outcome, count(*) AS n_rows FROM ({_feed_outcomes(AS_OF)}) GROUP BY ALL
 """
@@ -98,7 +101,7 @@ SELECT feed_no, date_trunc('month', read_ts)::DATE AS read_month,
     count(*) FILTER (new.unit IS NULL) AS n_expired,
     count(*) FILTER (old.unit IS NULL) AS n_added,
     count(new.unit) AS n_after
-FROM ({_staged("TIMESTAMP '2025-01-20 00:00:00'")}) old
+FROM ({staged("TIMESTAMP '2025-01-20 00:00:00'")}) old
 FULL JOIN ({STAGE_FEED_READINGS}) new USING (feed_no, row_seq, read_ts)
 GROUP BY ALL
 """

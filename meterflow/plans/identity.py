@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import identity
+from meterflow.operators import disputes, identity
 from meterflow.plans.common import AS_OF, load_readings
 
 
@@ -18,6 +18,11 @@ def match_mistyped_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.mistyped_serials(load_readings(spark, data_dir))
 
 
+def resolve_serial_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For readings whose two serials name different machines, the machine that the meter fits."""
+    return disputes.resolve_by_meter(load_readings(spark, data_dir))
+
+
 def machine_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of serials that readings link, directly or through chains."""
     return identity.identity_groups(load_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from meterflow.plans.common_sql import READINGS
+from meterflow.plans.common_sql import READINGS, USABLE_READINGS
 from meterflow.plans.usage_sql import capped_report
 
 AMBIGUOUS_SERIAL_PAIRS = f"""
@@ -41,6 +41,38 @@ WHERE b.n > a.n
 QUALIFY row_number() OVER (PARTITION BY a.asset_id ORDER BY edits, b.n DESC, b.asset_id) = 1
 """
 
+
+def _miss(candidate: str) -> str:
+    return f"""(
+    SELECT if(coalesce(early, late) IS NULL, NULL,
+        greatest(least(early, late) - d.meter, d.meter - greatest(early, late), 0))
+    FROM (
+        SELECT arg_max(meter, read_ts) FILTER (read_ts <= d.read_ts) AS early,
+            arg_min(meter, read_ts) FILTER (read_ts >= d.read_ts) AS late
+        FROM points WHERE asset_id = d.{candidate}))"""
+
+
+RESOLVE_SERIAL_CONFLICTS = f"""
+WITH usable AS (
+    SELECT * FROM ({USABLE_READINGS}) WHERE asset_id <> ''
+), owners AS (
+    SELECT alt_id, first(asset_id ORDER BY n DESC, asset_id) AS owner_id
+    FROM (SELECT alt_id, asset_id, count(*) AS n FROM usable WHERE alt_id <> '' GROUP BY ALL)
+    GROUP BY alt_id
+), points AS (
+    SELECT asset_id, read_ts, max(meter) AS meter
+    FROM usable LEFT JOIN owners USING (alt_id)
+    WHERE (owner_id <> asset_id) IS NOT TRUE
+    GROUP BY ALL
+)
+SELECT *,
+    if(coalesce(owner_miss, 'inf') < coalesce(asset_miss, 'inf'), owner_id, asset_id) AS resolved_id
+FROM (
+    SELECT ingest_seq, asset_id, read_ts, meter, owner_id,
+        {_miss("asset_id")} AS asset_miss, {_miss("owner_id")} AS owner_miss
+    FROM (SELECT * FROM usable JOIN owners USING (alt_id) WHERE owner_id <> asset_id) d)
+"""
+
 MACHINE_IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS (
     SELECT DISTINCT unnest([asset_id, alt_id]) AS one, unnest([alt_id, asset_id]) AS other

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from meterflow.plans.common_sql import READINGS, days_between, normalized
-from meterflow.plans.feeds_sql import STAGED_IN_ORDER
+from meterflow.plans.feeds_sql import staged_in_order
 from meterflow.plans.readings_sql import (
     CLEAN_FEEDS_BY_DAY,
     CLEAN_IN_METER_ORDER,
@@ -75,7 +75,7 @@ def _latest_per_asset(report: str) -> str:
 
 SPAN_USAGE_REPORT = _report(CLEAN_READINGS, _span_average)
 
-SPAN_REFRESH_JOB = _report(cleaned(normalized(f"({STAGED_IN_ORDER})")), _span_average)
+SPAN_REFRESH_JOB = _report(cleaned(normalized(f"({staged_in_order()})")), _span_average)
 
 RATIO_USAGE_REPORT = _report(CLEAN_READINGS, _ratio_average, (10, 30, 180, 365), "md5")
 

@@ -32,6 +32,23 @@ def usage_refresh_job(
     return refresh.refresh_capped(spark, data_dir, output_dir, as_of, daily_limit=daily_limit)
 
 
+def usage_refresh_log(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    output_dir: str | None = None,
+    since: datetime = datetime(2025, 1, 20),
+) -> DataFrame:
+    """Refresh the capped report, and list the rows and assets after each step of every run.
+
+    If there is no run log yet, a first run is made as of ``since``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if not Table(spark, f"{output_dir}/{refresh.RUN_LOG}").exists():
+        refresh.refresh_capped_with_log(spark, data_dir, output_dir, since)
+    return refresh.refresh_capped_with_log(spark, data_dir, output_dir, as_of)
+
+
 def usage_run_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows and assets left after each stage of the capped report."""
     delivered = read_input(spark, data_dir, "meter_readings")

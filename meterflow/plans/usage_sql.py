@@ -1,7 +1,7 @@
 """DuckDB SQL for the capped method."""
 
 from meterflow.plans.common_sql import AS_OF, POINTS, READINGS, days_between, normalized, stripped
-from meterflow.plans.feeds_sql import STAGED_IN_ORDER
+from meterflow.plans.feeds_sql import staged, staged_in_order
 from meterflow.plans.readings_sql import EXTRACT_READINGS
 
 
@@ -72,9 +72,30 @@ def _reports(readings: str, dates: str, is_known: str = "TRUE") -> str:
     """
 
 
-def capped_report(readings: str) -> str:
+def capped_report(readings: str, as_of: str = AS_OF) -> str:
     """SQL for the capped report of ``readings``."""
-    return f"SELECT * EXCLUDE (as_of) FROM ({_reports(readings, f'SELECT {AS_OF}')})"
+    return f"SELECT * EXCLUDE (as_of) FROM ({_reports(readings, f'SELECT {as_of}')})"
+
+
+def refreshed_report(as_of: str) -> str:
+    """SQL for the capped report of the feeds."""
+    return capped_report(normalized(f"({staged_in_order(as_of)})"), as_of)
+
+
+def _run_counts(as_of: str) -> str:
+    extracted = f"""(
+        SELECT DISTINCT * EXCLUDE (feed_no, row_seq)
+            REPLACE (if(isfinite(meter), meter, NULL) AS meter)
+        FROM ({staged(as_of)}))"""
+    return f"""
+    SELECT * EXCLUDE (n), n_assets_analyzed - n AS n_assets_dropped, n AS n_written
+    FROM (
+        SELECT ({as_of})::DATE AS as_of, (SELECT count(*) FROM ({staged(as_of)})) AS n_staged,
+            count(*) AS n_extracted, count(DISTINCT (asset_id, read_ts, meter)) AS n_deduplicated,
+            count(DISTINCT asset_id) AS n_assets_analyzed,
+            (SELECT count(*) FROM ({refreshed_report(as_of)})) AS n
+        FROM ({normalized(extracted)}))
+    """
 
 
 READING_DELTAS = _deltas(READINGS)
@@ -83,7 +104,9 @@ CAPPED_USAGE_STEPS = _steps(READINGS)
 
 CAPPED_USAGE_REPORT = capped_report(READINGS)
 
-USAGE_REFRESH_JOB = capped_report(normalized(f"({STAGED_IN_ORDER})"))
+USAGE_REFRESH_JOB = refreshed_report(AS_OF)
+
+USAGE_REFRESH_LOG = "UNION ALL".join(map(_run_counts, ["TIMESTAMP '2025-01-20 00:00:00'", AS_OF]))
 
 _MONTH_STARTS = """
 SELECT * FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-02-01', INTERVAL 1 MONTH)

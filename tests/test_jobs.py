@@ -1,13 +1,13 @@
 """Batch jobs: what they publish, and how they behave when repeated or interrupted."""
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.jobs import databases, deliveries, incremental, refresh, staging
+from meterflow.jobs import databases, deliveries, incremental, record, refresh, staging
 from meterflow.operators import capped
 from meterflow.operators.readings import drop_non_finite
 from meterflow.plans import feeds_sql, readings_sql, usage_sql
@@ -24,7 +24,9 @@ from tests.support import (
     readings_of,
     records,
     run_sql,
+    write_inputs,
 )
+from tests.test_feeds import REPORT, SAMPLE
 
 
 def interrupt(*_, **__):
@@ -38,6 +40,10 @@ def test_a_refresh_logs_its_stages_and_a_failed_one_leaves_the_report(
     with caplog.at_level(logging.INFO, "meterflow"):
         refresh.refresh_capped(spark, odd_dir, str(tmp_path), AS_OF)
     assert f"report: {expected.num_rows} rows in" in caplog.text
+    (n_assets,) = run_sql(
+        usage_sql.USAGE_REFRESH_LOG, odd_dir
+    ).sort_by("as_of")["n_assets_analyzed"][1:]
+    assert f"distinct readings of {n_assets} assets" in caplog.text
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
         patch.setattr(capped, "usage_report", interrupt)
         refresh.refresh_capped(spark, empty_dir, str(tmp_path), AS_OF)
@@ -72,6 +78,65 @@ def test_rolling_forward_equals_restaging(spark, odd_dir, tmp_path, since):
         staging.roll_forward(spark, odd_dir, str(tmp_path), since)
 
 
+def report_from(days_ago, row_seq, meter):
+    time = AS_OF - timedelta(days_ago)
+    return REPORT | {"row_seq": row_seq, "smu_reported_time": time, "smu_value": meter}
+
+
+def test_a_late_row_survives_a_roll_forward(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", telematics_daily=[report_from(50, 1, 20.0)])
+    staging.stage_feeds(spark, data_dir, str(tmp_path), AS_OF - timedelta(30))
+    write_inputs(
+        tmp_path / "in", telematics_daily=[report_from(50, 2, 20.0), report_from(60, 3, 9.0)]
+    )
+    moves = staging.roll_forward(spark, data_dir, str(tmp_path), AS_OF)
+    assert [row["n_added"] for row in records(moves, "read_month")] == [1, 0]
+    staged = Table(spark, f"{tmp_path}/{staging.STAGING_TABLE}").read()
+    assert [row["row_seq"] for row in records(staged, "row_seq")] == [1, 3]
+
+
+def test_deliveries_hold_early_rows_admit_late_ones_and_can_be_retried(
+    spark, tmp_path, monkeypatch
+):
+    def deliver(name, as_of):
+        delivery = staging.read_feeds(spark, str(tmp_path / name))
+        report = refresh.refresh_capped_from_delivery(delivery, str(tmp_path), as_of)
+        return [(row["annual_usage"], row["n_staged"], row["n_late"]) for row in records(report)]
+
+    expiring, current, ahead = report_from(
+        380, 1, 5.0
+    ), report_from(40, 2, 20.0), report_from(9, 3, 50.0)
+    write_inputs(tmp_path / "first", telematics_daily=[expiring, current, ahead])
+    write_inputs(
+        tmp_path / "second",
+        telematics_daily=[report_from(45, 4, 12.0), ahead | {"row_seq": 5}],
+        oil_samples=[SAMPLE | {"row_seq": 1, "meterreading": "smudged"}],
+    )
+    assert deliver("first", AS_OF - timedelta(30)) == [(15, 2, 0)]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
+        patch.setattr(Table, "replace", interrupt)
+        deliver("second", AS_OF)
+    assert deliver("second", AS_OF) == deliver("second", AS_OF) == [(38, 3, 1)]
+    assert Table(spark, f"{tmp_path}/{staging.QUARANTINE_TABLE}").read().count() == 1
+
+
+def test_the_meter_record_is_the_same_in_slices_and_never_falls(spark, sliced, tmp_path):
+    meters = [
+        1000 + 9 * (at % 70) * (5 if at % 31 == 9 else 1) - 998 * (at >= 70) for at in range(200)
+    ]
+    rows = [report_from(200 - at, at, float(meter)) for at, meter in enumerate(meters)]
+    data_dir = write_inputs(tmp_path / "in", telematics_daily=rows)
+    whole, in_slices = (
+        records(record.publish_record(session, data_dir, str(tmp_path), AS_OF), "read_ts")
+        for session in (spark, sliced)
+    )
+    assert whole == in_slices
+    assert {row["life_no"] for row in whole} == {1, 2, 3}
+    continuous = [row["continuous_meter"] for row in whole]
+    assert continuous == sorted(continuous)
+    assert len(whole) + Table(spark, f"{tmp_path}/{record.QUARANTINE_TABLE}").read().count() == 200
+
+
 def test_refresh_between_two_databases(spark, odd_dir):
     source, target = (Database(f"jdbc:derby:memory:t{uuid4().hex};create=true") for _ in range(2))
     source.create("meter_readings", drop_non_finite(read_input(spark, odd_dir, "meter_readings")))
@@ -111,7 +176,7 @@ def test_loads_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path, monkey
     assert_same_table(merged.drop("n_reports").toArrow(), expected)
     n_delivered = readings.dropna(subset=["alt_id", "read_ts"]).count()
     assert merged.agg(F.sum("n_reports")).first()[0] == n_delivered
-    assert table.notes() == {"loads": ["c", "a", "b with a again"]}
+    assert table.notes() == {"n_loads": 3}
 
 
 def test_syncing_a_report_applies_each_kind_of_change_once(spark, tmp_path):
