@@ -123,6 +123,10 @@ class Layouts:
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 16])):
             yield self._passage(), True
             yield self._furniture([_ADVERT, _SIDEBAR, _FORM, _NOTICE, _SHARING], 0.03, 0), False
+        if self._chance(0.2):
+            # Inside the article, even a stock phrase or a lone word is main text.
+            remarks = (*_FOOTER.phrases, *_NOTICE.phrases, *_ADVERT.phrases, *[self._words(1)] * 4)
+            yield self._element("p", self._random.choice(remarks)), True
         yield self._furniture([_SHARING, _FOOTER, _COMMENTS], 0.15, 0), False
 
     def _passage(self) -> str:
@@ -187,7 +191,7 @@ class Layouts:
         return f'<{tag} class="{" ".join(names)}">', f"</{tag}>"
 
     def _paragraph(self) -> str:
-        return self._element("p", self._words(self._random.choice([4, 80, 80, 300])))
+        return self._element("p", self._words(self._random.choice([1, 6, 80, 80, 150])))
 
     def _link(self) -> str:
         return self._element("a", self._words(self._random.choice([2, 8])))

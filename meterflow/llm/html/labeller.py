@@ -22,7 +22,9 @@ _DIRECTIONS = ("forward", "backward")
 _PAGES_PER_BATCH = 32
 _LEARNING_RATE = 0.02
 # Word vectors are pulled towards zero, so that only words that keep proving useful count.
-_WORD_DECAY = 0.5
+_WORD_DECAY = 1.0
+# The mean over a block's words includes this many blanks, so that a lone word decides little.
+_BLANK_WORDS = 8
 
 
 class _Pages(NamedTuple):
@@ -33,6 +35,7 @@ class _Pages(NamedTuple):
     path_lengths: np.ndarray
     word_rows: np.ndarray
     word_counts: np.ndarray
+    word_weights: np.ndarray
     shapes: np.ndarray
 
 
@@ -79,6 +82,7 @@ class Labeller:
             path_lengths,
             (words % _WORD_BUCKETS).astype(np.int64),
             word_counts,
+            1 / (word_counts[:, None] + _BLANK_WORDS),
             shapes,
         )
 
@@ -97,7 +101,7 @@ class Labeller:
         by_path, by_word, _ = np.hsplit(input_slopes, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH])
         for name, rows, lengths, by_block in (
             ("path", pages.path_rows, pages.path_lengths, by_path),
-            ("word", pages.word_rows, pages.word_counts, by_word / pages.word_counts[:, None]),
+            ("word", pages.word_rows, pages.word_counts, by_word * pages.word_weights),
         ):
             size = len(self.weights[name])
             sums = [np.bincount(rows, np.repeat(column, lengths), size) for column in by_block.T]
@@ -107,7 +111,7 @@ class Labeller:
     def _states(self, pages: _Pages, tapes: dict[str, list]) -> np.ndarray:
         paths = _summed(self.weights["path"], pages.path_rows, pages.path_lengths)
         words = _summed(self.weights["word"], pages.word_rows, pages.word_counts)
-        words /= pages.word_counts[:, None]
+        words *= pages.word_weights
         inputs = np.hstack([paths, words, pages.shapes])
         states = []
         for direction in _DIRECTIONS:
