@@ -12,7 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs import databases
-from meterflow.jobs.refresh import CAPPED_REPORT
+from meterflow.jobs.refresh import CAPPED_REPORT, refresh_capped_from_delivery
+from meterflow.jobs.staging import read_feeds
 from meterflow.operators.feeds import FEEDS
 from meterflow.plans.catalog import QUERIES
 from meterflow.runlog import LOG
@@ -70,6 +71,15 @@ def _refresh_database(spark: SparkSession, **arguments: Any) -> None:
     databases.refresh_database(spark, _database("SOURCE"), _database("TARGET"), **arguments)
 
 
+def _take_delivery(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> None:
+    refresh_capped_from_delivery(read_feeds(spark, data_dir), output_dir, as_of).show()
+
+
+def _list_unused(spark: SparkSession, table: str) -> None:
+    for folder in Table(spark, table).unused_folders():
+        print(folder)
+
+
 def _database(role: str) -> Database:
     """A connection from the environment, which keeps passwords out of process listings."""
     prefix = f"METERFLOW_{role}_"
@@ -112,6 +122,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--readings-table", default="meter_readings")
     refresh.add_argument("--report-table", default=CAPPED_REPORT)
     _add_options(refresh, ["as_of"])
+
+    delivery = commands.add_parser(
+        "take_delivery", help="Refresh the capped report from the feeds' new rows alone."
+    )
+    delivery.set_defaults(run=_take_delivery)
+    delivery.add_argument("data_dir", help="folder that holds the new rows of the four feeds")
+    delivery.add_argument("output_dir", help="folder of the staging and report tables")
+    _add_options(delivery, ["as_of"])
+
+    unused = commands.add_parser("unused_folders", help="List what a table no longer needs.")
+    unused.set_defaults(run=_list_unused)
+    unused.add_argument("table", help="path of a published table")
     return parser
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from meterflow.functions.meters import in_meter_range, point
 from meterflow.functions.text import is_filled, or_empty, strip
-from meterflow.functions.times import days
+from meterflow.functions.times import days, start_of_month
 from meterflow.operators import feeds
 from meterflow.series import Series, scans
 from meterflow.sources.tables import Notes, Table
@@ -43,13 +43,13 @@ def match_inspections(
 
 
 def _rematch(matches: Table, batch: DataFrame, stamp: Notes) -> None:
-    history = matches.child("history")
+    history, month = matches.child("history"), start_of_month(F.col("day"))
     if is_due(history, stamp):
-        history.append(batch.distinct(), notes=stamp)
-    # Literal bounds let the scan skip the files that hold only other days.
-    day_range = batch.agg(F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)).first()
-    stored = history.read().where(F.col("day").between(*day_range))
-    nearby = stored.join(_days_around(batch), ["machine", "day"])
+        history.append(batch.distinct(), partition=month, notes=stamp)
+    wanted_days = _days_around(batch)
+    months = wanted_days.select(month.cast("string")).distinct().collect()
+    stored = history.read([name for (name,) in months])
+    nearby = stored.join(wanted_days, ["machine", "day"])
     is_inspection = F.col("row_seq").isNotNull()
     device = F.when(F.col("report.read_ts") >= F.col("read_ts") - days(1), F.col("report"))
     matched = (

@@ -34,6 +34,17 @@ def test_a_job_publishes_its_own_tables(spark, odd_dir, tmp_path):
     assert report.columns[2:5] == ["avg_daily_7d", "avg_daily_30d", "meter"]
 
 
+def test_a_delivery_is_taken_and_outdated_folders_are_listed(spark, odd_dir, tmp_path, capsys):
+    report = Table(spark, f"{tmp_path}/capped_usage")
+    report.replace(spark.range(1))
+    outdated = report.read().inputFiles()[0]
+    main(["take_delivery", odd_dir, str(tmp_path), "--as-of", "2025-02-20"])
+    assert "n_late" in capsys.readouterr().out
+    main(["unused_folders", report.path])
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert listed in outdated
+
+
 def test_database_connections_come_from_the_environment(spark, monkeypatch):
     database = Database(f"jdbc:derby:memory:cli{uuid4().hex};create=true")
     database.create("meter_readings", readings_of(spark, ROWS))
