@@ -4,7 +4,7 @@ Spark splits the texts into words, and the tokenizer sees each distinct word of
 The ids are joined back by position in two ways. Rare words go through a shuffle join, which takes
 a table of any size. Frequent words would be hot keys there, so a bounded table of them is broadcast
 and joined in place. Decoding joins ids to the vocabulary's pieces in place too. A document's words
-thus never part company, and only whole texts and rare words cross the network.
+thus never part company, and what crosses the network is packed ids and rare words.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import concatenated, list_lengths, lists_of, portions
+from meterflow.llm.arrays import concatenated, list_lengths, lists_of, offsets_of, portions
 from meterflow.llm.frames import document_key, heaviest, pinned, spare_name, stored, text_or_empty
 from meterflow.llm.vocabulary import Vocabulary
+from meterflow.sources.scratch import scratch_folder, scratch_scope
 
 FREQUENT_WORDS = 200_000
 
@@ -52,39 +53,33 @@ def encode(
         vocabulary: The tokenizer.
         frequent_words: The most words to broadcast. It changes no result.
     """
-    table = word_table(docs, vocabulary)
-    short = table.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
-    frequent = heaviest(short, F.col("count"), frequent_words).select("word", "ids")
-
-    words = vocabulary.words(text_or_empty())
-    key, rare_ids = spare_name(), spare_name()
-    keyed = docs.withColumn(key, document_key(text_or_empty()))
-    rare = stored(
-        pinned(keyed.select(key, "text"))
-        .select(key, F.posexplode(words).alias("position", "word"))
-        .join(F.broadcast(frequent.select("word")), "word", "anti")
-        .distinct()
-        .join(table, "word")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias(rare_ids))
-    )
-
-    known = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
-    id_type = vocabulary.id_type
+    spark, id_type = docs.sparkSession, vocabulary.id_type
+    key, draft, fills = spare_name(), spare_name(), spare_name()
+    lasting_folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        table = word_table(docs, vocabulary)
+        short = table.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
+        frequent = heaviest(short, F.col("count"), frequent_words).select("word", "ids")
+        known = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+        rare = stored(_rare_ids(docs, vocabulary, table, frequent).toDF(key, fills), lasting_folder)
+
+    @F.arrow_udf("ids binary, gaps array<int>")
+    def with_frequent_ids(word_lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_drafted(some, known.value) for some in portions(word_lists)])
 
     @F.arrow_udf("array<int>")
-    def joined_ids(word_lists: pa.Array, rare_lists: pa.Array) -> pa.Array:
-        results = []
-        for portion in portions(pa.record_batch([word_lists, rare_lists], ["words", "rare"])):
-            word_ids = _joined(portion["words"], known.value)
-            word_ids = pc.replace_with_mask(word_ids, word_ids.is_null(), portion["rare"].flatten())
-            packed = concatenated(word_ids, list_lengths(portion["words"]))
-            ids = np.frombuffer(b"".join(packed.to_pylist()), id_type).astype(np.int32)
-            results.append(lists_of(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize))
-        return pa.concat_arrays(results)
-
-    with_rare = keyed.join(rare, key, "left")
-    return with_rare.withColumn("ids", joined_ids(words, rare_ids)).drop(key, rare_ids)
+    def with_rare_ids(drafts: pa.Array, gaps: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        rows = pa.record_batch([drafts, gaps, rare_ids], ["drafts", "gaps", "fills"])
+        return pa.concat_arrays([_filled(*some.columns, id_type) for some in portions(rows)])
+
+    text = text_or_empty()
+    return (
+        docs.withColumn(key, document_key(text))
+        .withColumn(draft, with_frequent_ids(vocabulary.words(text)))
+        .join(rare, key, "left")
+        .withColumn("ids", with_rare_ids(F.col(draft).ids, F.col(draft).gaps, fills))
+        .drop(key, draft, fills)
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -109,6 +104,51 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("text", joined_pieces("ids"))
 
 
+def _rare_ids(
+    docs: DataFrame, vocabulary: Vocabulary, table: DataFrame, frequent: DataFrame
+) -> DataFrame:
+    """Each document's key, and the packed ids of its rare words in order."""
+    text = text_or_empty()
+    found = stored(
+        pinned(docs.select(document_key(text).alias("key"), "text"))
+        .select("key", F.posexplode(vocabulary.words(text)).alias("position", "word"))
+        .join(F.broadcast(frequent.select("word")), "word", "anti")
+        # One shuffle serves both to merge repeated rows and to meet the table.
+        .repartition("word")
+        .distinct()
+        .join(table, "word")
+        .select("key", "position", "ids")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
+    return found.repartition("key").groupBy("key").agg(in_order.ids)
+
+
+def _drafted(word_lists: pa.Array, frequent: pa.Table) -> pa.StructArray:
+    """The packed ``ids`` of each text's frequent words, and the byte offsets of the ``gaps``."""
+    word_ids, n_words = _joined(word_lists, frequent), list_lengths(word_lists)
+    known_ids, gaps = word_ids.fill_null(b""), np.flatnonzero(word_ids.is_null())
+    word_starts, first_words = offsets_of(pc.binary_length(known_ids)), offsets_of(n_words)
+    n_gaps = np.diff(gaps.searchsorted(first_words))
+    places = word_starts[gaps] - np.repeat(word_starts[first_words[:-1]], n_gaps)
+    columns = [concatenated(known_ids, n_words), lists_of(places.astype(np.int32), n_gaps)]
+    return pa.StructArray.from_arrays(columns, ["ids", "gaps"])
+
+
+def _filled(drafts: pa.Array, gaps: pa.Array, fills: pa.Array, id_type: np.dtype) -> pa.ListArray:
+    """Put each fill in its gap, and unpack the ids."""
+
+    def unpacked(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(concatenated(blobs, [len(blobs)])[0].as_buffer(), id_type)
+        return ids, pc.binary_length(blobs).to_numpy() // id_type.itemsize
+
+    (known_ids, n_known), (rare_ids, n_rare) = unpacked(drafts), unpacked(fills.flatten())
+    n_gaps = list_lengths(gaps)
+    places = gaps.flatten().to_numpy() // id_type.itemsize
+    places = places + np.repeat(offsets_of(n_known)[:-1], n_gaps)
+    ids = np.insert(known_ids, np.repeat(places, n_rare), rare_ids).astype(np.int32)
+    return lists_of(ids, n_known + np.diff(offsets_of(n_rare)[offsets_of(n_gaps)]))
+
+
 def _joined(lists: pa.Array, table: pa.Table) -> pa.Array:
     """A left hash join of the lists' items to a table of item and value, which keeps positions."""
     items, values = table.columns

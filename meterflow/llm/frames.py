@@ -14,10 +14,10 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _LEVELS_PER_DOUBLING = 32
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and let Spark free the shuffles behind them."""
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, and let Spark free the shuffles behind them."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
