@@ -5,6 +5,8 @@ Everything here is a column expression, so a corpus is judged in one scan withou
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
+_LOUD_MARK = "[#*$%&|<>!?=~^]"
 _WINDOW_WORDS = 3
 
 # Lower-case phrases of legal notices, consent banners and calls to action.
@@ -65,20 +68,22 @@ def is_navigation(line: Column) -> Column:
 
 def is_boilerplate(line: Column) -> Column:
     """A short line with a stock phrase. A paragraph that merely mentions one stays."""
-    return (F.length(line) <= _LONGEST_NOTICE) & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
+    has_phrase = let(F.lower(line), lambda low: reduce(or_, map(low.contains, BOILERPLATE_PHRASES)))
+    return (F.length(line) <= _LONGEST_NOTICE) & has_phrase
 
 
 def is_overpunctuated(line: Column) -> Column:
     """Mostly symbols, or strewn with runs like ``!!`` and ``###``."""
-    n_runs = F.regexp_count(line, F.lit("[#*$%&|<>!?=~^]{2,}"))
+    n_runs = F.regexp_count(line, F.lit(_LOUD_MARK + "{2,}"))
     n_symbols = F.regexp_count(line, F.lit(_SYMBOL))
     length = F.length(line)
-    return (n_runs >= F.greatest(F.lit(2), length / 25)) | (n_symbols > length / 4)
+    has_many = (n_runs >= F.greatest(F.lit(2), length / 25)) | (n_symbols > length / 4)
+    return line.rlike(_LOUD_MARK) & has_many
 
 
 def is_unpunctuated(line: Column) -> Column:
     """No sentence ends anywhere in the line. Prose that only lacks its last full stop stays."""
-    return ~line.rlike(r"""[.!?…:]["'”’»)\]]*+(?:\s|$)|[。！？؟।]""")
+    return ~line.endswith(".") & ~line.rlike(r"""[.!?…:]["'”’»)\]]*+(?:\s|$)|[。！？؟।]""")
 
 
 LINE_RULES = {
@@ -171,18 +176,17 @@ def _counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n."""
+    """Sorting brings equal windows together: first all by hash, then the suspects by their text."""
 
-    def window(word: Column, start: Column) -> Column:
-        following = (words[start + step] for step in range(1, _WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", word, *following).alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _WINDOW_WORDS))]
 
-    def repeated(ranked: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(ranked, at - 1), F.get(ranked, at + 1)
-            return (one.text == before.text) | (one.text == after.text)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ranked, has_twin).start)
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def gain(start: Column, at: Column) -> Column:
@@ -190,9 +194,23 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, more: total + more)
 
-    n_windows = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
-    windows = F.transform(F.slice(words, 1, n_windows), window)
-    return let(let(F.sort_array(windows), repeated), covered)
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    suspects = _with_twins(F.transform(starts, hashed), lambda one: F.shiftright(one, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda one: one.text)
+    n_covered = let(F.sort_array(repeated.start), covered)
+    return F.when(F.size(words) > _WINDOW_WORDS, n_covered).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must sort their keys."""
+
+    def among(ranked: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1)))
+
+        return F.filter(ranked, has_twin)
+
+    return let(F.sort_array(items), among)
 
 
 def _total_length(texts: Column) -> Column:
