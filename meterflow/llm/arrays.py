@@ -7,16 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_PORTION_BYTES = 4 << 20
 
-
-def portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
+def portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, megabytes: int = 4) -> Iterator[Rows]:
     """Slices of a few megabytes, or of one larger row, which bound a task's working memory."""
-    if len(rows) <= 1 or rows.nbytes <= _PORTION_BYTES:
+    if len(rows) <= 1 or rows.nbytes <= megabytes << 20:
         yield rows
     else:
-        yield from portions(rows[: len(rows) // 2])
-        yield from portions(rows[len(rows) // 2 :])
+        yield from portions(rows[: len(rows) // 2], megabytes)
+        yield from portions(rows[len(rows) // 2 :], megabytes)
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -24,6 +24,10 @@ CYCLES_PER_TASK = 1024
 
 _LANE_BITS = 12
 _REMEMBERED_WORDS = 300_000
+# Every look-up passes over the remembered words once, so it should bring many new ones.
+_WORD_MEGABYTES = 16
+# A word met in just one look-up is forgotten as if that had been this many look-ups ago.
+_NEWCOMER_AGE = 16
 _PLACE = Piece._fields[1:]
 
 
@@ -92,11 +96,10 @@ class _WordMemory:
         new_ids = self._vocabulary.encode_words(self._tokenizer, coded.dictionary[n_known:])
         ids = pa.concat_arrays([self._ids, new_ids])
 
-        # A word met in just one call is forgotten before any that has come up again.
         self._calls += 1
         last_met = np.append(self._last_met, np.zeros(len(new_ids), np.int64))
         last_met[indices.to_numpy()] = self._calls
-        last_met[n_known:] -= 16
+        last_met[n_known:] -= _NEWCOMER_AGE
         kept = np.argsort(last_met, kind="stable")[-_REMEMBERED_WORDS:]
         self._words, self._ids = coded.dictionary.take(kept), ids.take(kept)
         self._last_met = last_met[kept]
@@ -116,7 +119,7 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int)
         return pa.concat_arrays(
             [
                 concatenated(state["memory"].encode(portion.flatten()), list_lengths(portion))
-                for portion in portions(word_lists)
+                for portion in portions(word_lists, _WORD_MEGABYTES)
             ]
         )
 

@@ -74,7 +74,7 @@ class Vocabulary:
         merge = tokenizer.model.tokenize
         specials = {one.content: [at] for at, one in tokenizer.get_added_tokens_decoder().items()}
         ids, lengths = [], []
-        for word in words.to_pylist():
+        for word in words.to_numpy(zero_copy_only=False):
             spelled = word.encode().decode("latin-1").translate(_SPELLINGS)
             own = specials.get(word) or [token.id for token in merge(spelled)]
             ids += own
