@@ -54,5 +54,6 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_word = pc.binary_length(words).to_numpy() > 0
     owners = np.repeat(np.arange(len(texts)), list_lengths(lists))[is_word]
     coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
     return hashes[coded.indices.to_numpy()[is_word]], np.bincount(owners, minlength=len(texts))
