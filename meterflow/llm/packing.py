@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import blobs_of, concatenated, list_lengths, portions
 from meterflow.llm.frames import broadcast_if_few, stored, text_or_empty
 from meterflow.llm.mixing import Piece, Rotation, Waiting
+from meterflow.llm.splitting import WordSplitter
 from meterflow.llm.vocabulary import Vocabulary
 
 WINDOW = 2048
@@ -25,7 +26,7 @@ CYCLES_PER_TASK = 1024
 _LANE_BITS = 12
 _REMEMBERED_WORDS = 300_000
 # Every look-up passes over the remembered words once, so it should bring many new ones.
-_WORD_MEGABYTES = 16
+_TEXT_MEGABYTES = 12
 # A word met in just one look-up is forgotten as if that had been this many look-ups ago.
 _NEWCOMER_AGE = 16
 _PLACE = Piece._fields[1:]
@@ -48,8 +49,8 @@ def pack(
     does not depend on how the input is partitioned.
 
     A null or empty text is just the end id, and a long one runs on through many windows. Each
-    repeated row, and each row with a null id, is a document of its own. An empty table gives no
-    rows, and other columns are ignored.
+    repeated row, and each row with a null id, is a document of its own. Bytes that are not UTF-8
+    count as U+FFFD. An empty table gives no rows, and other columns are ignored.
 
     Args:
         docs: Rows with a ``doc_id``, a ``text`` and a ``source``.
@@ -80,17 +81,22 @@ def windows(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(ids.alias("ids"), in_order["length"].alias("lengths"))
 
 
-class _WordMemory:
-    """Encodes words, and remembers the ids of a bounded number of those met most lately."""
+class _Encoder:
+    """Encodes texts, and remembers the ids of a bounded number of the words met most lately."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._tokenizer = vocabulary, vocabulary.tokenizer()
+        self._splitter = WordSplitter(self._tokenizer)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._last_met, self._calls = np.empty(0, np.int64), 0
 
-    def encode(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word."""
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        word_lists = self._splitter.words(texts)
+        return concatenated(self._ids_of(word_lists.flatten()), list_lengths(word_lists))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         n_known = len(self._words)
         indices = coded.indices[n_known:]
         new_ids = self._vocabulary.encode_words(self._tokenizer, coded.dictionary[n_known:])
@@ -112,19 +118,13 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int)
     worker_state = docs.sparkSession.sparkContext.broadcast({})
 
     @F.arrow_udf("binary")
-    def encode(word_lists: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         state = worker_state.value
-        if not state:
-            state["memory"] = _WordMemory(vocabulary)
-        return pa.concat_arrays(
-            [
-                concatenated(state["memory"].encode(portion.flatten()), list_lengths(portion))
-                for portion in portions(word_lists, _WORD_MEGABYTES)
-            ]
-        )
+        encoder = state["encoder"] = state.get("encoder") or _Encoder(vocabulary)
+        return pa.concat_arrays([encoder.encode(some) for some in portions(texts, _TEXT_MEGABYTES)])
 
     end = F.lit(np.array([end_id], vocabulary.id_type).tobytes())
-    ids = F.concat(encode(vocabulary.words(text_or_empty())), end).alias("ids")
+    ids = F.concat(encode(F.make_valid_utf8(text_or_empty())), end).alias("ids")
     return stored(
         docs.select("doc_id", F.col("source").cast("string"), ids).select(
             "*",

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterflow.llm.mixing import Rotation, Waiting
 from meterflow.llm.packing import END_ID, MAX_QUEUES, pack, windows
@@ -104,5 +105,13 @@ def test_repeated_rows_null_ids_and_very_many_sources(spark, vocabulary):
     assert tokens == {1: 6, None: 2} | dict.fromkeys(range(2, MAX_QUEUES + 50), 1)
 
 
+def test_broken_bytes_count_as_replacement_characters(spark, vocabulary, tokenizer):
+    # Text that is corrupted on purpose.
+    broken = F.lit(b"a\xff b\xc3").cast("string")
+    docs = table(spark, SCHEMA, [(1, None, "s")]).withColumn("text", broken)
+    expected = tokenizer.encode("a\ufffd b\ufffd", add_special_tokens=False).ids
+    assert unpacked(rows_of(pack(docs, vocabulary))) == [*expected, END_ID]
+
+
 def test_empty_table(spark, vocabulary):
     assert pack(table(spark, SCHEMA, []), vocabulary).count() == 0
