@@ -1,5 +1,6 @@
 """Inputs, published tables, scratch space and databases."""
 
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 from uuid import uuid4
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.sources import database, scratch, tables
 from meterflow.sources.database import Database
+from meterflow.sources.dialects import DIALECTS
 from meterflow.sources.filesystem import Folder
 from meterflow.sources.inputs import read_input, stream_input
 from meterflow.sources.literals import literal_table
@@ -167,6 +169,23 @@ def test_a_database_table_is_replaced_whole(spark, embedded):
     assert content(embedded.read(spark, "report")) == [("c", 3)]
 
 
+def test_a_table_with_a_schema_and_a_quoted_name_is_replaced(spark, embedded):
+    name = 'fleet."Usage. By asset"'
+    for value in (1, 2):
+        embedded.replace(name, pairs(spark, a=value))
+    assert content(embedded.read(spark, name)) == [("a", 2)]
+
+
+def test_keeping_the_table_keeps_its_views_and_a_refused_row_changes_nothing(spark, embedded):
+    embedded.replace("report", pairs(spark, a=1), keep_table=True)
+    view, rule = "CREATE VIEW dashboard AS SELECT * FROM report", 'CHECK ("value" > 0)'
+    embedded.execute(spark, [view, f"ALTER TABLE report ADD {rule}"])
+    assert embedded.replace("report", pairs(spark, b=2).select("value", "key"), True) == 1
+    with pytest.raises(Exception, match="check constraint"):
+        embedded.replace("report", pairs(spark, c=3, d=-1), keep_table=True)
+    assert content(embedded.read(spark, "dashboard")) == [("b", 2)]
+
+
 def test_a_failed_database_write_leaves_the_old_table_and_no_draft(spark, embedded):
     embedded.replace("report", pairs(spark, a=1))
     with pytest.raises(Exception, match="made-up failure"):
@@ -178,7 +197,7 @@ def test_a_failed_database_write_leaves_the_old_table_and_no_draft(spark, embedd
 
 def test_a_failed_swap_brings_the_old_table_back(spark, embedded, monkeypatch):
     embedded.replace("report", pairs(spark, a=1))
-    monkeypatch.setitem(database.RENAME_STATEMENTS, "derby", "NOT A STATEMENT")
+    monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], renaming="NOT A STATEMENT"))
     with pytest.raises(Exception, match="Syntax error"):
         embedded.replace("report", pairs(spark, b=2))
     assert content(embedded.read(spark, "report")) == [("a", 1)]
