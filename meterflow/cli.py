@@ -11,9 +11,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.jobs import databases
-from meterflow.jobs.refresh import CAPPED_REPORT, refresh_capped_from_delivery
-from meterflow.jobs.staging import read_feeds
+from meterflow.jobs import databases, staging
+from meterflow.jobs.refresh import (
+    CAPPED_REPORT,
+    YEARLY_HOURS,
+    attempt_log,
+    refresh_capped_from_delivery,
+)
 from meterflow.operators.feeds import FEEDS
 from meterflow.plans.catalog import QUERIES
 from meterflow.runlog import LOG
@@ -27,6 +31,8 @@ _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "report time (default: now)"},
     "output_dir": {"help": "folder for the job's own tables (default: discarded at the end)"},
     "since": {"type": datetime.fromisoformat, "help": "starting point if nothing is published yet"},
+    "sweep_days": {"type": int, "help": "also add late rows dated this long before the last run"},
+    "keep_table": {"action": "store_true", "help": "replace the database table's rows only"},
     "windows": {"type": int, "nargs": "+", "metavar": "DAYS", "help": "window lengths"},
     "daily_limit": {"type": float, "metavar": "HOURS", "help": "highest daily average"},
     "service_hours": {"type": float, "metavar": "HOURS", "help": "hours between services"},
@@ -50,6 +56,7 @@ def _run_query(
     spark: SparkSession,
     save_as: str | None,
     target_table: str | None,
+    keep_table: bool = False,
     **arguments: Any,
 ) -> None:
     """Run a query, deliver its result where asked, and show a few rows."""
@@ -59,7 +66,7 @@ def _run_query(
         table.replace(result)
         result = table.read()
     if target_table:
-        result = databases.push_result(result, _database("TARGET"), target_table)
+        result = databases.push_result(result, _database("TARGET"), target_table, keep_table)
     result.show()
 
 
@@ -72,7 +79,17 @@ def _refresh_database(spark: SparkSession, **arguments: Any) -> None:
 
 
 def _take_delivery(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> None:
-    refresh_capped_from_delivery(read_feeds(spark, data_dir), output_dir, as_of).show()
+    refresh_capped_from_delivery(spark, data_dir, output_dir, as_of).show()
+
+
+def _restage_changes(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    moves = staging.restage_changes(spark, data_dir, output_dir)
+    moves.where("n_removed > 0 OR n_added > 0").show(moves.count())
+
+
+def _list_attempts(spark: SparkSession, output_dir: str, report: str, last: int) -> None:
+    attempts = attempt_log(spark, output_dir, report).read().orderBy("attempt_no", ascending=False)
+    attempts.show(last, truncate=False, vertical=True)
 
 
 def _list_unused(spark: SparkSession, table: str) -> None:
@@ -106,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save-as", metavar="PATH", help="table to replace with the result")
         command.add_argument("--target-table", help="database table to replace with the result")
-        _add_options(command, inspect.signature(query).parameters)
+        _add_options(command, ["keep_table", *inspect.signature(query).parameters])
 
     pull = commands.add_parser("pull", help="Copy input tables from a database to a new folder.")
     pull.set_defaults(run=_pull)
@@ -121,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(run=_refresh_database)
     refresh.add_argument("--readings-table", default="meter_readings")
     refresh.add_argument("--report-table", default=CAPPED_REPORT)
-    _add_options(refresh, ["as_of"])
+    refresh.add_argument("--output-dir", help="folder for the log of attempts (default: none)")
+    _add_options(refresh, ["as_of", "keep_table"])
 
     delivery = commands.add_parser(
         "take_delivery", help="Refresh the capped report from the feeds' new rows alone."
@@ -131,6 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("output_dir", help="folder of the staging and report tables")
     _add_options(delivery, ["as_of"])
 
+    restage = commands.add_parser(
+        "restage_changes", help="Rewrite the staged months in which the feeds have changed."
+    )
+    restage.set_defaults(run=_restage_changes)
+    restage.add_argument("data_dir", help="folder that holds the four feeds in full")
+    restage.add_argument("output_dir", help="folder of the staging table")
+
+    attempts = commands.add_parser("attempts", help="Show how the latest refreshes ended.")
+    attempts.set_defaults(run=_list_attempts)
+    attempts.add_argument("output_dir", help="folder of the job's own tables")
+    attempts.add_argument("--report", choices=YEARLY_HOURS, default=CAPPED_REPORT)
+    attempts.add_argument("--last", type=int, default=5, help="how many attempts to show")
+
     unused = commands.add_parser("unused_folders", help="List what a table no longer needs.")
     unused.set_defaults(run=_list_unused)
     unused.add_argument("table", help="path of a published table")

@@ -1,16 +1,27 @@
-"""The staging table: the last year of all feeds in one layout, partitioned by month."""
+"""The staging table: the last year of all feeds in one layout, partitioned by month.
 
-from datetime import datetime
+There are four ways to bring it up to date, by what is known about the feeds:
+
+* :func:`stage_feeds` assumes nothing and writes the whole year.
+* :func:`roll_forward` reads only the feed rows dated since the last run.
+* :func:`stage_delivery` is given just the new rows, whatever their dates.
+* :func:`restage_changes` finds rows that were added, corrected or withdrawn behind its back.
+"""
+
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import in_lookback_year, moment, start_of_month
+from meterflow.functions.times import moment
+from meterflow.jobs.attempts import READ_STAGE
+from meterflow.jobs.staged_year import StagedYear
 from meterflow.operators import feeds
 from meterflow.runlog import logged_stage
 from meterflow.sources.inputs import read_input
-from meterflow.sources.scratch import materialize
+from meterflow.sources.schemas import require_layout
+from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.tables import Table
 
 STAGING_TABLE = "staged_readings"
@@ -18,10 +29,22 @@ QUARANTINE_TABLE = "quarantined_samples"
 HELD_TABLE = "held_readings"
 REJECTS_TABLE = "rejected_feed_rows"
 
+# A data folder, or the feeds themselves by table name, wherever they come from.
+FeedSource = str | feeds.RawFeeds
+
+
+def read_feeds(spark: SparkSession, source: FeedSource) -> feeds.RawFeeds:
+    """The four raw feeds by table name. A missing or wrongly typed column is an error."""
+    tables = [feed.table for feed in feeds.FEEDS]
+    with logged_stage(READ_STAGE):
+        if isinstance(source, str):
+            return {table: read_input(spark, source, table) for table in tables}
+        return {table: require_layout(source[table], table) for table in tables}
+
 
-def read_feeds(spark: SparkSession, data_dir: str) -> feeds.RawFeeds:
-    """The four raw feeds by table name."""
-    return {feed.table: read_input(spark, data_dir, feed.table) for feed in feeds.FEEDS}
+def staged_year(spark: SparkSession, output_dir: str) -> StagedYear:
+    """The staging table of an output folder."""
+    return StagedYear(Table(spark, f"{output_dir}/{STAGING_TABLE}"))
 
 
 def quarantine_samples(
@@ -35,76 +58,93 @@ def quarantine_samples(
 
 
 def stage_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime, strict: bool = False
+    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime, strict: bool = False
 ) -> DataFrame:
     """Replace the staging table with the feeds' year up to ``as_of`` and return it."""
-    table = Table(spark, f"{output_dir}/{STAGING_TABLE}")
+    year, raw = staged_year(spark, output_dir), read_feeds(spark, source)
     with logged_stage("staging") as stage:
-        raw = read_feeds(spark, data_dir)
         quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of, strict)
-        table.replace(feeds.combine(raw, as_of), _read_month(), {"as_of": as_of.isoformat()})
-        staged = table.read()
-        stage.n_rows = staged.count()
-    return staged
+        year.replace(feeds.combine(raw, as_of), as_of)
+        stage.n_rows = year.counts().total()
+    return year.table.read()
 
 
-def roll_forward(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def roll_forward(
+    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime, sweep_days: int = 0
+) -> DataFrame:
     """Move the staging table's year on to ``as_of`` and return what moved, by feed and month.
 
-    Expired months are dropped unread, and only the month in which the new year starts is
-    rewritten. Rows that have reached a feed late, dated before the last move, are added too.
+    Only feed rows dated after the old end of the year are read; the range reaches their scans.
+    With ``sweep_days`` it begins that much earlier, and rows that have reached a feed late within
+    those days are added too. Repeating a move changes nothing.
     """
-    table = Table(spark, f"{output_dir}/{STAGING_TABLE}")
-    before, raw = table.read(), read_feeds(spark, data_dir)
-    _advance(table, feeds.combine(raw, as_of), as_of)
-    quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of)
-    was_stored = F.col("was_stored")
-    n_before, n_after = F.count_if(was_stored), F.count_if(~was_stored)
-    n_expired = F.count_if(was_stored & ~_is_current(as_of))
-    return (
-        before.withColumn("was_stored", F.lit(True))
-        .unionByName(table.read().withColumn("was_stored", F.lit(False)))
-        .groupBy("feed_no", _read_month().alias("read_month"))
-        .agg(
-            n_before.alias("n_before"),
-            n_expired.alias("n_expired"),
-            (n_after - n_before + n_expired).alias("n_added"),
-            n_after.alias("n_after"),
-        )
-    )
-
-
-def stage_delivery(delivery: feeds.RawFeeds, output_dir: str, as_of: datetime) -> DataFrame:
-    """Bring the staging table up to ``as_of`` from the feeds' new rows alone, and return it.
+    year, raw = _existing_year(spark, output_dir), read_feeds(spark, source)
+    year.require_not_past(as_of)
+    since = moment(year.as_of - timedelta(sweep_days))
+    quarantine = Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
+    with logged_stage("staging") as stage, scratch_scope(spark):
+        is_reread = F.col("sampleddate") > since
+        samples = raw[feeds.SAMPLES.table].where(is_reread)
+        quarantine_samples(quarantine.read().where(~is_reread).union(samples), output_dir, as_of)
+        arrivals = materialize(feeds.combine(raw, as_of).where(F.col("read_ts") > since))
+        move, _ = year.advance(arrivals, as_of)
+        stage.n_rows = move.after.total()
+    return move.by_month(spark).withColumnRenamed("n_removed", "n_expired")
+
+
+def stage_delivery(
+    spark: SparkSession, delivery: FeedSource, output_dir: str, as_of: datetime
+) -> DataFrame:
+    """Bring the staging table up to ``as_of`` from the feeds' new rows alone.
 
     Late rows enter, expired rows leave, and rows dated ahead are held until they are due. No step
     stores a row that it already has, so after a failure the same delivery is simply given again.
-    The result has the extra column ``is_late``, for this delivery's rows that are dated no later
-    than the previous ``as_of``.
+    Returns this delivery's late rows: those staged that are dated up to the previous ``as_of``.
     """
-    samples = delivery[feeds.SAMPLES.table]
-    staged, held, quarantine = (
-        Table(samples.sparkSession, f"{output_dir}/{name}")
-        for name in (STAGING_TABLE, HELD_TABLE, QUARANTINE_TABLE)
-    )
+    year, raw = staged_year(spark, output_dir), read_feeds(spark, delivery)
+    year.require_not_past(as_of)
+    held = Table(spark, f"{output_dir}/{HELD_TABLE}")
+    quarantine = Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
     with logged_stage("staging") as stage:
+        samples = raw[feeds.SAMPLES.table]
         unreadable = feeds.unreadable_samples(samples, as_of, feeds.open_ended(feeds.SAMPLES))
         quarantine.create(unreadable.schema)
         quarantine.append(unreadable.join(quarantine.read(), "row_seq", "left_anti"))
 
         open_feeds = [feeds.open_ended(feed) for feed in feeds.FEEDS]
-        arrivals = materialize(feeds.combine(delivery, as_of, open_feeds))
-        staged.create(arrivals.schema)
-        held.create(arrivals.schema)
-        waiting = held.read().unionByName(feeds.not_among(arrivals, held.read()))
-        _advance(staged, waiting.where(_is_current(as_of)), as_of)
+        waiting = arrivals = materialize(feeds.combine(raw, as_of, open_feeds))
+        if held.exists():
+            waiting = materialize(held.read().unionByName(feeds.not_among(arrivals, held.read())))
+        year.table.create(arrivals.schema)
+        move, standing = year.advance(waiting, as_of)
         held.replace(waiting.where(F.col("read_ts") > moment(as_of)))
-        stage.n_rows = staged.read().count()
+        stage.n_rows = move.after.total()
+
+    previous = year.previous_as_of
+    is_late = F.col("read_ts") <= moment(previous) if previous else F.lit(False)
+    return arrivals.where(is_late).join(standing.where(is_late), ["feed_no", "row_seq"], "semi")
+
 
-    previous = F.lit(staged.notes().get("previous_as_of")).cast("timestamp_ntz")
-    key = ["feed_no", "row_seq"]
-    late = arrivals.where(F.col("read_ts") <= previous).select(*key, F.lit(True).alias("is_late"))
-    return staged.read().join(late, key, "left").fillna({"is_late": False})
+def restage_changes(spark: SparkSession, source: FeedSource, output_dir: str) -> DataFrame:
+    """Bring the staging table in line with the feeds, and return what moved, by feed and month.
+
+    Incremental runs never see a row that is corrected or withdrawn at its source. This compares the
+    whole staged year with the feeds and rewrites the months that differ, so the table ends up as
+    :func:`stage_feeds` would write it. Its ``as_of`` stays.
+    """
+    year, raw = _existing_year(spark, output_dir), read_feeds(spark, source)
+    held = Table(spark, f"{output_dir}/{HELD_TABLE}")
+    with logged_stage("staging") as stage, scratch_scope(spark):
+        sample_feed = feeds.SAMPLES
+        if held.exists():
+            sample_feed = feeds.open_ended(sample_feed)
+            ahead = feeds.combine(raw, year.as_of, [feeds.open_ended(one) for one in feeds.FEEDS])
+            held.replace(ahead.where(F.col("read_ts") > moment(year.as_of)))
+        unreadable = feeds.unreadable_samples(raw[sample_feed.table], year.as_of, sample_feed)
+        Table(spark, f"{output_dir}/{QUARANTINE_TABLE}").replace(unreadable)
+        move = year.restage_changes(feeds.combine(raw, year.as_of))
+        stage.n_rows = move.after.total()
+    return move.by_month(spark)
 
 
 def account_for_feeds(
@@ -124,26 +164,8 @@ def account_for_feeds(
     return staged.unionByName(dropped)
 
 
-def _advance(table: Table, arrivals: DataFrame, as_of: datetime) -> None:
-    """In one commit, drop the expired rows and add the arrivals that are not yet staged."""
-    notes = {"as_of": as_of.isoformat()}
-    if (staged_to := table.notes().get("as_of")) not in (None, notes["as_of"]):
-        if as_of < datetime.fromisoformat(staged_to):
-            raise ValueError(f"the staging table is already at {staged_to}; restage it to go back")
-        notes["previous_as_of"] = staged_to
-    first_month = as_of.date().replace(year=as_of.year - 1, day=1).isoformat()
-    survivors = table.read([first_month]).where(_is_current(as_of))
-    table.append(
-        survivors.unionByName(feeds.not_among(arrivals, table.read())),
-        partition=_read_month(),
-        dropping={month for month in table.partitions() if month <= first_month},
-        notes=notes,
-    )
-
-
-def _is_current(as_of: datetime) -> Column:
-    return in_lookback_year(F.col("read_ts"), moment(as_of))
-
-
-def _read_month() -> Column:
-    return start_of_month(F.col("read_ts"))
+def _existing_year(spark: SparkSession, output_dir: str) -> StagedYear:
+    year = staged_year(spark, output_dir)
+    if year.as_of is None:
+        raise FileNotFoundError(f"nothing is staged at {year.table.path}")
+    return year

@@ -214,14 +214,19 @@ def combine_with_repeats(raw: RawFeeds, as_of: datetime) -> DataFrame:
     return combine(raw, as_of, tuple(replace(feed, drops_repeats=False) for feed in FEEDS))
 
 
-def not_among(combined: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of combined feeds that ``known`` lacks.
+def row_identity() -> Column:
+    """What makes two rows of the combined feeds the same row.
 
     In a feed that drops repeats a row is known by its values, and in the others also by its number.
     """
     keeps_repeats = F.col("feed_no").isin([feed.number for feed in FEEDS if not feed.drops_repeats])
     number = F.when(keeps_repeats, F.col("row_seq")).alias("row_seq")
-    identity = F.struct("feed_no", number, *READING_COLUMNS).alias("identity")
+    return F.struct("feed_no", number, *READING_COLUMNS)
+
+
+def not_among(combined: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of combined feeds that ``known`` lacks."""
+    identity = row_identity().alias("identity")
     unknown = combined.select("*", identity).join(known.select(identity), "identity", "left_anti")
     return unknown.drop("identity")
 

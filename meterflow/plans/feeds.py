@@ -8,7 +8,6 @@ from meterflow.jobs import record, staging
 from meterflow.operators import feeds, fleet
 from meterflow.plans.common import AS_OF, output_folder
 from meterflow.sources.inputs import read_input
-from meterflow.sources.tables import Table
 
 
 def conform_maintenance_feed(
@@ -62,15 +61,17 @@ def roll_staging_forward(
     as_of: datetime = AS_OF,
     output_dir: str | None = None,
     since: datetime = datetime(2025, 1, 20),
+    sweep_days: int = 0,
 ) -> DataFrame:
     """Move the staging table's year forward without a full reload, and count what moved.
 
-    If there is no staging table yet, it is first written as of ``since``.
+    If there is no staging table yet, it is first written as of ``since``. Rows that have reached a
+    feed late are added if they are dated within ``sweep_days`` before the table's old end.
     """
     output_dir = output_folder(spark, output_dir)
-    if not Table(spark, f"{output_dir}/{staging.STAGING_TABLE}").exists():
+    if staging.staged_year(spark, output_dir).as_of is None:
         staging.stage_feeds(spark, data_dir, output_dir, since)
-    return staging.roll_forward(spark, data_dir, output_dir, as_of)
+    return staging.roll_forward(spark, data_dir, output_dir, as_of, sweep_days)
 
 
 def meter_record_job(

@@ -1,28 +1,53 @@
-"""Row counts and times per stage, written to the ``meterflow`` logger."""
+"""Row counts, times and errors per stage, written to the ``meterflow`` logger."""
 
 import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 LOG = logging.getLogger("meterflow")
 
 
 @dataclass
-class StageResult:
-    """What a stage has to report."""
+class Stage:
+    """What a stage has to report. Its body sets ``n_rows``, if it produces any."""
 
-    n_rows: int = 0
+    name: str
+    n_rows: int | None = None
+    seconds: float = 0.0
+    has_failed: bool = False
+
+
+_FINISHED: ContextVar[list[Stage] | None] = ContextVar("finished_stages", default=None)
 
 
 @contextmanager
-def logged_stage(name: str) -> Iterator[StageResult]:
-    """Log a stage's row count and time, or its failure, which is then raised."""
-    result, started = StageResult(), time.monotonic()
+def logged_stage(name: str) -> Iterator[Stage]:
+    """Log a stage's row count and time, or its error with the traceback. The error is raised."""
+    stage, started = Stage(name), time.monotonic()
     try:
-        yield result
-    except Exception:
-        LOG.error("%s failed after %.2f s", name, time.monotonic() - started)
+        yield stage
+    except BaseException as error:
+        stage.seconds, stage.has_failed = time.monotonic() - started, True
+        LOG.exception("%s failed after %.2f s: %s", name, stage.seconds, error)
         raise
-    LOG.info("%s: %d rows in %.2f s", name, result.n_rows, time.monotonic() - started)
+    else:
+        stage.seconds = time.monotonic() - started
+        outcome = "done" if stage.n_rows is None else f"{stage.n_rows} rows"
+        LOG.info("%s: %s in %.2f s", name, outcome, stage.seconds)
+    finally:
+        if (finished := _FINISHED.get()) is not None:
+            finished.append(stage)
+
+
+@contextmanager
+def collected_stages() -> Iterator[list[Stage]]:
+    """A list that receives each stage of the block as it ends."""
+    stages: list[Stage] = []
+    token = _FINISHED.set(stages)
+    try:
+        yield stages
+    finally:
+        _FINISHED.reset(token)

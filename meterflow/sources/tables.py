@@ -97,6 +97,10 @@ class Table:
         if not current.number:
             self._commit(current, None, schema=schema.jsonValue())
 
+    def annotate(self, notes: Notes) -> None:
+        """Commit notes without changing any row."""
+        self._commit(self._current(), notes)
+
     def replace(
         self, rows: DataFrame, partition: Column | None = None, notes: Notes | None = None
     ) -> None:

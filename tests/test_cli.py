@@ -45,6 +45,17 @@ def test_a_delivery_is_taken_and_outdated_folders_are_listed(spark, odd_dir, tmp
     assert listed in outdated
 
 
+def test_changes_are_restaged_and_attempts_are_shown(spark, odd_dir, empty_dir, tmp_path, capsys):
+    main(["stage_feed_readings", odd_dir, "--as-of", "2025-02-20", "--output-dir", str(tmp_path)])
+    main(["restage_changes", empty_dir, str(tmp_path)])
+    assert Table(spark, f"{tmp_path}/staged_readings").read().isEmpty()
+    with pytest.raises(Exception, match="nowhere"):
+        main(["usage_refresh_job", f"{tmp_path}/nowhere", "--output-dir", str(tmp_path)])
+    capsys.readouterr()
+    main(["attempts", str(tmp_path)])
+    assert "nowhere/maintenance_log" in capsys.readouterr().out
+
+
 def test_database_connections_come_from_the_environment(spark, monkeypatch):
     database = Database(f"jdbc:derby:memory:cli{uuid4().hex};create=true")
     database.create("meter_readings", readings_of(spark, ROWS))

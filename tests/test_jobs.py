@@ -1,16 +1,14 @@
 """Batch jobs: what they publish, and how they behave when repeated or interrupted."""
 
-import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.jobs import databases, deliveries, incremental, record, refresh, staging
-from meterflow.operators import capped
+from meterflow.jobs import databases, deliveries, incremental, record, refresh
 from meterflow.operators.readings import drop_non_finite
-from meterflow.plans import feeds_sql, readings_sql, usage_sql
+from meterflow.plans import readings_sql, usage_sql
 from meterflow.plans.common import AS_OF, load_readings
 from meterflow.sources.database import Database
 from meterflow.sources.inputs import read_input
@@ -26,98 +24,7 @@ from tests.support import (
     run_sql,
     write_inputs,
 )
-from tests.test_feeds import REPORT, SAMPLE
-
-
-def interrupt(*_, **__):
-    raise RuntimeError("made-up interruption")
-
-
-def test_a_refresh_logs_its_stages_and_a_failed_one_leaves_the_report(
-    spark, odd_dir, empty_dir, tmp_path, monkeypatch, caplog
-):
-    expected = run_sql(usage_sql.USAGE_REFRESH_JOB, odd_dir)
-    with caplog.at_level(logging.INFO, "meterflow"):
-        refresh.refresh_capped(spark, odd_dir, str(tmp_path), AS_OF)
-    assert f"report: {expected.num_rows} rows in" in caplog.text
-    (n_assets,) = run_sql(
-        usage_sql.USAGE_REFRESH_LOG, odd_dir
-    ).sort_by("as_of")["n_assets_analyzed"][1:]
-    assert f"distinct readings of {n_assets} assets" in caplog.text
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
-        patch.setattr(capped, "usage_report", interrupt)
-        refresh.refresh_capped(spark, empty_dir, str(tmp_path), AS_OF)
-    assert "report failed" in caplog.text
-    assert_same_table(
-        Table(spark, f"{tmp_path}/{refresh.CAPPED_REPORT}").read().toArrow(), expected
-    )
-    assert refresh.refresh_capped(spark, empty_dir, str(tmp_path), AS_OF).isEmpty()
-
-
-def test_unreadable_samples_are_quarantined_or_fail_a_strict_run(spark, odd_dir, tmp_path):
-    with pytest.raises(ValueError, match=r"oil sample \d+"):
-        staging.stage_feeds(spark, odd_dir, str(tmp_path), AS_OF, strict=True)
-    assert not list(tmp_path.iterdir())
-    staging.stage_feeds(spark, odd_dir, str(tmp_path), AS_OF)
-    unreadable = f"""
-        SELECT * FROM oil_samples WHERE row_seq IN (
-            SELECT row_seq FROM ({feeds_sql.tested_feed_rows()}) WHERE fault = 'bad_meter')"""
-    quarantine = Table(spark, f"{tmp_path}/{staging.QUARANTINE_TABLE}")
-    assert_same_table(quarantine.read().toArrow(), run_sql(unreadable, odd_dir))
-
-
-@pytest.mark.parametrize("since", [datetime(2025, 1, 20), datetime(2024, 1, 15)])
-def test_rolling_forward_equals_restaging(spark, odd_dir, tmp_path, since):
-    table = Table(spark, f"{tmp_path}/{staging.STAGING_TABLE}")
-    staging.stage_feeds(spark, odd_dir, str(tmp_path), since)
-    staging.roll_forward(spark, odd_dir, str(tmp_path), AS_OF)
-    again = staging.roll_forward(spark, odd_dir, str(tmp_path), AS_OF)
-    assert again.where("n_added > 0 OR n_expired > 0").isEmpty()
-    assert_same_table(table.read().toArrow(), run_sql(feeds_sql.STAGE_FEED_READINGS, odd_dir))
-    with pytest.raises(ValueError, match="already at"):
-        staging.roll_forward(spark, odd_dir, str(tmp_path), since)
-
-
-def report_from(days_ago, row_seq, meter):
-    time = AS_OF - timedelta(days_ago)
-    return REPORT | {"row_seq": row_seq, "smu_reported_time": time, "smu_value": meter}
-
-
-def test_a_late_row_survives_a_roll_forward(spark, tmp_path):
-    data_dir = write_inputs(tmp_path / "in", telematics_daily=[report_from(50, 1, 20.0)])
-    staging.stage_feeds(spark, data_dir, str(tmp_path), AS_OF - timedelta(30))
-    write_inputs(
-        tmp_path / "in", telematics_daily=[report_from(50, 2, 20.0), report_from(60, 3, 9.0)]
-    )
-    moves = staging.roll_forward(spark, data_dir, str(tmp_path), AS_OF)
-    assert [row["n_added"] for row in records(moves, "read_month")] == [1, 0]
-    staged = Table(spark, f"{tmp_path}/{staging.STAGING_TABLE}").read()
-    assert [row["row_seq"] for row in records(staged, "row_seq")] == [1, 3]
-
-
-def test_deliveries_hold_early_rows_admit_late_ones_and_can_be_retried(
-    spark, tmp_path, monkeypatch
-):
-    def deliver(name, as_of):
-        delivery = staging.read_feeds(spark, str(tmp_path / name))
-        report = refresh.refresh_capped_from_delivery(delivery, str(tmp_path), as_of)
-        return [(row["annual_usage"], row["n_staged"], row["n_late"]) for row in records(report)]
-
-    expiring, current, ahead = report_from(
-        380, 1, 5.0
-    ), report_from(40, 2, 20.0), report_from(9, 3, 50.0)
-    write_inputs(tmp_path / "first", telematics_daily=[expiring, current, ahead])
-    write_inputs(
-        tmp_path / "second",
-        telematics_daily=[report_from(45, 4, 12.0), ahead | {"row_seq": 5}],
-        oil_samples=[SAMPLE | {"row_seq": 1, "meterreading": "smudged"}],
-    )
-    assert deliver("first", AS_OF - timedelta(30)) == [(15, 2, 0)]
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
-        patch.setattr(Table, "replace", interrupt)
-        deliver("second", AS_OF)
-    assert deliver("second", AS_OF) == deliver("second", AS_OF) == [(38, 3, 1)]
-    assert Table(spark, f"{tmp_path}/{staging.QUARANTINE_TABLE}").read().count() == 1
+from tests.test_staging import interrupt, report_from
 
 
 def test_the_meter_record_is_the_same_in_slices_and_never_falls(spark, sliced, tmp_path):
