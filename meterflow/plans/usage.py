@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs import incremental, refresh
-from meterflow.operators import audit, capped, fleet, trends
+from meterflow.operators import audit, capped, fleet, reconciliation, trends
 from meterflow.operators.readings import normalize
 from meterflow.plans.common import AS_OF, load_readings, month_starts, output_folder
 from meterflow.rules import HOURS_PER_DAY
@@ -56,6 +56,18 @@ def usage_run_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return audit.stage_counts(delivered, full_report)
 
 
+def reconcile_usage_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each asset's meter movement in the year, split into usage and cut, fallen or unread hours."""
+    return reconciliation.hours_account(load_readings(spark, data_dir), as_of)
+
+
+def usage_hour_adjustments(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The pairs of readings at which annual usage departs from the meter, to be corrected."""
+    return reconciliation.hour_adjustments(load_readings(spark, data_dir), as_of)
+
+
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per asset and instant, with its change and a rollback flag."""
     return capped.deltas(load_readings(spark, data_dir))

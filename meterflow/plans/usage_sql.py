@@ -108,6 +108,55 @@ USAGE_REFRESH_JOB = refreshed_report(AS_OF)
 
 USAGE_REFRESH_LOG = "UNION ALL".join(map(_run_counts, ["TIMESTAMP '2025-01-20 00:00:00'", AS_OF]))
 
+_YEAR_START = f"{AS_OF} - INTERVAL 365 DAY"
+
+_YEAR_STEPS = f"""
+SELECT * FROM ({CAPPED_USAGE_STEPS}) WHERE start_ts >= {_YEAR_START} AND end_ts <= {AS_OF}
+"""
+
+_YEAR_METERS = f"""
+SELECT *, lag(read_ts) OVER w AS start_ts, lag(meter) OVER w AS start_meter,
+    place - lag(place) OVER w > 1 AS follows_null
+FROM (
+    SELECT asset_id, read_ts, meter, source_code,
+        row_number() OVER (PARTITION BY asset_id ORDER BY read_ts) AS place
+    FROM ({READING_DELTAS})
+    WHERE NOT is_rollback AND read_ts BETWEEN {_YEAR_START} AND {AS_OF})
+WHERE meter IS NOT NULL
+WINDOW w AS (PARTITION BY asset_id ORDER BY read_ts)
+"""
+
+RECONCILE_USAGE_HOURS = f"""
+SELECT asset_id, first_meter, last_meter, coalesce(annual_usage, 0) AS annual_usage,
+    coalesce(cut_hours, 0) AS cut_hours, coalesce(fallen_hours, 0) AS fallen_hours,
+    coalesce(unread_hours, 0) AS unread_hours
+FROM (
+    SELECT asset_id, arg_min(meter, read_ts) AS first_meter, arg_max(meter, read_ts) AS last_meter,
+        sum(meter - start_meter) FILTER (follows_null) AS unread_hours
+    FROM ({_YEAR_METERS})
+    GROUP BY ALL)
+LEFT JOIN (
+    SELECT asset_id, sum(hours) AS annual_usage,
+        sum(meter_delta - hours) FILTER (meter_delta > 0) AS cut_hours,
+        sum(-meter_delta) FILTER (meter_delta < 0) AS fallen_hours
+    FROM ({_YEAR_STEPS})
+    GROUP BY ALL) USING (asset_id)
+"""
+
+USAGE_HOUR_ADJUSTMENTS = f"""
+WITH meters AS ({_YEAR_METERS}), amounts AS (
+    SELECT asset_id, end_ts AS read_ts, if(meter_delta < 0, 'fallen', 'cut') AS kind,
+        abs(meter_delta) - hours AS hours
+    FROM ({_YEAR_STEPS})
+    UNION ALL
+    SELECT asset_id, read_ts, 'unread', meter - start_meter FROM meters WHERE follows_null
+)
+SELECT asset_id, kind, start_ts, read_ts AS end_ts, start_meter, meter AS end_meter, hours,
+    source_code
+FROM amounts JOIN meters USING (asset_id, read_ts)
+WHERE abs(hours) >= 1e-6
+"""
+
 _MONTH_STARTS = """
 SELECT * FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-02-01', INTERVAL 1 MONTH)
 """
