@@ -10,6 +10,7 @@ from meterflow.functions.times import days, start_of_month
 from meterflow.operators import capped
 from meterflow.operators.readings import timeline
 from meterflow.rules import ANNUAL_DAYS, WINDOW_DAYS
+from meterflow.series import scans
 
 FORECAST_DAYS = 30
 
@@ -52,12 +53,21 @@ def reportable_months(readings: DataFrame, last: date) -> list[date]:
 
 
 def _ledger_per_date(readings: DataFrame, dates: Sequence[date], lookahead_days: int) -> DataFrame:
-    """The ledger rows up to ``lookahead_days`` after each date, once per date."""
+    """For each date, the ledger rows from a year before it to ``lookahead_days`` after it.
+
+    An older row adds no hours. It is repeated only if it may hold the last known serial or source,
+    so the work grows with the length of the history and not with its square.
+    """
+    lacks = F.struct(F.isnull("alt_id").alias("serial"), F.isnull("source_code").alias("source"))
+    time, next_lacks = F.col("read_ts"), F.col("next_lacks")
+    may_be_last = (~lacks.serial & next_lacks.serial) | (~lacks.source & next_lacks.source)
     return (
         capped.usage_ledger(timeline(readings))
+        .scan(next_lacks=scans.following(lacks))
         .rows.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
         .withColumn("bounds", capped.window_bounds(F.col("as_of").cast("timestamp_ntz")))
-        .where(F.col("read_ts") <= F.col("bounds.end") + days(lookahead_days))
+        .where(time <= F.col("bounds.end") + days(lookahead_days))
+        .where((time >= F.col(f"bounds.start_{ANNUAL_DAYS}")) | may_be_last)
     )
 
 
