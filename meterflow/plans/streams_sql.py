@@ -81,7 +81,7 @@ SELECT asset_id, read_ts AS last_report_ts, read_ts + INTERVAL 10 DAY AS raised_
     lead(read_ts) OVER (PARTITION BY asset_id ORDER BY read_ts) AS cleared_ts,
     cleared_ts IS NULL AS is_open
 FROM ({_DEVICE_REPORTS})
-WHERE asset_id <> '' AND read_ts <= greatest(localtimestamp, {AS_OF}) + INTERVAL 7 DAY
+WHERE asset_id <> '' AND read_ts BETWEEN {AS_OF} - INTERVAL 730 DAY AND {AS_OF} + INTERVAL 7 DAY
 QUALIFY coalesce(raised_ts < cleared_ts, raised_ts <= {AS_OF})
 """
 

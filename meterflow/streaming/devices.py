@@ -23,8 +23,9 @@ from meterflow.streaming.live import (
     with_heartbeat,
 )
 
-# How far a device's clock may run ahead before its reports are taken to be impossible.
+# How far a device's clock may run ahead or behind before its reports are taken to be impossible.
 CLOCK_TOLERANCE = timedelta(days=7)
+MAX_REPORT_AGE = timedelta(days=730)
 
 _SESSION_SCHEMA = "asset_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_reports long"
 _ALERT_SCHEMA = """asset_id string, last_report_ts timestamp_ntz, raised_ts timestamp_ntz,
@@ -54,16 +55,16 @@ def silence_alerts(
 
     An alert is raised once ``now`` has reached its ``raised_ts``, whether or not any report comes
     in. It is open until the device reports again, which sets its ``cleared_ts``. A late report
-    from within the silence moves or withdraws it. Every report counts, even one dated after
-    ``now``, unless it lies more than ``CLOCK_TOLERANCE`` in the real future.
+    from within the silence moves or withdraws it. A report is passed over if, when it arrives, it
+    is dated more than ``CLOCK_TOLERANCE`` after ``now`` or more than ``MAX_REPORT_AGE`` before.
 
     A batch revises only the devices that reported in it or whose time has just run out.
     """
 
     def write(alerts: Table, batch: DataFrame, stamp: Notes) -> None:
         clock = now()
-        horizon = moment(max(clock, datetime.now()) + CLOCK_TOLERANCE)
-        reports = batch.where((F.col("asset_id") != "") & (F.col("read_ts") <= horizon))
+        possible = moment(clock - MAX_REPORT_AGE), moment(clock + CLOCK_TOLERANCE)
+        reports = batch.where((F.col("asset_id") != "") & F.col("read_ts").between(*possible))
         spells = alerts.child("spells")
         spells.create(StructType.fromDDL(_SESSION_SCHEMA))
         if is_due(spells, stamp):

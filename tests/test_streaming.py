@@ -125,7 +125,8 @@ def test_a_silent_fleet_raises_alerts_and_only_a_possible_report_clears_one(spar
     deliver = partial(silence_alerts_after, spark, tmp_path, datetime(2025, 2, 20))
     heard, raised, later = datetime(2025, 1, 5), datetime(2025, 1, 15), datetime(2025, 2, 21)
     assert deliver(A=[heard], B=[heard]) == [(serial, heard, raised, None, True) for serial in "AB"]
-    assert deliver(A=[later], B=[datetime(2052, 1, 1)]) == [
+    impossible = [datetime(2000, 1, 1), datetime(2025, 3, 1), datetime(2052, 1, 1)]
+    assert deliver(A=[later], B=impossible) == [
         ("A", heard, raised, later, False),
         ("B", heard, raised, None, True),
     ]
