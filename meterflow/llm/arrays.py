@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for the work inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,9 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, megabytes: int = 4) -> Iterator[Rows]:
+def portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, megabytes: float = 4) -> Iterator[Rows]:
     """Slices of a few megabytes, or of one larger row, which bound a task's working memory."""
-    if len(rows) <= 1 or rows.nbytes <= megabytes << 20:
+    if len(rows) <= 1 or rows.nbytes <= megabytes * (1 << 20):
         yield rows
     else:
         yield from portions(rows[: len(rows) // 2], megabytes)
@@ -22,11 +23,29 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and how long it is."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(values))
+
+
+def run_sums(values: np.ndarray, lengths) -> np.ndarray:
+    """The sum of each of some adjacent runs of whole numbers. Runs may be empty."""
+    return np.diff(offsets_of(values)[offsets_of(lengths)])
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The number of items in each list; a null list has none."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def list_owners(lists: pa.Array) -> np.ndarray:
+    """For each item of some lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+
+
 def lists_of(values, lengths) -> pa.ListArray:
     """Cut ``values`` into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
@@ -44,6 +63,40 @@ def concatenated(blobs: pa.Array, lengths) -> pa.BinaryArray:
     return pc.binary_join(lists_of(blobs.cast(pa.binary()), lengths), b"")
 
 
+def unpacked(blobs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`blobs_of`: all values in order, and how many each blob holds."""
+    values = np.frombuffer(concatenated(blobs, [len(blobs)])[0].as_buffer(), kind)
+    return values, pc.binary_length(blobs).to_numpy() // values.itemsize
+
+
+def to_bytes(arrays: Iterable[np.ndarray]) -> bytes:
+    """Some numeric arrays with their shapes and types, as one value for a table."""
+    file = BytesIO()
+    for array in arrays:
+        np.save(file, array, allow_pickle=False)
+    return file.getvalue()
+
+
+def from_bytes(blob: bytes) -> Iterator[np.ndarray]:
+    """The inverse of :func:`to_bytes`."""
+    file = BytesIO(blob)
+    while file.tell() < len(blob):
+        yield np.load(file)
+
+
+def character_grams(texts: pa.Array, length: int) -> pa.ListArray:
+    """Every run of ``length`` code points in each text, in order."""
+    data, _ = unpacked(texts, np.uint8)
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    characters = blobs_of(data, np.diff(starts, append=len(data))).view(pa.string())
+    n_characters = pc.utf8_length(texts).to_numpy()
+    n_grams = np.maximum(n_characters - length + 1, 0)
+    skipped = offsets_of(n_characters - n_grams)[:-1]
+    firsts = np.arange(n_grams.sum()) + np.repeat(skipped, n_grams)
+    spelled = (characters.take(firsts + step) for step in range(length))
+    return lists_of(pc.binary_join_element_wise(*spelled, ""), n_grams)
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and the number of words in each text.
 

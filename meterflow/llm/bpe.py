@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import concatenated, list_lengths, lists_of, offsets_of, portions
-from meterflow.llm.frames import document_key, heaviest, pinned, spare_name, stored, text_or_empty
+from meterflow.llm.frames import (
+    document_key,
+    heaviest,
+    pinned,
+    spare_name,
+    stored,
+    text_or_empty,
+    workspace,
+)
 from meterflow.llm.vocabulary import Vocabulary
-from meterflow.sources.scratch import scratch_folder, scratch_scope
 
 FREQUENT_WORDS = 200_000
 
@@ -55,13 +62,12 @@ def encode(
     """
     spark, id_type = docs.sparkSession, vocabulary.id_type
     key, draft, fills = spare_name(), spare_name(), spare_name()
-    lasting_folder = scratch_folder(spark)
-    with scratch_scope(spark):
+    with workspace(spark) as keep:
         table = word_table(docs, vocabulary)
         short = table.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
         frequent = heaviest(short, F.col("count"), frequent_words).select("word", "ids")
         known = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
-        rare = stored(_rare_ids(docs, vocabulary, table, frequent).toDF(key, fills), lasting_folder)
+        rare = keep(_rare_ids(docs, vocabulary, table, frequent).toDF(key, fills))
 
     @F.arrow_udf("ids binary, gaps array<int>")
     def with_frequent_ids(word_lists: pa.Array) -> pa.Array:

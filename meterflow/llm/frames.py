@@ -1,32 +1,63 @@
 """DataFrame idioms that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.sources.scratch import scratch_folder
+from meterflow.sources.scratch import scratch_folder, scratch_scope
 
 MAX_BROADCAST_ROWS = 200_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEVELS_PER_DOUBLING = 32
-
-
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch folder, and let Spark free the shuffles behind them."""
+# Parquet would otherwise buffer at least a hundred rows, and later read thousands at once.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary": False,
+}
+# A monotonically increasing id is a partition's number followed by this many bits of row number.
+_ROW_BITS = 33
+
+
+def stored(rows: DataFrame, path: str | None = None, has_large_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder. Say so if a single row can take megabytes.
+
+    Nothing needs the shuffles behind a stored table again. Unless the session has chosen otherwise,
+    Spark is asked to free shuffle files as each query ends, not at some later garbage collection.
+    """
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark)}/rows"
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    path = path or f"{scratch_folder(spark)}/rows"
+    options = _LARGE_ROW_OPTIONS if has_large_rows else {}
+    rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables stored in a block when it ends, but for those stored by what it yields."""
+    lasting = scratch_folder(spark)
+    with scratch_scope(spark):
+        yield lambda rows: stored(rows, f"{lasting}/{uuid4().hex}")
+
+
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
+    """Number a stored table from 0 in a total order, a range per task, and count its rows."""
+    marked = stored(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(marked.groupBy(part).count().collect())
+    starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))])
+    number = F.lit(starts)[part] + F.col(name) % (1 << _ROW_BITS)
+    return marked.withColumn(name, number), int(starts[-1])
+
+
 def broadcast_if_few(rows: DataFrame, n_items: int | None = None) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if a count shows that it is small.
 
@@ -37,14 +68,15 @@ def broadcast_if_few(rows: DataFrame, n_items: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
-def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the highest positive weights. Equal weights go or stay together.
+def heaviest(rows: DataFrame, weight: Column, limit: int, size: Column | int = 1) -> DataFrame:
+    """The rows with the highest positive weights whose sizes add up to at most ``limit``.
 
-    The cut comes from a histogram, so nothing is sorted and no task ranks the whole table.
+    Equal weights go or stay together, and if all rows fit, ``rows`` itself is returned. The cut
+    comes from a histogram, so nothing is sorted and no task ranks the whole table.
     """
     level = F.floor(F.log2(weight) * _LEVELS_PER_DOUBLING)
     taken = 0
-    for value, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
+    for value, count in sorted(rows.groupBy(level).agg(F.sum(F.lit(size))).collect(), reverse=True):
         taken += count
         if taken > limit:
             return rows.where(level > value)
@@ -87,6 +119,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """:func:`text_or_empty` with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def literal_pattern(text: str) -> str:
     """A Java pattern that matches just this text."""
     return "".join(rf"\x{{{ord(character):X}}}" for character in text)

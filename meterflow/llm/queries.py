@@ -7,10 +7,26 @@ by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, chat, html, jaccard, language, packing, pii, quality, search, urls
-from meterflow.llm.frames import with_fields
+from meterflow.llm import (
+    bpe,
+    chat,
+    collocations,
+    html,
+    jaccard,
+    language,
+    packing,
+    pii,
+    quality,
+    search,
+    urls,
+    vector_codes,
+    warc,
+)
+from meterflow.llm.frames import broadcast_if_few, stored, with_fields, workspace
+from meterflow.llm.vectors import quantized
 from meterflow.llm.vocabulary import Vocabulary
 from meterflow.sources.inputs import input_path
+from meterflow.sources.scratch import scratch_folder
 
 URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net"),
@@ -21,6 +37,8 @@ URL_RULES = (
 CONTACT_KINDS = ("email", "ip", "card", "phone")
 QUERY_EVERY = 100
 LANGUAGE_FOLDS = 5
+SEARCH_SCALE, CODE_SCALE = 1024, 4096
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -131,5 +149,49 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *quality.COUNTS, "base_failed", "kept", "lost_chars")
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tightly bound phrases of two to five words in each language."""
+    phrases = collocations.frequent_phrases(read_table(spark, data_dir, "documents"))
+    return collocations.best_per_language(collocations.collocations(phrases), PHRASES_PER_LANGUAGE)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight bytes, with its own error and that of its whole label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vector = quantized(F.col("embedding"), CODE_SCALE).alias("vector")
+    with workspace(spark) as keep:
+        # Wrapped in a struct, null labels join each other.
+        labelled = embeddings.select("vec_id", F.struct("label").alias("label"), vector)
+        vectors = stored(labelled).dropna(subset="vector")
+        codebooks = vector_codes.train(vectors)
+        coded = keep(vector_codes.encode(vectors, codebooks).drop("vector"))
+    label_errors = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return coded.join(broadcast_if_few(label_errors), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each one's record and payload as they are read back."""
+    payload = "payload_bytes", "payload_digest"
+    with workspace(spark) as keep:
+        folder = scratch_folder(spark)
+        warc.write_packages(read_table(spark, data_dir, "pages"), folder)
+        archived = warc.read_packages(spark, folder)
+        narrow = archived.select("page_id", *payload, "record_type", "record_id", "refers_to_id")
+        return keep(
+            warc.with_originals(narrow, "page_id", *payload).select(
+                "page_id",
+                *(F.coalesce(name, f"original.{name}").alias(name) for name in payload),
+                "record_type",
+                F.col("original.page_id").alias("refers_to"),
+            )
+        )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

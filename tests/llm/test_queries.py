@@ -10,16 +10,19 @@ from tests.support import assert_same_table
 
 
 @pytest.mark.parametrize(
-    "query, statement",
+    "name",
     [
-        (queries.near_copy_components, queries_sql.NEAR_COPY_COMPONENTS),
-        (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
+        "near_copy_components",
+        "nearest_vectors",
+        "top_collocations",
+        "compressed_vectors",
+        "archived_pages",
     ],
-    ids=["near_copy_components", "nearest_vectors"],
 )
-def test_query_agrees_with_its_sql(spark, sample_dir, query, statement):
+def test_query_agrees_with_its_sql(spark, sample_dir, name):
+    query, statement = getattr(queries, name), getattr(queries_sql, name.upper())
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "pages"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = database.sql(statement).to_arrow_table()
     assert_same_table(query(spark, sample_dir).toArrow(), expected)
