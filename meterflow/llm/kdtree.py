@@ -1,67 +1,97 @@
-"""A KD-tree over one shard of integer vectors, searched for the highest inner products."""
+"""A KD-tree over one shard of whole-numbered vectors, searched for the highest inner products."""
 
 import heapq
-from dataclasses import dataclass
+import math
+from typing import NamedTuple
 
 import numpy as np
 
-LOWEST_SCORE = -(1 << 63)
+from meterflow.llm.vectors import EXACT_IN_DOUBLES, unbounded
 
+# Far more than the relative error of an inner product in doubles.
+_ROUNDING_MARGIN = 1e-6
 
-@dataclass
-class _Node:
-    """A range of the tree's points. An inner node has the tight boxes of its two children."""
 
-    start: int
-    end: int
-    smallest_id: int
-    children: tuple["_Node", ...] = ()
-    child_boxes: np.ndarray | None = None
+class KdTree(NamedTuple):
+    """A tree in flat arrays, so that it can be stored once and searched again.
 
+    Node ``n`` has the children ``2n + 1`` and ``2n + 2``, each with half of its range of points.
 
-class KdTree:
-    """Splits the widest side of each box at its median, until a leaf has ``leaf_size`` points."""
+    Attributes:
+        ids: The id of each point.
+        points: A row per point, in the order of the leaves.
+        boxes: For each node, the lowest and then the highest components of its points.
+        smallest_ids: For each node, the smallest id among its points.
+    """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
-        self._ids, self._points, self._leaf_size = ids.copy(), points.copy(), leaf_size
-        self._root, _ = self._build(0, len(ids))
+    ids: np.ndarray
+    points: np.ndarray
+    boxes: np.ndarray
+    smallest_ids: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> "KdTree":
+        """Split the widest side of each box at its median, down to leaves of ``leaf_size``."""
+        depth = min(((len(ids) - 1) // leaf_size).bit_length(), len(ids).bit_length() - 1)
+        n_nodes = (2 << depth) - 1
+        boxes = np.empty((n_nodes, 2 * points.shape[1]), points.dtype)
+        tree = cls(ids.copy(), points.copy(), boxes, np.empty(n_nodes, ids.dtype))
+        tree._split(0, 0, len(ids))
+        return tree
+
+    def may_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For many queries at once, False where no point of the tree can score the floor."""
+        bounds = _by_sign(queries.astype(float)) @ self.boxes[0].astype(float)
+        return bounds + _ROUNDING_MARGIN * self._magnitudes(queries) >= floors
 
     def search(
-        self, query: np.ndarray, k: int, skipped_id: int, floor: int = LOWEST_SCORE
+        self, query: np.ndarray, k: int, skipped_id: int, floor: float = -math.inf
     ) -> list[tuple[int, int]]:
         """Id and score of the best ``k`` points that reach ``floor``; ties go to the smaller id.
 
         Boxes are opened in the order of the best score that a point in them could have, until
-        none can beat the kth best so far.
+        none can beat the kth best so far. Scores too large for doubles are computed as integers.
         """
-        # Against a box's lows and highs, this picks the corner that lies farthest along the query.
-        by_sign = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
-        best: list[tuple[int, int]] = []
+        exact = np.asarray if 2 * self._magnitudes(query) < EXACT_IN_DOUBLES else unbounded
+        query = exact(query)
+        by_sign, best = _by_sign(query), []
         # Candidates and boxes are ranked by negated score and then id, so that lower is better.
-        bar = (-floor, np.inf)
-        frontier = [(-np.inf, 0, 0, self._root)]
+        bar = (-floor, math.inf)
+        frontier = [(-math.inf, 0, 0, 0, len(self.ids))]
         while frontier and frontier[0][:2] < bar:
-            node = heapq.heappop(frontier)[-1]
-            if node.children:
-                for child, bound in zip(node.children, (node.child_boxes @ by_sign).tolist()):
-                    heapq.heappush(frontier, (-bound, child.smallest_id, child.start, child))
+            node, start, end = heapq.heappop(frontier)[2:]
+            left, median = 2 * node + 1, (start + end) // 2
+            if left < len(self.boxes):
+                bounds = (exact(self.boxes[left : left + 2]) @ by_sign).tolist()
+                smallest = self.smallest_ids[left : left + 2].tolist()
+                heapq.heappush(frontier, (-bounds[0], smallest[0], left, start, median))
+                heapq.heappush(frontier, (-bounds[1], smallest[1], left + 1, median, end))
                 continue
-            scores = self._points[node.start : node.end] @ query
+            scores = exact(self.points[start:end]) @ query
             hopeful = np.flatnonzero(scores >= -bar[0])
             if len(hopeful):
-                found = zip((-scores[hopeful]).tolist(), self._ids[node.start + hopeful].tolist())
+                found = zip((-scores[hopeful]).tolist(), self.ids[start + hopeful].tolist())
                 best = sorted([*best, *(one for one in found if one[1] != skipped_id)])[:k]
                 bar = best[-1] if len(best) == k else bar
-        return [(point_id, -negated) for negated, point_id in best]
+        return [(point_id, -int(negated)) for negated, point_id in best]
+
+    def _magnitudes(self, queries: np.ndarray) -> np.ndarray:
+        """A bound on every partial sum of a query's products with a point or a box."""
+        extents = np.abs(self.boxes[0].astype(float)).reshape(2, -1).max(axis=0)
+        return np.abs(queries.astype(float)) @ extents
 
-    def _build(self, start: int, end: int) -> tuple[_Node, np.ndarray]:
-        ids, points = self._ids[start:end], self._points[start:end]
+    def _split(self, node: int, start: int, end: int) -> None:
+        ids, points = self.ids[start:end], self.points[start:end]
         lows, highs = points.min(axis=0), points.max(axis=0)
-        node = _Node(start, end, int(ids.min()))
-        if end - start > self._leaf_size:
-            order = np.lexsort((ids, points[:, np.argmax(highs - lows)]))
+        self.boxes[node], self.smallest_ids[node] = np.concatenate([lows, highs]), ids.min()
+        if 2 * node + 1 < len(self.boxes):
+            order = np.lexsort((ids, points[:, np.argmax(highs.astype(float) - lows)]))
             ids[:], points[:] = ids[order], points[order]
             median = (start + end) // 2
-            node.children, boxes = zip(self._build(start, median), self._build(median, end))
-            node.child_boxes = np.array(boxes)
-        return node, np.concatenate([lows, highs])
+            self._split(2 * node + 1, start, median)
+            self._split(2 * node + 2, median, end)
+
+
+def _by_sign(queries: np.ndarray) -> np.ndarray:
+    """Against a box's lows and highs, this picks the corner that lies farthest along a query."""
+    return np.concatenate([np.minimum(queries, 0), np.maximum(queries, 0)], axis=-1)

@@ -92,7 +92,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", search.quantized(F.col("embedding")).alias("vector"))
+    vectors = embeddings.withColumn("vector", quantized(F.col("embedding"), SEARCH_SCALE))
     return search.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 

@@ -1,43 +1,45 @@
 """Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
 
-Each query first searches one shard, its home. The kth score found there is a floor under the final
-answer, and goes with the query to all other shards, whose trees skip every box that cannot reach
-it. A task holds one shard and one block of queries, both of bounded size.
+The vectors are shuffled once, into shards cut by median splits, and each shard's tree is built once
+and stored. A query first searches the shard in which it would lie, its home, and then ever wider
+rings of shards around that. The kth score found so far is a floor under the final answer; it goes
+with the query into the next ring, whose trees skip every box that cannot reach it.
+
+Queries are not copied to the shards. They lie in the shared folder, sorted by home, and each task
+streams those of its ring past its trees in blocks of bounded size.
 
 Boxes prune well where vectors cluster or have few effective dimensions. Where they fill many
 dimensions evenly, any exact search comes down to reading nearly all of them.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterflow.llm.arrays import list_lengths
-from meterflow.llm.frames import stored
-from meterflow.llm.kdtree import LOWEST_SCORE, KdTree
+from meterflow.llm.arrays import from_bytes, list_lengths, to_bytes
+from meterflow.llm.files import locate
+from meterflow.llm.frames import stored, workspace
+from meterflow.llm.kdtree import KdTree
+from meterflow.llm.shards import SHARD_COMPONENTS, sharding
+from meterflow.llm.vectors import matrix_of
+from meterflow.sources.literals import literal_rows
+from meterflow.sources.scratch import scratch_folder
 
-SCALE = 1024
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 2048
 LEAF_SIZE = 128
 
-# Inner products of vectors up to this squared length fit in 64 bits, and so do their box bounds.
-_MAX_SQUARED_LENGTH = float(1 << 56)
-
-
-def quantized(vector: Column, scale: int = SCALE) -> Column:
-    """``floor(scale * x)`` for each component, so that scores are exact integers.
-
-    Null if the vector is null, holds a null or non-finite component, or is longer than 2**28
-    after scaling, which could overflow a score.
-    """
-    scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, one: total + one * one)
-    floored = F.transform(scaled, lambda component: F.floor(component))
-    return F.when(squared_length <= _MAX_SQUARED_LENGTH, floored)
+_RING_GROWTH = 8
+# Scores are carried as longs, so any beyond these are held at them.
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
+_MATCH_FIELDS = "row", "query_id", "vec_id", "score"
+_RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
 
 def top_k(
@@ -50,72 +52,103 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best matches: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have an integer ``vec_id`` and a ``vector`` as :func:`quantized` makes it; other
-    columns are ignored. A query never matches a row with its own id, and ties go to the smaller
-    id. Rows with a null id or vector take no part. Shorter vectors, empty ones too, are padded
-    with zeros. A repeated row can match as often as it occurs, but is asked once as a query. With
-    fewer than ``k`` candidates all are returned, and an empty table gives no rows.
+    Both tables have an integer ``vec_id`` and a ``vector`` of whole numbers, as longs or doubles;
+    other columns are ignored. A query never matches a row with its own id, and ties go to the
+    smaller id. Rows with a null id or vector take no part. Shorter vectors, empty ones too, count
+    as padded with zeros. Components of any magnitude are exact, and the search fails only if a
+    score that it would report reaches the limits of a long. A repeated row can match as often as it
+    occurs, but is asked once as a query. With fewer than ``k`` candidates all are returned, and an
+    empty table gives no rows.
 
     The last three arguments size the tasks and the trees, and change no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    points = _numbered(vectors.select("vec_id", "vector"))
-    asked = _numbered(queries.select("vec_id", "vector").distinct())
-    n_shards = max(1, math.ceil(points.count() / shard_rows))
-    n_blocks = max(1, math.ceil(asked.count() / block_queries))
-    points = points.withColumn("shard", _dealt(n_shards, salt=0))
-    asked = asked.withColumn("home", _dealt(n_shards, salt=1))
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        matches = []
-        if len(shard) and len(block):
-            width = max(1, list_lengths(shard["vector"]).max(), list_lengths(block["vector"]).max())
-            tree = KdTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-            details = zip(*(block[name].to_pylist() for name in ("row", "vec_id", "floor")))
-            for vector, (row, own_id, floor) in zip(_matrix(block["vector"], width), details):
-                matches += [(row, own_id, *one) for one in tree.search(vector, k, own_id, floor)]
-        columns = np.array(matches, np.int64).reshape(-1, 4).T
-        return pa.table(list(columns), ["row", "query_id", "vec_id", "score"])
-
-    def search(visits: DataFrame, blocks_per_shard: int) -> DataFrame:
-        shards = points.withColumn("block", _each_of(blocks_per_shard))
-        blocks = visits.withColumn("block", _dealt(blocks_per_shard, salt=2))
-        paired = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        return paired.applyInArrow(search_shard, "row long, query_id long, vec_id long, score long")
-
-    home_visits = asked.withColumns({"shard": F.col("home"), "floor": F.lit(LOWEST_SCORE)})
-    matches = stored(search(home_visits, math.ceil(n_blocks / n_shards)))
-    if n_shards > 1:
-        kth_score = F.when(F.count("*") == k, F.min("score")).alias("kth")
-        other_visits = (
-            asked.join(matches.groupBy("row").agg(kth_score), "row", "left")
-            .withColumn("floor", F.coalesce("kth", F.lit(LOWEST_SCORE)))
-            .withColumn("shard", _each_of(n_shards))
-            .where("shard != home")
-        )
-        matches = matches.union(search(other_visits, n_blocks))
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    spark = vectors.sparkSession
+    with workspace(spark) as keep:
+        points = _numbered(vectors.select("vec_id", "vector"))
+        if not (n_points := points.count()):
+            return literal_rows(spark, [], StructType.fromDDL(_RESULT_SCHEMA))
+        shard, n_shards = sharding(points, n_points, shard_rows)
+        trees = _trees(points.select(shard.alias("shard"), "vec_id", "vector"), n_shards, leaf_size)
+        asked = _numbered(queries.select("vec_id", "vector").distinct())
+        asked = stored(asked.select("row", "vec_id", "vector", shard.alias("home")))
+
+        at_home = _visit(trees, asked.withColumn("floor", F.lit(_LOWEST)), 0, 1, k, block_queries)
+        best, reach = _best(at_home, k), 1
+        while reach < n_shards:
+            floors = best.where(F.col("rank") == k).select("row", F.col("score").alias("floor"))
+            floored = asked.join(floors, "row", "left").fillna({"floor": _LOWEST})
+            matches = _visit(trees, floored, reach, reach * _RING_GROWTH, k, block_queries)
+            best, reach = _best(best.drop("rank").union(matches), k), reach * _RING_GROWTH
+
+        overflow = F.raise_error(F.format_string("a score of query %d overflows", "query_id"))
+        score = F.when(F.col("score").isin(_LOWEST, _HIGHEST), overflow).otherwise(F.col("score"))
+        return keep(best.select("query_id", "rank", "vec_id", score.alias("score")))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Store the usable rows with a unique ``row``, by which even equal ones can be dealt out."""
+    """Store the usable rows with a unique ``row`` and a ``lot``, which tell equal ones apart."""
     usable = rows.withColumn("vec_id", F.col("vec_id").cast("long")).dropna()
-    return stored(usable.withColumn("row", F.monotonically_increasing_id()))
+    numbered = stored(usable.withColumn("row", F.monotonically_increasing_id()))
+    return numbered.withColumn("lot", F.xxhash64("row"))
 
 
-def _dealt(n_hands: int, salt: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(salt), "row"), F.lit(n_hands)).cast("int")
+def _trees(points: DataFrame, n_shards: int, leaf_size: int) -> DataFrame:
+    """A stored row per ``shard`` with its ``tree``."""
 
+    def build(shard: pa.Table) -> pa.Table:
+        vectors = shard["vector"].combine_chunks()
+        matrix = matrix_of(vectors, max(1, list_lengths(vectors).max()))
+        tree = KdTree.build(shard["vec_id"].to_numpy(), matrix, leaf_size)
+        return pa.table({"shard": shard["shard"][:1], "tree": [to_bytes(tree)]})
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    shards = points.repartition(n_shards, "shard").groupBy("shard")
+    return stored(shards.applyInArrow(build, "shard long, tree binary"), has_large_rows=True)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    is_given = np.arange(width) < list_lengths(vectors)[:, None]
-    matrix[is_given] = vectors.combine_chunks().flatten().to_numpy()
-    return matrix
+def _visit(
+    trees: DataFrame, asked: DataFrame, inner: int, outer: int, k: int, block_queries: int
+) -> DataFrame:
+    """Each query's matches in the ``outer`` shards around its home, less the ``inner`` ones."""
+    path = f"{scratch_folder(asked.sparkSession)}/queries"
+    stored(asked.orderBy("home"), path)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = locate(path)
+        queries = ds.dataset(folder, filesystem=files)
+        for batch in batches:
+            for shard, blob in zip(batch["shard"].to_pylist(), batch["tree"]):
+                tree = KdTree(*from_bytes(blob.as_py()))
+                blocks = queries.to_batches(
+                    filter=_lives_near(shard, outer) & ~_lives_near(shard, inner),
+                    batch_size=max(1, min(block_queries, SHARD_COMPONENTS // tree.points.shape[1])),
+                    use_threads=False,
+                )
+                yield from (_matches(tree, block, k) for block in blocks)
+
+    return trees.mapInArrow(search, ", ".join(f"{name} long" for name in _MATCH_FIELDS))
+
+
+def _lives_near(shard: int, n_shards: int) -> ds.Expression:
+    """Whether a query's home lies in the same aligned run of shards."""
+    first = shard - shard % max(n_shards, 1)
+    return (ds.field("home") >= first) & (ds.field("home") < first + n_shards)
+
+
+def _matches(tree: KdTree, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    vectors = matrix_of(block["vector"], tree.points.shape[1])
+    rows, ids, given = (block[name].to_pylist() for name in ("row", "vec_id", "floor"))
+    floors = [-math.inf if floor == _LOWEST else floor for floor in given]
+    matches = [
+        (rows[at], ids[at], vec_id, min(max(score, _LOWEST), _HIGHEST))
+        for at in np.flatnonzero(tree.may_reach(vectors, np.array(floors, float)))
+        for vec_id, score in tree.search(vectors[at], k, ids[at], floors[at])
+    ]
+    columns = np.array(matches, np.int64).reshape(-1, len(_MATCH_FIELDS)).T
+    return pa.record_batch(list(columns), _MATCH_FIELDS)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    return stored(matches.withColumn("rank", rank).where(F.col("rank") <= k))

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm import kdtree
-from meterflow.llm.search import quantized, top_k
+from meterflow.llm import kdtree, search
+from meterflow.llm.arrays import from_bytes
+from meterflow.llm.search import top_k
+from meterflow.llm.vectors import quantized
 from tests.llm.support import table, with_clashes
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -28,19 +30,20 @@ def brute_force(vectors, queries, k):
     )
 
 
-@pytest.mark.parametrize("width, spread", [(2, 3), (3, 1000), (40, 1000)])
-def test_results_equal_brute_force(spark, width, spread):
+@pytest.mark.parametrize("width, spread, shard_rows", [(2, 3, 200), (3, 1000, 20), (70, 1000, 200)])
+def test_results_equal_brute_force(spark, width, spread, shard_rows):
     points = np.random.default_rng(width).integers(-spread, spread, (900, width))
     points[::3] = points[0]
     vectors = list(enumerate(points.tolist(), start=-100))
     queries = vectors[::20]
-    found = top_k(table(spark, SCHEMA, vectors), table(spark, SCHEMA, queries), 7, 200, 10, 8)
+    tables = (table(spark, SCHEMA, rows) for rows in (vectors, queries))
+    found = top_k(*tables, 7, shard_rows, block_queries=10, leaf_size=8)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, queries, 7)
 
 
 def test_boxes_and_a_floor_spare_most_of_a_tree(monkeypatch):
     points = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3))
-    tree = kdtree.KdTree(np.arange(len(points)), points, leaf_size=16)
+    tree = kdtree.KdTree.build(np.arange(len(points)), points, leaf_size=16)
     opened, pop = [], kdtree.heapq.heappop
     monkeypatch.setattr(kdtree.heapq, "heappop", lambda heap: opened.append(1) or pop(heap))
     assert tree.search(points[0], 5, 0, floor=10**9) == []
@@ -49,6 +52,50 @@ def test_boxes_and_a_floor_spare_most_of_a_tree(monkeypatch):
     assert len(opened) < 100
 
 
+@pytest.fixture
+def built_trees(monkeypatch):
+    """Gathers every tree that a search builds."""
+    found, build = [], search._trees
+
+    def watched(*arguments):
+        trees = build(*arguments)
+        found.extend(kdtree.KdTree(*from_bytes(row.tree)) for row in trees.collect())
+        return trees
+
+    monkeypatch.setattr(search, "_trees", watched)
+    return found
+
+
+def test_each_vector_enters_one_tree_of_bounded_size_and_width(spark, built_trees):
+    points = np.random.default_rng(1).integers(0, 1000, (1500, 2))
+    points[::3] = points[0]
+    vectors = table(spark, SCHEMA, enumerate([*points.tolist(), [1] * 100_000]))
+    assert top_k(vectors, vectors, 1, shard_rows=250, block_queries=16).count() == 1501
+    assert sorted(np.concatenate([tree.ids for tree in built_trees])) == list(range(1501))
+    narrow = [tree for tree in built_trees if tree.points.shape != (1, 100_000)]
+    assert all(len(tree.ids) <= 1.2 * 250 and tree.points.shape[1] == 2 for tree in narrow)
+    # Boxes cut at medians hardly overlap, whereas each of a random deal would fill the square.
+    assert sum(np.ptp(tree.points, axis=0).prod() for tree in narrow) < 1.5 * 1000**2
+
+
+def test_long_vectors_take_part(spark):
+    given = [(0, [1, 0]), (1, [300_000, 0]), (2, [0.5, 0]), (100, [0, 300_000])]
+    embeddings = table(spark, "vec_id long, embedding array<float>", given)
+    vectors = embeddings.withColumn("vector", quantized(F.col("embedding"), 1024))
+    scaled = [(at, [int(1024 * x) for x in vector]) for at, vector in given]
+    found = top_k(vectors, vectors.where("vec_id % 100 = 0"))
+    assert sorted(map(tuple, found.collect())) == brute_force(scaled, scaled[::3], 10)
+
+
+def test_huge_products_are_exact_and_only_a_reported_overflow_fails(spark):
+    rows = [(1, [2**61 + 1, -(2**61)]), (2, [2**61, 3 - 2**61]), (3, [-(2**62), 0])]
+    query = [(0, [2**40, 2**40])]
+    vectors, queries = table(spark, SCHEMA, rows), table(spark, SCHEMA, query)
+    assert sorted(map(tuple, top_k(vectors, queries, 2).collect())) == brute_force(rows, query, 2)
+    with pytest.raises(Exception, match="a score of query 0 overflows"):
+        top_k(vectors, queries, 3)
+
+
 def test_odd_rows_and_fewer_candidates_than_asked(spark):
     usable = [(1, [2, 3]), (1, [2, 3]), (2, [5]), (2, [5]), (3, []), (4, [1] * 5000)]
     vectors = with_clashes(table(spark, SCHEMA, [*usable, (None, [9]), (5, None)]), "row", "score")
@@ -57,10 +104,10 @@ def test_odd_rows_and_fewer_candidates_than_asked(spark):
 
 
 def test_quantization(spark):
-    given = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+    given = [[0.5, -0.0001], [], [2.0**127], None, [1.0, None], [math.nan], [-math.inf]]
     rows = table(spark, "at long, embedding array<float>", enumerate(given))
-    found = dict(rows.select("at", quantized(F.col("embedding"))).collect())
-    assert [found[at] for at in range(len(given))] == [[512, -1], [], *[None] * 5]
+    found = dict(rows.select("at", quantized(F.col("embedding"), 1024)).collect())
+    assert [found[at] for at in range(len(given))] == [[512, -1], [], [2**137], *[None] * 4]
 
 
 def test_empty_tables(spark):
