@@ -1,6 +1,6 @@
 """Arrow and NumPy helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from io import BytesIO
 
 import numpy as np
@@ -51,6 +51,13 @@ def lists_of(values, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def merged_lists(columns: Sequence[pa.ListArray]) -> pa.ListArray:
+    """For each row, the items of its lists in all columns."""
+    owners = np.concatenate([list_owners(lists) for lists in columns])
+    items = pa.concat_arrays([lists.flatten() for lists in columns])
+    return lists_of(items.take(np.argsort(owners, kind="stable")), sum(map(list_lengths, columns)))
+
+
 def blobs_of(values: np.ndarray, lengths) -> pa.BinaryArray:
     """Cut ``values`` into runs of the given lengths and give the bytes of each."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())

@@ -2,12 +2,16 @@
 
 A word that training has seen scores its log frequency in each language. Any other word scores the
 mean log frequency of its longest known character n-grams (Jauhiainen, Lindén and Jauhiainen, 2016).
-Spark counts over all labelled documents; the model then travels to the tasks, so predicting needs
-no shuffle.
+
+The model is two Spark tables that hold every word and n-gram of the labelled documents. A text's
+frequent words are scored where it lies; only its rare words are sent to meet the table. Scores are
+whole multiples of a small unit, so their sums do not depend on which way a word took.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,133 +19,112 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import list_lengths, lists_of, portions
-from meterflow.llm.frames import heaviest, spare_name, stored, text_or_empty, with_fields
+from meterflow.llm.arrays import (
+    character_grams,
+    list_lengths,
+    list_owners,
+    lists_of,
+    merged_lists,
+    run_sums,
+)
+from meterflow.llm.frames import (
+    broadcast_if_few,
+    document_key,
+    spare_name,
+    stored,
+    text_or_empty,
+    workspace,
+)
+from meterflow.llm.lookups import Lookup
 
 UNDETERMINED = "und"
-MAX_WORDS = 300_000
-MAX_GRAMS = 100_000
 MAX_LANGUAGES = 500
 MIN_SCORE = 0.35
+BROADCAST_USES = 400_000
 
 _GRAM_LENGTHS = (4, 3, 2, 1)
 # Longer runs, as in scripts without spaces, count as several words.
 _WORD = r"\p{L}[\p{L}\p{M}]{0,31}"
 # A language that lacks a feature is taken to use it this much less, in nats, than the rarest one.
 _ABSENCE_PENALTY = 2.0
+_UNIT = 1 << 20
+# By language, the summed gains and votes of a text's scored words; then the words left unscored.
+_TALLY = "n_words int, gains array<long>, votes array<long>, rest array<string>"
 
 
 @dataclass(frozen=True)
-class _Frequencies:
-    """For each feature, the languages that use it and their log frequencies above absence."""
+class LanguageModel:
+    """Word and n-gram frequencies.
 
-    features: pa.Array
-    uses: pa.ListArray
-    n_languages: int
+    Attributes:
+        languages: The labels, from most to fewest training words.
+        words: Each word as ``key``, with its ``count`` and its ``uses``: the number of each
+            ``language`` that has it, and its ``gain`` there, the log frequency above absence.
+        grams: The same for the n-grams of the words.
+    """
 
-    def mean_gains(self, features: pa.Array, owners: np.ndarray, n_owners: int) -> np.ndarray:
-        """By owner and language, the mean over its known features, or zeros if it has none."""
-        found = pc.index_in(features, self.features)
-        owners = owners[found.is_valid().to_numpy(zero_copy_only=False)]
-        uses = self.uses.take(found.drop_null())
-        languages, gains = (column.to_numpy() for column in uses.flatten().flatten())
-        cells = np.repeat(owners, list_lengths(uses)) * self.n_languages + languages
-        sums = np.bincount(cells, gains, n_owners * self.n_languages)
-        n_known = np.bincount(owners, minlength=n_owners)
-        return sums.reshape(n_owners, self.n_languages) / np.maximum(n_known, 1)[:, None]
+    languages: list[str]
+    words: DataFrame
+    grams: DataFrame
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Word and n-gram frequencies of ``languages``, which go from most to fewest training words."""
-
-    languages: list[str]
-    words: _Frequencies
-    grams: _Frequencies
-
-    def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, as :func:`identify` describes them."""
-
-        @F.arrow_udf("lang_pred string, score double")
-        def predict(word_lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(portion) for portion in portions(word_lists)])
-
-        # Spark would evaluate a deterministic function again for a filter on its result.
-        return predict.asNondeterministic()(_words(text))
-
-    def _predict(self, word_lists: pa.Array) -> pa.StructArray:
-        n_texts, n_words = len(word_lists), list_lengths(word_lists)
-        names, scores = np.full(n_texts, UNDETERMINED, object), np.zeros(n_texts)
-        if self.languages and n_words.any():
-            coded = word_lists.flatten().cast(pa.string()).dictionary_encode()
-            words, texts = coded.indices.to_numpy(), np.repeat(np.arange(n_texts), n_words)
-            gains = self._gains(coded.dictionary)
-            best = np.argmax([np.bincount(texts, own[words], n_texts) for own in gains.T], axis=0)
-            odds = np.exp(gains - gains.max(axis=1, keepdims=True))
-            votes = odds / odds.sum(axis=1, keepdims=True) * gains.any(axis=1, keepdims=True)
-            scores = np.bincount(texts, votes[words, best[texts]], n_texts) / np.maximum(n_words, 1)
-            names[n_words > 0] = np.array(self.languages, object)[best[n_words > 0]]
-        columns = [pa.array(names, pa.string()), pa.array(scores.clip(0, 1))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-    def _gains(self, words: pa.Array) -> np.ndarray:
-        gains = self.words.mean_gains(words, np.arange(len(words)), len(words))
-        for length in _GRAM_LENGTHS:
-            unseen = np.flatnonzero(~gains.any(axis=1))
-            grams, owners = _grams(words.take(unseen), length)
-            gains[unseen] = self.grams.mean_gains(grams, owners, len(unseen))
-        return gains
-
-
-def train(docs: DataFrame, max_words: int = MAX_WORDS, max_grams: int = MAX_GRAMS) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` by its label ``lang``.
+def train(docs: DataFrame) -> LanguageModel:
+    """Count the words and n-grams of every ``text`` by its label ``lang``. None is left out.
 
     Rows with a null label or without a letter teach nothing, and a repeated row counts each time.
-    Without any usable row the model knows no language.
-
-    Args:
-        docs: Labelled rows, with at most ``MAX_LANGUAGES`` different labels.
-        max_words: The most pairs of word and language in the model. Those with the highest
-            frequency within their language are kept, and rarer words go by their n-grams.
-        max_grams: The same bound for n-grams, of which rarer ones go by shorter ones.
+    Without any usable row the model knows no language. More than ``MAX_LANGUAGES`` is an error.
     """
     labelled = docs.where(F.isnotnull("lang")).select(
-        F.col("lang").cast("string"), F.explode(_words(text_or_empty())).alias("feature")
-    )
-    words = stored(labelled.groupBy("lang", "feature").count())
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "lang")
-    languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-
-    # Each distinct word counts once here, because unseen words resemble the rare ones.
-    padded, length = F.concat(F.lit(" "), "feature", F.lit(" ")), F.col("kind")
-    grams = stored(
-        words.select("lang", padded.alias("word"), F.explode(F.lit([*_GRAM_LENGTHS])).alias("kind"))
-        .where(F.length("word") >= length)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - length + 1)))
-        .select("lang", "kind", F.substring("word", F.col("start"), length).alias("feature"))
-        .where(F.col("feature") != " ")
-        .groupBy("lang", "kind", "feature")
-        .count()
+        F.col("lang").cast("string"), F.explode(_words(text_or_empty())).alias("key")
     )
-    return LanguageModel(
-        languages,
-        _frequencies(words.withColumn("kind", F.lit(0)), languages, max_words),
-        _frequencies(grams, languages, max_grams),
-    )
-
-
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, replacing columns of those names. Only ``text`` is read.
+    with workspace(docs.sparkSession) as keep:
+        words = stored(labelled.groupBy("lang", "key").count())
+        sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
+        largest = sizes.orderBy(F.desc("size"), "lang").take(MAX_LANGUAGES + 1)
+        languages = [row.lang for row in largest]
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+
+        # Each distinct word counts once here, because unseen words resemble the rare ones.
+        padded, length = F.concat(F.lit(" "), "key", F.lit(" ")).alias("word"), F.col("kind")
+        grams = stored(
+            words.select("lang", padded, F.explode(F.lit([*_GRAM_LENGTHS])).alias("kind"))
+            .where(F.length("word") >= length)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - length + 1)))
+            .select("lang", "kind", F.substring("word", F.col("start"), length).alias("key"))
+            .where(F.col("key") != " ")
+            .groupBy("lang", "kind", "key")
+            .count()
+        )
+        tables = (_gains(one, languages) for one in (words.withColumn("kind", F.lit(0)), grams))
+        return LanguageModel(languages, *map(keep, tables))
+
+
+def identify(
+    docs: DataFrame, model: LanguageModel, broadcast_uses: int = BROADCAST_USES
+) -> DataFrame:
+    """Add ``lang_pred`` and ``score``, replacing columns of those names. Only ``text`` decides.
 
     The score, from 0 to 1, is the share of the words that speak for the predicted language, so it
     is low for mixed and for unfamiliar text. A tie goes to the language with more training words;
     so does a text in unknown letters, with score 0. A null text, one without a letter, and any
     text under a model without languages is ``und`` with score 0. Texts of any length are read
     whole. Repeated rows get equal results, and an empty table gives none.
+
+    Args:
+        docs: Rows with a ``doc_id``, which may be null or repeated, and a ``text``.
+        model: The result of :func:`train`.
+        broadcast_uses: The most pairs of word and language to broadcast. It changes no result.
     """
-    return with_fields(docs, model.predict(text_or_empty()))
+    key, found = spare_name(), spare_name()
+    with workspace(docs.sparkSession) as keep:
+        verdicts = keep(_verdicts(docs, model, broadcast_uses).distinct().toDF(key, found))
+    return (
+        docs.withColumn(key, document_key(text_or_empty()))
+        .join(broadcast_if_few(verdicts), key)
+        .withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")})
+        .drop(key, found)
+    )
 
 
 def keep_identified(
@@ -156,39 +139,127 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(text_or_empty().rlike(_WORD))
-    name = spare_name()
-    found = F.col(name)
+    key, found = spare_name(), F.col("verdict")
     is_wanted = found.lang_pred.isin(*(model.languages if languages is None else languages))
-    predicted = docs.withColumn(name, model.predict(text_or_empty()))
-    return predicted.where(is_wanted & (found.score >= min_score)).drop(name)
+    with workspace(docs.sparkSession) as keep:
+        verdicts = _verdicts(docs, model, BROADCAST_USES)
+        failed = verdicts.where(~is_wanted | (found.score < min_score))
+        rejected = keep(failed.select(F.col("key").alias(key)).distinct())
+    keyed = docs.withColumn(key, document_key(text_or_empty()))
+    return keyed.join(broadcast_if_few(rejected), key, "anti").drop(key)
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of words with a space at either end, and the word that each comes from."""
-    padded = pc.binary_join_element_wise(" ", words, " ", "")
-    n_grams = pc.utf8_length(padded).to_numpy() - length + 1
-    owners = [np.flatnonzero(n_grams > start) for start in range(n_grams.max(initial=1))]
-    grams = [
-        pc.utf8_slice_codeunits(padded.take(long_enough), start, start + length)
-        for start, long_enough in enumerate(owners)
-    ]
-    return pa.concat_arrays(grams), np.concatenate(owners)
+def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """One table of the model. Each kind of feature has its own total in each language."""
+    count = F.col("count")
+    totals = stored(
+        counts.groupBy("lang", "kind").agg(F.sum(count).alias("total"), F.min(count).alias("least"))
+    )
+    rarest = min((row.least / row.total for row in totals.collect()), default=1)
+    gain = F.log(count / F.col("total")) - math.log(rarest) + _ABSENCE_PENALTY
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    use = F.struct(number.cast("int").alias("language"), (gain * _UNIT).cast("int").alias("gain"))
+    return (
+        counts.join(F.broadcast(totals), ["lang", "kind"])
+        .select("key", count, use.alias("use"))
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.sum(count).alias("count"), F.collect_list("use").alias("uses"))
+    )
+
 
+def _verdicts(docs: DataFrame, model: LanguageModel, broadcast_uses: int) -> DataFrame:
+    """For each row, its ``key`` and a ``verdict`` of ``lang_pred`` and ``score``."""
+    key = document_key(text_or_empty()).alias("key")
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    n_languages = len(model.languages)
+    if not n_languages:
+        return docs.select(key, undetermined.alias("verdict"))
 
-def _frequencies(counts: DataFrame, languages: list[str], limit: int) -> _Frequencies:
-    """Collect the highest frequencies. Each kind of feature has its own total in each language."""
-    totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "kind"]).select(
-        "feature", "lang", (F.col("count") / F.col("total")).alias("share")
+    # A task holds a number per language for each distinct word of the text at hand.
+    words, grams = (
+        Lookup(table, broadcast_uses, F.size("uses"), megabytes=min(4, 64 / n_languages))
+        for table in (model.words, model.grams)
     )
-    kept = heaviest(shares, F.col("share"), limit).toArrow().sort_by("feature")
-    logs = np.log(kept["share"].to_numpy())
-    numbers = pc.index_in(kept["lang"], pa.array(languages, pa.string())).combine_chunks()
-    gains = logs - logs.min(initial=0) + _ABSENCE_PENALTY
-    uses = pa.StructArray.from_arrays([numbers, gains], ["language", "gain"])
-    features, n_uses = pc.value_counts(kept["feature"].cast(pa.string())).flatten()
-    return _Frequencies(features, lists_of(uses, n_uses.to_numpy()), len(languages))
+    by_word, by_grams = (partial(_tallies, how, n_languages) for how in (_known, _backed_off))
+    steps = ["frequent"]
+    frequent = words.from_head(_words(text_or_empty()), by_word, _TALLY)
+    rows = docs.select(key, frequent.alias("frequent"))
+    if not words.is_all_head:
+        steps.append("rare")
+        rest = F.col("frequent.rest")
+        rows = words.with_result(stored(rows), "rare", rest, lambda lists: lists, by_word, _TALLY)
+    rest = F.col(steps[-1]).rest
+    rows = grams.with_result(stored(rows), "unseen", rest, _all_grams, by_grams, _TALLY)
+
+    def summed(field: str) -> Column:
+        arrays = (F.col(step)[field] for step in (*steps, "unseen"))
+        return reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), arrays)
+
+    n_words = F.col("frequent.n_words")
+    best = F.array_position("gains", F.array_max("gains")).cast("int") - 1
+    score = summed("votes")[best] / n_words / _UNIT
+    found = F.struct(F.lit(model.languages)[best].alias("lang_pred"), score.alias("score"))
+    verdict = F.when(n_words > 0, found).otherwise(undetermined).alias("verdict")
+    return rows.withColumn("gains", summed("gains")).select("key", verdict)
+
+
+def _tallies(
+    gains_of: Callable[[pa.Array, pa.Table, int], np.ndarray],
+    n_languages: int,
+    word_lists: pa.Array,
+    entries: pa.Table,
+) -> pa.StructArray:
+    """Score each text's words. A word splits one vote among the languages by their odds."""
+    words, texts, n_texts = word_lists.flatten(), list_owners(word_lists), len(word_lists)
+    coded = words.dictionary_encode()
+    codes, gains = coded.indices.to_numpy(), gains_of(coded.dictionary, entries, n_languages)
+    odds = np.exp((gains - gains.max(axis=1, keepdims=True)) / _UNIT)
+    is_scored = gains.any(axis=1)
+    votes = np.rint(_UNIT * odds / odds.sum(axis=1, keepdims=True)) * is_scored[:, None]
+
+    def by_text(values: np.ndarray) -> pa.ListArray:
+        sums = np.column_stack([np.bincount(texts, own[codes], n_texts) for own in values.T])
+        return lists_of(sums.ravel().astype(np.int64), np.full(n_texts, n_languages))
+
+    is_left = ~is_scored[codes]
+    rest = lists_of(words.filter(is_left), np.bincount(texts[is_left], minlength=n_texts))
+    columns = [word_lists.value_lengths(), by_text(gains), by_text(votes), rest]
+    return pa.StructArray.from_arrays(columns, ["n_words", "gains", "votes", "rest"])
+
+
+def _known(words: pa.Array, entries: pa.Table, n_languages: int) -> np.ndarray:
+    return _mean_gains(lists_of(words, np.ones(len(words), int)), entries, n_languages)
+
+
+def _backed_off(words: pa.Array, entries: pa.Table, n_languages: int) -> np.ndarray:
+    gains = np.zeros((len(words), n_languages))
+    for length in _GRAM_LENGTHS:
+        if len(unseen := np.flatnonzero(~gains.any(axis=1))):
+            gains[unseen] = _mean_gains(_grams(words.take(unseen), length), entries, n_languages)
+    return gains
+
+
+def _mean_gains(features: pa.ListArray, entries: pa.Table, n_languages: int) -> np.ndarray:
+    """By list and language, the mean gain of its known features, or zeros if it has none."""
+    found = pc.index_in(features.flatten(), entries["key"])
+    owners = list_owners(features)[found.is_valid().to_numpy(zero_copy_only=False)]
+    uses = entries["uses"].take(found.drop_null()).combine_chunks()
+    languages, gains = (column.to_numpy() for column in uses.flatten().flatten())
+    cells = np.repeat(owners, list_lengths(uses)) * n_languages + languages
+    sums = np.bincount(cells, gains, len(features) * n_languages).reshape(-1, n_languages)
+    return sums // np.maximum(np.bincount(owners, minlength=len(features)), 1)[:, None]
+
+
+def _grams(words: pa.Array, length: int) -> pa.ListArray:
+    return character_grams(pc.binary_join_element_wise(" ", words, " ", ""), length)
+
+
+def _all_grams(word_lists: pa.Array) -> pa.ListArray:
+    """For each text, the n-grams of every length to which its words may back off."""
+    by_word = merged_lists([_grams(word_lists.flatten(), length) for length in _GRAM_LENGTHS])
+    return lists_of(by_word.flatten(), run_sums(list_lengths(by_word), list_lengths(word_lists)))

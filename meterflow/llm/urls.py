@@ -2,34 +2,36 @@
 
 The URLs that the rules accept train one variable-order Markov model, and those they reject another.
 A URL's log-likelihood difference per character is calibrated on held-out URLs (Platt, 1999) into
-the probability that it should be blocked. Spark counts over all ruled URLs; the pruned models then
-travel to the tasks, so the pages themselves are never shuffled.
+the probability that it should be blocked. The models are a Spark table counted over all ruled URLs.
+Its frequent entries travel to the tasks, and any others are joined to the URLs that need them.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import heaviest, stored, text_or_empty, with_fields
+from meterflow.llm.arrays import character_grams, list_lengths, list_owners, merged_lists
+from meterflow.llm.frames import stored, text_or_empty, valid_text, workspace
+from meterflow.llm.lookups import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 MAX_CONTEXT = 4
-MAX_GRAMS = 300_000
+BROADCAST_GRAMS = 300_000
 
 _VERDICTS = (ALLOW, BLOCK)
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
 _MIN_CONTEXT_USES = 3
 _CALIBRATION_FOLDS = 5
-_REMEMBERED_GRAMS = 1 << 17
+_URL_MEGABYTES = 0.5
 
 
 class UrlRule(NamedTuple):
@@ -45,43 +47,19 @@ class UrlModel:
     """Both Markov models, with Witten-Bell smoothing, and their calibration.
 
     Attributes:
-        counts: Each ``gram``, a context and the next character, with its uses under each verdict.
-            Contexts are kept as far back as they are frequent, so the order varies.
+        counts: Each string ``key`` with, under each verdict, its ``uses`` as a context and a next
+            character, and the ``total`` and ``variety`` of the characters that follow it. Contexts
+            are kept as far back as they are frequent, so the order varies.
         max_context: The most characters in a context.
         slope: The log odds of blocking per unit of the log ratio.
         intercept: The log odds of blocking at a log ratio of zero.
     """
 
-    counts: pa.Table
+    counts: DataFrame
     max_context: int
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: Column) -> Column:
-        """By how many nats per character the rejected model fits a URL better than the accepted."""
-
-        @F.arrow_udf("double")
-        def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            allowed, blocked = (_MarkovModel(self.counts, verdict) for verdict in _VERDICTS)
-            width = self.max_context + 1
-
-            @lru_cache(_REMEMBERED_GRAMS)
-            def gain(gram: str) -> float:
-                return math.log(blocked.probability(gram) / allowed.probability(gram))
-
-            def mean_gain(text: str) -> float:
-                starts = range(len(text) - self.max_context)
-                return sum(gain(text[start : start + width]) for start in starts) / len(starts)
-
-            for texts in batches:
-                yield pa.array(map(mean_gain, texts.to_pylist()), pa.float64())
-
-        return log_ratio(_padded(url, self.max_context))
-
-    def block_probability(self, url: Column) -> Column:
-        """The calibrated probability that a URL is like the rejected ones."""
-        return 1 / (1 + F.exp(-self.slope * self.log_ratio(url) - self.intercept))
-
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, best ``rule`` and that rule's ``verdict``, or nulls.
@@ -104,96 +82,126 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return split.withColumns({"rule": name, "verdict": verdict})
 
 
-def train(
-    examples: DataFrame, max_context: int = MAX_CONTEXT, max_grams: int = MAX_GRAMS
-) -> UrlModel | None:
+def train(examples: DataFrame, max_context: int = MAX_CONTEXT) -> UrlModel | None:
     """Learn from each distinct ``url`` with a ``verdict``. Gives None unless both verdicts occur.
 
-    Four fifths of the URLs, chosen by hash, are counted, and the others calibrate the ratio.
+    Four fifths of the URLs of each verdict, chosen by hash and at least one, are counted. The
+    others calibrate the ratio, which is taken as it is if they lack a verdict.
 
     Args:
-        examples: Labelled URLs. Rows with a null in either column are passed over.
+        examples: Labelled URLs. Rows with a null URL or any other verdict are passed over.
         max_context: The most characters that a prediction looks back.
-        max_grams: The size of the models. Rarer contexts give way to their shorter suffixes.
     """
-    labelled = stored(examples.select("url", "verdict").dropna().distinct())
-    is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    counts = _gram_counts(labelled.where(~is_held_out), max_context)
-    table = heaviest(counts, F.col("context_uses"), max_grams).drop("context_uses").toArrow()
-    if not all(table[verdict].to_numpy().any() for verdict in _VERDICTS):
-        return None
-    model = UrlModel(table, max_context)
-
-    # A mean of bounded terms falls in a bounded number of bins.
-    ratio = F.round(model.log_ratio(F.col("url")), 3).alias("ratio")
-    scored = labelled.where(is_held_out).select(ratio, "verdict")
-    bins = scored.groupBy("ratio").agg(*_uses_by_verdict()).toArrow().sort_by("ratio")
-    slope, intercept = _fit_sigmoid(*(column.to_numpy() for column in bins.columns))
+    verdict, lot = F.col("verdict"), F.xxhash64("url")
+    usable = examples.where(F.isnotnull("url") & verdict.isin(*_VERDICTS))
+    with workspace(examples.sparkSession) as keep:
+        labelled = stored(usable.select("url", "verdict").distinct())
+        first_lots = dict(labelled.groupBy(verdict).agg(F.min(lot)).collect())
+        if len(first_lots) < len(_VERDICTS):
+            return None
+        is_held_out = (lot % _CALIBRATION_FOLDS == 0) & ~lot.isin(*first_lots.values())
+        model = UrlModel(keep(_counts(labelled.where(~is_held_out), max_context)), max_context)
+
+        # A mean of bounded terms falls in a bounded number of bins.
+        scored = score(labelled.where(is_held_out), model)
+        bins = scored.groupBy(F.round("log_ratio", 3).alias("ratio")).agg(*_uses_by_verdict())
+        columns = bins.toArrow().sort_by("ratio").columns
+    slope, intercept = _fit_sigmoid(*(column.to_numpy() for column in columns))
     return replace(model, slope=slope, intercept=intercept)
 
 
+def score(pages: DataFrame, model: UrlModel, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
+    """Add each ``url``'s ``log_ratio`` and the calibrated ``block_probability``.
+
+    The ratio says by how many nats per character the rejected model fits better than the accepted.
+    ``broadcast_grams`` changes no result.
+    """
+    width = model.max_context + 1
+
+    def every_gram(urls: pa.Array) -> pa.ListArray:
+        empty_context = pa.array([[""]] * len(urls), pa.list_(pa.string()))
+        return merged_lists([empty_context, *(character_grams(urls, n + 1) for n in range(width))])
+
+    lookup = Lookup(model.counts, broadcast_grams, megabytes=_URL_MEGABYTES)
+    padded, ratios = _padded_url(model.max_context), partial(_log_ratios, width)
+    scored = lookup.with_result(pages, "log_ratio", padded, every_gram, ratios, "double")
+    log_odds = model.slope * F.col("log_ratio") + model.intercept
+    return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.5) -> DataFrame:
     """Give every ``url`` a verdict: its rule's, or else that of models trained on the ruled URLs.
 
-    Adds the columns of :func:`apply_rules` and ``block_probability``, replacing any of the same
-    names. Without a rule, a URL is blocked if that probability is above ``threshold``, so a tie is
-    allowed. If the rules do not yield examples of both verdicts, the probability is null and such
-    URLs are allowed. A null URL is scored as an empty one, and URLs of any length are scored whole.
+    Adds the columns of :func:`apply_rules` and :func:`score`, replacing any of the same names.
+    Without a rule, a URL is blocked if its probability is above ``threshold``, so a tie is allowed.
+    If the rules do not yield examples of both verdicts, the scores are null and such URLs are
+    allowed. A null URL is scored as an empty one, and URLs of any length are scored whole.
     Repeated URLs teach once and get equal results. An empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
-    model = train(ruled)
-    probability = model.block_probability(text_or_empty("url")) if model else F.lit(None)
-    scored = with_fields(ruled, F.struct(probability.cast("double").alias("block_probability")))
+    unknown = dict.fromkeys(["log_ratio", "block_probability"], F.lit(None).cast("double"))
+    scored = score(ruled, model) if (model := train(ruled)) else ruled.withColumns(unknown)
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
 
-class _MarkovModel:
-    def __init__(self, counts: pa.Table, verdict: str):
-        pairs = zip(counts["gram"].to_pylist(), counts[verdict].to_pylist())
-        self._uses = {gram: uses for gram, uses in pairs if uses}
-        self._contexts = {}
-        for gram, uses in self._uses.items():
-            total, variety = self._contexts.get(gram[:-1], (0, 0))
-            self._contexts[gram[:-1]] = total + uses, variety + 1
+def _log_ratios(width: int, urls: pa.Array, entries: pa.Table) -> pa.Array:
+    """Smooth each gram's probability from the empty context up to the longest that is known."""
+    lists = character_grams(urls, width)
+    grams = lists.flatten().dictionary_encode()
+
+    def entries_at(start: int, end: int) -> dict[str, np.ndarray]:
+        keys = pc.utf8_slice_codeunits(grams.dictionary, start, end)
+        found = entries.drop_columns("key").take(pc.index_in(keys, entries["key"]))
+        return {name: found[name].fill_null(0).to_numpy() for name in found.column_names}
 
-    def probability(self, gram: str) -> float:
-        """Of the last character after the others, from the empty context to the longest known."""
-        probability = _UNSEEN_PROBABILITY
-        for start in reversed(range(len(gram))):
-            total, variety = self._contexts.get(gram[start:-1], (0, 0))
-            if not total:
-                break
-            uses = self._uses.get(gram[start:], 0)
-            probability = (uses + variety * probability) / (total + variety)
-        return probability
+    chances = {one: np.full(len(grams.dictionary), _UNSEEN_PROBABILITY) for one in _VERDICTS}
+    for start in reversed(range(width)):
+        context, gram = entries_at(start, width - 1), entries_at(start, width)
+        for verdict, chance in chances.items():
+            total, variety = context[f"{verdict}_total"], context[f"{verdict}_variety"]
+            weighted = gram[f"{verdict}_uses"] + variety * chance
+            np.divide(weighted, total + variety, out=chance, where=total > 0)
+    gains = np.log(chances[BLOCK] / chances[ALLOW])[grams.indices.to_numpy()]
+    return pa.array(np.bincount(list_owners(lists), gains) / list_lengths(lists))
 
 
-def _padded(url: Column, max_context: int) -> Column:
-    return F.concat(F.lit(_START * max_context), F.lower(url), F.lit(_END))
+def _padded_url(max_context: int) -> Column:
+    return F.concat(F.lit(_START * max_context), F.lower(valid_text("url")), F.lit(_END))
 
 
 def _uses_by_verdict() -> list[Column]:
     return [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS]
 
 
-def _gram_counts(labelled: DataFrame, max_context: int) -> DataFrame:
-    """Stored uses of the grams of every length. Shorter ones are summed from the longest."""
+def _counts(labelled: DataFrame, max_context: int) -> DataFrame:
+    """The table of both models. Shorter grams are summed from the longest."""
     width = max_context + 1
-    every_gram = F.lit(f"(?s)(?=(.{{{width}}})).")
-    longest = F.regexp_extract_all(_padded(F.col("url"), max_context), every_gram, 1)
+    longest = F.regexp_extract_all(_padded_url(max_context), F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
     suffixes = F.array(*(F.right("gram", F.lit(length + 1)) for length in range(width)))
-    same_context = Window.partitionBy(F.left("gram", F.length("gram") - 1))
-    return stored(
+    context, uses = F.left("gram", F.length("gram") - 1), F.col(ALLOW) + F.col(BLOCK)
+    is_context = F.col("key") != F.col("gram")
+    sums = (
+        F.sum(F.when(applies, amount).otherwise(0)).alias(f"{verdict}_{name}")
+        for verdict in _VERDICTS
+        for name, applies, amount in (
+            ("uses", ~is_context, F.col(verdict)),
+            ("total", is_context, F.col(verdict)),
+            ("variety", is_context & (F.col(verdict) > 0), 1),
+        )
+    )
+    return (
         labelled.select("verdict", F.explode(longest).alias("gram"))
         .groupBy("gram")
         .agg(*_uses_by_verdict())
         .withColumn("gram", F.explode(suffixes))
         .groupBy("gram")
         .agg(*(F.sum(verdict).alias(verdict) for verdict in _VERDICTS))
-        .withColumn("context_uses", F.sum(F.col(ALLOW) + F.col(BLOCK)).over(same_context))
+        .withColumn("context_uses", F.sum(uses).over(Window.partitionBy(context)))
         .where(F.col("context_uses") >= _MIN_CONTEXT_USES)
+        .withColumn("key", F.explode(F.array("gram", context)))
+        .groupBy("key")
+        .agg(F.sum(uses).alias("count"), *sums)
     )
 
 

@@ -1,5 +1,9 @@
-"""Language identification on held-out and odd texts."""
+"""Language identification against a plain scorer, and on held-out and odd texts."""
 
+import math
+import re
+from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -20,20 +24,60 @@ from tests.llm.support import (
 LABELLED = "text string, lang string"
 
 
-@pytest.fixture(scope="module")
-def examples(spark):
+def labelled_rows():
     random = Random(9)
     rows = [(prose(random, 5, lang), lang) for lang in [*SYLLABLES, "aa"] for _ in range(20)]
-    return table(spark, LABELLED, [*rows, ("kalomi " * 99, "cc"), (None, "dd"), ("ignored", None)])
+    return [*rows, ("kalomi " * 99, "cc"), (None, "dd"), ("ignored", None)]
 
 
 @pytest.fixture(scope="module")
-def model(examples):
-    return train(examples)
+def model(spark):
+    return train(table(spark, LABELLED, labelled_rows()))
+
+
+def plain_words(text):
+    return re.findall(r"[^\W\d_]{1,32}", (text or "").lower())
+
+
+def plain_grams(word, length):
+    grams = (f" {word} "[at : at + length] for at in range(len(word) + 3 - length))
+    return [gram for gram in grams if gram != " "]
+
+
+def plain_gains(counts, kind_of):
+    totals, gains = Counter(), {}
+    for (feature, lang), count in counts.items():
+        totals[kind_of(feature), lang] += count
+    shares = {key: count / totals[kind_of(key[0]), key[1]] for key, count in counts.items()}
+    rarest = min(shares.values())
+    for (feature, lang), share in shares.items():
+        gains.setdefault(feature, Counter())[lang] = math.log(share / rarest) + 2
+    return gains
+
+
+def plain_predictions(rows, texts):
+    counts = Counter((word, lang) for text, lang in rows if lang for word in plain_words(text))
+    sizes = Counter(lang for _, lang in counts.elements())
+    languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
+    lengths = 4, 3, 2, 1
+    seen = ((gram, lang) for word, lang in counts for n in lengths for gram in plain_grams(word, n))
+    words, grams = plain_gains(counts, lambda _: 0), plain_gains(Counter(seen), len)
+
+    def gains_of(word):
+        backoffs = ([grams[one] for one in plain_grams(word, n) if one in grams] for n in lengths)
+        known = [words[word]] if word in words else next(filter(None, backoffs), [Counter()])
+        return [sum(one[lang] for one in known) / len(known) for lang in languages]
+
+    for text in texts:
+        scored = [gains_of(word) for word in plain_words(text)]
+        totals = [sum(column) for column in zip(*scored)]
+        best = totals.index(max(totals))
+        votes = (math.exp(one[best]) / sum(map(math.exp, one)) for one in scored if any(one))
+        yield languages[best], pytest.approx(sum(votes) / len(scored), abs=1e-5)
 
 
-def predictions(spark, model, texts):
-    found = by_id(identify(documents(spark, texts), model))
+def predictions(spark, model, texts, **options):
+    found = by_id(identify(documents(spark, texts), model, **options))
     return [(found[at]["lang_pred"], found[at]["score"]) for at in range(len(texts))]
 
 
@@ -52,11 +96,24 @@ def test_known_words_outrank_their_letters_and_unseen_ones_back_off(spark, model
     assert [lang for lang, _ in predictions(spark, model, texts)] == ["cc", "aa", "bb", "cc"]
 
 
-def test_a_small_model_still_scores_every_word(spark, examples):
-    small = train(examples, max_words=5, max_grams=200)
-    assert len(small.words.features) <= 5
-    texts = [prose(Random(10), 2, lang) for lang in SYLLABLES]
-    assert [lang for lang, _ in predictions(spark, small, texts)] == list(SYLLABLES)
+def test_results_equal_a_plain_scorer_however_much_is_broadcast(spark, model):
+    random = Random(10)
+    mixtures = (random.choices([*SYLLABLES], k=3) for _ in range(40))
+    texts = [" ".join(prose(random, 1, lang) for lang in mixture) for mixture in mixtures]
+    texts += ["xçx qqq", "Kalomi", "zaz", *texts[:2], *(text for text, _ in labelled_rows()[:50:9])]
+    whole = predictions(spark, model, texts)
+    assert whole == list(plain_predictions(labelled_rows(), texts))
+    for limit in (0, 200):
+        assert predictions(spark, model, texts, broadcast_uses=limit) == whole
+
+
+def test_equally_rare_words_are_all_known(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=4)]
+    Random(3).shuffle(words)
+    rows = [(" ".join(words[at::200]), ("aa", "bb")[at % 2]) for at in range(200)]
+    model = train(table(spark, LABELLED, rows))
+    found = predictions(spark, model, [text[:14] for text, _ in rows], broadcast_uses=4000)
+    assert [lang for lang, _ in found] == [lang for _, lang in rows]
 
 
 def test_odd_texts(spark, model):

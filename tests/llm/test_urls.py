@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from itertools import product
 from random import Random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm.queries import URL_RULES
-from meterflow.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls, train
+from meterflow.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls, score, train
 from tests.llm.support import by_id, rows_of, table, with_clashes, words
 
 RULES = [UrlRule(ALLOW, "test"), UrlRule(BLOCK, "invalid")]
@@ -63,29 +65,68 @@ def test_probabilities_are_calibrated_where_urls_tell_nothing(spark):
     labelled = [(url, BLOCK if at % 4 == 0 else ALLOW) for at, url in enumerate(urls)]
     model = train(table(spark, "url string, verdict string", labelled))
     fresh = urls_of(spark, invented_urls(7, 300, "aa", "test"))
-    mean = fresh.select(F.avg(model.block_probability(F.col("url")))).first()[0]
+    mean = score(fresh, model).select(F.avg("block_probability")).first()[0]
     assert mean == pytest.approx(0.25, abs=0.05)
 
 
-def test_log_ratio_equals_the_recursive_definition(spark):
-    model = train(apply_rules(urls_of(spark, ruled_urls()), RULES), max_context=2, max_grams=300)
-    counts = model.counts.to_pylist()
-    assert len(counts) <= 300
-    assert {len(row["gram"]) for row in counts} == {1, 2, 3}
-
-    def probability(verdict, context, character):
-        lower = probability(verdict, context[1:], character) if context else 1 / 256
-        seen = +Counter(
-            {row["gram"][-1]: row[verdict] for row in counts if row["gram"][:-1] == context}
-        )
-        return (seen[character] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
-
-    url = "https://kasch.example/ü"
-    text = f"\x02\x02{url}\x03"
-    steps = [(text[at : at + 2], text[at + 2]) for at in range(len(url) + 1)]
-    total = sum(math.log(probability(BLOCK, *step) / probability(ALLOW, *step)) for step in steps)
-    found = urls_of(spark, [url]).select(model.log_ratio(F.col("url"))).first()[0]
-    assert found == pytest.approx(total / len(steps))
+def plain_log_ratio(labelled):
+    """A function of a URL, from models with two characters of context."""
+    following = {}
+    for url, verdict in labelled:
+        text = f"\x02\x02{url}\x03"
+        for at, length in product(range(2, len(text)), range(3)):
+            following.setdefault(text[at - length : at], Counter())[verdict, text[at]] += 1
+
+    def chance(verdict, context, character):
+        lower = chance(verdict, context[1:], character) if context else 1 / 256
+        both = following.get(context, Counter())
+        seen = Counter({one: n for (own, one), n in both.items() if own == verdict})
+        if not seen or both.total() < 3:
+            return lower
+        return (seen[character] + len(seen) * lower) / (seen.total() + len(seen))
+
+    def log_ratio(url):
+        text = f"\x02\x02{url}\x03"
+        steps = [(text[at : at + 2], text[at + 2]) for at in range(len(url) + 1)]
+        return fmean(math.log(chance(BLOCK, *step) / chance(ALLOW, *step)) for step in steps)
+
+    return log_ratio
+
+
+def test_counts_scores_and_calibration_equal_plain_python(spark):
+    random = Random(9)
+    urls = ruled_urls()[200:400] + [f"https://{random.getrandbits(30):x}.test/" for _ in range(9)]
+    urls += invented_urls(10, 30, "aa", "invalid")
+    ruled = apply_rules(urls_of(spark, urls), RULES)
+    model = train(ruled, max_context=2)
+    rows = ruled.select(F.xxhash64("url").alias("lot"), "url", "verdict").sort("lot").collect()
+    firsts = {row.verdict: row for row in reversed(rows)}.values()
+    held_out = [row for row in rows if row.lot % 5 == 0 and row not in firsts]
+    log_ratio = plain_log_ratio(row[1:] for row in rows if row not in held_out)
+
+    asked = urls_of(spark, ["https://kasch.example/ü😀", "", *urls[::9]])
+    whole, joined = (by_id(score(asked, model, limit), "url") for limit in (10**6, 20))
+    assert whole == joined
+    assert all(row["log_ratio"] == pytest.approx(log_ratio(url)) for url, row in whole.items())
+
+    # At the best fit, the errors against Platt's targets are uncorrelated with both inputs.
+    sizes = Counter(row.verdict for row in held_out)
+    targets = {BLOCK: (sizes[BLOCK] + 1) / (sizes[BLOCK] + 2), ALLOW: 1 / (sizes[ALLOW] + 2)}
+    ratios = [round(log_ratio(row.url), 3) for row in held_out]
+    fitted = (1 / (1 + math.exp(-model.slope * ratio - model.intercept)) for ratio in ratios)
+    errors = [targets[row.verdict] - one for row, one in zip(held_out, fitted)]
+    assert [sum(errors), math.sumprod(errors, ratios)] == pytest.approx([0, 0], abs=1e-4)
+
+
+def test_one_example_of_a_verdict_is_enough_and_a_tie_is_allowed(spark):
+    candidates = urls_of(spark, invented_urls(1, 40, "aa", "test"))
+    (lone,) = candidates.where(F.xxhash64("url") % 5 == 0).first()
+    unruled = "https://schungach.example/pfenerung"
+    pages = urls_of(spark, [lone, *invented_urls(2, 50, "bb", "invalid"), unruled])
+    found = by_id(filter_urls(pages, RULES), "url")[unruled]
+    assert found["verdict"] == BLOCK
+    on_the_fence = filter_urls(pages, RULES, threshold=found["block_probability"])
+    assert by_id(on_the_fence, "url")[unruled]["verdict"] == ALLOW
 
 
 def test_null_and_repeated_urls_and_other_columns(spark):
