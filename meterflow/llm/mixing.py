@@ -1,107 +1,235 @@
-"""Deficit round-robin over queues of tokens (Shreedhar and Varghese, 1996).
+"""Deficit round-robin over any number of queues of tokens (Shreedhar and Varghese, 1996).
 
-In every cycle each queue is credited with its share of one window and hands over as many whole
-tokens as it has credit for. The fraction left over is its deficit, which it carries into the next
-cycle. When a queue runs dry, the others divide its share among them.
+In every round each queue is credited with its share of one token, and hands over a token whenever
+it has the credit for a whole one. The fraction left over is its deficit, which it carries on. The
+tokens fill one window after another, so every window holds each queue's share to within about a
+token, and a queue that runs dry simply leaves more room to the others. Within a window, the tokens
+of a document are put side by side as one piece.
 
-Credit grows linearly until then, so the deficits at the start of any cycle follow from the lengths
-of the queues. Any task can therefore take up the rotation exactly where another leaves off.
+Credit grows linearly, so the round of any token follows from its place in its own queue. Rounds
+are therefore cut into stretches of a bounded number of tokens, and a task takes up the rotation
+with exactly the deficits at which the stretch before leaves off. No list of all queues is made.
 """
 
-import math
-from bisect import bisect_left, bisect_right
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
-# Credit is counted in whole fractions of a token, so that no task rounds differently.
-_TOKEN = 1 << 48
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from meterflow.llm.arrays import offsets_of, run_starts
+from meterflow.llm.frames import broadcast_if_few, stored
+from meterflow.series import Series, scans
 
-class Waiting(NamedTuple):
-    """A document in its queue, from the token at ``begin`` to the one before ``end``."""
+# Credit is counted in whole fractions of a token, so that no task rounds differently.
+TOKEN = 1 << 40
+TOKENS_PER_TASK = 1 << 20
+
+_LANE_BITS = 12
+# These two keep all arithmetic within a stretch inside 64 bits.
+_MAX_TASK_TOKENS, _MAX_TASK_ROUNDS = 1 << 22, 1 << 38
+_PARTS_PER_BATCH = 1 << 16
 
-    queue: int
-    begin: int
-    end: int
-    row: int
 
+class _Part(NamedTuple):
+    """The tokens of a document within a stretch, and when the first of them is handed over.
 
-class Piece(NamedTuple):
-    """A stretch of a document and its place in a window."""
+    That is in round ``wait`` of the stretch, before which its queue lacks ``lag + 1`` of credit.
+    ``place`` counts the tokens before it in its queue, and ``start`` those in its document.
+    """
 
+    stretch: int
+    queue: int
+    place: int
     row: int
     start: int
     length: int
-    sequence_id: int
-    offset: int
-
-
-class _Phase(NamedTuple):
-    """Cycles in which no queue runs dry: the credit so far, and that added by each cycle."""
-
-    first_cycle: int
-    credits: list[int]
-    quanta: list[int]
-
-
-class Rotation:
-    """The whole rotation over queues of known lengths. Queues without weight are served last."""
-
-    def __init__(self, lengths: Sequence[int], weights: Sequence[float], window: int):
-        self._lengths, self._window, self._phases = lengths, window, []
-        cycle, credits = 0, [0] * len(lengths)
-        while owed := {
-            queue: length * _TOKEN - credit
-            for queue, (length, credit) in enumerate(zip(lengths, credits))
-            if length * _TOKEN > credit
-        }:
-            shares = {queue: Fraction(weights[queue]) for queue in owed if weights[queue]} or owed
-            scale = Fraction(window * _TOKEN) / sum(shares.values())
-            quanta = [math.ceil(scale * shares.get(queue, 0)) for queue in range(len(lengths))]
-            self._phases.append(_Phase(cycle, credits, quanta))
-            duration = min(-(-owed[queue] // quanta[queue]) for queue in shares)
-            credits = [credit + duration * quantum for credit, quantum in zip(credits, quanta)]
-            cycle += duration
-
-    def cycle_of(self, queue: int, token: int) -> int:
-        """The cycle in which a queue hands over the token with this number."""
-        price = (token + 1) * _TOKEN
-        after = bisect_left(self._phases, price, key=lambda phase: phase.credits[queue])
-        phase = self._phases[after - 1]
-        return phase.first_cycle + (price - phase.credits[queue] - 1) // phase.quanta[queue]
-
-    def serve(self, cycles: range, documents: Iterable[Waiting]) -> Iterator[Piece]:
-        """Run some cycles, given the documents that have a token in them."""
-        queues = [deque() for _ in self._lengths]
-        for document in sorted(documents):
-            queues[document.queue].append(document)
-        served, deficits = self._carried_into(cycles.start)
-        filled = sum(served)
-        for cycle in cycles:
-            for queue, quantum in enumerate(self._phase_of(cycle).quanta):
-                deficits[queue] += quantum
-                while queues[queue] and deficits[queue] >= _TOKEN:
-                    _, begin, end, row = queues[queue][0]
-                    sequence_id, offset = divmod(filled, self._window)
-                    affordable, room = deficits[queue] // _TOKEN, self._window - offset
-                    length = min(affordable, room, end - served[queue])
-                    yield Piece(row, served[queue] - begin, length, sequence_id, offset)
-                    deficits[queue] -= length * _TOKEN
-                    served[queue] += length
-                    filled += length
-                    if served[queue] == end:
-                        queues[queue].popleft()
-
-    def _carried_into(self, cycle: int) -> tuple[list[int], list[int]]:
-        """The tokens that each queue has handed over before a cycle, and its deficit."""
-        first_cycle, credits, quanta = self._phase_of(cycle)
-        elapsed = cycle - first_cycle
-        earned = [credit + elapsed * quantum for credit, quantum in zip(credits, quanta)]
-        served = [min(credit // _TOKEN, length) for credit, length in zip(earned, self._lengths)]
-        return served, [credit % _TOKEN for credit in earned]
-
-    def _phase_of(self, cycle: int) -> _Phase:
-        after = bisect_right(self._phases, cycle, key=lambda phase: phase.first_cycle)
-        return self._phases[after - 1]
+    wait: int
+    lag: int
+    quantum: int
+
+
+class _Pace(NamedTuple):
+    """Rounds in which no weighted queue runs dry, and how they are cut into stretches."""
+
+    first_round: int
+    first_stretch: int
+    rounds_per_stretch: int
+
+
+class _Schedule:
+    """The round of each token. Its size depends only on the number of weighted queues."""
+
+    def __init__(
+        self, weights: Mapping[int, float], sizes: Mapping[int | None, int], tokens_per_task: int
+    ):
+        """``sizes`` has the tokens of each weighted queue and, under None, those of all others."""
+        shares = {queue: Fraction(weights[queue]) for queue in sizes if queue is not None}
+        whole = sum(shares.values())
+        self._quanta = {queue: max(1, share * TOKEN // whole) for queue, share in shares.items()}
+        self._other_tokens, self._paces = sizes.get(None), []
+
+        def pace(credit: int) -> _Pace:
+            rounds = min(tokens_per_task, _MAX_TASK_TOKENS) * TOKEN // credit
+            return _Pace(first_round, stretch, min(max(1, rounds), _MAX_TASK_ROUNDS))
+
+        first_round, stretch, credit = 0, 0, sum(self._quanta.values())
+        for end, quantum in sorted(
+            (_due(queue, sizes[queue] - 1, quantum)[0] + 1, quantum)
+            for queue, quantum in self._quanta.items()
+        ):
+            self._paces.append(pace(credit))
+            stretch -= (first_round - end) // self._paces[-1].rounds_per_stretch
+            first_round, credit = end, credit - quantum
+        self._paces.append(pace(TOKEN))
+
+    def parts(self, queue: int, size: int, begin: int, end: int, row: int) -> Iterator[_Part]:
+        """Cut the document that lies from ``begin`` to ``end`` in a queue of ``size`` tokens."""
+        quantum, opening = self._quanta.get(queue), 0
+        if quantum is None:
+            quantum = max(1, size * TOKEN // self._other_tokens)
+            opening = self._paces[-1].first_round
+        place = begin
+        while place < end:
+            rounds, lag = _due(queue, place, quantum)
+            stretch, first, after = self._stretch_around(opening + rounds)
+            length = min(end, (queue % TOKEN + (after - opening) * quantum) // TOKEN) - place
+            wait = opening + rounds - first
+            yield _Part(stretch, queue, place, row, place - begin, length, wait, lag, quantum)
+            place += length
+
+    def _stretch_around(self, round_no: int) -> tuple[int, int, int]:
+        """A round's stretch, the first round of that, and the first round of the next."""
+        later = bisect_right(self._paces, round_no, key=lambda pace: pace.first_round)
+        first_round, first_stretch, length = self._paces[later - 1]
+        number = (round_no - first_round) // length
+        first = first_round + number * length
+        limits = [first + length, *(pace.first_round for pace in self._paces[later : later + 1])]
+        return first_stretch + number, first, min(limits)
+
+
+def lay_out(
+    documents: DataFrame,
+    weights: Mapping[int, float],
+    window: int,
+    tokens_per_task: int = TOKENS_PER_TASK,
+) -> DataFrame:
+    """Deal the tokens of all documents into windows. Only the last window may be short.
+
+    Returns each piece's ``row``, its ``start`` there and ``length``, and its ``sequence_id`` and
+    ``offset``. The pieces of a window go by queue, and within that in the queue's order.
+
+    Args:
+        documents: A stored table with a unique ``row``, its ``doc_tokens``, the number of its
+            ``queue`` and the ``lot`` by which it waits there. Queues take turns by number. They
+            start with a deficit of that number modulo ``TOKEN``, so random numbers keep many small
+            queues from falling due at once.
+        weights: Positive weights by queue. All other queues start when these have run dry, and
+            then weigh as much as their tokens.
+        window: Tokens per window.
+        tokens_per_task: About how many tokens are dealt at once. It changes no result.
+    """
+    waiting, lanes = _queued(documents)
+    weighted = F.when(F.col("queue").isin(*weights), F.col("queue"))
+    sizes = dict(lanes.groupBy(weighted).sum("lane_tokens").collect())
+    schedule = _Schedule(weights, sizes, tokens_per_task)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            found = (part for row in rows for part in schedule.parts(*row))
+            for some in batched(found, _PARTS_PER_BATCH):
+                yield pa.record_batch(list(np.array(some, np.int64).T), _Part._fields)
+
+    parts = stored(waiting.mapInArrow(cut, ", ".join(f"{name} long" for name in _Part._fields)))
+    schema = "row long, start long, length long, sequence_id long, offset long"
+    pieces = stored(
+        parts.join(broadcast_if_few(_filled_before(parts)), "stretch")
+        .repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stretch")
+        .groupBy("stretch")
+        .applyInArrow(lambda own: _served(own, window), f"{schema}, queue long, place long")
+    )
+    # The few windows that several stretches share are put together here.
+    shared = (
+        pieces.where(F.isnull("offset"))
+        .repartition("sequence_id")
+        .groupBy("sequence_id", "queue", "row")
+        .agg(F.sum("length").alias("length"), *(F.min(at).alias(at) for at in ("place", "start")))
+        .withColumn("offset", _sum_before("length", ["sequence_id"], ["queue", "place"]))
+    )
+    return pieces.where(F.isnotnull("offset")).unionByName(shared).drop("queue", "place")
+
+
+def _due(queue: int, place: int, quantum: int) -> tuple[int, int]:
+    """The rounds that a queue waits before it can afford a token, and the ``lag`` of that token."""
+    return divmod((place + 1) * TOKEN - queue % TOKEN - 1, quantum)
+
+
+def _queued(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arguments of :meth:`_Schedule.parts` for each document, and the sizes of the lanes.
+
+    A queue is cut into lanes by lot, so no task sums up more than a small part of a large one.
+    """
+    laned = documents.withColumn("lane", F.shiftright("lot", 64 - _LANE_BITS))
+    lanes = stored(
+        laned.groupBy("queue", "lane")
+        .agg(F.sum("doc_tokens").alias("lane_tokens"))
+        .withColumn("lane_begin", _sum_before("lane_tokens", ["queue"], ["lane"]))
+        .withColumn("size", F.sum("lane_tokens").over(Window.partitionBy("queue")))
+    )
+    begin = F.col("lane_begin") + _sum_before("doc_tokens", ["queue", "lane"], ["lot", "row"])
+    waiting = (
+        laned.join(broadcast_if_few(lanes), ["queue", "lane"])
+        .withColumn("begin", begin)
+        .select("queue", "size", "begin", F.col("begin") + F.col("doc_tokens"), "row")
+    )
+    return waiting.toDF("queue", "size", "begin", "end", "row"), lanes
+
+
+def _filled_before(parts: DataFrame) -> DataFrame:
+    """Each ``stretch`` with the number of tokens that all earlier ones have ``filled`` in."""
+    sizes = stored(parts.groupBy("stretch").agg(F.sum("length").alias("size")))
+    in_order = Series.of(sizes.withColumn("corpus", F.lit("")), "corpus", ["stretch"])
+    summed = in_order.scan(end=scans.running_sum(F.col("size"))).rows
+    return stored(summed.select("stretch", (F.col("end") - F.col("size")).alias("filled")))
+
+
+def _served(parts: pa.Table, window: int) -> pa.Table:
+    """Run the rounds of one stretch. Pieces of a window that it does not fill get no offset."""
+    parts = parts.sort_by([("queue", "ascending"), ("place", "ascending")])
+    part = _Part(*(parts[name].to_numpy() for name in _Part._fields))
+    filled, n_parts = parts["filled"][0].as_py(), len(parts)
+
+    owners = np.repeat(np.arange(n_parts), part.length)
+    steps = np.arange(len(owners)) - offsets_of(part.length)[owners]
+    rounds = part.wait[owners] + (part.lag[owners] + steps * TOKEN) // part.quantum[owners]
+    turns = rounds * n_parts + owners
+    opening_turns = np.sort(turns)[-filled % window :: window]
+    n_opened = opening_turns.searchsorted(turns, "right")
+
+    firsts, lengths = run_starts(n_opened * n_parts + owners)
+    order = np.argsort(n_opened[firsts], kind="stable")
+    owners, steps, lengths = owners[firsts[order]], steps[firsts[order]], lengths[order]
+    windows, offsets = np.divmod(filled + offsets_of(lengths)[:-1], window)
+    is_shared = (windows * window < filled) | ((windows + 1) * window > filled + len(turns))
+    return pa.table(
+        {
+            "row": part.row[owners],
+            "start": part.start[owners] + steps,
+            "length": lengths,
+            "sequence_id": windows,
+            "offset": pa.array(offsets, mask=is_shared),
+            "queue": part.queue[owners],
+            "place": part.place[owners] + steps,
+        }
+    )
+
+
+def _sum_before(value: str, group: list[str], order: list[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(value).over(so_far) - F.col(value)

@@ -1,35 +1,34 @@
 """Packing documents into training windows that each hold the sources in set proportions.
 
 Each source is a queue of documents in a pseudo-random order, and deficit round-robin deals their
-tokens into the windows. The rotation runs on token counts alone, a bounded stretch of cycles per
-task whatever the size of a source. The ids are joined to the finished layout.
+tokens into the windows. The rotation runs on token counts alone, a bounded stretch per task
+whatever the size and number of sources. The ids are joined to the finished layout.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterflow.llm.arrays import blobs_of, concatenated, list_lengths, portions
-from meterflow.llm.frames import broadcast_if_few, stored, text_or_empty
-from meterflow.llm.mixing import Piece, Rotation, Waiting
+from meterflow.llm.arrays import blobs_of, concatenated, list_lengths, list_owners, portions
+from meterflow.llm.frames import valid_text, workspace
+from meterflow.llm.mixing import TOKENS_PER_TASK, lay_out
 from meterflow.llm.splitting import WordSplitter
 from meterflow.llm.vocabulary import Vocabulary
+from meterflow.sources.literals import literal_rows
 
 WINDOW = 2048
 END_ID = 1
-MAX_QUEUES = 256
-CYCLES_PER_TASK = 1024
 
-_LANE_BITS = 12
 _REMEMBERED_WORDS = 300_000
 # Every look-up passes over the remembered words once, so it should bring many new ones.
 _TEXT_MEGABYTES = 12
 # A word met in just one look-up is forgotten as if that had been this many look-ups ago.
 _NEWCOMER_AGE = 16
-_PLACE = Piece._fields[1:]
+_PLACE = "start", "length", "sequence_id", "offset"
 
 
 def pack(
@@ -39,7 +38,7 @@ def pack(
     window: int = WINDOW,
     end_id: int = END_ID,
     seed: int = 0,
-    cycles_per_task: int = CYCLES_PER_TASK,
+    tokens_per_task: int = TOKENS_PER_TASK,
 ) -> DataFrame:
     """Cut all documents into pieces that fill windows without gaps. Only the last may be short.
 
@@ -56,22 +55,24 @@ def pack(
         docs: Rows with a ``doc_id``, a ``text`` and a ``source``.
         vocabulary: The tokenizer.
         mixture: The weight of each source, which holds in every window until a source runs dry.
-            Null and unnamed sources share one queue that is served last. By default each source
-            weighs as much as its tokens; null sources and all beyond the ``MAX_QUEUES`` largest
-            then share a queue of their combined weight.
+            By default each source weighs as much as its tokens, and so do unnamed sources, which
+            are served after the named ones. Null is a source too. The more sources there are, the
+            shorter their pieces, so merge those whose shares need no control.
         window: Tokens per window.
         end_id: The id that follows each document.
         seed: Chooses the order within the queues.
-        cycles_per_task: How many windows, roughly, are laid out at once. It changes no result.
+        tokens_per_task: How many tokens, roughly, are laid out at once. It changes no result.
     """
     if window < 1 or any(weight < 0 for weight in (mixture or {}).values()):
         raise ValueError("a window must hold a token, and no weight may be negative")
-    tokens = _tokenized(docs, vocabulary, end_id, seed)
-    sources = sorted(mixture) if mixture else _largest_sources(tokens)
-    waiting, lengths = _queued(tokens, sources)
-    weights = [0, *(mixture[source] for source in sources)] if mixture else lengths
-    layout = _layout(waiting, Rotation(lengths, weights, window), cycles_per_task)
-    return _with_ids(layout, tokens, vocabulary.id_type)
+    spark = docs.sparkSession
+    with workspace(spark) as keep:
+        tokens = keep(_tokenized(docs, vocabulary, end_id, seed))
+        documents = tokens.select("row", "doc_tokens", "lot", _queue(seed))
+        layout = lay_out(documents, _weights(spark, mixture or {}, seed), window, tokens_per_task)
+        in_order = F.sort_array(F.collect_list(F.struct(*_PLACE)))
+        places = keep(layout.repartition("row").groupBy("row").agg(in_order.alias("places")))
+    return _with_ids(places, tokens, vocabulary.id_type)
 
 
 def windows(pieces: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ class _Encoder:
 
 
 def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
-    """Stored rows with packed ``ids``, ``doc_tokens``, a random ``lot`` and a unique ``row``."""
+    """Rows with packed ``ids``, ``doc_tokens``, a random ``lot`` and a unique ``row``."""
     # A Python worker keeps its copy of a broadcast value from one task to the next.
     worker_state = docs.sparkSession.sparkContext.broadcast({})
 
@@ -124,84 +125,35 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int)
         return pa.concat_arrays([encoder.encode(some) for some in portions(texts, _TEXT_MEGABYTES)])
 
     end = F.lit(np.array([end_id], vocabulary.id_type).tobytes())
-    ids = F.concat(encode(F.make_valid_utf8(text_or_empty())), end).alias("ids")
-    return stored(
-        docs.select("doc_id", F.col("source").cast("string"), ids).select(
-            "*",
-            (F.length("ids") / vocabulary.id_type.itemsize).cast("long").alias("doc_tokens"),
-            F.xxhash64(F.lit(seed), "doc_id", "ids").alias("lot"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+    ids = F.concat(encode(valid_text()), end).alias("ids")
+    return docs.select("doc_id", F.col("source").cast("string"), ids).select(
+        "*",
+        (F.length("ids") / vocabulary.id_type.itemsize).cast("long").alias("doc_tokens"),
+        F.xxhash64(F.lit(seed), "doc_id", "ids").alias("lot"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
-def _largest_sources(tokens: DataFrame) -> list[str]:
-    sizes = tokens.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_QUEUES)
-    return sorted(row.source for row in largest.collect())
+def _queue(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "source").alias("queue")
 
 
-def _queued(tokens: DataFrame, sources: Sequence[str]) -> tuple[DataFrame, list[int]]:
-    """Each document's place in its queue, and the tokens in each queue. Queue 0 takes the rest.
-
-    A queue is cut into lanes by lot, so no task sums up more than a small part of a source.
-    """
-    named = F.lit(sources).cast("array<string>")
-    queue = F.coalesce(F.array_position(named, F.col("source")), F.lit(0))
-    laned = tokens.withColumns({"queue": queue, "lane": F.shiftright("lot", 64 - _LANE_BITS)})
-    lanes = stored(
-        laned.groupBy("queue", "lane")
-        .agg(F.sum("doc_tokens").alias("size"))
-        .withColumn("lane_begin", _sum_before("size", ["queue"], ["lane"]))
-    )
-    lengths = dict(lanes.groupBy("queue").sum("size").collect())
-    in_lane = _sum_before("doc_tokens", ["queue", "lane"], ["lot", "doc_id", "source", "row"])
-    waiting = (
-        laned.join(broadcast_if_few(lanes), ["queue", "lane"])
-        .withColumn("begin", F.col("lane_begin") + in_lane)
-        .withColumn("end", F.col("begin") + F.col("doc_tokens"))
-        .select(*Waiting._fields)
-    )
-    return waiting, [lengths.get(number, 0) for number in range(len(sources) + 1)]
-
-
-def _sum_before(value: str, group: list[str], order: list[str]) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(value).over(so_far) - F.col(value)
-
-
-def _layout(waiting: DataFrame, rotation: Rotation, cycles_per_task: int) -> DataFrame:
-    """Run the rotation in parallel stretches of cycles. Returns the fields of :class:`Piece`."""
-
-    @F.arrow_udf("long")
-    def stretch_of(queues: pa.Array, tokens: pa.Array) -> pa.Array:
-        cycles = map(rotation.cycle_of, queues.to_pylist(), tokens.to_pylist())
-        return pa.array([cycle // cycles_per_task for cycle in cycles], pa.int64())
-
-    def serve(documents: pa.Table) -> pa.Table:
-        first = documents["stretch"][0].as_py() * cycles_per_task
-        queued = map(Waiting, *(documents[name].to_pylist() for name in Waiting._fields))
-        pieces = list(rotation.serve(range(first, first + cycles_per_task), queued))
-        columns = np.array(pieces, np.int64).reshape(-1, len(Piece._fields)).T
-        return pa.table(list(columns), Piece._fields)
-
-    stretches = F.sequence(stretch_of("queue", "begin"), stretch_of("queue", F.col("end") - 1))
-    schema = ", ".join(f"{name} long" for name in Piece._fields)
-    dealt = waiting.withColumn("stretch", F.explode(stretches))
-    return dealt.groupBy("stretch").applyInArrow(serve, schema)
+def _weights(spark: SparkSession, mixture: Mapping[str, float], seed: int) -> dict[int, float]:
+    """The positive weights by the number of their source's queue."""
+    named = [(source, float(weight)) for source, weight in mixture.items() if weight]
+    table = literal_rows(spark, named, StructType.fromDDL("source string, weight double"))
+    return dict(table.select(_queue(seed), "weight").collect())
 
 
-def _with_ids(layout: DataFrame, tokens: DataFrame, id_type: np.dtype) -> DataFrame:
+def _with_ids(places: DataFrame, tokens: DataFrame, id_type: np.dtype) -> DataFrame:
     """Bring each document together with its pieces, which tile its ids in order."""
-    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE)))
-    places = layout.groupBy("row").agg(in_order.alias("places"))
     placed = tokens.join(places, "row").select("doc_id", "source", "doc_tokens", "places", "ids")
     schema = placed.select(*placed.columns[:3], F.inline("places"), "ids").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch):
-                owners = np.repeat(np.arange(len(portion)), list_lengths(portion["places"]))
+                owners = list_owners(portion["places"])
                 documents = portion.drop_columns(["places", "ids"]).take(owners)
                 pieces = portion["places"].flatten()
                 ids = np.frombuffer(b"".join(portion["ids"].to_pylist()), id_type).astype("<u4")

@@ -1,15 +1,15 @@
 """Packing loses no token, leaves no gap and keeps the mixture."""
 
-from collections import Counter
+from collections import Counter, deque
+from itertools import batched, groupby
 from random import Random
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm.mixing import Rotation, Waiting
-from meterflow.llm.packing import END_ID, MAX_QUEUES, pack, windows
+from meterflow.llm.mixing import TOKEN, lay_out
+from meterflow.llm.packing import END_ID, pack, windows
 from tests.llm.support import prose, rows_of, table, with_clashes
 from tests.support import grouped, records
 
@@ -34,7 +34,7 @@ def assert_adjacent(pieces, place):
 
 def test_documents_and_windows_can_be_put_together(spark, vocabulary, tokenizer):
     rows = corpus()
-    packed = pack(table(spark, SCHEMA, rows), vocabulary, window=256, cycles_per_task=7)
+    packed = pack(table(spark, SCHEMA, rows), vocabulary, window=256, tokens_per_task=1800)
     by_document = grouped(records(packed, "doc_id", "start"), "doc_id")
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
@@ -52,7 +52,7 @@ def test_documents_and_windows_can_be_put_together(spark, vocabulary, tokenizer)
 
 def test_every_window_holds_the_mixture_until_a_source_runs_dry(spark, vocabulary):
     mixture = {"web": 0.5, "books": 0.33, "code": 0.17}
-    packed = pack(table(spark, SCHEMA, corpus()), vocabulary, mixture, 250, cycles_per_task=5)
+    packed = pack(table(spark, SCHEMA, corpus()), vocabulary, mixture, 250, tokens_per_task=1250)
     pieces = records(packed, "sequence_id", "offset")
     last_of = {piece["source"]: piece["sequence_id"] for piece in pieces}
     n_mixed, so_far = min(last_of[source] for source in mixture), Counter()
@@ -71,38 +71,66 @@ def test_every_window_holds_the_mixture_until_a_source_runs_dry(spark, vocabular
 
 def test_partitioning_changes_nothing(spark, vocabulary):
     docs = table(spark, SCHEMA, corpus())
-    at_once = pack(docs.coalesce(1), vocabulary, window=100, cycles_per_task=10_000)
-    in_steps = pack(docs.repartition(7), vocabulary, window=100, cycles_per_task=3)
+    at_once = pack(docs.coalesce(1), vocabulary, window=100, tokens_per_task=1_000_000)
+    in_steps = pack(docs.repartition(7), vocabulary, window=100, tokens_per_task=300)
     assert records(at_once, "doc_id", "start") == records(in_steps, "doc_id", "start")
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 90), st.integers(0, 9)), max_size=5), st.integers(1, 20))
-def test_any_cycle_takes_up_the_deficits_of_those_before(queues, window):
-    lengths, weights = [length for length, _ in queues], [weight for _, weight in queues]
-    rotation = Rotation(lengths, weights, window)
-    waiting = [Waiting(queue, 0, length, queue) for queue, length in enumerate(lengths) if length]
-    last_cycles = {one: rotation.cycle_of(one.queue, one.end - 1) for one in waiting}
-    cycles = range(max(last_cycles.values(), default=-1) + 1)
-    one_by_one = [
-        piece
-        for cycle in cycles
-        for piece in rotation.serve(
-            range(cycle, cycle + 1), [one for one in waiting if last_cycles[one] >= cycle]
-        )
+def plain_round_robin(documents, weights, window):
+    """One token at a time: first the weighted queues, then the others by their sizes."""
+    queues, stream = {}, []
+    for row, n_tokens, queue, lot in sorted(documents, key=lambda one: (*one[2:], one[0])):
+        queues.setdefault(queue, deque()).extend((queue, lot, row, at) for at in range(n_tokens))
+    deficits = {queue: queue % TOKEN for queue in queues}
+    for shares in (
+        {queue: weights[queue] for queue in queues if queue in weights},
+        {queue: len(tokens) for queue, tokens in queues.items() if queue not in weights},
+    ):
+        quanta = {queue: share * TOKEN // sum(shares.values()) for queue, share in shares.items()}
+        while any(queues[queue] for queue in quanta):
+            for queue, quantum in quanta.items():
+                deficits[queue] += quantum
+                if deficits[queue] >= TOKEN and queues[queue]:
+                    deficits[queue] -= TOKEN
+                    stream.append(queues[queue].popleft())
+    for number, tokens in enumerate(batched(stream, window)):
+        for row, run in groupby(enumerate(sorted(tokens)), key=lambda placed: placed[1][2]):
+            (offset, (*_, start)), *others = run
+            yield row, start, 1 + len(others), number, offset
+
+
+@pytest.mark.parametrize(
+    "n_queues, n_weighted, window, per_task", [(5, 3, 16, 7), (90, 0, 50, 333), (9, 9, 1, 99)]
+)
+def test_pieces_equal_a_sequential_round_robin(sliced, n_queues, n_weighted, window, per_task):
+    random = Random(n_queues)
+    queues = [random.getrandbits(64) - 2**63 for _ in range(n_queues)]
+    weights = {queue: random.choice([1, 2, 7, 60]) for queue in [*queues[:n_weighted], 0]}
+    documents = [
+        (row, random.choice([1, 3, 20, 150]), random.choice(queues), random.randrange(-9, 9) << 59)
+        for row in range(120)
     ]
-    assert sum(piece.length for piece in one_by_one) == sum(lengths)
-    assert not waiting or one_by_one == list(rotation.serve(cycles, waiting))
+    given = table(sliced, "row long, doc_tokens long, queue long, lot long", documents)
+    pieces = lay_out(given, weights, window, per_task).collect()
+    assert sorted(map(tuple, pieces)) == sorted(plain_round_robin(documents, weights, window))
+
+
+def test_each_of_many_equal_sources_keeps_its_share_in_every_window(spark, vocabulary):
+    docs = table(spark, SCHEMA, [(at, " a" * 199, f"site {at}") for at in range(300)])
+    by_window = grouped(records(pack(docs, vocabulary, tokens_per_task=9999)), "sequence_id")
+    for number in range(300 * 200 // 2048):
+        assert len({piece["source"] for piece in by_window[number]}) == 300
+        assert {piece["length"] for piece in by_window[number]} == {6, 7}
 
 
 def test_repeated_rows_null_ids_and_very_many_sources(spark, vocabulary):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", None)]
-    rows += [(at, None, f"site {at}") for at in range(2, MAX_QUEUES + 50)]
+    rows += [(at, None, f"site {at}") for at in range(2, 3000)]
     docs = with_clashes(table(spark, SCHEMA, rows), "ids", "row", "queue", "lot")
     tokens = Counter()
     for piece in rows_of(pack(docs, vocabulary)):
         tokens[piece["doc_id"]] += piece["length"]
-    assert tokens == {1: 6, None: 2} | dict.fromkeys(range(2, MAX_QUEUES + 50), 1)
+    assert tokens == {1: 6, None: 2} | dict.fromkeys(range(2, 3000), 1)
 
 
 def test_broken_bytes_count_as_replacement_characters(spark, vocabulary, tokenizer):
