@@ -4,8 +4,8 @@ The machine reads a conversation's roles in order. For each it moves to the next
 turn's segments: markers and escaped text, each with a loss flag. A role for which the state has no
 transition makes the conversation invalid. All of it runs as Spark SQL expressions.
 
-A long conversation is cut into parts by turn number. Each part is run from every state, and
-chaining those outcomes gives the verdict, so no task needs the whole conversation.
+A long conversation is sorted across tasks and cut into parts of equally many turns. Each part is
+run from every state, and chaining those outcomes gives the verdict, so no task needs it whole.
 """
 
 from collections.abc import Mapping
@@ -16,12 +16,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import literal_pattern, text_or_empty
+from meterflow.llm.frames import (
+    broadcast_if_few,
+    literal_pattern,
+    numbered,
+    stored,
+    text_or_empty,
+    workspace,
+)
 
 START = "start"
 TURNS_PER_PART = 1024
 
 _ESCAPE = "\\"
+_TIE_CHARS = 64
 
 
 class Role(NamedTuple):
@@ -109,25 +117,25 @@ def format_chats(
     but very long conversations have one part.
 
     Invalid conversations are flagged and formatted all the same. A null text or role counts as
-    empty, and texts of any length are kept whole. Turns go by number with nulls last, ties by role
-    and then text; a repeated row is one more turn. Rows with a null ``conv_id`` form one
-    conversation. An empty table gives no rows, and other columns are ignored.
+    empty, and texts of any length are kept whole. Turns go by number with nulls last. Ties go by
+    the first 64 characters of role and text and then by a hash of both, and a repeated row is one
+    more turn; no part has more than ``turns_per_part``, whatever their numbers. Rows with a null
+    ``conv_id`` form one conversation. An empty table gives no rows, and other columns are ignored.
     """
-    turn = F.col("turn")
-    stretch = F.struct(turn.isNull().alias("is_last"), F.floor(turn / turns_per_part).alias("at"))
-    keyed = turns.select(
-        F.struct("conv_id", stretch.alias("stretch")).alias("key"),
-        turn,
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    parts = keyed.groupBy("key").agg(_in_order("turn", "role", "text").alias("turns"))
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    keyed = turns.select(F.struct("conv_id").alias("key"), "turn", *said)
+    long_keys = stored(keyed.groupBy("key").count().where(F.col("count") > turns_per_part))
+    if n_long := long_keys.count():
+        long_keys = broadcast_if_few(long_keys, n_long)
+        short, long = (keyed.join(long_keys, "key", how) for how in ("anti", "semi"))
+        parts = _single_parts(short, template).unionByName(_cut(long, template, turns_per_part))
+    else:
+        parts = _single_parts(keyed, template)
     emitted = F.flatten(F.transform("turns", lambda one: _emit(template, one.role, one.text)))
     begun = F.array_prepend(emitted, _segment(template.begin))
-    return (
-        parts.join(_verdicts(keyed, template), "key")
-        .withColumn("segments", F.when(F.col("part") == 0, begun).otherwise(emitted))
-        .select("key.conv_id", "part", "n_parts", "is_valid", "segments", _joined_segments())
+    segments = F.when(F.col("part") == 0, begun).otherwise(emitted)
+    return parts.withColumn("segments", segments).select(
+        "key.conv_id", "part", "n_parts", "is_valid", "segments", _joined_segments()
     )
 
 
@@ -169,35 +177,65 @@ def learned_text(segments: Column, template: Template = INSTRUCT) -> Column:
     return template.unescape(F.array_join(learned.text, ""))
 
 
-def _verdicts(keyed: DataFrame, template: Template) -> DataFrame:
-    """For each ``key``, its ``part``, ``n_parts`` and whether the conversation ``is_valid``."""
+def _single_parts(keyed: DataFrame, template: Template) -> DataFrame:
+    """Each conversation's ``turns`` in order, as its only part."""
+    ordered = _in_order(*_turn_order(), "role", "text").alias("turns")
+    is_valid = _is_final(template, _state_after(template, F.lit(START)))
+    details = {"part": F.lit(0), "n_parts": F.lit(1), "is_valid": is_valid}
+    spoken = F.arrays_zip("turns.role", "turns.text")
+    whole = keyed.repartition("key").groupBy("key").agg(ordered)
+    return whole.withColumn("turns", spoken).withColumns(details)
+
+
+def _cut(keyed: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """The parts of long conversations, cut by the rank of their turns."""
     states = F.lit(list(template.transitions))
+    exits = F.transform(states, lambda entry: _state_after(template, entry)).alias("exits")
+
+    def cross(state: Column, part: Column) -> Column:
+        return F.get(part.exits, F.array_position(states, state).cast("int") - 1)
+
+    with workspace(keyed.sparkSession) as keep:
+        distinct = stored(keyed.withColumn("copy", F.monotonically_increasing_id()))
+        ranked, _ = numbered(distinct, "rank", "key", *_turn_order(), "copy")
+        firsts = stored(ranked.groupBy("key").agg(F.min("rank").alias("first")))
+        part = F.floor((F.col("rank") - F.col("first")) / turns_per_part).cast("int")
+        parts = keep(
+            ranked.join(broadcast_if_few(firsts), "key")
+            .groupBy("key", part.alias("part"))
+            .agg(_in_order("rank", F.struct("role", "text").alias("said")).said.alias("turns"))
+        )
+        is_valid = _is_final(template, F.aggregate("parts", F.lit(START), cross))
+        verdicts = keep(
+            parts.select("key", "part", exits)
+            .groupBy("key")
+            .agg(_in_order("part", "exits").alias("parts"))
+            .select("key", F.size("parts").alias("n_parts"), is_valid.alias("is_valid"))
+        )
+    return parts.join(broadcast_if_few(verdicts), "key")
+
+
+def _turn_order() -> list[Column]:
+    """Short sort keys, since Spark samples them to share out a long conversation."""
+    starts = (F.left(name, F.lit(_TIE_CHARS)) for name in ("role", "text"))
+    return [F.isnull("turn"), F.col("turn"), *starts, F.xxhash64("role", "text")]
+
+
+def _state_after(template: Template, entry: Column) -> Column:
+    """Run the machine over ``turns``. It gives null from the first role on that is out of place."""
 
     def step(state: Column, role: Column) -> Column:
-        """The next state, or null from the first role on that is out of place."""
         following = F.when(F.lit(False), START)
         for before, moves in template.transitions.items():
             for allowed, after in moves.items():
                 following = following.when((state == before) & (role == allowed), after)
         return following
 
-    def cross(state: Column, part: Column) -> Column:
-        return F.get(part.exits, F.array_position(states, state).cast("int") - 1)
+    return F.aggregate("turns.role", entry, step)
 
-    last_state = F.aggregate("parts", F.lit(START), cross)
-    return (
-        keyed.groupBy("key")
-        .agg(_in_order("turn", "role").role.alias("roles"))
-        .withColumn("exits", F.transform(states, lambda entry: F.aggregate("roles", entry, step)))
-        .groupBy("key.conv_id")
-        .agg(_in_order("key", "exits").alias("parts"))
-        .select(
-            F.col("parts.key").alias("keys"),
-            F.size("parts").alias("n_parts"),
-            F.coalesce(last_state.isin(*template.final_states), F.lit(False)).alias("is_valid"),
-        )
-        .select("n_parts", "is_valid", F.posexplode("keys").alias("part", "key"))
-    )
+
+def _is_final(template: Template, state: Column) -> Column:
+    return F.coalesce(state.isin(*template.final_states), F.lit(False))
 
 
 def _emit(template: Template, role: Column, text: Column) -> Column:
@@ -220,7 +258,7 @@ def _joined_segments() -> Column:
     return F.array_join("segments.text", "").alias("text")
 
 
-def _in_order(*columns: str) -> Column:
+def _in_order(*columns: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 

@@ -21,6 +21,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _LOUD_MARK = "[#*$%&|<>!?=~^]"
 _WINDOW_WORDS = 3
+_SENTENCE_END = r"""[.!?…:]["'“”‘’«»)\]]*+(?:\s|$)"""
+# The sentence marks of East Asian, Arabic, Indic, Armenian, Ethiopic, Burmese, Khmer and Tibetan
+# script, and the letters of Thai and Lao, which are written without any.
+_OTHER_SCRIPTS_END = r"[。．！？؟۔।॥։።။។།\x{0E01}-\x{0EDF}]"
 
 # Lower-case phrases of legal notices, consent banners and calls to action.
 BOILERPLATE_PHRASES = (
@@ -63,7 +67,7 @@ def is_navigation(line: Column) -> Column:
     """A menu or breadcrumb trail of short items between separators, or a lone link label."""
     n_separators = F.regexp_count(line, F.lit("[|>»›·•](?: |$)"))
     is_trail = (n_separators >= 2) & (F.length(line) <= n_separators * _LONGEST_MENU_ITEM)
-    return is_trail | line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_LABELS)})\W*+$")
+    return is_trail | line.rlike(rf"(?iU)^\W*+(?:{'|'.join(MENU_LABELS)})\W*+$")
 
 
 def is_boilerplate(line: Column) -> Column:
@@ -83,7 +87,7 @@ def is_overpunctuated(line: Column) -> Column:
 
 def is_unpunctuated(line: Column) -> Column:
     """No sentence ends anywhere in the line. Prose that only lacks its last full stop stays."""
-    return ~line.endswith(".") & ~line.rlike(r"""[.!?…:]["'”’»)\]]*+(?:\s|$)|[。！？؟।]""")
+    return ~line.endswith(".") & ~line.rlike(f"{_SENTENCE_END}|{_OTHER_SCRIPTS_END}")
 
 
 LINE_RULES = {

@@ -79,6 +79,15 @@ def test_a_very_long_conversation_stays_in_bounded_parts(spark):
     assert all(part["is_valid"] and len(part["segments"]) <= 3 * 99 + 1 for part in parts)
 
 
+def test_tied_null_and_repeated_turns_stay_in_bounded_parts(spark):
+    rows = [(1, None, "user", "x")] * 5000 + [(None, 7, "user", f"{at:80}") for at in range(500)]
+    turns = table(spark, SCHEMA, [*rows, (2, 0, "user", "short")])
+    parts = format_chats(turns, turns_per_part=99)
+    assert max(len(part["segments"]) for part in rows_of(parts)) == 3 * 99 + 1
+    uncut = whole_conversations(format_chats(turns, turns_per_part=5000))
+    assert by_id(whole_conversations(parts), "conv_id") == by_id(uncut, "conv_id")
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(None, 0, "user", None), (None, 1, "assistant", "é😀"), (None, 1, "assistant", "é😀")]

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from random import Random
 
-from meterflow.llm.quality import COUNTS, QualityRules, assess
+from meterflow.llm.quality import BOILERPLATE_PHRASES, COUNTS, MENU_LABELS, QualityRules, assess
 from meterflow.llm.queries import document_quality
 from tests.llm.support import by_id, documents, prose, rows_of, sample_rows, with_clashes
 
@@ -44,6 +44,53 @@ def test_counts_equal_plain_python(spark):
         assert not (found[at]["base_failed"] and found[at]["kept"])
 
 
+def plain_fault(line):
+    n_separators = len(re.findall("[|>»›·•](?: |$)", line))
+    if n_separators >= 2 and len(line) <= 30 * n_separators:
+        return "navigation"
+    if re.sub(r"^\W+|\W+$", "", line).lower() in MENU_LABELS:
+        return "navigation"
+    if len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES):
+        return "boilerplate"
+    n_runs = len(re.findall("[#*$%&|<>!?=~^]{2,}", line))
+    if n_runs >= max(2, len(line) / 25) or len(re.findall("[#*$%&|<>]", line)) > len(line) / 4:
+        return "overpunctuated"
+    ends = (word.rstrip("\"'”»)]")[-1:] for word in line.split())
+    return None if set(ends) & set(".!?…:") or "。" in line else "unpunctuated"
+
+
+def test_line_verdicts_equal_plain_python(spark):
+    random = Random(17)
+    fragments = [*BAD_LINES, "Next", "HOME", " | ", "!! ", ". ", '." ', "#", "語。", "да ", "3.5"]
+
+    def line():
+        junk = "".join(random.choices(fragments, k=random.randint(0, 4)))
+        return junk + prose(random, random.choice([0, 0, 0, 1, 4]))
+
+    texts = ["\n".join(line() for _ in range(random.randint(1, 9))) for _ in range(400)]
+    found = by_id(assess(documents(spark, texts), QualityRules(min_words=5)))
+    for at, text in enumerate(texts):
+        judged = [(one, plain_fault(one) if one.strip() else None) for one in text.split("\n")]
+        n_lost = sum(len(one) for one, fault in judged if fault)
+        loses_little = 100 * n_lost <= 30 * (len(text) - text.count("\n"))
+        assert found[at]["removals"] == [fault for _, fault in judged if fault]
+        assert found[at]["clean_text"] == "\n".join(one for one, fault in judged if not fault)
+        assert found[at]["kept"] == (loses_little and not found[at]["base_failed"])
+
+
+def test_prose_in_other_scripts_stays(spark):
+    lines = [
+        "Компания Next открыла новый магазин в центре города.",
+        "他点击了 Home 按钮。然后页面就打开了。",
+        "Το κουμπί Menu ανοίγει τις ρυθμίσεις.",
+        "یہ ایک مکمل جملہ ہے۔",
+        "ประโยคภาษาไทยไม่มีจุดท้ายประโยค",
+        "Er sagte: „Das genügt.“",
+    ]
+    found = by_id(assess(documents(spark, lines)))
+    assert [found[at]["clean_text"] for at in range(len(lines))] == lines
+
+
 def test_bad_lines_go_and_prose_stays(spark):
     body = f"{prose(Random(7), 8)}\n\nIt costs $5 & is 10% off. It lacks its last full stop"
     found = by_id(assess(documents(spark, [f"{line}\n{body}" for line in BAD_LINES])))
