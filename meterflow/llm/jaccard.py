@@ -10,6 +10,11 @@ Candidates come from PartEnum signatures, and every link is verified on the whol
 4. Sets with the same anchor and outcome form a *family*. Families that share a signature are
    compared in blocks of bounded size, which finds every link that is still missing.
 
+Pages of one template cannot avoid *stock* signatures, made of the template alone, though few of them
+are similar. Two similar sets either share an uncommon shingle, or their common shingles alone reach
+the threshold. So a set with a stock signature takes two *seats* in steps 3 and 4. In one it signs
+each uncommon shingle too; in the other it meets only sets with which the sizes allow a link.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
 
@@ -31,6 +36,7 @@ from meterflow.llm.frames import (
     spare_name,
     stored,
     text_or_empty,
+    workspace,
 )
 from meterflow.llm.overlaps import overlap_matrix, spanning_links
 from meterflow.llm.partenum import Signer, Similarity
@@ -43,6 +49,9 @@ _MATCHING_SPARE = 2.5
 _COMMON_FROM_HOLDERS = 16
 _MAX_COMMON_SHINGLES = 500_000
 _MAX_SETS_PER_BLOCK = 1024
+# A seat is a set's node under a percentage, by which typical sets come first. Stock seats are
+# negative.
+_NODE_BITS, _STOCK = 56, -(1 << 63)
 
 
 def similarity_components(
@@ -63,17 +72,18 @@ def similarity_components(
         similarity: Shingle length and threshold.
         block_shingles: About how many shingles a task compares at once. It changes no result.
     """
-    corpus = _Corpus.of(docs, similarity)
-    groups = _groups(corpus, block_shingles)
-    smallest = stored(groups.groupBy("group").agg(F.min("copy_of").alias("component_id")))
-    named = stored(groups.join(broadcast_if_few(smallest), "group").drop("group"))
-    doc_id = F.col("key.id").alias("doc_id")
-    loners = corpus.rows.where(F.isnull("set_id")).select(doc_id, "n_shingles", doc_id, doc_id)
-    return (
-        corpus.rows.join(broadcast_if_few(named), "set_id")
-        .select(doc_id, "n_shingles", "component_id", "copy_of")
-        .union(loners)
-    )
+    with workspace(docs.sparkSession) as keep:
+        corpus = _Corpus.of(docs, similarity)
+        groups = _groups(corpus, block_shingles)
+        smallest = stored(groups.groupBy("group").agg(F.min("copy_of").alias("component_id")))
+        named = stored(groups.join(broadcast_if_few(smallest), "group").drop("group"))
+        doc_id = F.col("key.id").alias("doc_id")
+        loners = corpus.rows.where(F.isnull("set_id")).select(doc_id, "n_shingles", doc_id, doc_id)
+        return keep(
+            corpus.rows.join(broadcast_if_few(named), "set_id")
+            .select(doc_id, "n_shingles", "component_id", "copy_of")
+            .union(loners)
+        )
 
 
 def similar_pairs(
@@ -85,15 +95,17 @@ def similar_pairs(
     :func:`similarity_components`; odd input is treated as described there. A crowd of near copies
     has quadratically many links, so prefer that function unless the links themselves are needed.
     """
-    corpus = _Corpus.of(docs, similarity)
-    sets, signatures = _candidates(corpus)
-    members = stored(_anchored(sets, signatures).withColumn("is_linked", F.lit(False)))
-    links = _family_links(members, signatures, similarity, block_shingles, np.nonzero)
-    names = sets.join(corpus.copies(), "set_id")
-    for end in ("left", "right"):
-        links = links.join(names.selectExpr(f"node AS {end}", f"copy_of AS {end}_id"), end)
-    ends = F.sort_array(F.array("left_id", "right_id"))
-    return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"))
+    with workspace(docs.sparkSession) as keep:
+        corpus = _Corpus.of(docs, similarity)
+        sets, signatures = _candidates(corpus)
+        members = stored(_anchored(sets, signatures).withColumn("is_linked", F.lit(False)))
+        links = _links(_tiled(members, signatures, block_shingles), similarity, np.nonzero)
+        names = sets.join(corpus.copies(), "set_id")
+        for end in ("left", "right"):
+            links = links.join(names.selectExpr(f"node AS {end}", f"copy_of AS {end}_id"), end)
+        ends = F.sort_array(F.array("left_id", "right_id"))
+        pairs = links.dropDuplicates(["left", "right"])
+        return keep(pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id")))
 
 
 def drop_near_copies(
@@ -104,19 +116,20 @@ def drop_near_copies(
     Null ids come last, and of repeated rows one stays. Texts without words link with nothing, so
     they all stay. Columns are returned as they came.
     """
-    corpus = _Corpus.of(docs, similarity)
-    grouped = corpus.rows.join(broadcast_if_few(_groups(corpus, block_shingles)), "set_id")
-    keys = stored(grouped.groupBy("group", "key").count())
-    first_key = F.min_by("key", F.struct(F.isnull("key.id"), "key")).alias("key")
-    winners = keys.groupBy("group").agg(first_key).select("key")
     key = spare_name()
-    repeated_winners, contested = (
-        broadcast_if_few(stored(chosen.select(F.col("key").alias(key))))
-        for chosen in (
-            keys.where("count > 1").join(winners, "key", "semi"),
-            keys.join(winners.withColumn("count", F.lit(1)), ["key", "count"], "anti"),
+    with workspace(docs.sparkSession) as keep:
+        corpus = _Corpus.of(docs, similarity)
+        grouped = corpus.rows.join(broadcast_if_few(_groups(corpus, block_shingles)), "set_id")
+        keys = stored(grouped.groupBy("group", "key").count())
+        first_key = F.min_by("key", F.struct(F.isnull("key.id"), "key")).alias("key")
+        winners = keys.groupBy("group").agg(first_key).select("key")
+        repeated_winners, contested = (
+            broadcast_if_few(keep(chosen.select(F.col("key").alias(key))))
+            for chosen in (
+                keys.where("count > 1").join(winners, "key", "semi"),
+                keys.join(winners.withColumn("count", F.lit(1)), ["key", "count"], "anti"),
+            )
         )
-    )
     keyed = docs.withColumn(key, document_key(text_or_empty()))
     once_each = keyed.join(repeated_winners, key, "semi").dropDuplicates([key])
     return keyed.join(contested, key, "anti").union(once_each).drop(key)
@@ -206,26 +219,47 @@ def _features(
             yield owners, np.concatenate(derived).view(np.int64)
 
 
-def _exploded(sets: DataFrame, similarity: Similarity, derive: Callable, name: str) -> DataFrame:
+def _shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _features(batches, similarity, derive):
-            yield pa.record_batch(list(columns), ["node", name])
+        for columns in _features(batches, similarity, np.asarray):
+            yield pa.record_batch(list(columns), ["node", "shingle"])
 
-    return sets.select("node", "text").mapInArrow(explode, f"node long, {name} long")
+    return sets.select("node", "text").mapInArrow(explode, "node long, shingle long")
 
 
-def _candidates(corpus: _Corpus) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets that may have a partner, and their signatures, both by ``node``.
+def _signatures(sets: DataFrame, signer: Signer) -> DataFrame:
+    """Each ``signature`` of each ``seat``, with the set's ``excess`` if it is stock, or else 0."""
 
-    Nodes are numbered so that sets with a smaller share of shingles of their own come first.
-    """
+    def rows_of(node: int, own_percent: int, shingles: np.ndarray) -> np.ndarray:
+        signatures, is_stock = signer.marked_signatures(shingles)
+        uncommon = signer.uncommon(shingles) if is_stock.any() else shingles[:0]
+        is_stock = np.append(is_stock, np.zeros(len(uncommon), bool))
+        uncommon_percent = -(-100 * len(uncommon) // len(shingles))
+        ranks = _STOCK + (uncommon_percent << _NODE_BITS), own_percent << _NODE_BITS
+        excess = signer.similarity.excess(len(shingles) - len(uncommon), len(shingles))
+        signed = np.append(signatures, uncommon.view(np.int64))
+        return np.array([np.where(is_stock, *ranks) + node, signed, is_stock * excess])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(batch):
+                numbers = (portion[name].to_pylist() for name in ("node", "own_percent"))
+                rows = map(rows_of, *numbers, signer.similarity.shingle_sets(portion["text"]))
+                yield pa.record_batch(list(np.hstack([*rows])), ["seat", "signature", "excess"])
+
+    texts = sets.select("node", "own_percent", "text")
+    return texts.mapInArrow(sign, "seat long, signature long, excess long")
+
+
+def _candidates(corpus: _Corpus) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets that may have a partner, by ``node``, and their :func:`_signatures`."""
     similarity = corpus.similarity
     distinct = corpus.rows.where(F.isnotnull("text")).drop("key").dropDuplicates(["set_id"])
     numbered = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     holders = F.col("holders")
     tallies = stored(
-        _exploded(numbered, similarity, np.asarray, "shingle")
+        _shingles(numbered, similarity)
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         .where((holders == 1) | (holders >= _COMMON_FROM_HOLDERS))
@@ -240,7 +274,7 @@ def _candidates(corpus: _Corpus) -> tuple[DataFrame, DataFrame]:
     sets = stored(
         numbered.join(own, "node", "left")
         .where(similarity.holds(size - n_own, size, size - n_own))
-        .withColumn("node", F.shiftleft(F.ceil(100 * n_own / size), 56) + F.col("node"))
+        .withColumn("own_percent", F.ceil(100 * n_own / size))
         .drop("n_own")
     )
 
@@ -249,19 +283,28 @@ def _candidates(corpus: _Corpus) -> tuple[DataFrame, DataFrame]:
     shingles = listed["common_shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     signer = Signer(similarity, _MATCHING_SPARE, shingles[order], listed["count"].to_numpy()[order])
-    return sets, stored(_exploded(sets, similarity, signer.signatures, "signature"))
+    return sets, stored(_signatures(sets, signer))
 
 
 def _anchored(sets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The sets that share a signature, each with the first node that it shares one with."""
+    """A set's row for each ``seat`` that may have a partner, with the first one as ``anchor``."""
     leaders = stored(
         signatures.groupBy("signature")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
+        .agg(F.min("seat").alias("anchor"), F.max("excess").alias("most"), F.count("*").alias("n"))
+        .where("n > 1 AND most >= 0")
+        .drop("n")
+    )
+    seats = (
+        signatures.join(broadcast_if_few(leaders), "signature")
+        .where("excess + most >= 0")
+        .groupBy("seat", "excess")
+        .agg(F.min("anchor").alias("anchor"))
     )
-    led = signatures.join(broadcast_if_few(leaders), "signature")
-    return sets.join(led.groupBy("node").agg(F.min("anchor").alias("anchor")), "node")
+    return sets.join(seats.withColumn("node", _node_of("seat")), "node")
+
+
+def _node_of(seat: str) -> Column:
+    return F.col(seat).bitwiseAND((1 << _NODE_BITS) - 1)
 
 
 def _groups(corpus: _Corpus, block_shingles: int) -> DataFrame:
@@ -279,15 +322,16 @@ def _groups(corpus: _Corpus, block_shingles: int) -> DataFrame:
     sets, signatures = _candidates(corpus)
     members = stored(
         _anchored(sets, signatures)
-        .join(sets.selectExpr("node AS anchor", "text AS anchor_text"), "anchor")
+        .withColumn("anchor_node", _node_of("anchor"))
+        .join(sets.selectExpr("node AS anchor_node", "text AS anchor_text"), "anchor_node")
         .withColumn("is_linked", are_similar("text", "anchor_text"))
         .drop("anchor_text")
     )
-    links = _family_links(members, signatures, similarity, block_shingles, spanning_links).union(
-        members.where("is_linked AND node != anchor").select("node", "anchor")
+    links = _links(_tiled(members, signatures, block_shingles), similarity, spanning_links).union(
+        members.where("is_linked AND node != anchor_node").select("node", "anchor_node")
     )
     components = connected_components(links, *(F.col(end).cast("string") for end in links.columns))
-    leaders = members.select("set_id", F.col("node").cast("string")).join(components, "node")
+    leaders = sets.select("set_id", F.col("node").cast("string")).join(components, "node")
     return stored(
         corpus.copies()
         .join(leaders, "set_id", "left")
@@ -295,14 +339,12 @@ def _groups(corpus: _Corpus, block_shingles: int) -> DataFrame:
     )
 
 
-def _family_links(
-    members: DataFrame,
-    signatures: DataFrame,
+def _links(
+    tiled: DataFrame,
     similarity: Similarity,
-    block_shingles: int,
     choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """Links from ``left`` to ``right`` node, which ``choose`` picks among those of two blocks."""
+    """Links from a ``left`` to a higher ``right`` node, as ``choose`` picks them in each tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
@@ -316,12 +358,20 @@ def _family_links(
         if np.array_equal(left, right):
             is_linked &= left[:, None] < right
         rows, columns = choose(is_linked)
-        return pa.table({"left": nodes[left[rows]], "right": nodes[right[columns]]})
+        ends = nodes[left[rows]], nodes[right[columns]]
+        return pa.table({"left": np.minimum(*ends), "right": np.maximum(*ends)})
+
+    return tiled.groupBy("left", "right").applyInArrow(compare, "left long, right long")
+
 
-    members = members.withColumn("family", F.struct("anchor", "is_linked"))
+def _tiled(members: DataFrame, signatures: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member's ``node`` and ``text`` once for every tile that its block is part of."""
+    # Sets that need a partner with excess are kept apart, since they cannot link with each other.
+    is_needy = (~F.col("is_linked") & (F.col("excess") < 0)).alias("is_needy")
+    members = members.withColumn("family", F.struct("anchor", "is_linked", is_needy))
     load = F.sum(F.col("n_shingles") / block_shingles + 1 / _MAX_SETS_PER_BLOCK)
     n_blocks = F.least(F.ceil(load), F.count("*")).alias("n_blocks")
-    families = stored(members.groupBy("family").agg(n_blocks))
+    families = stored(members.groupBy("family").agg(n_blocks, F.max("excess").alias("most")))
     placed = members.join(broadcast_if_few(families), "family")
     tiles = _tiles(placed, signatures)
     wanted = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
@@ -330,8 +380,6 @@ def _family_links(
         placed.select(block.alias("block"), "node", "text")
         .join(broadcast_if_few(wanted), "block")
         .withColumns({f"is_{side}": F.col("block") == F.col(side) for side in tiles.columns})
-        .groupBy("left", "right")
-        .applyInArrow(compare, "left long, right long")
     )
 
 
@@ -340,11 +388,12 @@ def _tiles(placed: DataFrame, signatures: DataFrame) -> DataFrame:
 
     A family that is linked to its anchor is connected already and is not paired with itself.
     """
-    kin = placed.select("node", F.struct("family", "n_blocks").alias("kin"))
-    present = signatures.join(kin, "node").groupBy("signature", "kin").count()
+    kin = placed.select("seat", F.struct("family", "n_blocks", "most").alias("kin"))
+    present = signatures.join(kin, "seat").groupBy("signature", "kin").count()
     within = present.where("count > 1 AND NOT kin.family.is_linked").select("kin", "kin")
     between = present.join(present.selectExpr("signature", "kin AS other"), "signature")
-    pairs = between.where("kin < other").select("kin", "other").union(within).distinct()
+    pairs = between.where("kin < other").select("kin", "other").union(within)
+    pairs = pairs.where("kin.most + other.most >= 0").distinct()
     for side, kin_name in (("left", "kin"), ("right", "other")):
         numbers = F.sequence(F.lit(0), F.col(kin_name).n_blocks - 1)
         pairs = pairs.withColumn("number", F.explode(numbers))

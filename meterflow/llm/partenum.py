@@ -42,6 +42,10 @@ class Similarity:
         """Whether sets of these sizes with this overlap are similar. Takes arrays and columns."""
         return 100 * n_shared >= self.percent * (size + other_size - n_shared)
 
+    def excess(self, n_common: int, size: int) -> int:
+        """Sets that share only common shingles cannot be similar if this adds up to under 0."""
+        return (100 + self.percent) * n_common - 2 * self.percent * size
+
     def most_differences(self, size: int, other_size: int | None = None) -> int:
         """The largest Hamming distance to a similar set of the other size, or of any size."""
         total = size + (other_size or size * 100 // self.percent)
@@ -79,9 +83,16 @@ class Signer:
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """A set's signatures in its own band and in the bands of its smaller partners."""
+        return self.marked_signatures(shingles)[0]
+
+    def marked_signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`signatures`, and which of them are *stock*: made of common shingles alone.
+
+        That depends only on what a signature stands for, so all its holders agree on it.
+        """
         size, similarity = len(shingles), self.similarity
         if not size:
-            return np.empty(0, np.int64)
+            return np.empty(0, np.int64), np.empty(0, bool)
         running = np.zeros((2, size + 1), np.uint64)
         np.cumsum(shingles, out=running[0, 1:])
         np.cumsum(self._rarity(shingles), out=running[1, 1:])
@@ -90,11 +101,16 @@ class Signer:
         for band in range(_band_of(-(-size * similarity.percent // 100)), own_band):
             differences = similarity.most_differences(size, _largest_in(band))
             found.append(self._in_band(shingles, running, band, differences))
-        return np.concatenate(found).view(np.int64)
+        signatures, rarities = map(np.concatenate, zip(*found))
+        return signatures.view(np.int64), rarities < _FULL_RARITY
+
+    def uncommon(self, shingles: np.ndarray) -> np.ndarray:
+        """Those of a set's shingles that are not listed as common."""
+        return shingles[self._rarity(shingles) == _FULL_RARITY]
 
     def _in_band(
         self, shingles: np.ndarray, running: np.ndarray, band: int, differences: int
-    ) -> np.ndarray:
+    ) -> tuple[np.ndarray, np.ndarray]:
         n_groups = int(self.spare * self.similarity.most_differences(_largest_in(band)) / 2) + 4
         n_cells = n_groups * _CELLS_PER_GROUP
         cells = np.arange(n_cells, dtype=np.uint64)
@@ -110,7 +126,8 @@ class Signer:
         best = np.minimum(np.minimum(first, second), third)
         worst = np.maximum(np.maximum(first, second), third)
         kept = ranks <= np.partition(np.concatenate([best, worst]), differences)[differences]
-        return contents[kept] + (cells[kept] + np.uint64((band + 1) << 48)) * _ODD_MULTIPLIER
+        places = (cells[kept] + np.uint64((band + 1) << 48)) * _ODD_MULTIPLIER
+        return contents[kept] + places, rarities[kept]
 
     def _rarity(self, shingles: np.ndarray) -> np.ndarray:
         rarity = np.full(len(shingles), _FULL_RARITY, np.uint64)

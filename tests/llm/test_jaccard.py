@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterflow.llm import frames
+from meterflow.llm import frames, jaccard
 from meterflow.llm.jaccard import drop_near_copies, similar_pairs, similarity_components
 from meterflow.llm.partenum import Signer, Similarity
 from tests.llm.support import by_id, documents, rows_of, table, with_clashes, words
@@ -54,6 +54,9 @@ def tangled_texts():
     drift = words(random, 400)
     texts += [drift[start : start + 100] for start in range(0, 300, 9)]
     texts += [passage + words(random, random.choice([3, 8, 9, 12, 40, 90])) for _ in range(70)]
+    # Pages of one template, with twins that need both the template and their own words to link.
+    for own in (words(random, random.randint(2, 30)) for _ in range(25)):
+        texts += [passage + own + words(random, random.randint(0, 12)) for _ in range(2)]
     texts += [words(random, random.randint(1, 80)) for _ in range(40)]
     random.shuffle(texts)
     return [" ".join(text) for text in texts]
@@ -101,6 +104,28 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    random, n_shuffled, tiled = Random(7), [], jaccard._tiled
+    template = [f"t{at}" for at in range(340)]
+
+    def watched(*arguments):
+        rows = tiled(*arguments)
+        n_shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiled", watched)
+    for n_twins in (500, 2000):
+        # Strangers are 74% similar. Two pages with fewer words of their own link only each other.
+        pages = [template + [f"{letter}{at}" for at in range(35)] for letter in "ab"]
+        for number in range(n_twins):
+            page = template + [f"{number}-{at}" for at in range(60)]
+            at = random.randrange(len(page))
+            pages += [page, [*page[:at], f"edit{number}", *page[at + 1 :]]]
+        found = by_id(similarity_components(documents(spark, map(" ".join, pages))))
+        assert all(found[at]["component_id"] == at - at % 2 for at in range(len(pages)))
+        assert n_shuffled[-1] <= 3 * len(pages)
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
