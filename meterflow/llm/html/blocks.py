@@ -1,22 +1,36 @@
-"""Cutting a page into its leaves: the runs of text between block-level tags."""
+"""Cutting a page into its leaves, the runs of text between block-level tags, with their paths."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements that format text without interrupting it.
+# Elements that format text without interrupting it, those of formulas included.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
+    "math menclose mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+# Block-level elements that usually hold text themselves.
+_HOLDS_TEXT = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 label legend li p pre summary td "
+    "th".split()
+)
+# Block-level elements that usually hold other blocks.
+_HOLDS_BLOCKS = frozenset(
+    "address article aside body center details dialog dir div dl fieldset figure footer form head "
+    "header hgroup html main menu nav ol search section table tbody tfoot thead tr ul".split()
 )
 # Block-level elements without content.
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
 # Elements whose content is not text for the reader.
 _UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "annotation annotation-xml audio button canvas iframe noscript object script select style svg "
+    "template textarea title video".split()
 )
+_KNOWN = _INLINE | _HOLDS_TEXT | _HOLDS_BLOCKS | _VOID | _UNREAD
 # Open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -29,10 +43,15 @@ _CLOSES = {
 }
 # Elements around the whole page, whose names and classes say nothing about a block.
 _ROOTS = frozenset({"html", "head", "body"})
+_CONTAINERS = frozenset({"article", "main"})
+# In a compound class such as "has-sidebar", these describe a state or a topic, not the element.
+_STATE_WORDS = frozenset(
+    "active allow allowed category closed disabled enabled has hide is no not open overflow show "
+    "tag with without".split()
+)
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
-_NAMES_AT_EACH_END = 32
 
 
 class Block(NamedTuple):
@@ -40,43 +59,75 @@ class Block(NamedTuple):
 
     Attributes:
         text: Its text, with references decoded and white space reduced to single spaces.
-        tag: The element that holds it.
-        path: The distinct tag names and class, id and role words of the elements around it.
+        node: Its own node in the page's tree.
+        container: The node of the nearest article or main element around it, or else the root.
         link_share: The share of its characters that lie in links.
         n_left: How many elements have closed since the block before.
         n_entered: How many have opened since then and are still open.
     """
 
     text: str
-    tag: str
-    path: tuple[str, ...]
+    node: int
+    container: int
     link_share: float
     n_left: int
     n_entered: int
 
 
+@dataclass
+class Page:
+    """A page's blocks and the tree above them. Paths share their nodes, so depth costs nothing.
+
+    Attributes:
+        blocks: The leaves in order.
+        names: For each node in order, what it adds to its path: tags as ``<nav>``, whole classes,
+            ids and roles as ``.top-nav``, their words, and for a block its tag as ``/p``.
+        parents: The node above each.
+        ends: For each node, the first that is not beneath it.
+        containers: The nodes of the ``article`` elements and those of the ``main`` elements.
+    """
+
+    blocks: list[Block] = field(default_factory=list)
+    names: list[list[str]] = field(default_factory=lambda: [["<>"]])
+    parents: list[int] = field(default_factory=lambda: [0])
+    ends: list[int] = field(default_factory=lambda: [1])
+    containers: dict[str, list[int]] = field(default_factory=lambda: {"article": [], "main": []})
+
+    def frame(self) -> int:
+        """The deepest element that holds every block. Its names tell no block from another."""
+        node = self.parents[self.blocks[0].node] if self.blocks else 0
+        while node and self.ends[node] <= self.blocks[-1].node:
+            node = self.parents[node]
+        return node
+
+
 class _Element(NamedTuple):
+    """An open element. ``seen`` holds the marks since its container, and ``added`` its own."""
+
     tag: str
-    path: tuple[str, ...]
+    node: int
+    container: int
     is_read: bool
+    seen: set[str]
+    added: list[str]
 
 
-def parse_blocks(html: str) -> list[Block]:
-    """All leaves of a page in order. Unclosed and stray tags are tolerated."""
+def parse_page(html: str) -> Page:
+    """The leaves and tree of a page. Unclosed and stray tags are tolerated."""
     parser = BlockParser()
     parser.feed(html)
     parser.close()
-    return parser.blocks
+    return parser.page
 
 
 class BlockParser(HTMLParser):
-    """Collects ``blocks`` from the markup that it is fed."""
+    """Builds a ``page`` from the markup that it is fed."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element("", (), True)]
-        self._n_open = Counter()
+        self.page = Page()
+        self._open = [_Element("", 0, 0, True, set(), [])]
+        self._n_open, self._n_inline = Counter(), Counter()
         self._texts: list[str] = []
         self._link_chars = self._link_depth = 0
         self._last_depth = self._shared_depth = 1
@@ -86,28 +137,30 @@ class BlockParser(HTMLParser):
             self._link_depth = len(self._open)
         if tag in _INLINE:
             return
+        # A custom element is inline where it stands in running text, and a block anywhere else.
+        if tag not in _KNOWN and (self._texts or self._open[-1].tag in _HOLDS_TEXT):
+            self._n_inline[tag] += 1
+            return
         if tag not in _UNREAD:
             self._end_block()
         if tag in _VOID:
             return
         while tag not in _UNREAD and self._open[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._leave()
-        parent = self._open[-1]
-        path = parent.path if tag in _ROOTS else _extended(parent.path, tag, attrs)
-        self._open.append(_Element(tag, path, parent.is_read and tag not in _UNREAD))
-        self._n_open[tag] += 1
+        self._enter(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if tag not in _INLINE:
+        if self._n_inline[tag]:
+            self._n_inline[tag] -= 1
+        elif tag not in _INLINE:
             self._end_block()
-        if self._n_open[tag]:
-            while self._leave() != tag:
+            while self._n_open[tag] and self._leave() != tag:
                 self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].is_read:
+        if self._open[-1].is_read and (self._texts or data.strip()):
             self._texts.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
@@ -119,38 +172,71 @@ class BlockParser(HTMLParser):
         """Finish the page, dropping a tag or comment that was cut off at its end."""
         if not _UNFINISHED_TAG.match(self.rawdata):
             super().close()
-        while not self._open[-1].is_read:
-            self._leave()
         self._end_block()
+        while len(self._open) > 1:
+            self._leave()
+            self._end_block()
+        self.page.ends[0] = len(self.page.ends)
+
+    def _enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        _, node, container, is_read, seen, _ = self._open[-1]
+        is_read = is_read and tag not in _UNREAD
+        kind = "main" if tag != "article" and ("role", "main") in attrs else tag
+        marks = _marks(kind, attrs) if is_read and tag not in _ROOTS else []
+        is_container = kind in _CONTAINERS and bool(marks)
+        seen = set() if is_container else seen
+        if added := [mark for mark in dict.fromkeys(marks) if mark not in seen]:
+            seen.update(added)
+            node = self._add_node([name for mark in added for name in _names(mark)], node)
+        if is_container:
+            self.page.containers[kind].append(container := node)
+        self._open.append(_Element(tag, node, container, is_read, seen, added))
+        self._n_open[tag] += 1
 
     def _leave(self) -> str:
-        tag = self._open.pop().tag
-        self._n_open[tag] -= 1
+        element = self._open.pop()
+        if element.added:
+            element.seen.difference_update(element.added)
+            self.page.ends[element.node] = len(self.page.ends)
+        self._n_open[element.tag] -= 1
         self._shared_depth = min(self._shared_depth, len(self._open))
         if len(self._open) < self._link_depth:
             self._link_depth = 0
-        return tag
+        return element.tag
+
+    def _add_node(self, names: list[str], parent: int) -> int:
+        self.page.names.append(names)
+        self.page.parents.append(parent)
+        self.page.ends.append(len(self.page.names))
+        return len(self.page.names) - 1
 
     def _end_block(self) -> None:
-        tag, path, is_read = self._open[-1]
-        if not self._texts or not is_read:
+        element, depth = self._open[-1], len(self._open)
+        if not self._texts or not element.is_read:
             return
-        if text := " ".join("".join(self._texts).split()):
-            depth, link_share = len(self._open), min(1.0, self._link_chars / len(text))
-            n_left, n_entered = self._last_depth - self._shared_depth, depth - self._shared_depth
-            self.blocks.append(Block(text, tag, path, link_share, n_left, n_entered))
-            self._last_depth = self._shared_depth = depth
+        text = " ".join("".join(self._texts).split())
+        node = self._add_node([f"/{element.tag}"], element.node)
+        link_share = min(1.0, self._link_chars / len(text))
+        n_left, n_entered = self._last_depth - self._shared_depth, depth - self._shared_depth
+        self.page.blocks.append(Block(text, node, element.container, link_share, n_left, n_entered))
+        self._last_depth = self._shared_depth = depth
         self._texts, self._link_chars = [], 0
 
 
-def _extended(path: tuple[str, ...], tag: str, attrs: list) -> tuple[str, ...]:
-    names = [*path, tag]
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
+    """An element's tag in brackets, and its classes, id and roles. A custom tag is like a class."""
+    marks = [] if tag == "div" else [f"<{tag}>" if tag in _KNOWN else tag]
     for attribute, value in attrs:
         if attribute in _NAMING_ATTRIBUTES:
-            names += map(str.lower, _NAME_WORD.findall(value or ""))
+            marks += (value or "").split()
         elif attribute == "hidden" or "display:none" in (value or "").replace(" ", ""):
-            names.append("hidden")
-    names = list(dict.fromkeys(names))
-    # Very deep nesting must not make every block cost as much as the page.
-    del names[_NAMES_AT_EACH_END:-_NAMES_AT_EACH_END]
-    return tuple(names)
+            marks.append("hidden")
+    return marks
+
+
+def _names(mark: str) -> list[str]:
+    if mark.startswith("<"):
+        return [mark]
+    words = [word.lower() for word in _NAME_WORD.findall(mark)]
+    whole = "." + "-".join(words)
+    return [whole, *words] if _STATE_WORDS.isdisjoint(words) else [whole]

@@ -2,7 +2,8 @@
 
 Pages that mark their article in the markup label themselves. To teach the many pages that do not,
 sampled prose is also set into random layouts, where the labels are known by construction. The same
-prose fills articles, adverts and comments there, so a model must go by structure and context.
+prose fills articles, adverts and comments there, so a model must go by structure and context. Some
+regions have no telling name, as on a site in another language, and some wrappers a misleading one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,13 +11,13 @@ from html import escape
 from random import Random
 from typing import NamedTuple
 
-from meterflow.llm.html.blocks import Block, BlockParser
+from meterflow.llm.html.blocks import BlockParser, Page
 
 
 class Example(NamedTuple):
-    """A page's blocks and, for each, whether it is main text."""
+    """A page and, for each of its blocks, whether it is main text."""
 
-    blocks: list[Block]
+    page: Page
     labels: list[bool]
 
 
@@ -65,24 +66,47 @@ _FOOTER = _Region(
     ("footer", "foot", "copyright", "legal", "contentinfo", "colophon"),
     ("© All rights reserved.", "Copyright", "Privacy policy · Terms of use · Contact"),
 )
+# Within an article, these mark furniture. A header there holds the headline.
 _FURNITURE_NAMES = frozenset(
     name
-    for region in (_HEADER, _MENU, _NOTICE, _SIDEBAR, _ADVERT, _SHARING, _FORM, _COMMENTS, _FOOTER)
-    for name in (*region.tags, *region.names)
+    for region in (_MENU, _NOTICE, _SIDEBAR, _ADVERT, _SHARING, _FORM, _COMMENTS, _FOOTER)
+    for name in (*(f"<{tag}>" for tag in region.tags), *region.names)
 )
 # Class names that tell nothing about a region.
 _NEUTRAL_NAMES = tuple(
-    "block body box col container content inner item list page row site text wrapper".split()
+    "area block body box col container inner item list row section site text wrapper".split()
 )
+# Words that make a region's name that of a whole layout, as in "sidebar-layout".
+_LAYOUT_NAMES = ("layout", "page", "template", "theme", "grid")
+_HEADLINE_NAMES = ("entry-header", "article-header", "post-header", "headline", "title")
 
 
-def self_labelled(blocks: list[Block]) -> Example | None:
-    """The labels that a page's own markup implies, if it has an article or a main element."""
-    for container in ("article", "main"):
-        labels = [container in one.path and _FURNITURE_NAMES.isdisjoint(one.path) for one in blocks]
-        if any(labels):
-            return Example(blocks, labels)
-    return None
+def self_labelled(page: Page) -> Example | None:
+    """The labels that a page's own markup implies, if it has just one article or main element."""
+    containers = page.containers["article"] or page.containers["main"]
+    if len(containers) != 1:
+        return None
+    is_main = [False] * len(page.names)
+    is_main[containers[0]] = True
+    for node in range(containers[0] + 1, page.ends[containers[0]]):
+        is_furniture = not _FURNITURE_NAMES.isdisjoint(page.names[node])
+        is_main[node] = is_main[page.parents[node]] and not is_furniture
+    labels = [is_main[block.node] for block in page.blocks]
+    return Example(page, labels) if any(labels) else None
+
+
+class _Style(NamedTuple):
+    """How a made-up page marks its regions.
+
+    Attributes:
+        anonymity: The chance that a region of furniture has no telling tag or class.
+        is_marked: Whether the article has one. If not, unnamed furniture gives itself away.
+        clutter: How much furniture there is, as a multiple of the usual.
+    """
+
+    anonymity: float = 0
+    is_marked: bool = True
+    clutter: float = 1
 
 
 class Layouts:
@@ -96,38 +120,66 @@ class Layouts:
         parser, labels = BlockParser(), []
         for markup, is_main in self._page():
             parser.feed(markup)
-            labels += [is_main] * (len(parser.blocks) - len(labels))
-        return Example(parser.blocks, labels)
+            labels += [is_main] * (len(parser.page.blocks) - len(labels))
+        parser.close()
+        return Example(parser.page, labels)
 
     def _page(self) -> Iterator[tuple[str, bool]]:
-        # The chance that a region goes without a telling tag or class.
-        anonymity = self._random.choice([0, 0, 0, 0.3, 1])
-        frame = self._random.choice(["div", "div", "section", "main"])
-        yield self._furniture([_NOTICE, _HEADER, _MENU, _MENU, _FORM], 0.5, anonymity), False
-        if has_frame := self._chance(0.5):
-            yield f'<{frame} class="{self._random.choice(_NEUTRAL_NAMES)}">', False
-        yield self._furniture([_MENU, _ADVERT, _SIDEBAR], 0.3, anonymity), False
-        opening, closing = self._wrapper(_ARTICLE, self._chance(max(anonymity, 0.15)))
-        yield opening, False
+        if self._chance(0.03):
+            lone = self._random.choice([_MENU, _NOTICE, _SIDEBAR, _ADVERT, _COMMENTS, _FOOTER])
+            yield self._furniture([lone], 1) + self._furniture([_MENU, _FORM, _FOOTER], 0.2), False
+            return
+        anonymity = self._random.choice([0, 0, 0.3, 0.6, 1])
+        style = _Style(anonymity, self._chance(0.75), self._random.choice([0, 0.5, 1, 1, 1, 1.5]))
+        article = self._wrapper(_ARTICLE, is_anonymous=not style.is_marked)
+        may_mislead = article[0].startswith(("<article", "<main"))
+        outer, middle, inner = self._frame(True), self._frame(may_mislead), self._frame(may_mislead)
+        if self._chance(0.15):
+            middle = "<main>", "</main>"
+
+        yield outer[0] + self._furniture([_NOTICE, _HEADER, _MENU, _MENU, _FORM], 0.4, style), False
+        yield middle[0] + self._furniture([_MENU, _ADVERT, _SIDEBAR], 0.3, style), False
+        yield inner[0], False
+        is_headline_outside = self._chance(0.1)
+        yield self._element("h1", self._words(12)) if is_headline_outside else "", True
+        yield article[0], False
+        yield self._headline() if not is_headline_outside and self._chance(0.8) else "", True
         yield from self._article()
-        yield closing, False
-        below = [_SHARING, _COMMENTS, _SIDEBAR, _ADVERT, _FORM]
-        yield self._furniture(below, 0.35, anonymity), False
-        if has_frame:
-            yield f"</{frame}>", False
-        yield self._furniture([_MENU, _FOOTER, _FOOTER, _NOTICE], 0.4, anonymity), False
+        yield article[1] + inner[1], False
+        yield self._furniture([_SHARING, _COMMENTS, _SIDEBAR, _ADVERT, _FORM], 0.3, style), False
+        yield middle[1] + self._furniture([_MENU, _FOOTER, _FOOTER, _NOTICE], 0.35, style), False
+
+    def _frame(self, may_mislead: bool) -> tuple[str, str]:
+        """The tags of an element around the article, which may be named like furniture."""
+        if self._chance(0.6):
+            return "", ""
+        tag = self._random.choice(["div", "div", "section"])
+        words = [self._random.choice([*_NEUTRAL_NAMES, *_LAYOUT_NAMES, "content"])]
+        if may_mislead and self._chance(0.25):
+            tag, words = "form", self._random.choice([words, ["main", "form"], []])
+        elif may_mislead and self._chance(0.6):
+            region = self._random.choice([_SIDEBAR] * 3 + [_HEADER, _MENU, _ADVERT, _FOOTER])
+            words.insert(self._random.randrange(2), self._random.choice(region.names[:4]))
+        return f'<{tag} class="{"-".join(words)}">', f"</{tag}>"
+
+    def _headline(self) -> str:
+        headline = self._element(self._random.choice(["h1", "h1", "h1", "h2"]), self._words(12))
+        if self._chance(0.65):
+            return headline
+        lead = self._paragraph() if self._chance(0.3) else ""
+        tag, name = self._random.choice(["header", "div"]), self._random.choice(_HEADLINE_NAMES)
+        name = "" if tag == "header" and self._chance(0.6) else name
+        return f'<{tag} class="{name}">{headline}{lead}</{tag}>'
 
     def _article(self) -> Iterator[tuple[str, bool]]:
-        if self._chance(0.8):
-            yield self._element(self._random.choice(["h1", "h1", "h2"]), self._words(12)), True
-        for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 16])):
+        for _ in range(self._random.choice([1, 1, 2, 2, 3, 5, 12])):
             yield self._passage(), True
-            yield self._furniture([_ADVERT, _SIDEBAR, _FORM, _NOTICE, _SHARING], 0.03, 0), False
+            yield self._furniture([_ADVERT, _SIDEBAR, _FORM, _NOTICE, _SHARING], 0.04), False
         if self._chance(0.2):
             # Inside the article, even a stock phrase or a lone word is main text.
             remarks = (*_FOOTER.phrases, *_NOTICE.phrases, *_ADVERT.phrases, *[self._words(1)] * 4)
             yield self._element("p", self._random.choice(remarks)), True
-        yield self._furniture([_SHARING, _FOOTER, _COMMENTS], 0.15, 0), False
+        yield self._furniture([_SHARING, _FOOTER, _COMMENTS], 0.15), False
 
     def _passage(self) -> str:
         match self._random.randrange(20):
@@ -153,42 +205,59 @@ class Layouts:
                 return self._several(3, lambda: f"{self._words()}<br>")
         return self._paragraph()
 
-    def _furniture(self, regions: list[_Region], chance: float, anonymity: float) -> str:
+    def _furniture(self, regions: list[_Region], chance: float, style: _Style = _Style()) -> str:
         markup = ""
         for region in self._random.sample(regions, len(regions)):
-            if self._chance(chance):
-                is_anonymous = self._chance(anonymity)
+            if self._chance(chance * style.clutter):
+                is_anonymous = self._chance(style.anonymity)
                 opening, closing = self._wrapper(region, is_anonymous)
-                markup += opening + self._filling(region, is_anonymous) + closing
+                is_obvious = is_anonymous and not style.is_marked
+                markup += opening + self._filling(region, is_obvious, is_anonymous) + closing
         return markup
 
-    def _filling(self, region: _Region, is_anonymous: bool) -> str:
-        """An anonymous region gives itself away by links or a phrase; others may hold anything."""
-        links = self._several(6, lambda: self._element("li", self._link()))
-        menus = [f"<ul>{links}</ul>", " | ".join(self._link() for _ in range(4))]
-        if not region.phrases and (is_anonymous or self._chance(0.8)):
-            return self._random.choice(menus)
+    def _filling(self, region: _Region, is_obvious: bool, is_anonymous: bool) -> str:
+        """An obvious region gives itself away by links or a phrase; others may hold anything."""
         phrase = self._random.choice(region.phrases or ("",))
+        if not phrase and (is_obvious or self._chance(0.8)):
+            return self._links()
+        if is_anonymous and not is_obvious and self._chance(0.5):
+            return self._several(4, self._paragraph)
         if region is _COMMENTS:
-            tag = self._random.choice(["div", "li"] if is_anonymous else ["div", "li", "article"])
-            heading = self._element("h3", phrase) if is_anonymous or self._chance(0.5) else ""
-            return heading + self._several(4, lambda: self._element(tag, self._paragraph()))
-        fillings = [f"{phrase} {self._words(8)}", f"<p>{phrase} {self._link()}</p>"]
-        fillings.append(f"<h3>{phrase}</h3>{self._random.choice(menus)}")
-        if not is_anonymous:
-            tag = self._random.choice(["h1", "h2", "h3", "label"])
-            teaser = self._element(tag, self._words(6)) + self._several(2, self._paragraph)
-            fillings += [self._words(), self._passage(), teaser]
-        return self._random.choice(fillings)
+            tags = ["div", "li"] if is_anonymous else ["div", "li", "article"]
+            tag, most = self._random.choice(tags), self._random.choice([3, 3, 12])
+            title = f"<h3>{phrase if is_obvious or self._chance(0.5) else self._words(3)}</h3>"
+            remarks = self._several(most, lambda: self._element(tag, self._paragraph()))
+            return title + remarks if is_obvious or self._chance(0.5) else remarks
+        match self._random.randrange(3 if is_obvious else 8):
+            case 0:
+                return f"{phrase} {self._words(8)}"
+            case 1:
+                return f"<p>{phrase} {self._link()}</p>"
+            case 2:
+                return f"<h3>{phrase}</h3>{self._links()}"
+            case 3:
+                return self._words()
+            case 4 | 5:
+                return self._several(2, self._passage)
+        tag = self._random.choice(["h2", "h3", "label"] if is_anonymous else ["h1", "h2", "label"])
+        teaser = self._element(tag, self._words(6)) + self._several(2, self._paragraph)
+        is_article = region is _SIDEBAR and not is_anonymous and tag != "h1"
+        return self._element("article", teaser) if is_article else teaser
 
     def _wrapper(self, region: _Region, is_anonymous: bool) -> tuple[str, str]:
-        tag = self._random.choice(["div", "div", "div", "section", "td"])
+        tag = self._random.choice(["div", "div", "div", "div", "section", "td"])
         names = self._random.sample(_NEUTRAL_NAMES, self._random.choice([0, 0, 1, 2]))
-        if not is_anonymous and region.tags and self._chance(0.4):
+        if not is_anonymous and region.tags and self._chance(0.6 if region is _ARTICLE else 0.4):
             tag = self._random.choice(region.tags)
         elif not is_anonymous:
             names.append(self._random.choice(region.names))
-        return f'<{tag} class="{" ".join(names)}">', f"</{tag}>"
+        opening = f'<{tag} class="{self._random.choice(" -").join(names)}">'
+        return (f"<table><tr>{opening}", "</table>") if tag == "td" else (opening, f"</{tag}>")
+
+    def _links(self) -> str:
+        if self._chance(0.5):
+            return " | ".join(self._link() for _ in range(4))
+        return self._element("ul", self._several(6, lambda: self._element("li", self._link())))
 
     def _paragraph(self) -> str:
         return self._element("p", self._words(self._random.choice([1, 6, 80, 80, 150])))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import portions
-from meterflow.llm.frames import text_or_empty
-from meterflow.llm.html.blocks import parse_blocks
+from meterflow.llm.frames import valid_text
+from meterflow.llm.html.blocks import parse_page
 from meterflow.llm.html.examples import Layouts, self_labelled
 from meterflow.llm.html.labeller import Labeller
 
 SAMPLE_PAGES = 256
 MAX_SAMPLE_PAGE_BYTES = 200_000
-LAYOUT_PAGES = 1500
+LAYOUT_PAGES = 3000
 EPOCHS = 6
 
 _MIN_PROSE_WORDS = 8
@@ -40,7 +40,7 @@ def train_labeller(
         epochs: Passes over these examples.
         seed: Chooses the sample, the layouts and the initial weights.
     """
-    html = text_or_empty("html")
+    html = valid_text("html")
     lot = F.xxhash64(F.lit(seed), html)
     sample = (
         pages.where(F.pmod(lot, F.lit(max(pages.count(), 1))) < 4 * sample_pages)
@@ -50,8 +50,8 @@ def train_labeller(
         .orderBy(lot)
         .take(sample_pages)
     )
-    parsed = [parse_blocks(row.html) for row in sample]
-    texts = (block.text for blocks in parsed for block in blocks)
+    parsed = [parse_page(row.html) for row in sample]
+    texts = (block.text for page in parsed for block in page.blocks)
     prose = [text for text in texts if text.count(" ") >= _MIN_PROSE_WORDS] or [_FALLBACK_PROSE]
     layouts = Layouts(prose, seed)
     examples = [example for example in map(self_labelled, parsed) if example]
@@ -63,20 +63,21 @@ def extract_main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. A null or
     empty page, or one without main text, gives an empty text. Broken markup is read as far as it
-    goes, and pages of any length are labelled whole. A block exactly on the fence is left out.
-    Each row is handled by itself without a shuffle, so repeated rows get equal results and an
-    empty table gives none. Other columns are kept, except one named ``text``.
+    goes, bytes that are not UTF-8 become U+FFFD, and pages of any length and depth are labelled
+    whole. A block exactly on the fence is left out. Each row is handled by itself without a
+    shuffle, so repeated rows get equal results and an empty table gives none. Other columns are
+    kept, except one named ``text``.
     """
 
     @F.arrow_udf("string")
     def main_text(sources: pa.Array) -> pa.Array:
         texts = []
         for portion in portions(sources):
-            parsed = [parse_blocks(html) for html in portion.to_pylist()]
-            chosen = map(compress, parsed, labeller.labels(parsed))
+            parsed = [parse_page(html) for html in portion.to_pylist()]
+            chosen = map(compress, (page.blocks for page in parsed), labeller.labels(parsed))
             lines = ["\n".join(block.text for block in blocks) for blocks in chosen]
             texts.append(pa.array(lines, pa.string()))
         return pa.concat_arrays(texts)
 
     # Spark would evaluate a deterministic function again for a filter on its result.
-    return pages.withColumn("text", main_text.asNondeterministic()(text_or_empty("html")))
+    return pages.withColumn("text", main_text.asNondeterministic()(valid_text("html")))

@@ -2,17 +2,19 @@
 
 import html
 import re
+from copy import deepcopy
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm.html import extract_main_text, train_labeller
-from meterflow.llm.html.blocks import parse_blocks
+from meterflow.llm.html.blocks import parse_page
 from meterflow.llm.html.examples import Layouts
 from meterflow.llm.html.labeller import Labeller
 from meterflow.llm.queries import read_table
-from tests.llm.support import by_id, prose, rows_of, table, with_clashes
+from tests.llm.support import by_id, prose, rows_of, table, with_clashes, words
 
 SCHEMA = "page_id long, html string"
 FIRST, SECOND, OTHER = (prose(Random(seed), 3) for seed in range(3))
@@ -29,6 +31,26 @@ UNSEEN_LAYOUTS = [
     f'<div class="x3">© 2020 All rights reserved. <a href="/p">Privacy</a></div>',
     f'<table><tr><td class="menu">{LINKS}<td>{STORY}<td class="sidebar"><p>{OTHER}</table>',
 ]
+NAV, FOOT = f"<nav>{LINKS}</nav>", "<footer>© Example</footer>"
+ARTICLE = "<article><h1>{title}</h1>{body}</article>"
+DEEP = "".join(f'<div class="{word}">' for word in words(Random(0), 200, "bb"))
+# Wrappers that are named like furniture, and furniture under names that training never sees.
+TRICKY_LAYOUTS = {
+    **{
+        name: f'{NAV}<div class="{name}">{ARTICLE}</div>{FOOT}'
+        for name in ("layout has-sidebar", "no-sidebar", "overflow-hidden", "content-sidebar-wrap")
+    },
+    "page in a form": f'<form id="aspnetForm">{NAV}{ARTICLE}{FOOT}</form>',
+    "open comments": NAV + ARTICLE.replace("<article>", '<article class="comments-open">') + FOOT,
+    "comments": f'{NAV}{ARTICLE}<div class="comments">{{other}}</div>{FOOT}',
+    "foreign comments": f'{NAV}{ARTICLE}<div class="kommentare">{{other}}</div>{FOOT}',
+    "many foreign comments": f'{NAV}{ARTICLE}<section id="leserpost">{"{other}" * 150}</section>',
+    "foreign advert": f'{NAV}<div class="werbung">{{other}}</div>{ARTICLE}{FOOT}',
+    "foreign furniture in main": f'<main>{ARTICLE}<div class="encart">{{other}}</div></main>',
+    "header": NAV + "<article><header><h1>{title}</h1></header>{body}</article>" + FOOT,
+    "teaser": f"{NAV}{ARTICLE}<aside><article><h2>More</h2>{{other}}</article></aside>{FOOT}",
+    "deep": NAV + "<article><h1>{title}</h1>{body}" + f'{DEEP}<div id="comments">{DEEP}{{other}}',
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +72,14 @@ def extracted(spark, labeller, pages):
         ("<![if IE]>a<![odd[ x ]]> < b &", ["a < b &"]),
         ('<p>cut <a href="/of', ["cut"]),
         ("<p>a<script>never closed", ["a"]),
+        ("<p>a <math><mi>x</mi><annotation>tex</annotation></math> b", ["a x b"]),
+        ("<p><x-y>a</x-y> b <x-y>c</x-y></p><x-y>d <x-y>e</x-y> f</x-y>g", ["a b c", "d e f", "g"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
 )
 def test_blocks(markup, texts):
-    assert [block.text for block in parse_blocks(markup)] == texts
+    assert [block.text for block in parse_page(markup).blocks] == texts
 
 
 def test_gradients_equal_finite_differences():
@@ -87,6 +111,35 @@ def test_layouts_that_the_corpus_lacks(spark, labeller):
     assert extracted(spark, labeller, UNSEEN_LAYOUTS) == expected
 
 
+@pytest.mark.parametrize("layout", TRICKY_LAYOUTS.values(), ids=TRICKY_LAYOUTS)
+def test_misleading_wrappers_and_unknown_names(spark, labeller, layout):
+    random, pages, expected = Random(5), [], []
+    for _ in range(20):
+        title = " ".join(words(random, random.randint(2, 9)))
+        body, other = (
+            [prose(random, random.randint(1, 6)) for _ in range(random.randint(1, most))]
+            for most in (6, 3)
+        )
+        as_markup = ("".join(f"<p>{text}</p>" for text in texts) for texts in (body, other))
+        pages.append(layout.format(title=title, **dict(zip(["body", "other"], as_markup))))
+        expected.append("\n".join([title, *body]))
+    assert extracted(spark, labeller, pages) == expected
+
+
+def test_the_network_decides_and_a_block_on_the_fence_is_left_out(spark, labeller):
+    undecided = deepcopy(labeller)
+    undecided.weights["output"][:] = 0
+    assert extracted(spark, undecided, [f"<article>{STORY}</article>"]) == [""]
+
+
+def test_broken_bytes_become_replacement_characters(spark, labeller):
+    # A page that is corrupted on purpose.
+    broken = F.lit(f"<article><p>{FIRST}".encode() + b"\xff</article>").cast("string")
+    pages = spark.range(1).select(broken.alias("html"))
+    train_labeller(pages, layout_pages=1, epochs=1)
+    assert extract_main_text(pages, labeller).first().text == f"{FIRST}\ufffd"
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [f"{FIRST} {at}." for at in range(5000)]
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
