@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.frames import (
+    MAX_BROADCAST_ROWS,
     broadcast_if_few,
     document_key,
     let,
@@ -21,6 +22,7 @@ from meterflow.llm.frames import (
     spare_name,
     stored,
     text_or_empty,
+    workspace,
 )
 
 DISCOVERED = "identifier"
@@ -74,11 +76,11 @@ RECOGNIZERS = (
         "secret", r"""(?<=["'])[0-9a-f]{32,}+(?=["'])""", lambda value: value.rlike("[0-9]")
     ),
 )
-# What may fill the slot of a pattern: a token of some length with several digits.
+# What may fill the slot of a pattern: a token of some length with several digits, or a handle.
 _CANDIDATE = Recognizer(
     DISCOVERED,
-    r"(?<![\p{L}\p{N}_./-])(?=[A-Za-z_./-]*+[0-9])[A-Za-z0-9]++(?:[_./-][A-Za-z0-9]++)*+",
-    lambda value: (F.length(value) >= 6) & (F.length(_digits(value)) >= 3),
+    r"(?<![\p{L}\p{N}_./-])(?:@|(?=[A-Za-z./-]*+[0-9_]))[A-Za-z0-9]++(?:[_./-][A-Za-z0-9]++)*+",
+    lambda value: (F.length(value) >= 6) & ((F.length(_digits(value)) >= 3) | value.rlike("[@_]")),
 )
 KINDS = tuple(recognizer.kind for recognizer in (*RECOGNIZERS, _CANDIDATE))
 
@@ -117,26 +119,28 @@ def find_personal_data(
         known: More seeds in a column ``value``, such as some customer numbers.
         acceptance: The bar for patterns.
     """
-    mentions = _mentions(docs)
     is_recognized = F.col("kind") != DISCOVERED
-    seeds = mentions.where(is_recognized).select("value")
-    if known is not None:
-        seeds = seeds.union(known.select("value").dropna())
-    trusted = bootstrap(_pattern_graph(mentions, docs, acceptance), seeds, acceptance)
-
-    discovered = mentions.where(~is_recognized).join(trusted, "value", "semi")
     span = F.struct("kind", "start", "end").alias("span")
     ranked = F.struct(F.array_position(F.lit([*KINDS]), F.col("kind")), span)
     key, spans = spare_name(), spare_name()
-    found = stored(
-        mentions.where(is_recognized)
-        .unionByName(discovered)
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_list(ranked)).span.alias(spans))
-    )
+    with workspace(docs.sparkSession) as keep:
+        mentions = _mentions(docs)
+        seeds = mentions.where(is_recognized).select("value")
+        if known is not None:
+            seeds = seeds.union(known.select("value").dropna())
+        trusted = bootstrap(_pattern_graph(mentions, docs, acceptance), seeds, acceptance)
+
+        discovered = mentions.where(~is_recognized).join(trusted, "value", "semi")
+        found = keep(
+            mentions.where(is_recognized)
+            .unionByName(discovered)
+            .groupBy(F.col("key").alias(key))
+            .agg(F.sort_array(F.collect_list(ranked)).span.alias(spans))
+        )
+        found = broadcast_if_few(found, mentions.count())
     return (
         docs.withColumn(key, document_key(text_or_empty()))
-        .join(broadcast_if_few(found, mentions.count()), key, "left")
+        .join(found, key, "left")
         .withColumn("spans", F.coalesce(spans, F.array()))
         .drop(key, spans)
     )
@@ -204,7 +208,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     matches = F.concat(*(_matches(text, one) for one in (*RECOGNIZERS, _CANDIDATE)))
     in_kind = Window.partitionBy("key", "kind").orderBy("number")
-    hopeful = docs.where(text.rlike("[0-9@]")).select(document_key(text).alias("key"), "text")
+    hopeful = docs.where(text.rlike("[0-9@_]")).select(document_key(text).alias("key"), "text")
     placed = (
         pinned(hopeful)
         .select("key", F.inline(matches))
@@ -258,13 +262,14 @@ def _pattern_graph(mentions: DataFrame, docs: DataFrame, acceptance: Acceptance)
         .groupBy("pattern", "value")
         .count()
     )
-    word_uses = docs.select(F.explode(_cues(text_or_empty())).alias("word")).groupBy("word").count()
-    selective = stored(
+    supported = stored(
         edges.groupBy("pattern")
         .agg(F.sum("count").alias("n_mentions"), F.count("*").alias("n_values"))
         .where(F.col("n_values") >= acceptance.min_support)
         .withColumn("word", F.explode("pattern"))
-        .join(word_uses, "word")
+    )
+    selective = stored(
+        supported.join(_word_uses(docs, supported.select("word")), "word")
         .where(F.col("n_mentions") >= acceptance.min_selectivity * F.col("count"))
         .select("pattern")
         .distinct()
@@ -272,5 +277,13 @@ def _pattern_graph(mentions: DataFrame, docs: DataFrame, acceptance: Acceptance)
     return stored(edges.join(selective, "pattern", "semi").drop("count"))
 
 
+def _word_uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of each wanted ``word``. Unless those are very many, no other is counted."""
+    words = docs.select(F.explode(_cues(text_or_empty())).alias("word"))
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        words = words.join(F.broadcast(wanted), "word", "semi")
+    return words.groupBy("word").count()
+
+
 def _cues(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_CUE_WORD), 0)

@@ -6,9 +6,10 @@ All addresses, numbers and keys here are made up.
 import re
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm.pii import DISCOVERED, find_personal_data, redacted
+from meterflow.llm.pii import DISCOVERED, Acceptance, bootstrap, find_personal_data, redacted
 from tests.llm.support import by_id, documents, prose, rows_of, table, with_clashes
 
 CARD = "4111 1111 1111 1111"
@@ -73,6 +74,38 @@ def test_trust_spreads_from_seeds_through_patterns(spark):
     assert discoveries(find_personal_data(documents(spark, texts))) == {*local, "PG-77812"}
 
 
+def test_bootstrap_equals_plain_iteration(spark):
+    random = Random(18)
+    finds = {
+        f"pattern {at}": {str(max(0, 3 * at + random.randint(-9, 3))) for _ in range(12)}
+        for at in range(25)
+    }
+    seeds = [str(at) for at in range(8)]
+    trusts, n_before, n_rounds = dict.fromkeys(seeds, 1.0), 0, 0
+    while len(trusts) > n_before:
+        before, n_before, n_rounds = dict(trusts), len(trusts), n_rounds + 1
+        for values in finds.values():
+            known = [before[value] for value in values if value in before]
+            confidence = sum(known) / (len(values) + 1)
+            if len(known) >= 3 and confidence >= 0.13:
+                trusts |= {value: max(confidence, trusts.get(value, 0)) for value in values}
+    assert n_rounds > 2 and len(trusts) < len(set().union(*finds.values()))
+
+    edges = [(pattern, value) for pattern, values in finds.items() for value in values]
+    found = bootstrap(
+        table(spark, "pattern string, value string", edges),
+        table(spark, "value string", zip(seeds)),
+        Acceptance(min_confidence=0.13),
+    )
+    assert dict(found.collect()) == pytest.approx(trusts)
+
+
+def test_handles_are_discovered_where_addresses_stand(spark):
+    contacts = [*(f"u{at}@example.org" for at in range(9)), "@kalomi", "nuta_wahi"]
+    texts = [f"Contact {one} today" for one in contacts] + ["Set max_size or @override here"]
+    assert discoveries(find_personal_data(documents(spark, texts))) == set(contacts[-2:])
+
+
 def test_known_values_are_seeds(spark):
     numbers = [f"KD-1000{at}" for at in range(6)]
     docs = documents(spark, [f"Customer {number}" for number in numbers] + ["Model XR-20001"])
