@@ -1,15 +1,15 @@
 """From raw documents to packed training windows.
 
 Each stage takes the session, all that the stage before it kept, and the data folder. All but the
-last return rows with the columns that they were given. Null, empty, very long and repeated rows,
-and empty tables, are treated as the operator behind each stage describes.
+last return rows with the columns that they were given, and leave extra columns alone even where an
+operator uses the same names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import jaccard, language, packing, pii, quality
-from meterflow.llm.frames import stored
+from meterflow.llm.frames import workspace
 from meterflow.llm.queries import read_table, with_checksums
 from meterflow.llm.vocabulary import Vocabulary
 
@@ -17,29 +17,44 @@ from meterflow.llm.vocabulary import Vocabulary
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that no language learned from the labels accounts for.
 
-    A document with a null label is judged like any other.
+    Null and empty texts have no letters. A document with a null label is judged like any other, a
+    score exactly on the limit passes, and repeated rows share their fate.
     """
     return language.keep_identified(docs, language.train(docs))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and drop documents that are null, short, repetitive or lose too much."""
+    """Remove bad lines, and drop documents that are null, short, repetitive or lose too much.
+
+    A document exactly on a limit stays. Each row is judged by itself, repeated or not.
+    """
     return _rewritten(quality.assess(_wrapped(docs)).where("kept"), F.col("clean_text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A similarity exactly on the threshold links. Of repeated rows one stays, null ids come last, and
+    null or blank texts all stay.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders. Every row stays, and a null text stays null.
+
+    Overlapping finds become one placeholder, and repeated rows are rewritten alike.
+    """
     found = pii.find_personal_data(_wrapped(docs))
     return _rewritten(found, pii.redacted(F.col("text"), F.col("spans")))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and deal them into windows that each mix all sources."""
+    """Tokenize the documents and deal them into windows that each mix all sources.
+
+    A null or empty text is one end token, a null source is a source, and each repeated row is
+    packed. Extra columns are ignored.
+    """
     return with_checksums(packing.pack(docs, Vocabulary.load()))
 
 
@@ -56,11 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared folder and read again by the next.
+    A stage's own tables are removed when it ends, and the earlier results when the last one does.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with workspace(spark) as keep:
+        for _, stage in earlier:
+            with workspace(spark) as hand_on:
+                docs = hand_on(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

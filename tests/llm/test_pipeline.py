@@ -1,12 +1,14 @@
 """The stages of the corpus pipeline on planted cases. All documents here are made up."""
 
+from pathlib import Path
 from random import Random
 
-import numpy as np
-
 import corpus_pipeline
 from meterflow.llm.frames import stored
-from tests.llm.support import DOCUMENT, by_id, prose, table, with_clashes
+from meterflow.sources.scratch import shared_folder
+from tests.llm.support import DOCUMENT, by_id, prose, sample_rows, table, with_clashes
+from tests.llm.test_packing import unpacked
+from tests.llm.test_pii import plain_spans
 from tests.support import grouped, records
 
 
@@ -48,11 +50,29 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, to
 
     pieces = records(corpus_pipeline.STAGES[-1][1](spark, docs, ""), "start")
     for doc_id, own in grouped(pieces, "doc_id").items():
-        ids = np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4")
-        assert tokenizer.decode(ids[:-1].tolist()) == expected.pop(doc_id)
+        assert tokenizer.decode(unpacked(own)[:-1]) == expected.pop(doc_id)
     assert not expected
 
 
+def test_the_sample_corpus_comes_out_clean_and_leaves_only_its_result(spark, sample_dir, tokenizer):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    files_before = set(shared.rglob("*.parquet"))
+    packed = corpus_pipeline.run(spark, sample_dir)
+    files_left = {path.as_uri() for path in set(shared.rglob("*.parquet")) - files_before}
+    assert files_left == set(packed.inputFiles())
+
+    texts = {
+        doc_id: tokenizer.decode(unpacked(pieces)[:-1])
+        for doc_id, pieces in grouped(records(packed, "start"), "doc_id").items()
+    }
+    given = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
+    assert sum(text == given[doc_id] for doc_id, text in texts.items()) > 0.6 * len(given)
+    assert min(len(given[doc_id].split()) for doc_id in texts) >= 50
+    assert len(set(texts.values())) == len(texts)
+    assert any(map(plain_spans, given.values()))
+    assert not any(map(plain_spans, texts.values()))
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     table(spark, DOCUMENT, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

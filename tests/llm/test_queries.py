@@ -1,12 +1,39 @@
-"""Named corpus queries against their SQL, and the plans of the native operators."""
+"""Named corpus queries against their SQL or plain Python, and the plans of the native operators."""
 
+import html
 import re
+import zlib
+from hashlib import sha256
+from urllib.parse import urlsplit
 
 import duckdb
+import numpy as np
 import pytest
 
 from meterflow.llm import queries, queries_sql
-from tests.support import assert_same_table
+from meterflow.llm.quality import COUNTS
+from tests.llm.support import by_id, sample_rows
+from tests.llm.test_language import plain_predictions
+from tests.llm.test_packing import assert_adjacent
+from tests.llm.test_pii import PLAIN_RULES, plain_spans
+from tests.llm.test_quality import plain_counts, plain_fault
+from tests.support import assert_same_table, grouped, records
+
+
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
+@pytest.fixture
+def paired(spark, sample_dir):
+    """Runs a query that gives a row per input row, and pairs each input row with its result."""
+
+    def run(query, table="documents", key="doc_id"):
+        found, rows = by_id(query(spark, sample_dir), key), sample_rows(sample_dir, table)
+        assert len(found) == len(rows)
+        return [(row, found[row[key]]) for row in rows]
+
+    return run
 
 
 @pytest.mark.parametrize(
@@ -28,8 +55,92 @@ def test_query_agrees_with_its_sql(spark, sample_dir, name):
     assert_same_table(query(spark, sample_dir).toArrow(), expected)
 
 
+def test_token_digests(paired, tokenizer):
+    for document, found in paired(queries.token_digests):
+        ids = tokenizer.encode(document["text"], add_special_tokens=False).ids
+        texts = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        assert list(found.values())[1:] == [len(ids), *map(digest, texts)]
+
+
+def test_url_verdicts(paired):
+    for page, found in paired(queries.url_verdicts, "pages", "page_id"):
+        host, path = urlsplit(page["url"]).netloc.lower(), urlsplit(page["url"]).path
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        learned = None, "block" if found["block_probability"] > 0.5 else "allow"
+        outcome = max(fitting, key=lambda fit: len(fit[0]), default=learned)
+        assert list(found.values())[1:5] == [host, path, *outcome]
+
+
+def test_chat_digests(spark, sample_dir):
+    found = queries.chat_digests(queries.read_table(spark, sample_dir, "conversations"))
+    rows = sorted(sample_rows(sample_dir, "conversations"), key=lambda row: row["turn"])
+    chats = grouped(rows, "conv_id")
+    for row in records(found):
+        turns = chats.pop(row["conv_id"])
+        spoken = "".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns)
+        learned = "".join(turn["text"] for turn in turns if turn["role"] == "assistant")
+        assert [*row.values()][1:5] == [len(turns), digest(spoken), len(learned), digest(learned)]
+        assert row["formatted_chars"] > sum(len(turn["text"]) for turn in turns)
+    assert not chats
+
+
+def test_page_texts(paired):
+    for page, found in paired(queries.page_texts, "pages", "page_id"):
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", article))
+        text = "\n".join(filter(None, blocks))
+        assert list(found.values())[1:] == [page["url"], text, len(text)]
+
+
+def test_packed_pieces(spark, sample_dir, tokenizer):
+    pieces = records(queries.packed_pieces(spark, sample_dir), "sequence_id", "offset")
+    for window in grouped(pieces, "sequence_id").values():
+        assert_adjacent(window, "offset")
+        assert sum(piece["length"] for piece in window) == 2048 or window[-1] is pieces[-1]
+    by_document = grouped(pieces, "doc_id")
+    for document in sample_rows(sample_dir, "documents"):
+        ids = [*tokenizer.encode(document["text"], add_special_tokens=False).ids, 1]
+        own = by_document[document["doc_id"]]
+        assert_adjacent(own, "start")
+        assert {piece["doc_tokens"] for piece in own} == {len(ids)}
+        runs = np.split(np.array(ids, "<u4"), [piece["start"] for piece in own[1:]])
+        assert [piece["ids_crc32"] for piece in own] == [zlib.crc32(run) for run in runs]
+
+
+def test_personal_data_spans(paired):
+    for document, found in paired(queries.personal_data_spans):
+        spans = ["{kind}:{start}:{end}".format(**span) for span in plain_spans(document["text"])]
+        counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES]
+        assert list(found.values())[1:6] == [*counts, digest(",".join(spans))]
+        assert found["spans"].startswith(",".join(spans))
+
+
+def test_document_languages(paired):
+    pairs = paired(queries.document_languages)
+    for document, found in pairs:
+        assert found["held_out"] == (zlib.crc32(str(document["doc_id"]).encode()) % 5 == 0)
+    taught = [(one["text"], one["lang"]) for one, found in pairs if not found["held_out"]]
+    expected = plain_predictions(taught, [document["text"] for document, _ in pairs])
+    assert [(found["lang_pred"], found["score"]) for _, found in pairs] == list(expected)
+
+
+def test_document_quality(paired):
+    for document, found in paired(queries.document_quality):
+        counts, lines = plain_counts(document["text"]), document["text"].split("\n")
+        fails = counts[0] < 50 or 2 * counts[4] > counts[0]
+        n_lost = sum(len(line) for line in lines if line.strip() and plain_fault(line))
+        is_kept = not fails and 100 * n_lost <= 30 * sum(map(len, lines))
+        assert [found[name] for name in COUNTS] == counts
+        assert (found["base_failed"], found["kept"]) == (fails, is_kept)
+
+
 def test_quality_and_chat_run_without_python(spark, sample_dir, capsys):
     queries.document_quality(spark, sample_dir).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     queries.chat_digests(queries.read_table(spark, sample_dir, "conversations")).explain()
-    assert not re.search("Python|Arrow", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.findall("Python|Arrow|Exchange|FileScan", plan) == ["Exchange", "FileScan"]
