@@ -188,7 +188,7 @@ def redacted(text: Column, spans: Column) -> Column:
             gap = F.when(span.start >= gap_start, between(gap_start, span.start))
             return F.concat(gap, placeholder)
 
-        rest = between(F.element_at(given.ends, -1), F.length(text))
+        rest = between(F.element_at(given.ends, -1), (F.length(given.wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(given.starts, up_to), ""), rest)
 
     def opening(span: Column) -> Column:
