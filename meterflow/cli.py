@@ -78,8 +78,8 @@ def _refresh_database(spark: SparkSession, **arguments: Any) -> None:
     databases.refresh_database(spark, _database("SOURCE"), _database("TARGET"), **arguments)
 
 
-def _take_delivery(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> None:
-    refresh_capped_from_delivery(spark, data_dir, output_dir, as_of).show()
+def _take_delivery(spark: SparkSession, data_dir: str, **arguments: Any) -> None:
+    refresh_capped_from_delivery(spark, data_dir, **arguments).show()
 
 
 def _restage_changes(spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -147,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     delivery.set_defaults(run=_take_delivery)
     delivery.add_argument("data_dir", help="folder that holds the new rows of the four feeds")
     delivery.add_argument("output_dir", help="folder of the staging and report tables")
+    delivery.add_argument(
+        "--whole-feeds", action="store_true", help="skip the row numbers taken by earlier runs"
+    )
     _add_options(delivery, ["as_of"])
 
     restage = commands.add_parser(

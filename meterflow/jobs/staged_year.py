@@ -6,7 +6,7 @@ whole or not at all.
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -71,6 +71,15 @@ class StagedYear:
         """Where the year ended before it was last moved on."""
         return self._noted_time("previous_as_of")
 
+    @property
+    def last_row_seqs(self) -> dict[str, int]:
+        """By feed table, the row number up to which every row is known to have been taken in."""
+        return self.table.notes().get("last_row_seqs") or {}
+
+    def note_row_seqs(self, lasts: Mapping[str, int]) -> None:
+        """Move :attr:`last_row_seqs` on for some feeds."""
+        self.table.annotate({"last_row_seqs": {**self.last_row_seqs, **lasts}})
+
     def counts(self) -> Counts:
         """The stored rows. They are counted once after a replacement, and kept up from then."""
         if self.table.notes().get("counts") is None:
@@ -79,8 +88,8 @@ class StagedYear:
 
     def replace(self, rows: DataFrame, as_of: datetime) -> None:
         """Store a whole year in place of whatever there was."""
-        notes = {"as_of": as_of.isoformat(), "previous_as_of": None, "counts": None}
-        self.table.replace(rows, _read_month(), notes)
+        forgotten = dict.fromkeys(["previous_as_of", "last_row_seqs", "counts"])
+        self.table.replace(rows, _read_month(), {"as_of": as_of.isoformat(), **forgotten})
 
     def require_not_past(self, as_of: datetime) -> None:
         """Fail if the year already ends later, since the rows that expired on the way are gone."""

@@ -1,10 +1,11 @@
 """The staging table: the last year of all feeds in one layout, partitioned by month.
 
-There are four ways to bring it up to date, by what is known about the feeds:
+There are five ways to bring it up to date, by what is known about the feeds:
 
 * :func:`stage_feeds` assumes nothing and writes the whole year.
 * :func:`roll_forward` reads only the feed rows dated since the last run.
 * :func:`stage_delivery` is given just the new rows, whatever their dates.
+* :func:`stage_new_rows` finds those rows itself, in feeds that only ever grow.
 * :func:`restage_changes` finds rows that were added, corrected or withdrawn behind its back.
 """
 
@@ -125,6 +126,30 @@ def stage_delivery(
     return arrivals.where(is_late).join(standing.where(is_late), ["feed_no", "row_seq"], "semi")
 
 
+def stage_new_rows(
+    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime
+) -> DataFrame:
+    """:func:`stage_delivery` for whole feeds to which rows are added with rising ``row_seq``.
+
+    The table remembers the last number taken from each feed, and the range after it reaches the
+    scan, so a late row of any date costs no more than a punctual one. The first run reads all rows.
+    The numbers are saved last, so a run that fails takes the same rows again.
+    """
+    year, raw, number = staged_year(spark, output_dir), read_feeds(spark, source), F.col("row_seq")
+    taken = year.last_row_seqs
+    unseen = {
+        table: rows.where(number > taken[table]) if table in taken else rows
+        for table, rows in raw.items()
+    }
+    highest = (rows.agg(F.lit(table), F.max(number)) for table, rows in unseen.items())
+    lasts = dict(reduce(DataFrame.union, highest).collect())
+    # A feed may grow while it is read. What it gains after this point waits for the next run.
+    delivery = {table: rows.where(number <= lasts[table]) for table, rows in unseen.items()}
+    late = stage_delivery(spark, delivery, output_dir, as_of)
+    year.note_row_seqs({table: last for table, last in lasts.items() if last is not None})
+    return late
+
+
 def restage_changes(spark: SparkSession, source: FeedSource, output_dir: str) -> DataFrame:
     """Bring the staging table in line with the feeds, and return what moved, by feed and month.
 

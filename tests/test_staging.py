@@ -217,6 +217,30 @@ def test_random_deliveries_over_a_leap_day_equal_restaging(spark, tmp_path):
         assert_same_table(staged_rows(spark, tmp_path), expected)
 
 
+def test_growing_feeds_are_read_from_the_last_row_taken(spark, tmp_path, monkeypatch, plans):
+    def take(as_of):
+        late = staging.stage_new_rows(spark, data_dir, str(tmp_path), as_of)
+        return [row["row_seq"] for row in records(late)]
+
+    data_dir = write_inputs(tmp_path / "in", telematics_daily=daily_reports(300, 20))
+    assert take(MONTH_AGO) == []
+    added = [*daily_reports(19, 0), report_from(250.5, 2000, 9.0)]
+    write_inputs(tmp_path / "in", telematics_daily=added, oil_samples=[SAMPLE | {"row_seq": -4}])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interruption"):
+        patch.setattr(Table, "annotate", interrupt)
+        take(AS_OF)
+    plans.clear()
+    assert 2000 in take(AS_OF)
+    assert re.search(r"PushedFilters: .*GreaterThan\(row_seq,980\)", plans[0])
+    assert take(AS_OF) == []
+    expected = run_sql(feeds_sql.STAGE_FEED_READINGS, data_dir)
+    assert_same_table(staged_rows(spark, tmp_path), expected)
+
+    staging.stage_feeds(spark, data_dir, str(tmp_path), MONTH_AGO)
+    take(AS_OF)
+    assert_same_table(staged_rows(spark, tmp_path), expected)
+
+
 def test_only_months_with_added_corrected_or_withdrawn_rows_are_restaged(spark, tmp_path):
     rows = daily_reports(300, -5)
     before = write_inputs(tmp_path / "before", telematics_daily=rows)
