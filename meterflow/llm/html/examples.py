@@ -78,6 +78,8 @@ _NEUTRAL_NAMES = tuple(
 )
 # Words that make a region's name that of a whole layout, as in "sidebar-layout".
 _LAYOUT_NAMES = ("layout", "page", "template", "theme", "grid")
+# Words of an article's name that furniture borrows, as in "related-post" and "comment-content".
+_BORROWED_NAMES = ("article", "content", "entry", "main", "post", "story")
 _HEADLINE_NAMES = ("entry-header", "article-header", "post-header", "headline", "title")
 
 
@@ -179,7 +181,7 @@ class Layouts:
             # Inside the article, even a stock phrase or a lone word is main text.
             remarks = (*_FOOTER.phrases, *_NOTICE.phrases, *_ADVERT.phrases, *[self._words(1)] * 4)
             yield self._element("p", self._random.choice(remarks)), True
-        yield self._furniture([_SHARING, _FOOTER, _COMMENTS], 0.15), False
+        yield self._furniture([_SHARING, _FOOTER, _COMMENTS, _COMMENTS], 0.12), False
 
     def _passage(self) -> str:
         match self._random.randrange(20):
@@ -220,7 +222,10 @@ class Layouts:
         phrase = self._random.choice(region.phrases or ("",))
         if not phrase and (is_obvious or self._chance(0.8)):
             return self._links()
-        if is_anonymous and not is_obvious and self._chance(0.5):
+        if region is _HEADER and not is_anonymous and self._chance(0.5):
+            motto = self._paragraph() if self._chance(0.6) else ""
+            return self._element("h1", self._words(5)) + motto
+        if not is_obvious and self._chance(0.5 if is_anonymous else 0.3):
             return self._several(4, self._paragraph)
         if region is _COMMENTS:
             tags = ["div", "li"] if is_anonymous else ["div", "li", "article"]
@@ -251,6 +256,8 @@ class Layouts:
             tag = self._random.choice(region.tags)
         elif not is_anonymous:
             names.append(self._random.choice(region.names))
+        if not is_anonymous and self._chance(0.2):
+            names.append(self._random.choice(_BORROWED_NAMES))
         opening = f'<{tag} class="{self._random.choice(" -").join(names)}">'
         return (f"<table><tr>{opening}", "</table>") if tag == "td" else (opening, f"</{tag}>")
 

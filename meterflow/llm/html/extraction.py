@@ -15,7 +15,7 @@ from meterflow.llm.html.labeller import Labeller
 SAMPLE_PAGES = 256
 MAX_SAMPLE_PAGE_BYTES = 200_000
 LAYOUT_PAGES = 3000
-EPOCHS = 6
+EPOCHS = 8
 
 _MIN_PROSE_WORDS = 8
 _FALLBACK_PROSE = "Some plain words stand in for prose here. They fill a paragraph. " * 8

@@ -10,10 +10,10 @@ Candidates come from PartEnum signatures, and every link is verified on the whol
 4. Sets with the same anchor and outcome form a *family*. Families that share a signature are
    compared in blocks of bounded size, which finds every link that is still missing.
 
-Pages of one template cannot avoid *stock* signatures, made of the template alone, though few of them
-are similar. Two similar sets either share an uncommon shingle, or their common shingles alone reach
-the threshold. So a set with a stock signature takes two *seats* in steps 3 and 4. In one it signs
-each uncommon shingle too; in the other it meets only sets with which the sizes allow a link.
+Pages of one template cannot avoid *stock* signatures, made of the template alone, though few of
+them are similar. Two similar sets either share an uncommon shingle, or their common shingles alone
+reach the threshold. So a set with a stock signature takes two *seats* in steps 3 and 4. In one it
+signs each uncommon shingle too; in the other it meets only sets with which the sizes allow a link.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
