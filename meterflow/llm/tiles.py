@@ -3,8 +3,8 @@
 The square of all pairs is cut into tiles of 1,024 by 1,024 ids, and a pair's *address* is its tile
 followed by its cell. Since low ids are the frequent ones, pairs crowd into the tiles near the
 origin. A crowded tile is counted in a dense array indexed by cell; all others are counted by
-sorting their coordinates. Partial counts cross the network a tile at a time, and are added up in
-the same two ways.
+sorting their coordinates. Tiles are dealt into lots of about equal weight, and the partial counts
+of each lot cross the network as one row and are added up in the same two ways.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import blobs_of, lists_of, portions, run_starts, unpacked
 
@@ -23,6 +24,8 @@ MAX_IDS = 1 << 31
 # A tile with this many pairs at hand is counted densely.
 DENSE_FROM = 1 << 16
 
+_MIN_LOTS, _PAIRS_PER_LOT = 1024, 1 << 21
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIDE_BITS, _BLOCK_BITS = 10, 21
 _CELL_BITS = 2 * _SIDE_BITS
 _SIDE_MASK, _BLOCK_MASK = (1 << _SIDE_BITS) - 1, (1 << _BLOCK_BITS) - 1
@@ -30,46 +33,39 @@ _CELL_MASK = (1 << _CELL_BITS) - 1
 
 
 def frequent_pairs(sequences: DataFrame, min_count: int) -> DataFrame:
-    """The pairs that are adjacent at least ``min_count`` times in the packed sequences ``ids``.
+    """The pairs that are adjacent at least ``min_count`` times in the stored, packed ``ids``.
 
     Returns each pair's address as ``key``, its ``count``, and its ``left`` and ``right`` id.
-    A task holds a few megabytes of counts and one tile at a time, whatever its share of the data.
+    The number of lots grows with the data, so a task holds a bounded number of counts at a time.
     """
-    n_tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (n_bytes,) = sequences.agg(F.sum(F.length("ids"))).first()
+    n_lots = max(_MIN_LOTS, (n_bytes or 0) // ID_TYPE.itemsize // _PAIRS_PER_LOT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["ids"]):
                 found, counts = tally(adjacent_pairs(portion).flatten().drop_null().to_numpy())
-                stripes = _stripes(found, n_tasks)
-                starts, lengths = run_starts(stripes)
-                cells = blobs_of(counts << _CELL_BITS | found & _CELL_MASK, lengths)
-                yield pa.record_batch([stripes[starts], cells], ["stripe", "cells"])
-
-    def frequent(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        found, counts = found[counts >= min_count], counts[counts >= min_count]
-        return pa.record_batch([found, counts, *ids_at(found)], ["key", "count", "left", "right"])
+                lots = _lots(found, n_lots)
+                order = np.argsort(lots, kind="stable")
+                starts, lengths = run_starts(lots[order])
+                packed = (blobs_of(column[order], lengths) for column in (found, counts))
+                own_lots = lots[order[starts]].astype(np.int64)
+                yield pa.record_batch([own_lots, *packed], ["lot", "addresses", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = counts = np.empty(0, np.int64)
+        parts = []
         for batch in batches:
-            for portion in portions(batch):
-                stripes = portion["stripe"].to_numpy()
-                cells, lengths = unpacked(portion["cells"], np.int64)
-                more = np.repeat(stripes & ~_CELL_MASK, lengths) | cells & _CELL_MASK
-                weights = np.append(counts, cells >> _CELL_BITS)
-                found, counts = tally(np.append(found, more), weights)
-                is_complete = found < stripes[-1]
-                yield frequent(found[is_complete], counts[is_complete])
-                found, counts = found[~is_complete], counts[~is_complete]
-        yield frequent(found, counts)
-
-    return (
-        sequences.mapInArrow(count, "stripe long, cells binary")
-        .repartition("stripe")
-        .sortWithinPartitions("stripe")
-        .mapInArrow(add_up, "key long, count long, left long, right long")
-    )
+            parts.append([unpacked(batch[name], np.int64)[0] for name in ("addresses", "counts")])
+            # Merging only when as much is new as was merged before keeps the work linear.
+            if sum(len(found) for found, _ in parts) > 2 * len(parts[0][0]):
+                parts = [tally(*map(np.concatenate, zip(*parts)))]
+        found, counts = tally(*map(np.concatenate, zip(*parts)))
+        found, counts = found[counts >= min_count], counts[counts >= min_count]
+        yield pa.record_batch([found, counts, *ids_at(found)], ["key", "count", "left", "right"])
+
+    partial_counts = sequences.mapInArrow(count, "lot long, addresses binary, counts binary")
+    schema = "key long, count long, left long, right long"
+    return partial_counts.groupBy("lot").applyInArrow(add_up, schema)
 
 
 def adjacent_pairs(sequences: pa.Array) -> pa.ListArray:
@@ -123,13 +119,13 @@ def _blocks_at(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return addresses >> (_CELL_BITS + _BLOCK_BITS), addresses >> _CELL_BITS & _BLOCK_MASK
 
 
-def _stripes(addresses: np.ndarray, n_tasks: int) -> np.ndarray:
-    """The first address of the run of cells that travels together with each address.
+def _lots(addresses: np.ndarray, n_lots: int) -> np.ndarray:
+    """The lot of each address, by a hash of the stripe of its tile in which it lies.
 
-    The first tile would be a hot key, so it is cut into several stripes per task. Farther out, as
-    frequencies fall, tiles are cut less and soon stay whole.
+    The first tile would be a hot key, so it is cut into several stripes per lot. Farther out, as
+    frequencies fall, tiles are cut less and at last stay whole.
     """
-    rows, columns = _blocks_at(addresses)
-    _, distance_bits = np.frexp((rows + 1) * (columns + 1))
-    free_bits = _CELL_BITS - np.clip((8 * n_tasks).bit_length() - distance_bits, 0, _CELL_BITS)
-    return addresses >> free_bits << free_bits
+    _, distance_bits = np.frexp(np.maximum(*_blocks_at(addresses)) + 1)
+    free_bits = _CELL_BITS - np.clip((8 * n_lots).bit_length() - distance_bits, 0, _CELL_BITS)
+    hashes = (addresses >> free_bits).view(np.uint64) * _ODD_MULTIPLIER
+    return ((hashes >> 32) * n_lots >> 32).astype(np.min_scalar_type(n_lots))
