@@ -10,10 +10,10 @@ Candidates come from PartEnum signatures, and every link is verified on the whol
 4. Sets with the same anchor and outcome form a *family*. Families that share a signature are
    compared in blocks of bounded size, which finds every link that is still missing.
 
-Pages of one template cannot avoid *stock* signatures, made of the template alone, though few of
-them are similar. Two similar sets either share an uncommon shingle, or their common shingles alone
-reach the threshold. So a set with a stock signature takes two *seats* in steps 3 and 4. In one it
-signs each uncommon shingle too; in the other it meets only sets with which the sizes allow a link.
+Pages of one template cannot avoid signatures made of the template alone, though few of them are
+similar. So signatures have levels, by how common they are, and a set takes a *seat* in steps 3 and
+4 for each level that it uses. A seat answers only for partners with which the set shares nothing
+rarer, and meets none whose size rules out a link on those terms.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
@@ -49,9 +49,8 @@ _MATCHING_SPARE = 2.5
 _COMMON_FROM_HOLDERS = 16
 _MAX_COMMON_SHINGLES = 500_000
 _MAX_SETS_PER_BLOCK = 1024
-# A seat is a set's node under a percentage, by which typical sets come first. Stock seats are
-# negative.
-_NODE_BITS, _STOCK = 56, -(1 << 63)
+# A seat is a level, then a percentage by which typical sets come first, then the set's node.
+_PERCENT_BITS, _NODE_BITS = 7, 53
 
 
 def similarity_components(
@@ -228,17 +227,14 @@ def _shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, signer: Signer) -> DataFrame:
-    """Each ``signature`` of each ``seat``, with the set's ``excess`` if it is stock, or else 0."""
+    """Each ``signature`` of each ``seat``, with the ``excess`` of the set at that level."""
 
     def rows_of(node: int, own_percent: int, shingles: np.ndarray) -> np.ndarray:
-        signatures, is_stock = signer.marked_signatures(shingles)
-        uncommon = signer.uncommon(shingles) if is_stock.any() else shingles[:0]
-        is_stock = np.append(is_stock, np.zeros(len(uncommon), bool))
-        uncommon_percent = -(-100 * len(uncommon) // len(shingles))
-        ranks = _STOCK + (uncommon_percent << _NODE_BITS), own_percent << _NODE_BITS
-        excess = signer.similarity.excess(len(shingles) - len(uncommon), len(shingles))
-        signed = np.append(signatures, uncommon.view(np.int64))
-        return np.array([np.where(is_stock, *ranks) + node, signed, is_stock * excess])
+        signatures, levels, n_rarer = signer.graded_signatures(shingles)
+        size = len(shingles)
+        percents = np.maximum(-(-100 * n_rarer // size), own_percent)
+        seats = (levels << _PERCENT_BITS | percents) << _NODE_BITS | node
+        return np.array([seats, signatures, signer.similarity.excess(size - n_rarer, size)])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,9 @@ import pyarrow as pa
 
 from meterflow.llm.arrays import hash_words, offsets_of, portions
 
+N_LEVELS = 8
+
+_BITS_PER_LEVEL = 4
 _CELLS_PER_GROUP = 3
 _BAND_STARTS = tuple(accumulate(range(60), lambda start, _: (3 * start + 1) // 2, initial=1))
 _FULL_RARITY = 1 << 32
@@ -42,9 +45,9 @@ class Similarity:
         """Whether sets of these sizes with this overlap are similar. Takes arrays and columns."""
         return 100 * n_shared >= self.percent * (size + other_size - n_shared)
 
-    def excess(self, n_common: int, size: int) -> int:
-        """Sets that share only common shingles cannot be similar if this adds up to under 0."""
-        return (100 + self.percent) * n_common - 2 * self.percent * size
+    def excess(self, n_sharable, size):
+        """Sets that can share only so many shingles each are not similar if this sums below 0."""
+        return (100 + self.percent) * n_sharable - 2 * self.percent * size
 
     def most_differences(self, size: int, other_size: int | None = None) -> int:
         """The largest Hamming distance to a similar set of the other size, or of any size."""
@@ -83,16 +86,26 @@ class Signer:
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """A set's signatures in its own band and in the bands of its smaller partners."""
-        return self.marked_signatures(shingles)[0]
+        return self._signed(shingles)[0]
 
-    def marked_signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`signatures`, and which of them are *stock*: made of common shingles alone.
+    def graded_signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """More :meth:`signatures`, the *level* of each, and the set's shingles of lower levels.
 
-        That depends only on what a signature stands for, so all its holders agree on it.
+        Level 0 is for what few sets hold, and each further level is sixteen times as common. A set
+        that cannot do without a common signature also signs each of its rarer shingles by itself.
+        Two similar sets therefore meet at some level below which they share nothing.
         """
+        signatures, rarities = self._signed(shingles)
+        levels, own_levels = _levels(rarities), _levels(self._rarity(shingles))
+        is_signed = own_levels < levels.max(initial=0)
+        levels = np.append(levels, own_levels[is_signed])
+        n_rarer = offsets_of(np.bincount(own_levels, minlength=N_LEVELS))[levels]
+        return np.append(signatures, shingles[is_signed].view(np.int64)), levels, n_rarer
+
+    def _signed(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size, similarity = len(shingles), self.similarity
         if not size:
-            return np.empty(0, np.int64), np.empty(0, bool)
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
         running = np.zeros((2, size + 1), np.uint64)
         np.cumsum(shingles, out=running[0, 1:])
         np.cumsum(self._rarity(shingles), out=running[1, 1:])
@@ -102,11 +115,7 @@ class Signer:
             differences = similarity.most_differences(size, _largest_in(band))
             found.append(self._in_band(shingles, running, band, differences))
         signatures, rarities = map(np.concatenate, zip(*found))
-        return signatures.view(np.int64), rarities < _FULL_RARITY
-
-    def uncommon(self, shingles: np.ndarray) -> np.ndarray:
-        """Those of a set's shingles that are not listed as common."""
-        return shingles[self._rarity(shingles) == _FULL_RARITY]
+        return signatures.view(np.int64), rarities
 
     def _in_band(
         self, shingles: np.ndarray, running: np.ndarray, band: int, differences: int
@@ -138,6 +147,11 @@ class Signer:
         return rarity
 
 
+def _levels(rarities: np.ndarray) -> np.ndarray:
+    _, n_bits = np.frexp(_FULL_RARITY // np.maximum(rarities, 1))
+    return np.clip((n_bits.astype(np.int64) - 1) // _BITS_PER_LEVEL, 0, N_LEVELS - 1)
+
+
 def _band_of(size: int) -> int:
     return bisect_right(_BAND_STARTS, size) - 1
 

@@ -76,6 +76,13 @@ def test_sets_on_the_threshold_share_a_signature(n_shared, lopsided, percent, se
     ):
         one, other = (signer.signatures(np.sort(s)) for s in (pool[cut:], pool[: cut + n_shared]))
         assert len(np.intersect1d(one, other))
+        excesses = []
+        for own in (pool[cut:], pool[: cut + n_shared]):
+            signatures, _, n_rarer = signer.graded_signatures(np.sort(own))
+            excess = signer.similarity.excess(len(own) - n_rarer, len(own))
+            excesses.append(dict(zip(signatures, excess)))
+        one, other = excesses
+        assert any(one[shared] + other[shared] >= 0 for shared in one.keys() & other.keys())
 
 
 def test_unrelated_sets_share_no_signature():
@@ -104,7 +111,8 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
-def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+@pytest.mark.parametrize("n_groups, group_size", [(500, 2), (2000, 2), (150, 25)])
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch, n_groups, group_size):
     random, n_shuffled, tiled = Random(7), [], jaccard._tiled
     template = [f"t{at}" for at in range(340)]
 
@@ -113,17 +121,17 @@ def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
         n_shuffled.append(rows.count())
         return rows
 
+    # Strangers are 74% similar. Two pages with fewer words of their own link only each other.
+    pages, expected = [template + [f"{letter}{at}" for at in range(35)] for letter in "ab"], [0, 0]
+    for number in range(n_groups):
+        page = template + [f"{number}-{at}" for at in range(60)]
+        expected += [len(pages)] * group_size
+        for at in random.sample(range(len(page)), group_size):
+            pages.append([*page[:at], f"edit{len(pages)}", *page[at + 1 :]])
     monkeypatch.setattr(jaccard, "_tiled", watched)
-    for n_twins in (500, 2000):
-        # Strangers are 74% similar. Two pages with fewer words of their own link only each other.
-        pages = [template + [f"{letter}{at}" for at in range(35)] for letter in "ab"]
-        for number in range(n_twins):
-            page = template + [f"{number}-{at}" for at in range(60)]
-            at = random.randrange(len(page))
-            pages += [page, [*page[:at], f"edit{number}", *page[at + 1 :]]]
-        found = by_id(similarity_components(documents(spark, map(" ".join, pages))))
-        assert all(found[at]["component_id"] == at - at % 2 for at in range(len(pages)))
-        assert n_shuffled[-1] <= 3 * len(pages)
+    found = by_id(similarity_components(documents(spark, map(" ".join, pages))))
+    assert [found[at]["component_id"] for at in range(len(pages))] == expected
+    assert n_shuffled[0] <= 3 * len(pages)
 
 
 ODD_ROWS = [
