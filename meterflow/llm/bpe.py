@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import concatenated, list_lengths, lists_of, offsets_of, portions
+from meterflow.llm.arrays import (
+    concatenated,
+    list_lengths,
+    lists_of,
+    offsets_of,
+    portions,
+    unpacked,
+)
 from meterflow.llm.frames import (
     document_key,
     heaviest,
@@ -142,12 +149,8 @@ def _drafted(word_lists: pa.Array, frequent: pa.Table) -> pa.StructArray:
 
 def _filled(drafts: pa.Array, gaps: pa.Array, fills: pa.Array, id_type: np.dtype) -> pa.ListArray:
     """Put each fill in its gap, and unpack the ids."""
-
-    def unpacked(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.frombuffer(concatenated(blobs, [len(blobs)])[0].as_buffer(), id_type)
-        return ids, pc.binary_length(blobs).to_numpy() // id_type.itemsize
-
-    (known_ids, n_known), (rare_ids, n_rare) = unpacked(drafts), unpacked(fills.flatten())
+    known_ids, n_known = unpacked(drafts, id_type)
+    rare_ids, n_rare = unpacked(fills.flatten(), id_type)
     n_gaps = list_lengths(gaps)
     places = gaps.flatten().to_numpy() // id_type.itemsize
     places = places + np.repeat(offsets_of(n_known)[:-1], n_gaps)
