@@ -34,6 +34,7 @@ _ARCHIVE_NAME = "data.warc.gz"
 # A package's index is sorted in memory, so it ends the package when it reaches this size.
 _INDEX_BYTES = 32 << 20
 _URL_BYTES_PER_ROW = 128
+_PAGE_LIST_HEAD = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_REST = re.compile(r"(?:[^:/]*://(?:www\.)?([^/?#]*))?([^#]*)")
@@ -151,35 +152,37 @@ def _write_package(
     stream: pa.NativeFile, captures: Iterable[_Capture], date: str, package_bytes: int
 ) -> int:
     """Write captures until the package is full, and return their number."""
-    lines, offset, index_bytes, archive_hash = [], 0, 0, hashlib.sha256()
-    archive_path, index_path = f"archive/{_ARCHIVE_NAME}", "indexes/index.cdxj"
+    lines, urls, offset, index_bytes, archive_hash = [], [], 0, 0, hashlib.sha256()
+    archive_path = f"archive/{_ARCHIVE_NAME}"
     with ZipFile(stream, "w") as package:
         with package.open(archive_path, "w", force_zip64=True) as archive:
             for capture in captures:
                 archive.write(capture.record)
                 archive_hash.update(capture.record)
+                urls.append(capture.url)
                 lines.append(_index_line(capture, date, offset))
                 offset, index_bytes = offset + len(capture.record), index_bytes + len(lines[-1])
                 if offset >= package_bytes or index_bytes >= _INDEX_BYTES:
                     break
-        index = b"".join(sorted(lines))
-        package.writestr(index_path, index, ZIP_DEFLATED)
-        resources = [
-            _resource(archive_path, archive_hash.hexdigest(), offset),
-            _resource(index_path, hashlib.sha256(index).hexdigest(), len(index)),
-        ]
+        resources = [_resource(archive_path, archive_hash.hexdigest(), offset)]
+        pages = chain([_PAGE_LIST_HEAD], ({"url": url, "ts": date} for url in urls))
+        lists = {"indexes/index.cdxj": sorted(lines), "pages/pages.jsonl": map(json.dumps, pages)}
+        for path, entries in lists.items():
+            content = "".join(f"{entry}\n" for entry in entries).encode()
+            package.writestr(path, content, ZIP_DEFLATED)
+            resources.append(_resource(path, hashlib.sha256(content).hexdigest(), len(content)))
         about = {"profile": "data-package", "wacz_version": "1.1.1", "created": date}
         package.writestr("datapackage.json", json.dumps(about | {"resources": resources}))
     return len(lines)
 
 
-def _index_line(capture: _Capture, date: str, offset: int) -> bytes:
+def _index_line(capture: _Capture, date: str, offset: int) -> str:
     """A CDXJ line. Its key has the host's labels in reverse, so that a site sorts together."""
     host, rest = _HOST_AND_REST.match(capture.url.lower()).groups()
     key = rest if host is None else f"{','.join(reversed(host.split('.')))}){rest or '/'}"
     about = {"url": capture.url, "mime": capture.mime, "status": 200, "digest": capture.digest}
     place = {"filename": _ARCHIVE_NAME, "offset": offset, "length": len(capture.record)}
-    return f"{key or '-'} {re.sub('[^0-9]', '', date)} {json.dumps(about | place)}\n".encode()
+    return f"{key or '-'} {re.sub('[^0-9]', '', date)} {json.dumps(about | place)}"
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:
