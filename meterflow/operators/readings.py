@@ -66,6 +66,7 @@ def first_copies(history: Series) -> Series:
     """Keep the first delivery of each meter that an asset has at an instant."""
     return history.collapse(
         "meter",
+        n_delivered=F.count("*"),
         ingest_seq=F.min("ingest_seq"),
         alt_id=F.min_by("alt_id", "ingest_seq"),
         source_code=F.min_by("source_code", "ingest_seq"),
@@ -73,8 +74,12 @@ def first_copies(history: Series) -> Series:
 
 
 def merge_instants(history: Series) -> Series:
-    """One row per instant: the highest meter, the last known serial and source, and a count."""
+    """One row per instant of :func:`first_copies`: the highest meter, the last serial and source.
+
+    ``n_merged`` counts the first copies behind it, and ``n_delivered`` all rows.
+    """
     return history.collapse(
+        n_delivered=F.sum("n_delivered"),
         n_merged=F.count("*"),
         meter=F.max("meter"),
         alt_id=last_non_null("alt_id", "ingest_seq"),

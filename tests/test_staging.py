@@ -184,6 +184,7 @@ def test_deliveries_hold_early_rows_admit_late_ones_and_can_be_retried(
     def deliver(name, as_of):
         delivery = str(tmp_path / name)
         report = refresh.refresh_capped_from_delivery(spark, delivery, str(tmp_path), as_of)
+        assert not any(staging.STAGING_TABLE in name for name in report.inputFiles())
         return [(row["annual_usage"], row["n_staged"], row["n_late"]) for row in records(report)]
 
     ahead = report_from(9, 3, 50.0)
