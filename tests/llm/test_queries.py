@@ -1,13 +1,17 @@
 """Named corpus queries against their SQL or plain Python, and the plans of the native operators."""
 
 import html
+import math
 import re
 import zlib
 from hashlib import sha256
+from itertools import cycle
 from urllib.parse import urlsplit
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterflow.llm import queries, queries_sql
@@ -19,6 +23,8 @@ from tests.llm.test_pii import PLAIN_RULES, plain_spans
 from tests.llm.test_quality import plain_counts, plain_fault
 from tests.support import assert_same_table, grouped, records
 
+TABLES = "documents", "embeddings", "pages"
+
 
 def digest(text):
     return sha256(text.encode()).hexdigest()
@@ -47,12 +53,33 @@ def paired(spark, sample_dir):
     ],
 )
 def test_query_agrees_with_its_sql(spark, sample_dir, name):
-    query, statement = getattr(queries, name), getattr(queries_sql, name.upper())
+    assert_agrees_with_sql(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", ["compressed_vectors", "archived_pages"])
+@pytest.mark.parametrize("n_rows", [0, 60])
+def test_query_agrees_with_its_sql_on_odd_rows(spark, sample_dir, tmp_path, name, n_rows):
+    oddities = [
+        {},
+        {"label": None, "url": None},
+        {"embedding": None, "html": None},
+        {"embedding": [0.25] * 64, "html": "<p>é</p>"},
+        {"embedding": [math.nan] * 64, "html": ""},
+        {"embedding": [None] + [0.0] * 63},
+    ]
+    for table in TABLES:
+        given = pq.read_table(f"{sample_dir}/{table}.parquet")[:n_rows]
+        rows = [row | odd for row, odd in zip(given.to_pylist(), cycle(oddities))]
+        pq.write_table(pa.Table.from_pylist(rows, given.schema), tmp_path / f"{table}.parquet")
+    assert_agrees_with_sql(spark, str(tmp_path), name)
+
+
+def assert_agrees_with_sql(spark, data_dir, name):
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "pages"):
-            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = database.sql(statement).to_arrow_table()
-    assert_same_table(query(spark, sample_dir).toArrow(), expected)
+        for table in TABLES:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(queries, name)(spark, data_dir).toArrow(), expected)
 
 
 def test_token_digests(paired, tokenizer):
