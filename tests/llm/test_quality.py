@@ -79,6 +79,7 @@ def test_line_verdicts_equal_plain_python(spark):
 
 
 def test_prose_in_other_scripts_stays(spark):
+    # Made-up sentences.
     lines = [
         "Компания Next открыла новый магазин в центре города.",
         "他点击了 Home 按钮。然后页面就打开了。",
