@@ -32,6 +32,7 @@ _OPTIONS = {
     "output_dir": {"help": "folder for the job's own tables (default: discarded at the end)"},
     "since": {"type": datetime.fromisoformat, "help": "starting point if nothing is published yet"},
     "sweep_days": {"type": int, "help": "also add late rows dated this long before the last run"},
+    "hold_ahead": {"action": "store_true", "help": "keep rows dated ahead for later deliveries"},
     "keep_table": {"action": "store_true", "help": "replace the database table's rows only"},
     "windows": {"type": int, "nargs": "+", "metavar": "DAYS", "help": "window lengths"},
     "daily_limit": {"type": float, "metavar": "HOURS", "help": "highest daily average"},

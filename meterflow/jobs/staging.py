@@ -7,6 +7,9 @@ There are five ways to bring it up to date, by what is known about the feeds:
 * :func:`stage_delivery` is given just the new rows, whatever their dates.
 * :func:`stage_new_rows` finds those rows itself, in feeds that only ever grow.
 * :func:`restage_changes` finds rows that were added, corrected or withdrawn behind its back.
+
+A delivery never brings a row twice, so rows dated after the year's end are *held* in a table of
+their own until they are due. Once a folder has that table, any of the five may follow any other.
 """
 
 from datetime import datetime, timedelta
@@ -49,23 +52,40 @@ def staged_year(spark: SparkSession, output_dir: str) -> StagedYear:
 
 
 def quarantine_samples(
-    samples: DataFrame, output_dir: str, as_of: datetime, strict: bool = False
+    samples: DataFrame, output_dir: str, as_of: datetime, strict: bool = False, ahead: bool = False
 ) -> None:
-    """Publish the samples whose meter text is no number or, if ``strict``, fail on the first."""
-    unreadable = feeds.unreadable_samples(samples, as_of)
+    """Publish the samples whose meter text is no number or, if ``strict``, fail on the first.
+
+    With ``ahead``, samples dated after ``as_of`` count too.
+    """
+    feed = feeds.open_ended(feeds.SAMPLES) if ahead else feeds.SAMPLES
+    unreadable = feeds.unreadable_samples(samples, as_of, feed)
     if strict and (sample := unreadable.orderBy("row_seq").first()):
         raise ValueError(f"oil sample {sample.row_seq}: {sample.meterreading!r} is no number")
     Table(samples.sparkSession, f"{output_dir}/{QUARANTINE_TABLE}").replace(unreadable)
 
 
 def stage_feeds(
-    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime, strict: bool = False
+    spark: SparkSession,
+    source: FeedSource,
+    output_dir: str,
+    as_of: datetime,
+    strict: bool = False,
+    hold_ahead: bool = False,
 ) -> DataFrame:
-    """Replace the staging table with the feeds' year up to ``as_of`` and return it."""
+    """Replace the staging table with the feeds' year up to ``as_of`` and return it.
+
+    With ``hold_ahead``, or if the folder holds rows already, the held rows are replaced too. That
+    costs a scan of the dates after ``as_of``, and lets :func:`stage_delivery` go on from here.
+    """
     year, raw = staged_year(spark, output_dir), read_feeds(spark, source)
+    held = _held(spark, output_dir)
+    is_holding = hold_ahead or held.exists()
     with logged_stage("staging") as stage:
-        quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of, strict)
+        quarantine_samples(raw[feeds.SAMPLES.table], output_dir, as_of, strict, is_holding)
         year.replace(feeds.combine(raw, as_of), as_of)
+        if is_holding:
+            held.replace(_dated_after(as_of, _open_ended(raw, as_of)))
         stage.n_rows = year.counts().total()
     return year.table.read()
 
@@ -86,7 +106,8 @@ def roll_forward(
     with logged_stage("staging") as stage, scratch_scope(spark):
         is_reread = F.col("sampleddate") > since
         samples = raw[feeds.SAMPLES.table].where(is_reread)
-        quarantine_samples(quarantine.read().where(~is_reread).union(samples), output_dir, as_of)
+        suspects = quarantine.read().where(~is_reread).union(samples)
+        quarantine_samples(suspects, output_dir, as_of, ahead=_held(spark, output_dir).exists())
         arrivals = materialize(feeds.combine(raw, as_of).where(F.col("read_ts") > since))
         move, _ = year.advance(arrivals, as_of)
         stage.n_rows = move.after.total()
@@ -101,29 +122,14 @@ def stage_delivery(
     Late rows enter, expired rows leave, and rows dated ahead are held until they are due. No step
     stores a row that it already has, so after a failure the same delivery is simply given again.
     Returns this delivery's late rows: those staged that are dated up to the previous ``as_of``.
-    """
-    year, raw = staged_year(spark, output_dir), read_feeds(spark, delivery)
-    year.require_not_past(as_of)
-    held = Table(spark, f"{output_dir}/{HELD_TABLE}")
-    quarantine = Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
-    with logged_stage("staging") as stage:
-        samples = raw[feeds.SAMPLES.table]
-        unreadable = feeds.unreadable_samples(samples, as_of, feeds.open_ended(feeds.SAMPLES))
-        quarantine.create(unreadable.schema)
-        quarantine.append(unreadable.join(quarantine.read(), "row_seq", "left_anti"))
-
-        open_feeds = [feeds.open_ended(feed) for feed in feeds.FEEDS]
-        waiting = arrivals = materialize(feeds.combine(raw, as_of, open_feeds))
-        if held.exists():
-            waiting = materialize(held.read().unionByName(feeds.not_among(arrivals, held.read())))
-        year.table.create(arrivals.schema)
-        move, standing = year.advance(waiting, as_of)
-        held.replace(waiting.where(F.col("read_ts") > moment(as_of)))
-        stage.n_rows = move.after.total()
 
-    previous = year.previous_as_of
-    is_late = F.col("read_ts") <= moment(previous) if previous else F.lit(False)
-    return arrivals.where(is_late).join(standing.where(is_late), ["feed_no", "row_seq"], "semi")
+    A table that was loaded without ``hold_ahead`` is refused, since no delivery would bring the
+    rows that the load passed over.
+    """
+    year = staged_year(spark, output_dir)
+    if year.as_of and not _held(spark, output_dir).exists():
+        raise ValueError(f"rows dated after {year.as_of} were not held; restage with hold_ahead")
+    return _take_in(spark, read_feeds(spark, delivery), output_dir, as_of)
 
 
 def stage_new_rows(
@@ -145,7 +151,7 @@ def stage_new_rows(
     lasts = dict(reduce(DataFrame.union, highest).collect())
     # A feed may grow while it is read. What it gains after this point waits for the next run.
     delivery = {table: rows.where(number <= lasts[table]) for table, rows in unseen.items()}
-    late = stage_delivery(spark, delivery, output_dir, as_of)
+    late = _take_in(spark, delivery, output_dir, as_of)
     year.note_row_seqs({table: last for table, last in lasts.items() if last is not None})
     return late
 
@@ -158,15 +164,11 @@ def restage_changes(spark: SparkSession, source: FeedSource, output_dir: str) ->
     :func:`stage_feeds` would write it. Its ``as_of`` stays.
     """
     year, raw = _existing_year(spark, output_dir), read_feeds(spark, source)
-    held = Table(spark, f"{output_dir}/{HELD_TABLE}")
+    held = _held(spark, output_dir)
     with logged_stage("staging") as stage, scratch_scope(spark):
-        sample_feed = feeds.SAMPLES
+        quarantine_samples(raw[feeds.SAMPLES.table], output_dir, year.as_of, ahead=held.exists())
         if held.exists():
-            sample_feed = feeds.open_ended(sample_feed)
-            ahead = feeds.combine(raw, year.as_of, [feeds.open_ended(one) for one in feeds.FEEDS])
-            held.replace(ahead.where(F.col("read_ts") > moment(year.as_of)))
-        unreadable = feeds.unreadable_samples(raw[sample_feed.table], year.as_of, sample_feed)
-        Table(spark, f"{output_dir}/{QUARANTINE_TABLE}").replace(unreadable)
+            held.replace(_dated_after(year.as_of, _open_ended(raw, year.as_of)))
         move = year.restage_changes(feeds.combine(raw, year.as_of))
         stage.n_rows = move.after.total()
     return move.by_month(spark)
@@ -189,6 +191,45 @@ def account_for_feeds(
     return staged.unionByName(dropped)
 
 
+def _take_in(
+    spark: SparkSession, raw: feeds.RawFeeds, output_dir: str, as_of: datetime
+) -> DataFrame:
+    year, held = staged_year(spark, output_dir), _held(spark, output_dir)
+    year.require_not_past(as_of)
+    quarantine = Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
+    with logged_stage("staging") as stage:
+        samples = raw[feeds.SAMPLES.table]
+        unreadable = feeds.unreadable_samples(samples, as_of, feeds.open_ended(feeds.SAMPLES))
+        quarantine.create(unreadable.schema)
+        quarantine.append(unreadable.join(quarantine.read(), "row_seq", "left_anti"))
+
+        waiting = arrivals = materialize(_open_ended(raw, as_of))
+        for table in (held, year.table):
+            table.create(arrivals.schema)
+        if not held.is_blank():
+            waiting = materialize(held.read().unionByName(feeds.not_among(arrivals, held.read())))
+        move, standing = year.advance(waiting, as_of)
+        held.replace(_dated_after(as_of, waiting))
+        stage.n_rows = move.after.total()
+
+    previous = year.previous_as_of
+    is_late = F.col("read_ts") <= moment(previous) if previous else F.lit(False)
+    return arrivals.where(is_late).join(standing.where(is_late), ["feed_no", "row_seq"], "semi")
+
+
+def _held(spark: SparkSession, output_dir: str) -> Table:
+    return Table(spark, f"{output_dir}/{HELD_TABLE}")
+
+
+def _open_ended(raw: feeds.RawFeeds, as_of: datetime) -> DataFrame:
+    """The readings of all feeds from the start of the look-back year on, however far ahead."""
+    return feeds.combine(raw, as_of, [feeds.open_ended(feed) for feed in feeds.FEEDS])
+
+
+def _dated_after(as_of: datetime, readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("read_ts") > moment(as_of))
+
+
 def _existing_year(spark: SparkSession, output_dir: str) -> StagedYear:
     year = staged_year(spark, output_dir)
     if year.as_of is None:

@@ -50,9 +50,14 @@ def stage_feed_readings(
     as_of: datetime = AS_OF,
     output_dir: str | None = None,
     strict: bool = False,
+    hold_ahead: bool = False,
 ) -> DataFrame:
-    """Replace the staging table with the last year of all four feeds."""
-    return staging.stage_feeds(spark, data_dir, output_folder(spark, output_dir), as_of, strict)
+    """Replace the staging table with the last year of all four feeds.
+
+    With ``hold_ahead``, rows dated after ``as_of`` are set aside for the deliveries that follow.
+    """
+    output_dir = output_folder(spark, output_dir)
+    return staging.stage_feeds(spark, data_dir, output_dir, as_of, strict, hold_ahead)
 
 
 def roll_staging_forward(

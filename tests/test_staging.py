@@ -170,7 +170,7 @@ def test_stored_rows_are_not_shuffled_to_meet_a_few_late_ones(sliced, tmp_path,
     session = sliced.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     data_dir = write_inputs(tmp_path / "in", telematics_daily=daily_reports(90, 40))
-    staging.stage_feeds(session, data_dir, str(tmp_path), MONTH_AGO)
+    staging.stage_feeds(session, data_dir, str(tmp_path), MONTH_AGO, hold_ahead=True)
     staging.stage_delivery(session, data_dir, str(tmp_path), AS_OF)
     (lookup,) = (plan for plan in plans if "LeftSemi" in plan)
     assert "BroadcastHashJoin" in lookup
@@ -268,3 +268,62 @@ def test_only_months_with_added_corrected_or_withdrawn_rows_are_restaged(spark,
     assert_same_table(staged_rows(spark, tmp_path), run_sql(feeds_sql.STAGE_FEED_READINGS, after))
     assert Table(spark, f"{tmp_path}/{staging.HELD_TABLE}").read().count() == 4
     assert restage() == []
+
+
+def test_deliveries_go_on_only_from_a_load_that_held_the_rows_ahead(spark, empty_dir, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", telematics_daily=daily_reports(40, 21))
+    staging.stage_feeds(spark, data_dir, str(tmp_path), MONTH_AGO)
+    with pytest.raises(ValueError, match="were not held"):
+        staging.stage_delivery(spark, empty_dir, str(tmp_path), AS_OF)
+    assert staged_rows(spark, tmp_path).num_rows == 10
+
+    staging.stage_feeds(spark, data_dir, str(tmp_path), MONTH_AGO, hold_ahead=True)
+    staging.stage_delivery(spark, empty_dir, str(tmp_path), AS_OF)
+    assert staged_rows(spark, tmp_path).num_rows == 20
+
+
+def test_a_reload_forgets_held_rows_that_were_withdrawn(spark, empty_dir, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", telematics_daily=daily_reports(40, 21))
+    staging.stage_delivery(spark, data_dir, str(tmp_path), MONTH_AGO)
+    staging.stage_feeds(spark, empty_dir, str(tmp_path), MONTH_AGO)
+    staging.stage_delivery(spark, empty_dir, str(tmp_path), AS_OF)
+    assert staged_rows(spark, tmp_path).num_rows == 0
+
+
+@pytest.mark.parametrize(
+    "ways", ["load deliver roll deliver restage new_rows", "new_rows roll new_rows load deliver"]
+)
+def test_the_ways_of_updating_can_be_mixed(spark, tmp_path, ways):
+    random, row_seq, output_dir = Random(ways), iter(range(10_000)), str(tmp_path)
+
+    def days_ago():
+        return random.randrange(-20, 360)
+
+    for number, way in enumerate(ways.split(), 1):
+        as_of = AS_OF - timedelta(25 * (len(ways.split()) - number))
+        samples = [
+            {"row_seq": next(row_seq), "sampleddate": AS_OF - timedelta(days_ago())}
+            | {"meterreading": random.choice(["70", "smudged"])}
+            for _ in range(60)
+        ]
+        rows = {
+            "telematics_daily": [report_from(days_ago(), next(row_seq), 7.0) for _ in range(150)],
+            "oil_samples": [SAMPLE | sample for sample in samples],
+        }
+        new, whole = (write_inputs(tmp_path / name, **rows) for name in (str(number), "all"))
+        # Whoever sends the deliveries knows nothing of a roll, and sends its rows with the next.
+        if way == "roll":
+            write_inputs(tmp_path / str(number + 1), **rows)
+        {
+            "load": lambda: staging.stage_feeds(spark, whole, output_dir, as_of, hold_ahead=True),
+            "roll": lambda: staging.roll_forward(spark, whole, output_dir, as_of, sweep_days=366),
+            "deliver": lambda: staging.stage_delivery(spark, new, output_dir, as_of),
+            "new_rows": lambda: staging.stage_new_rows(spark, whole, output_dir, as_of),
+            "restage": lambda: staging.restage_changes(spark, whole, output_dir),
+        }[way]()
+        end = staging.staged_year(spark, output_dir).as_of
+        expected = run_sql(feeds_sql.staged(f"TIMESTAMP '{end}'"), whole)
+        assert_same_table(staged_rows(spark, tmp_path), expected)
+        smudged = run_sql("SELECT * FROM oil_samples WHERE meterreading = 'smudged'", whole)
+        quarantine = Table(spark, f"{output_dir}/{staging.QUARANTINE_TABLE}")
+        assert_same_table(quarantine.read().toArrow(), smudged)
