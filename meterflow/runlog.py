@@ -1,6 +1,7 @@
 """Row counts, times and errors per stage, written to the ``meterflow`` logger."""
 
 import logging
+import re
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,35 @@ from dataclasses import dataclass
 
 LOG = logging.getLogger("meterflow")
 
+# What precedes a password in a connection string, and the password: as an option, plain or in
+# braces or quotes; before the host of a URL; and in Oracle's user/password@host.
+_PASSWORDS = [
+    re.compile(r"""(?i)((?:password|pwd)\s*=\s*)(?:\{(?:[^}]|\}\})*+\}|"[^"]*"|[^;&\s]+)"""),
+    re.compile(r"(//[^/:@\s]+:)[^/;\s]+(?=@)"),
+    re.compile(r"""(?i)(jdbc:oracle:\w+:[^/@\s]+/)(?:"[^"]*"|[^@\s]+)(?=@)"""),
+]
+
+
+def without_passwords(text: str) -> str:
+    """``text`` with stars in place of the passwords of any connection strings in it."""
+    for pattern in _PASSWORDS:
+        text = pattern.sub(r"\1***", text)
+    return text
+
+
+def _hide_passwords(record: logging.LogRecord) -> bool:
+    """Database errors quote their URL. An error that does so reaches the handlers only as text."""
+    if (message := without_passwords(record.getMessage())) != record.getMessage():
+        record.msg, record.args = message, None
+    if record.exc_info:
+        trace = logging.Formatter().formatException(record.exc_info)
+        if (hidden := without_passwords(trace)) != trace:
+            record.exc_info, record.exc_text = None, hidden
+    return True
+
+
+LOG.addFilter(_hide_passwords)
+
 
 @dataclass
 class Stage:

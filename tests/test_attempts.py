@@ -12,7 +12,7 @@ from meterflow.jobs.attempts import AttemptLog
 from meterflow.operators import capped
 from meterflow.plans import usage_sql
 from meterflow.plans.common import AS_OF
-from meterflow.runlog import logged_stage
+from meterflow.runlog import logged_stage, without_passwords
 from meterflow.sources.database import Database
 from meterflow.sources.filesystem import Folder
 from meterflow.sources.tables import Table
@@ -145,3 +145,30 @@ def test_an_interrupt_is_recorded_and_passwords_are_not(log):
         (None, "jdbc:sqlserver://db:1433;user=a@b;Password=***;x=1 refused"),
         (None, "jdbc:mysql://reader:***@db/fleet?pwd=***&x=1"),
     ]
+
+
+# Made-up connection strings, with the place of the password and the password.
+@pytest.mark.parametrize(
+    "url, password",
+    [
+        ("jdbc:postgresql://db/fleet?user=a&password={}&ssl=true", "swordfish"),
+        ("jdbc:sqlserver://db:1433;user=a@b;password={};x=1", "{sword; }}fish}"),
+        ("jdbc:mysql://reader:{}@db:3306/fleet", "sword@fish"),
+        ("jdbc:oracle:thin:reader/{}@//db:1521/fleet", "swordfish"),
+        ("jdbc:oracle:thin:reader/{}@db:1521:fleet", '"sword@fish"'),
+    ],
+)
+@pytest.mark.parametrize("is_wrapped", [False, True])
+def test_no_password_reaches_the_log(caplog, url, password, is_wrapped):
+    refusal = OSError(f"{url.format(password)} refused")
+    with pytest.raises(OSError), logged_stage("read"):
+        if is_wrapped:
+            raise OSError("no connection") from refusal
+        raise refusal
+    assert f"OSError: {url.format('***')} refused" in caplog.text
+    assert "fish" not in caplog.text + repr(vars(caplog.records[0]))
+
+
+def test_connection_strings_without_passwords_stay_as_they_are():
+    text = "jdbc:sqlserver://db:1433;user=a@b and jdbc:oracle:thin:@//db:1521/fleet: bad password"
+    assert without_passwords(text) == text
