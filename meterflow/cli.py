@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.jobs import databases, staging
 from meterflow.jobs.refresh import (
     CAPPED_REPORT,
+    RATIO_REPORT,
+    SPAN_REPORT,
     YEARLY_HOURS,
     attempt_log,
+    refresh_capped,
     refresh_capped_from_delivery,
+    refresh_ratio,
+    refresh_span,
 )
+from meterflow.jobs.targets import DatabaseTable, Guarded
 from meterflow.operators.feeds import FEEDS
 from meterflow.plans.catalog import QUERIES
 from meterflow.runlog import LOG
@@ -41,6 +47,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on unreadable input instead of quarantining"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
+_REFRESHES = {CAPPED_REPORT: refresh_capped, SPAN_REPORT: refresh_span, RATIO_REPORT: refresh_ratio}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,6 +78,32 @@ def _run_query(
     result.show()
 
 
+def _refresh(
+    spark: SparkSession,
+    output_dir: str,
+    data_dir: str | None,
+    report: str,
+    as_of: datetime,
+    new_rows: bool,
+    overlap: int,
+    target_table: str | None,
+    max_loss: float | None,
+    keep_table: bool = False,
+) -> None:
+    """Run a refresh from a folder or database into a folder or database, as one attempt."""
+    job = _REFRESHES[report]
+    if new_rows and report == CAPPED_REPORT:
+        job = partial(refresh_capped_from_delivery, whole_feeds=True, overlap=overlap)
+    elif new_rows or overlap:
+        raise SystemExit(f"--overlap needs --new-rows, and that is only for {CAPPED_REPORT}")
+    target = Table(spark, f"{output_dir}/{report}")
+    if target_table:
+        target = DatabaseTable(spark, _database("TARGET"), target_table, keep_table)
+    if max_loss is not None:
+        target = Guarded(target, max_loss)
+    job(spark, data_dir or _database("SOURCE"), output_dir, as_of, target=target)
+
+
 def _pull(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> None:
     databases.pull_inputs(spark, _database("SOURCE"), data_dir, tables)
 
@@ -103,7 +136,7 @@ def _database(role: str) -> Database:
     prefix = f"METERFLOW_{role}_"
     if f"{prefix}URL" not in os.environ:
         raise SystemExit(f"set {prefix}URL to a JDBC URL")
-    given = [name for name in ("USER", "PASSWORD") if prefix + name in os.environ]
+    given = [name for name in ("USER", "PASSWORD", "DRIVER") if prefix + name in os.environ]
     login = {name.lower(): os.environ[prefix + name] for name in given}
     return Database(os.environ[f"{prefix}URL"], login)
 
@@ -112,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="meterflow",
         description="Usage metrics from equipment hour meters.",
-        epilog="Database connections come from METERFLOW_{SOURCE,TARGET}_{URL,USER,PASSWORD}.",
+        epilog="Connections come from METERFLOW_{SOURCE,TARGET}_{URL,USER,PASSWORD,DRIVER}.",
     )
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -126,6 +159,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--target-table", help="database table to replace with the result")
         _add_options(command, ["keep_table", *inspect.signature(query).parameters])
 
+    job = commands.add_parser("refresh", help="Refresh a report between folders or databases.")
+    job.set_defaults(run=_refresh)
+    job.add_argument("output_dir", help="folder of the staging table and the log of attempts")
+    job.add_argument("--data-dir", help="folder of the four feeds (default: the source database)")
+    job.add_argument("--report", choices=_REFRESHES, default=CAPPED_REPORT)
+    job.add_argument("--target-table", help="database table for the report, in place of the folder")
+    job.add_argument("--new-rows", action="store_true", help="skip the row numbers taken before")
+    job.add_argument("--overlap", type=int, default=0, help="row numbers to read again even so")
+    job.add_argument("--max-loss", type=float, metavar="PERCENT", help="most rows to lose at once")
+    _add_options(job, ["as_of", "keep_table"])
+
     pull = commands.add_parser("pull", help="Copy input tables from a database to a new folder.")
     pull.set_defaults(run=_pull)
     pull.add_argument("data_dir", help="folder to fill")

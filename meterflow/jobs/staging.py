@@ -12,6 +12,7 @@ A delivery never brings a row twice, so rows dated after the year's end are *hel
 their own until they are due. Once a folder has that table, any of the five may follow any other.
 """
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -23,6 +24,7 @@ from meterflow.jobs.attempts import READ_STAGE
 from meterflow.jobs.staged_year import StagedYear
 from meterflow.operators import feeds
 from meterflow.runlog import logged_stage
+from meterflow.sources.database import Database
 from meterflow.sources.inputs import read_input
 from meterflow.sources.schemas import require_layout
 from meterflow.sources.scratch import materialize, scratch_scope
@@ -33,17 +35,31 @@ QUARANTINE_TABLE = "quarantined_samples"
 HELD_TABLE = "held_readings"
 REJECTS_TABLE = "rejected_feed_rows"
 
-# A data folder, or the feeds themselves by table name, wherever they come from.
-FeedSource = str | feeds.RawFeeds
+# A data folder, a database, or the feeds themselves by table name, wherever they come from.
+FeedSource = str | Database | feeds.RawFeeds
 
 
-def read_feeds(spark: SparkSession, source: FeedSource) -> feeds.RawFeeds:
-    """The four raw feeds by table name. A missing or wrongly typed column is an error."""
-    tables = [feed.table for feed in feeds.FEEDS]
-    with logged_stage(READ_STAGE):
+def read_feeds(
+    spark: SparkSession, source: FeedSource, above: Mapping[str, int] | None = None
+) -> feeds.RawFeeds:
+    """The four raw feeds by table name. A missing or wrongly typed column is an error.
+
+    Of the feeds named in ``above``, only the rows with a greater ``row_seq`` are read. What comes
+    from a database is stored at once, so that it is fetched once however many passes follow.
+    """
+
+    def read(table: str) -> DataFrame:
+        last = (above or {}).get(table)
+        if isinstance(source, Database):
+            return materialize(source.read_input(spark, table, above=last))
         if isinstance(source, str):
-            return {table: read_input(spark, source, table) for table in tables}
-        return {table: require_layout(source[table], table) for table in tables}
+            rows = read_input(spark, source, table)
+        else:
+            rows = require_layout(source[table], table)
+        return rows if last is None else rows.where(F.col("row_seq") > last)
+
+    with logged_stage(READ_STAGE):
+        return {feed.table: read(feed.table) for feed in feeds.FEEDS}
 
 
 def staged_year(spark: SparkSession, output_dir: str) -> StagedYear:
@@ -133,20 +149,23 @@ def stage_delivery(
 
 
 def stage_new_rows(
-    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime
+    spark: SparkSession, source: FeedSource, output_dir: str, as_of: datetime, overlap: int = 0
 ) -> DataFrame:
     """:func:`stage_delivery` for whole feeds to which rows are added with rising ``row_seq``.
 
     The table remembers the last number taken from each feed, and the range after it reaches the
     scan, so a late row of any date costs no more than a punctual one. The first run reads all rows.
     The numbers are saved last, so a run that fails takes the same rows again.
+
+    In a database, a row can be committed after others with higher numbers have been read. To catch
+    it, ``overlap`` starts that many numbers earlier. Rows read again are not stored again, but they
+    count as part of this delivery.
     """
-    year, raw, number = staged_year(spark, output_dir), read_feeds(spark, source), F.col("row_seq")
-    taken = year.last_row_seqs
-    unseen = {
-        table: rows.where(number > taken[table]) if table in taken else rows
-        for table, rows in raw.items()
-    }
+    if overlap < 0:
+        raise ValueError("a negative overlap would skip rows")
+    year, number = staged_year(spark, output_dir), F.col("row_seq")
+    taken = {table: last - overlap for table, last in year.last_row_seqs.items()}
+    unseen = read_feeds(spark, source, taken)
     highest = (rows.agg(F.lit(table), F.max(number)) for table, rows in unseen.items())
     lasts = dict(reduce(DataFrame.union, highest).collect())
     # A feed may grow while it is read. What it gains after this point waits for the next run.
