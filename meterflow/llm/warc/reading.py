@@ -113,11 +113,14 @@ def read_index(packages: DataFrame) -> DataFrame:
 def read_records(entries: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
     """Fetch and parse the record at each stored row of :func:`read_index`.
 
-    Returns ``page_id``, ``url``, ``date``, ``record_type``, ``record_id``, ``refers_to_id``,
-    ``payload``, its ``payload_bytes`` and ``payload_digest``, and ``package`` and ``start``. A
-    revisit has no payload, so those three are null; see :func:`with_originals`. So is a header that
-    the record lacks. Records of any size are read whole, a repeated entry gives a repeated row, and
-    no entries give no rows. A damaged record fails the run with the name of its package.
+    Returns ``package`` and ``start``; ``page_id``, ``url``, ``date``, ``record_type``,
+    ``record_id``, ``refers_to_id`` and ``stated_digest`` from the record's headers; the
+    ``http_status`` and ``http_headers`` of its message; and the ``payload`` as it is stored, with
+    its ``payload_bytes`` and ``payload_digest``.
+
+    A revisit has no payload, so those three are null; see :func:`with_originals`. So is a header
+    that the record lacks. Records of any size are read whole, a repeated entry gives a repeated
+    row, and no entries give no rows. A damaged record fails the run with the name of its package.
     """
     headers = {
         "page_id": "warc-page-id",
@@ -126,19 +129,21 @@ def read_records(entries: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
         "record_type": "warc-type",
         "record_id": "warc-record-id",
         "refers_to_id": "warc-refers-to",
+        "stated_digest": "warc-payload-digest",
     }
     schema = pa.schema(
         dict.fromkeys([*headers, "payload_digest", "package"], pa.string())
         | {"payload": pa.binary(), "start": pa.int64()}
+        | {"http_status": pa.string(), "http_headers": pa.map_(pa.string(), pa.string())}
     )
 
     def fetch(file: pa.NativeFile, package: str, places: list[tuple[int, int]]) -> pa.RecordBatch:
         first = places[0][0]
         data, rows = zips.read_range(file, first, max(map(sum, places)) - first), []
         for start, length in places:
-            found, payload = records.parsed(data[start - first : start - first + length])
+            found, payload, *http = records.parsed(data[start - first : start - first + length])
             digest = None if payload is None else records.payload_digest(payload)
-            rows.append((*map(found.get, headers.values()), digest, package, payload, start))
+            rows.append((*map(found.get, headers.values()), digest, package, payload, start, *http))
         return pa.record_batch(list(zip(*rows)), schema=schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +165,7 @@ def read_records(entries: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
     typed = {
         "page_id": F.col("page_id").try_cast("long"),
         "date": F.col("date").try_cast("timestamp"),
+        "http_status": F.col("http_status").try_cast("int"),
         "payload_bytes": F.length("payload").cast("long"),
     }
     return fetched.withColumns(typed)

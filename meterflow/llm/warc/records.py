@@ -16,10 +16,15 @@ _COMPRESSION_LEVEL = 3
 
 
 class Record(NamedTuple):
-    """A record's headers by lower-case name, and its payload, which a revisit does not have."""
+    """A record's headers by lower-case name, and its payload, which a revisit does not have.
+
+    A record of an HTTP message also has that message's headers and, for a response, its status.
+    """
 
     headers: dict[str, str]
     payload: bytes | None
+    http_status: str | None
+    http_headers: dict[str, str] | None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -44,15 +49,21 @@ def parsed(data: bytes) -> Record:
     """Read one record, compressed or not. The payload of an HTTP message is its body as stored."""
     plain = gzip.decompress(data) if data.startswith(_GZIP_SIGNATURE) else data
     head, _, rest = plain.partition(_BLANK_LINE)
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
-    fields = (line.partition(":") for line in lines)
-    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    version, headers = _first_line_and_fields(head)
     length = headers.get("content-length", "")
     if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
         raise DamagedPackage("the index points at something that is not a whole WARC record")
-    if headers.get("warc-type") == REVISIT:
-        return Record(headers, None)
-    block = rest[: int(length)]
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return Record(headers, block.partition(_BLANK_LINE)[2] if is_http else block)
+    payload, status, http_headers = rest[: int(length)], None, None
+    if headers.get("content-type", "").startswith("application/http"):
+        head, _, payload = payload.partition(_BLANK_LINE)
+        first_line, http_headers = _first_line_and_fields(head)
+        status = first_line.partition(" ")[2][:3] if first_line.startswith("HTTP/") else None
+    is_revisit = headers.get("warc-type") == REVISIT
+    return Record(headers, None if is_revisit else payload, status, http_headers)
+
+
+def _first_line_and_fields(head: bytes) -> tuple[str, dict[str, str]]:
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    first_line, *lines = unfolded.split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first_line, {name.lower(): value.strip(" \t") for name, _, value in fields}
