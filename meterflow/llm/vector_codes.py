@@ -11,6 +11,7 @@ Training stores the coded blocks once; each round reads them and shuffles only s
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,12 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import blobs_of, from_bytes, list_lengths, lists_of, to_bytes, unpacked
 from meterflow.llm.frames import stored, with_fields
 from meterflow.llm.vectors import matrix_of, unbounded
+from meterflow.sources.filesystem import Folder
 from meterflow.sources.scratch import scratch_scope
 
 # A block is as large as keeps its gathered differences within this many numbers.
@@ -44,6 +46,23 @@ class Codebooks:
         """A digest of all components in order, by which stored codes can name their codebooks."""
         return hashlib.sha256(",".join(map(str, self.entries.flat)).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Store the codebooks under their digest, which is returned. Others in the folder stay."""
+        files, digest = Folder(spark, folder), self.sha256()
+        content = json.dumps({"shape": self.entries.shape, "components": [*self.entries.flat]})
+        if not files.has(f"{digest}.json") or files.read_text(f"{digest}.json") != content:
+            files.publish_text(f"{digest}.json", content)
+        return digest
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, digest: str) -> "Codebooks":
+        """The saved codebooks with this digest, to decode old codes or to encode more vectors."""
+        saved = json.loads(Folder(spark, folder).read_text(f"{digest}.json"))
+        codebooks = cls(np.array(saved["components"], object).reshape(saved["shape"]))
+        if codebooks.sha256() != digest:
+            raise ValueError(f"the codebooks {digest} in {folder} have been altered")
+        return codebooks
+
 
 class Dictionaries(NamedTuple):
     """One part of a block of vectors.

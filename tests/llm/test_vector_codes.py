@@ -6,7 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from meterflow.llm.vector_codes import Dictionaries, decode, encode, train
+from meterflow.llm.vector_codes import Codebooks, Dictionaries, decode, encode, train
 from tests.llm.support import rows_of, table, with_clashes
 
 SCHEMA = "vec_id long, vector array<double>"
@@ -105,3 +105,19 @@ def test_empty_table(spark):
     codebooks = train(empty)
     assert encode(empty, codebooks).count() == 0
     assert encode(table(spark, SCHEMA, [(1, [1])]), codebooks).first().code is None
+
+
+def test_saved_codebooks_come_back_exactly_and_altered_ones_are_refused(spark, tmp_path):
+    rows = [(at, [float(at), -(2.0**70), at % 3 * 5.0]) for at in range(9)]
+    vectors, folder = table(spark, SCHEMA, rows), str(tmp_path)
+    for given in (vectors.limit(0), vectors):
+        codebooks = train(given, n_parts=2, n_entries=3, rounds=1)
+        digest = codebooks.save(spark, folder)
+        assert codebooks.save(spark, folder) == digest
+        loaded = Codebooks.load(spark, folder, digest)
+        assert np.array_equal(loaded.entries, codebooks.entries)
+    assert rows_of(encode(vectors, loaded)) == rows_of(encode(vectors, codebooks))
+
+    (tmp_path / "other.json").write_text((tmp_path / f"{digest}.json").read_text())
+    with pytest.raises(ValueError, match="altered"):
+        Codebooks.load(spark, folder, "other")
