@@ -12,7 +12,7 @@ from meterflow.plans import feeds_sql, reports_sql, usage_sql
 from meterflow.plans.common import AS_OF
 from meterflow.sources import database
 from meterflow.sources.database import Database
-from meterflow.sources.schemas import declared_schema
+from meterflow.sources.schemas import SchemaMismatch, declared_schema
 from meterflow.sources.tables import Table
 from tests.support import assert_same_table, run_sql, write_inputs
 from tests.test_attempts import outcomes
@@ -76,6 +76,11 @@ def test_ranges_share_out_exactly_the_rows_above_a_number(spark, stand_in, monke
     assert max(stand_in.fetches) <= max(10, len(expected) / 2)
 
 
+def test_a_bound_on_a_missing_column_is_not_ignored(spark, stand_in):
+    with pytest.raises(SchemaMismatch, match="line_no"):
+        stand_in.read(spark, "telematics_daily", "line_no", above=5)
+
+
 def test_a_database_is_asked_only_for_its_new_rows(spark, stand_in, tmp_path):
     def run(as_of, *options):
         stand_in.fetches.clear()
