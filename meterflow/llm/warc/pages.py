@@ -27,9 +27,9 @@ def pages_of(archived: DataFrame, max_unpacked_bytes: int = MAX_UNPACKED_BYTES)
     with that digest, the smallest record id counts.
 
     No page is dropped or cut. Its ``html`` is null, and ``fault`` says why, if its body is damaged,
-    if it unpacks to more than ``max_unpacked_bytes``, or if its original is not among the rows. An
+    if it unpacks to more than ``max_unpacked_bytes``, or if its original is none of these pages. An
     empty or null payload is an empty page, a repeated record gives a repeated row, no records give
-    no rows, and other columns are ignored. Only revisits and their originals are shuffled.
+    no rows, and other columns are ignored. Texts are shuffled only to meet their revisits.
     """
     content_type = F.try_element_at("http_headers", F.lit("content-type"))
     captures = archived.where(

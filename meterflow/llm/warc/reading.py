@@ -175,8 +175,8 @@ def with_originals(archived: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit an ``original``: a struct of ``columns`` of the record that it refers to.
 
     It is null for other records, and for a revisit whose original is not among the rows. The rows
-    are stored first, so leave out the payload unless it is needed. Only revisits are shuffled, and
-    adaptive execution splits those of a much revisited page.
+    are stored first, so leave out the payload unless it is needed. Revisits are shuffled whole and
+    other records with just ``columns``. Adaptive execution splits the revisits of a popular page.
     """
     archived = stored(archived.drop("original"))
     is_revisit = F.col("record_type").eqNullSafe(records.REVISIT)
