@@ -1,9 +1,9 @@
 """The capped report as it stood on past dates, and the usage that followed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import days, start_of_month
@@ -22,8 +22,7 @@ def usage_history(readings: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     A step depends only on earlier readings, so one ledger serves every date.
     """
-    ledger = _thinned(_ledger_per_date(readings, dates, lookahead_days=0))
-    return capped.summarize(ledger, _REPORT_KEY, F.col("bounds")).where(capped.is_active())
+    return _ledger_per_date(readings, dates, lookahead_days=0, per_asset=_reports)
 
 
 def history_with_outcomes(
@@ -38,9 +37,9 @@ def history_with_outcomes(
         name: F.when(F.col("read_ts") <= cutoff, F.col(name))
         for name in ("alt_id", "meter", "read_ts", "source_code")
     }
-    ledger = _ledger_per_date(readings, dates, horizon_days).withColumns(known)
-    examples = capped.summarize(ledger, _REPORT_KEY, F.col("bounds"), extras=[outcome])
-    return examples.where(capped.is_active())
+    return _ledger_per_date(
+        readings, dates, horizon_days, lambda ledger: _reports(ledger.withColumns(known), [outcome])
+    )
 
 
 def reportable_months(readings: DataFrame, last: date) -> list[date]:
@@ -52,34 +51,56 @@ def reportable_months(readings: DataFrame, last: date) -> list[date]:
     return sorted(row.month for row in starts.collect())
 
 
-def _ledger_per_date(readings: DataFrame, dates: Sequence[date], lookahead_days: int) -> DataFrame:
+def _ledger_per_date(
+    readings: DataFrame,
+    dates: Sequence[date],
+    lookahead_days: int,
+    per_asset: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """For each date, the ledger rows from a year before it to ``lookahead_days`` after it.
 
     An older row adds no hours. It is repeated only if it may hold the last known serial or source,
-    so the work grows with the length of the history and not with its square.
+    so the work grows with the length of the history and not with its square. ``per_asset``
+    reduces the repeated rows in the tasks that make them.
     """
     lacks = F.struct(F.isnull("alt_id").alias("serial"), F.isnull("source_code").alias("source"))
     time, next_lacks = F.col("read_ts"), F.col("next_lacks")
     may_be_last = (~lacks.serial & next_lacks.serial) | (~lacks.source & next_lacks.source)
-    return (
-        capped.usage_ledger(timeline(readings))
-        .scan(next_lacks=scans.following(lacks))
-        .rows.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
-        .withColumn("bounds", capped.window_bounds(F.col("as_of").cast("timestamp_ntz")))
-        .where(time <= F.col("bounds.end") + days(lookahead_days))
-        .where((time >= F.col(f"bounds.start_{ANNUAL_DAYS}")) | may_be_last)
-    )
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return (
+            _with_bounds(rows.withColumn("as_of", F.explode(F.lit(sorted(set(dates))))))
+            .where(time <= F.col("bounds.end") + days(lookahead_days))
+            .where((time >= F.col(f"bounds.start_{ANNUAL_DAYS}")) | may_be_last)
+        )
+
+    ledger = capped.usage_ledger(timeline(readings)).scan(next_lacks=scans.following(lacks))
+    return ledger.per_key(lambda rows: per_asset(repeated(rows)))
+
+
+def _with_bounds(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bounds", capped.window_bounds(F.col("as_of").cast("timestamp_ntz")))
+
+
+def _reports(ledger: DataFrame, extras: Sequence[Column] = ()) -> DataFrame:
+    """The active assets' report rows from :func:`_ledger_per_date`."""
+    thinned = _with_bounds(_thinned(ledger))
+    reports = capped.summarize(thinned, _REPORT_KEY, F.col("bounds"), extras=extras)
+    return reports.where(capped.is_active())
 
 
 def _thinned(ledger: DataFrame) -> DataFrame:
-    """Merge the rows that a report cannot tell apart.
+    """Merge the rows that neither a report nor its outcome can tell apart.
 
     Aggregating text makes Spark sort. With the text in the key this step hashes instead, and
     leaves only a few rows per report for that sort.
     """
     lengths = sorted({*WINDOW_DAYS, ANNUAL_DAYS})
     in_windows = (F.col("start_ts") >= F.col(f"bounds.start_{length}") for length in lengths)
-    alike = ("bounds", "alt_id", "source_code", F.isnull("meter"), *in_windows)
+    is_later = F.col("start_ts") >= F.col("bounds.end")
+    # The windows are nested, so the number of starts that a step has reached says which they are.
+    n_reached = sum(is_reached.cast("int") for is_reached in (*in_windows, is_later))
+    alike = ("alt_id", "source_code", F.isnull("meter"), F.isnull("read_ts"), n_reached)
     return ledger.groupBy(*_REPORT_KEY, *alike).agg(
         F.min("start_ts").alias("start_ts"),
         F.max_by("meter", "read_ts").alias("meter"),

@@ -19,6 +19,7 @@ SLICE = "_slice"
 SMALL_GROUP_ROWS_SETTING = "spark.meterflow.smallGroupRows"
 MAX_GROUP_ROWS_SETTING = "spark.meterflow.maxGroupRows"
 PARALLELISM_SETTING = "spark.meterflow.parallelism"
+TASK_ROWS_SETTING = "spark.meterflow.taskRows"
 
 # Up to this size a group costs less in one task than in slices that have to be stitched.
 DEFAULT_SMALL_GROUP_ROWS = 50_000
@@ -26,6 +27,9 @@ DEFAULT_SMALL_GROUP_ROWS = 50_000
 # A key with more rows is cut, however large the table and however few the tasks.
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
 
+# A chain of sorts over this many readings takes about 150 MB.
+DEFAULT_TASK_ROWS = 250_000
+
 # Slices grow with the data, up to their ceiling, so that there are about this many at most.
 USUAL_MAX_SLICES = 100_000
 
@@ -107,16 +111,22 @@ class Cuts:
 
 
 def find_cuts(
-    rows: DataFrame, key: str, order: Sequence[str], min_slice_rows: int = _FEWEST_SLICE_ROWS
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    min_slice_rows: int = _FEWEST_SLICE_ROWS,
+    n_rows: int | None = None,
 ) -> Cuts | None:
     """Choose cuts for the keys that fill several slices, unless one task could take them all.
 
     As in range partitioning, a random probe picks the boundaries. It only balances the work:
     every row is processed whatever the probe holds. A slice has on average at most an eighth of
     :func:`max_group_rows`, which leaves room for chance and for walking a few slices together.
+    The rows are counted unless ``n_rows`` gives their number.
     """
     spark = rows.sparkSession
-    n_rows, ceiling = rows.count(), max_group_rows(spark)
+    n_rows = rows.count() if n_rows is None else n_rows
+    ceiling = max_group_rows(spark)
     task_rows = min(_task_rows(spark, n_rows), ceiling / 2)
     if n_rows <= task_rows:
         return None
@@ -135,6 +145,18 @@ def find_cuts(
     return Cuts.at(spark, probe.take([index for run in large for index in run[stride::stride]]))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks it takes to sort ``n_rows`` in bounded shares, or None if one share holds all.
+
+    Spark's own number does not follow the rows: it is at most ``spark.sql.shuffle.partitions``, and
+    adaptive execution lowers it by compressed bytes, of which a sort needs many times as much.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if n_rows <= task_rows:
+        return None
+    return max(math.ceil(n_rows / task_rows), spark.sparkContext.defaultParallelism)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task should ever have to hold."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

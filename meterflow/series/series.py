@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.series.cuts import SLICE, USUAL_MAX_SLICES, Cuts, find_cuts
+from meterflow.series.cuts import SLICE, USUAL_MAX_SLICES, Cuts, find_cuts, tasks_for
 from meterflow.series.scans import Ordering, Scan
 from meterflow.sources.scratch import materialize
 
@@ -18,6 +19,9 @@ class Series:
     Keys that fit a task are in ``whole``. There, :meth:`collapse`, :meth:`scan` and :meth:`join`
     all need the same partitioning, so a chain of them reads and shuffles the rows once. Oversized
     keys take a path of their own in ``sliced``, which has an extra slice column.
+
+    A large table is shuffled to ``n_tasks`` tasks. Their number grows with the rows, so that the
+    memory of each does not.
     """
 
     whole: DataFrame | None
@@ -25,6 +29,7 @@ class Series:
     order: tuple[str, ...]
     cuts: Cuts | None
     sliced: DataFrame | None = None
+    n_tasks: int | None = None
 
     @classmethod
     def of(
@@ -39,8 +44,11 @@ class Series:
         The probe counts and scans its input. If ``rows`` is costly to compute, pass the table
         that it was filtered or aggregated from as ``sized_like``.
         """
-        cuts = find_cuts(rows if sized_like is None else sized_like, key, order)
-        return cls(rows, key, tuple(order), cuts).with_rows(rows)
+        probed = rows if sized_like is None else sized_like
+        n_rows = probed.count()
+        cuts = find_cuts(probed, key, order, n_rows=n_rows)
+        n_tasks = tasks_for(rows.sparkSession, n_rows)
+        return cls(rows, key, tuple(order), cuts, n_tasks=n_tasks).with_rows(rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -56,6 +64,15 @@ class Series:
         """The columns of :attr:`rows` that name a slice. No such group is too large for a task."""
         return [self.key, SLICE] if self.cuts else [self.key]
 
+    def per_key(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``work``, which must treat each key on its own, makes of :attr:`rows`.
+
+        It runs before the two paths are united, so ordinary keys are aggregated where they lie.
+        Behind the union, Spark would shuffle all their groups again.
+        """
+        parts = (work(rows.drop(SLICE)) for rows in (self.whole, self.sliced) if rows is not None)
+        return reduce(DataFrame.unionByName, parts)
+
     def with_rows(self, rows: DataFrame) -> "Series":
         """Other rows, sliced at the same places."""
         if not self.cuts:
@@ -82,7 +99,7 @@ class Series:
         """
 
         def collapsed(rows: DataFrame, group: list[str], is_crowded: bool) -> DataFrame:
-            placed = rows if is_crowded else rows.repartition(*group)
+            placed = rows if is_crowded else self._placed(rows, group)
             return placed.groupBy(*group, *self.order, *also_by).agg(*_named(aggregates))
 
         return self._each(
@@ -97,13 +114,13 @@ class Series:
             return rows.groupBy(self.key, *by).agg(*_named(aggregates))
 
         return self._each(
-            lambda rows: regrouped(rows.repartition(self.key)),
+            lambda rows: regrouped(self._placed(rows, [self.key])),
             lambda rows: self.cuts.label(regrouped(rows)),
         )
 
     def join(self, facts: DataFrame, how: str = "inner") -> "Series":
         """Join a table with one row per key, of any size, without gathering oversized keys."""
-        return self._each(
+        return self._in_bounded_tasks()._each(
             lambda rows: rows.join(facts, self.key, how),
             lambda rows: rows.join(self.cuts.copy_to_slices(facts), self.group, how),
         )
@@ -116,7 +133,7 @@ class Series:
             return rows.withColumns({name: scan.within(ordering) for name, scan in scans.items()})
 
         # Stitching reads the slices twice. Unless they are stored, each scan doubles the plan.
-        return self._each(
+        return self._in_bounded_tasks()._each(
             lambda rows: windowed(rows, [self.key]),
             lambda rows: self._stitched(materialize(windowed(rows, self.group)), scans),
         )
@@ -125,11 +142,12 @@ class Series:
         self, order: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> "Series":
         """The same keys in another order, optionally with a few rows derived from each row."""
-        ordinary = Series(derive(self.whole), self.key, tuple(order), None)
+        ordinary = Series(derive(self.whole), self.key, tuple(order), None, n_tasks=self.n_tasks)
         if not self.cuts:
             return ordinary
         large = Series.of(materialize(derive(self.sliced).drop(SLICE)), self.key, order)
-        return replace(large, whole=ordinary.whole.unionByName(large.whole))
+        whole = ordinary.whole.unionByName(large.whole)
+        return replace(ordinary, whole=whole, cuts=large.cuts, sliced=large.sliced)
 
     def split(self) -> "tuple[Series, Series | None]":
         """The keys that fit a task, and the oversized ones, stored for repeated passes."""
@@ -147,6 +165,23 @@ class Series:
         n_tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return replace(self, sliced=self.sliced.repartition(n_tasks, *self.group))
 
+    def _placed(self, rows: DataFrame, group: list[str]) -> DataFrame:
+        """Bring each group together. Spark drops this shuffle if the rows already lie that way."""
+        if not self.n_tasks:
+            return rows.repartition(*group)
+        if SLICE not in group:
+            return rows.repartition(self.n_tasks, *group)
+        n_slices = self.cuts.n_cuts + len(self.cuts.keys)
+        return rows.repartition(min(self.n_tasks, n_slices), *group)
+
+    def _in_bounded_tasks(self) -> "Series":
+        """Place a large table ahead of a step for which Spark would choose the number of tasks."""
+        if not self.n_tasks:
+            return self
+        return self._each(
+            lambda rows: self._placed(rows, [self.key]), lambda rows: self._placed(rows, self.group)
+        )
+
     def _each(self, on_whole: Callable, on_sliced: Callable | None = None) -> "Series":
         return replace(
             self,
