@@ -16,6 +16,7 @@ N_TASKS = 6
 # The keys by which each query brings the readings together.
 KEYS = {
     "usage_outlook": ["asset_id"],
+    "predict_idle_assets": ["asset_id"],
 }
 
 
