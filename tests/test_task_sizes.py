@@ -17,6 +17,7 @@ N_TASKS = 6
 KEYS = {
     "usage_outlook": ["asset_id"],
     "predict_idle_assets": ["asset_id"],
+    "forecast_usage": ["asset_id"],
 }
 
 
