@@ -164,16 +164,22 @@ def deltas(readings: DataFrame) -> DataFrame:
     )
 
 
-def steps(readings: DataFrame) -> DataFrame:
-    """The hours worked between consecutive readings that are not rollbacks."""
+def steps(
+    readings: DataFrame, per_asset: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The hours worked between consecutive readings that are not rollbacks.
+
+    ``per_asset`` goes on with each asset's steps where they lie, which spares it a shuffle.
+    """
     ledger = usage_ledger(timeline(readings)).where(ends_step())
-    return ledger.rows.select(
+    columns = (
         "asset_id",
         "start_ts",
         F.col("read_ts").alias("end_ts"),
         F.col("step_gain").alias("meter_delta"),
         "hours",
     )
+    return ledger.per_key(lambda rows: per_asset(rows.select(*columns)))
 
 
 def usage_per_window(

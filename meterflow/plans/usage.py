@@ -107,7 +107,8 @@ def backfill_usage_history(
 
 def daily_usage_calendar(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hours per asset and calendar day for the last 365 days."""
-    return trends.daily_calendar(capped_usage_steps(spark, data_dir), as_of.date())
+    readings = load_readings(spark, data_dir)
+    return capped.steps(readings, lambda steps: trends.daily_calendar(steps, as_of.date()))
 
 
 def prorated_usage_by_window(

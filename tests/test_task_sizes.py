@@ -18,6 +18,7 @@ KEYS = {
     "usage_outlook": ["asset_id"],
     "predict_idle_assets": ["asset_id"],
     "forecast_usage": ["asset_id"],
+    "daily_usage_calendar": ["asset_id"],
 }
 
 
@@ -86,3 +87,9 @@ def test_the_number_of_tasks_follows_the_number_of_readings(run, fleet_dir, name
     assert {columns for columns, n_tasks in shuffles if n_tasks >= N_TASKS} >= set(KEYS[name])
     if name in STATEMENTS:
         assert_same_table(result.toArrow(), run_sql(STATEMENTS[name], fleet_dir))
+
+
+def test_the_days_of_ordinary_machines_stay_in_the_tasks_that_make_them(run):
+    calendar, _ = run("daily_usage_calendar")
+    sizes = [size for _, size in calendar.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
