@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.meters import point
 from meterflow.functions.numbers import clamp
-from meterflow.functions.text import is_filled
+from meterflow.functions.text import is_filled, or_empty
 from meterflow.operators.readings import is_usable
 from meterflow.series import Series, scans
 from meterflow.sources.scratch import materialize
@@ -21,7 +21,7 @@ def resolve_by_meter(readings: DataFrame) -> DataFrame:
     the meters of its undisputed points just before and after, or null if it has none. A tie leaves
     the reading where it is.
     """
-    labelled = materialize(_with_other_owner(readings.where(is_usable() & is_filled("asset_id"))))
+    labelled = materialize(_with_other_owner(readings))
     is_disputed, time = F.col("owner_id").isNotNull(), F.col("read_ts")
 
     # An as-of join in both directions: a disputed reading is sorted into both machines' points.
@@ -54,12 +54,15 @@ def resolve_by_meter(readings: DataFrame) -> DataFrame:
 
 
 def _with_other_owner(readings: DataFrame) -> DataFrame:
-    """Add ``owner_id`` where it differs from the reading's serial.
+    """The usable readings, with ``owner_id`` where it differs from their serial.
 
-    The owners are stored first, so that adaptive execution can split a hot key in the join.
+    The join runs in a series, which bounds its tasks and slices a runaway or missing serial.
     """
-    pairs = readings.where(is_filled("alt_id")).groupBy("alt_id", "asset_id").count()
+    keyed = readings.withColumn("alt_id", or_empty("alt_id"))
+    usable = keyed.where(is_usable() & is_filled("asset_id"))
+    pairs = usable.where(is_filled("alt_id")).groupBy("alt_id", "asset_id").count()
     most_frequent = F.min(F.struct(-F.col("count"), "asset_id")).asset_id
     owners = materialize(pairs.groupBy("alt_id").agg(most_frequent.alias("owner_id")))
     other_owner = F.nullif("owner_id", "asset_id").alias("owner_id")
-    return readings.join(owners, "alt_id", "left").select(*_READING, other_owner)
+    by_serial = Series.of(usable, "alt_id", ["ingest_seq"], sized_like=keyed)
+    return by_serial.join(owners, "left").rows.select(*_READING, other_owner)

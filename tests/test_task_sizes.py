@@ -19,6 +19,7 @@ KEYS = {
     "predict_idle_assets": ["asset_id"],
     "forecast_usage": ["asset_id"],
     "daily_usage_calendar": ["asset_id"],
+    "resolve_serial_conflicts": ["alt_id", "machine"],
 }
 
 
