@@ -20,6 +20,7 @@ KEYS = {
     "forecast_usage": ["asset_id"],
     "daily_usage_calendar": ["asset_id"],
     "resolve_serial_conflicts": ["alt_id", "machine"],
+    "capped_usage_steps": ["asset_id"],
 }
 
 
