@@ -99,8 +99,7 @@ def rolling_averages(readings: DataFrame, windows: Sequence[int] = (10, 30)) ->
     return (
         ledger.reordered(["at", "days_back"], lambda rows: rows.select(*events))
         .scan(total=scans.running_sum(F.col("hours")))
-        .rows.groupBy("asset_id", "read_ts")
-        .agg(*map(average, windows))
+        .per_key(lambda rows: rows.groupBy("asset_id", "read_ts").agg(*map(average, windows)))
     )
 
 

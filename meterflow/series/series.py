@@ -146,7 +146,9 @@ class Series:
         if not self.cuts:
             return ordinary
         large = Series.of(materialize(derive(self.sliced).drop(SLICE)), self.key, order)
-        whole = ordinary.whole.unionByName(large.whole)
+        # Even a union with no rows would cost the ordinary keys another shuffle.
+        are_all_cut = large.cuts and large.cuts.keys == self.cuts.keys
+        whole = ordinary.whole if are_all_cut else ordinary.whole.unionByName(large.whole)
         return replace(ordinary, whole=whole, cuts=large.cuts, sliced=large.sliced)
 
     def split(self) -> "tuple[Series, Series | None]":

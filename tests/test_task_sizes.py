@@ -21,6 +21,7 @@ KEYS = {
     "daily_usage_calendar": ["asset_id"],
     "resolve_serial_conflicts": ["alt_id", "machine"],
     "capped_usage_steps": ["asset_id"],
+    "rolling_usage": ["asset_id"],
 }
 
 
@@ -95,3 +96,12 @@ def test_the_days_of_ordinary_machines_stay_in_the_tasks_that_make_them(run):
     calendar, _ = run("daily_usage_calendar")
     sizes = [size for _, size in calendar.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 2
+
+
+def test_rolling_averages_shuffle_ordinary_machines_once_beside_an_oversized_one(run):
+    averages, shuffles = run("rolling_usage")
+    sizes = [size for _, size in averages.groupBy(F.spark_partition_id()).count().collect()]
+    *for_digests, for_rows = sorted(tasks for columns, tasks in shuffles if columns == "asset_id")
+    assert for_digests == [1, 1]
+    assert for_rows >= N_TASKS
+    assert max(sizes) < sum(sizes) / 2
