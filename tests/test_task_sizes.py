@@ -22,6 +22,7 @@ KEYS = {
     "resolve_serial_conflicts": ["alt_id", "machine"],
     "capped_usage_steps": ["asset_id"],
     "rolling_usage": ["asset_id"],
+    "check_manual_against_telematics": ["asset_id"],
 }
 
 
