@@ -125,12 +125,17 @@ def exchange_rows(
 def among(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for the values of a text ``key`` in ``rows``. For a few it needs no shuffle."""
     keys = rows.select(key).distinct()
-    (n_bytes,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ROW)).first()
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+    if are_few(keys, key):
         keys = F.broadcast(keys)
     return lambda others: others.join(keys, key, "left_semi")
 
 
+def are_few(keys: DataFrame, key: str) -> bool:
+    """Whether a table of the values of a text ``key`` is small enough to broadcast."""
+    (n_bytes,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ROW)).first()
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """Add a row of nulls to every trigger, so that a batch runs even when nothing has arrived."""
     beats = stream.sparkSession.readStream.format("rate-micro-batch")

@@ -17,12 +17,21 @@ from meterflow.functions.numbers import or_zero
 from meterflow.functions.times import start_of_month
 from meterflow.operators import capped
 from meterflow.operators.meter_events import meter_faults
-from meterflow.operators.readings import drop_exact_repeats, is_placed, is_usable
+from meterflow.operators.readings import drop_exact_repeats, is_placed, is_usable, timeline
 from meterflow.rules import ANNUAL_DAYS, WINDOW_DAYS
 from meterflow.series import Series, scans
 from meterflow.sources.literals import literal_rows
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Notes, Table
-from meterflow.streaming.live import LiveTable, Sink, among, exchange_rows, is_due, maintain
+from meterflow.streaming.live import (
+    LiveTable,
+    Sink,
+    among,
+    are_few,
+    exchange_rows,
+    is_due,
+    maintain,
+)
 
 HISTORY = "history"
 
@@ -63,9 +72,10 @@ def meter_alerts(readings: DataFrame, sink: Sink) -> LiveTable:
     key = ["asset_id", "read_ts"]
 
     def write(table: Table, batch: DataFrame, stamp: Notes) -> None:
-        history = _extended_history(table, batch.distinct(), stamp)
+        distinct = timeline(batch).collapse("meter", n_copies=F.count("*"))
+        history = _extended_history(table, distinct.rows.select(*batch.columns), stamp)
         points = _touched_cells(history, batch).collapse("asset_id", meter=F.max("meter"))
-        ends = points.rows.groupBy("cell", "asset_id").agg(*_end_points())
+        ends = points.per_key(lambda rows: rows.groupBy("cell", "asset_id").agg(*_end_points()))
         digests = table.child("digests")
         digests.create(ends.schema)
         digests.merge(ends, ["cell"])
@@ -95,10 +105,18 @@ def _extended_history(result: Table, batch: DataFrame, stamp: Notes) -> Table:
 
 
 def _touched_cells(history: Table, batch: DataFrame) -> Series:
-    """All readings of the cells that a batch adds to. Other months are not opened."""
+    """All readings of the cells that a batch adds to. Other months are not opened.
+
+    A few cells are picked out before the shuffle, and many in the bounded tasks after it.
+    """
     months = [month for (month,) in batch.select(_month().cast("string")).distinct().collect()]
     stored = history.read(months)
-    return Series.of(among(_with_cell(batch), "cell")(stored), "cell", sized_like=stored)
+    cells = Series.of(stored, "cell")
+    touched = materialize(_with_cell(batch).select("cell").distinct())
+    if are_few(touched, "cell"):
+        return cells.with_rows(stored.join(F.broadcast(touched), "cell", "left_semi"))
+    # A semi join would be pushed below the shuffle, into tasks of unbounded size.
+    return cells.join(touched)
 
 
 def _usage_digests(cells: Series, bounds: Column) -> DataFrame:

@@ -23,6 +23,7 @@ KEYS = {
     "capped_usage_steps": ["asset_id"],
     "rolling_usage": ["asset_id"],
     "check_manual_against_telematics": ["asset_id"],
+    "stream_meter_alerts": ["asset_id", "cell"],
 }
 
 
