@@ -24,6 +24,7 @@ KEYS = {
     "rolling_usage": ["asset_id"],
     "check_manual_against_telematics": ["asset_id"],
     "stream_meter_alerts": ["asset_id", "cell"],
+    "monthly_usage_by_make": ["asset_id"],
 }
 
 
