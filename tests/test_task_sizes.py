@@ -25,6 +25,7 @@ KEYS = {
     "check_manual_against_telematics": ["asset_id"],
     "stream_meter_alerts": ["asset_id", "cell"],
     "monthly_usage_by_make": ["asset_id"],
+    "cluster_usage_patterns": ["asset_id"],
 }
 
 
