@@ -26,6 +26,7 @@ KEYS = {
     "stream_meter_alerts": ["asset_id", "cell"],
     "monthly_usage_by_make": ["asset_id"],
     "cluster_usage_patterns": ["asset_id"],
+    "estimate_current_meter": ["asset_id"],
 }
 
 
