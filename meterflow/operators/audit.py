@@ -21,17 +21,10 @@ def stage_counts(delivered: DataFrame, full_report: DataFrame) -> DataFrame:
 
     ``full_report`` is the capped report of ``delivered`` with its idle assets kept.
     """
-    row_counts = (
-        drop_non_finite(delivered)
-        .groupBy(*READING_COLUMNS)
-        .count()
-        .groupBy(strip("asset_id"), "read_ts", "meter")
-        .agg(F.sum("count").alias("staged"), F.count("*").alias("extracted"))
-        .agg(
-            or_zero(F.sum("staged")).alias("staged"),
-            or_zero(F.sum("extracted")).alias("extracted"),
-            F.count("*").alias("deduplicated"),
-        )
+    row_counts = _different_readings(delivered).agg(
+        or_zero(F.sum("n_staged")).alias("staged"),
+        or_zero(F.sum("n_extracted")).alias("extracted"),
+        F.count("*").alias("deduplicated"),
     )
     asset_counts = full_report.agg(
         F.count("*").alias("assets_analyzed"),
@@ -49,18 +42,11 @@ def extraction_counts(delivered: DataFrame) -> dict[str, int]:
     The last count is that of the assets which they name.
     """
     n_staged, n_extracted = (F.sum(name).alias(name) for name in ("n_staged", "n_extracted"))
-    totals = (
-        drop_non_finite(delivered)
-        .groupBy(*READING_COLUMNS)
-        .agg(F.count("*").alias("n_staged"))
-        .groupBy(strip("asset_id").alias("asset_id"), "read_ts", "meter")
-        .agg(n_staged, F.count("*").alias("n_extracted"))
-        .agg(
-            n_staged,
-            n_extracted,
-            F.count("*").alias("n_deduplicated"),
-            F.count_distinct("asset_id").alias("n_assets_analyzed"),
-        )
+    totals = _different_readings(delivered).agg(
+        n_staged,
+        n_extracted,
+        F.count("*").alias("n_deduplicated"),
+        F.count_distinct(F.nullif("machine", F.lit(""))).alias("n_assets_analyzed"),
     )
     return totals.fillna(0).first().asDict()
 
@@ -101,3 +87,18 @@ def arrival_profile(readings: DataFrame, late_after_hours: float = LATE_AFTER_HO
         )
     )
     return disorder.join(delays, group)
+
+
+def _different_readings(delivered: DataFrame) -> DataFrame:
+    """Per ``machine``, time and meter: all rows, ``n_staged``, and unequal ones, ``n_extracted``.
+
+    ``machine`` is empty only where the serial is null, so those rows are counted too.
+    """
+    machine = or_empty(F.concat(F.lit("="), strip("asset_id")))
+    values = (name for name in READING_COLUMNS if name != "read_ts")
+    return (
+        Series.of(drop_non_finite(delivered).withColumn("machine", machine), "machine")
+        .collapse(*values, n_staged=F.count("*"))
+        .collapse("meter", n_staged=F.sum("n_staged"), n_extracted=F.count("*"))
+        .rows
+    )

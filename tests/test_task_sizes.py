@@ -27,6 +27,7 @@ KEYS = {
     "monthly_usage_by_make": ["asset_id"],
     "cluster_usage_patterns": ["asset_id"],
     "estimate_current_meter": ["asset_id"],
+    "usage_run_audit": ["asset_id", "machine"],
 }
 
 
