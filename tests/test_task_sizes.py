@@ -28,6 +28,7 @@ KEYS = {
     "cluster_usage_patterns": ["asset_id"],
     "estimate_current_meter": ["asset_id"],
     "usage_run_audit": ["asset_id", "machine"],
+    "prorated_usage_by_window": ["asset_id"],
 }
 
 
