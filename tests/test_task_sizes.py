@@ -29,6 +29,7 @@ KEYS = {
     "estimate_current_meter": ["asset_id"],
     "usage_run_audit": ["asset_id", "machine"],
     "prorated_usage_by_window": ["asset_id"],
+    "reconcile_usage_hours": ["asset_id"],
 }
 
 
