@@ -30,6 +30,7 @@ KEYS = {
     "usage_run_audit": ["asset_id", "machine"],
     "prorated_usage_by_window": ["asset_id"],
     "reconcile_usage_hours": ["asset_id"],
+    "service_due_forecast": ["asset_id"],
 }
 
 
