@@ -31,6 +31,7 @@ KEYS = {
     "prorated_usage_by_window": ["asset_id"],
     "reconcile_usage_hours": ["asset_id"],
     "service_due_forecast": ["asset_id"],
+    "top_assets_by_make": ["asset_id"],
 }
 
 
