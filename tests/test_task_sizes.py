@@ -32,6 +32,7 @@ KEYS = {
     "reconcile_usage_hours": ["asset_id"],
     "service_due_forecast": ["asset_id"],
     "top_assets_by_make": ["asset_id"],
+    "usage_by_window": ["asset_id"],
 }
 
 
