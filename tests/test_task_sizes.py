@@ -33,6 +33,7 @@ KEYS = {
     "service_due_forecast": ["asset_id"],
     "top_assets_by_make": ["asset_id"],
     "usage_by_window": ["asset_id"],
+    "interpolate_daily_rates": ["alt_id"],
 }
 
 
