@@ -160,19 +160,26 @@ class StagedYear:
         time = F.col("read_ts")
         late = arrivals.where(time <= moment(self.as_of))
         spans = (
-            late.groupBy("feed_no", _read_month().cast("string").alias("month"))
-            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n"))
+            late.groupBy("feed_no")
+            .agg(
+                F.min(time).alias("first"),
+                F.max(time).alias("last"),
+                F.count("*").alias("n"),
+                F.collect_set(_read_month().cast("string")).alias("months"),
+            )
             .toArrow()
             .to_pylist()
         )
         if not spans:
             return None
+        # One range per feed: a range per month too would cost each row more than the lookup does.
         within = (
             (F.col("feed_no") == span["feed_no"])
             & time.between(moment(span["first"]), moment(span["last"]))
             for span in spans
         )
-        stored = self.table.read({span["month"] for span in spans}).where(reduce(or_, within))
+        months = {month for span in spans for month in span["months"]}
+        stored = self.table.read(months).where(reduce(or_, within))
         mark = F.xxhash64(feeds.row_identity())
         marks = late.select(mark.alias("mark"))
         if sum(span["n"] for span in spans) <= MAX_BROADCAST_ARRIVALS:

@@ -327,3 +327,17 @@ def test_the_ways_of_updating_can_be_mixed(spark, tmp_path, ways):
         smudged = run_sql("SELECT * FROM oil_samples WHERE meterreading = 'smudged'", whole)
         quarantine = Table(spark, f"{output_dir}/{staging.QUARANTINE_TABLE}")
         assert_same_table(quarantine.read().toArrow(), smudged)
+
+
+def test_late_rows_of_many_months_are_looked_up_in_one_range(spark, tmp_path, opened, plans):
+    first = write_inputs(tmp_path / "first", telematics_daily=daily_reports(300, 0))
+    staging.stage_delivery(spark, first, str(tmp_path), AS_OF)
+    late = [report_from(ago + 0.5, 2000 + ago, 4996.0 - 8 * ago) for ago in (30, 120, 210)]
+    second = write_inputs(tmp_path / "second", telematics_daily=late + daily_reports(120, 120))
+    opened.clear()
+    staging.stage_delivery(spark, second, str(tmp_path), AS_OF)
+    assert months_of(opened) == {"2024-07-01", "2024-10-01", "2025-01-01"}
+    (lookup,) = (plan for plan in plans if "xxhash64" in plan)
+    assert lookup.count("GreaterThanOrEqual(read_ts,2024-07") == 1
+    assert "read_ts,2024-10" not in lookup
+    assert staged_rows(spark, tmp_path).num_rows == 304
